@@ -1,0 +1,76 @@
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
+    def _locate(self):
+        context = self.spark.sparkContext
+        location = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+    def exists(self) -> bool:
+        file_system, location = self._locate()
+        return file_system.exists(location)
+
+    def depth(self) -> int:
+        """The number of steps from the file system's root to the folder."""
+        file_system, location = self._locate()
+        return file_system.makeQualified(location).depth()
+
+    def names(self) -> list[str]:
+        """The sorted names in the folder, without the hidden ones that start with _ or a dot."""
+        file_system, location = self._locate()
+        if not file_system.exists(location):
+            return []
+        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the folder's ``column=value`` subfolders."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+
+    def read_note(self, name: str) -> str:
+        """The content of a small text file in the folder."""
+        file_system, location = (self / name)._locate()
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def add_note(self, name: str, text: str = "") -> None:
+        """Add a small text file that readers see whole or not at all. It must be new."""
+        draft = self / f"_{name}.draft"
+        file_system, location = draft._locate()
+        stream = file_system.create(location, True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
+    def move_to(self, target: Folder) -> None:
+        """Rename to a path that does not exist yet."""
+        file_system, location = self._locate()
+        _, destination = target._locate()
+        if file_system.exists(destination):
+            raise FileExistsError(target.path)
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(location, destination):
+            raise OSError(f"could not rename {self.path} to {target.path}")

@@ -1,0 +1,121 @@
+"""A Parquet table that batches are merged into, each exactly once."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from newsdesk.sources.files import Folder
+from newsdesk.sources.scratch import materialize
+
+BatchName = str | int
+
+
+class MergedTable:
+    """A table that is changed a few partitions at a time, by one writer.
+
+    A merge writes the partitions that it changes to a new folder, and then adds a note that names
+    its batch and the folder in which each partition now lies. Readers go by the latest note. So a
+    merge that stops halfway changes nothing, a batch offered again is recognised, and a reader is
+    never disturbed. ``partition`` computes a row's partition and should have few, plain values.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+    ):
+        self.spark = spark
+        self._data = Folder(spark, path) / "data"
+        self._notes = Folder(spark, path) / "merges"
+        self._schema = StructType.fromDDL(schema)
+        self._partition = F.lit("all")
+        if partition is not None:
+            self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as of now. Later merges do not change the frame."""
+        paths = [
+            self._path(folder, partition)
+            for partition, folder in self._layout().items()
+            if partitions is None or partition in partitions
+        ]
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def has_merged(self, batch: BatchName) -> bool:
+        name = quote(str(batch), safe="")
+        return any(note.partition("-")[2] == name for note in self._notes.names())
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` fall into."""
+        return set(rows.agg(F.collect_set(self._partition)).first()[0])
+
+    def merge(
+        self,
+        batch: BatchName,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``."""
+        if not self.has_merged(batch):
+            changes = materialize(changes)
+            partitions = self.partitions_of(changes)
+            self.rewrite(batch, partitions, combine(self.read(partitions), changes))
+
+    def upsert(self, batch: BatchName, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add ``rows`` in place of the stored rows with their keys, which must fix the partition."""
+
+        def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
+            return stored.join(changes, same_key, "left_anti").unionByName(changes)
+
+        self.merge(batch, rows, replace)
+
+    def add(self, batch: BatchName, amounts: DataFrame, keys: Sequence[str]) -> None:
+        """Add every other column of ``amounts`` to the stored row with the same keys."""
+        sums = [F.sum(name).alias(name) for name in self._schema.names if name not in keys]
+        self.merge(
+            batch, amounts, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums)
+        )
+
+    def rewrite(self, batch: BatchName, partitions: Collection[str] | None, rows: DataFrame) -> None:
+        """Make ``rows`` the content of ``partitions``, or with None of the whole table."""
+        if self.has_merged(batch):
+            return
+        number = f"{len(self._notes.names()):010d}"
+        folder = f"{number}-{uuid.uuid4().hex[:8]}"
+        (
+            rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+            .withColumn("partition", self._partition)
+            .hint("rebalance", "partition")
+            .write.partitionBy("partition")
+            .parquet((self._data / folder).path)
+        )
+        layout = {
+            partition: old_folder
+            for partition, old_folder in self._layout().items()
+            if partitions is not None and partition not in partitions
+        }
+        layout |= dict.fromkeys((self._data / folder).partition_values("partition"), folder)
+        self._notes.add_note(f"{number}-{quote(str(batch), safe='')}", json.dumps(layout))
+
+    def obsolete_paths(self) -> list[str]:
+        """Data that the table no longer uses. It may go once earlier readers and merges are done."""
+        layout = self._layout()
+        return [
+            self._path(folder, partition)
+            for folder in self._data.names()
+            for partition in (self._data / folder).partition_values("partition")
+            if layout.get(partition) != folder
+        ]
+
+    def _layout(self) -> dict[str, str]:
+        notes = self._notes.names()
+        return json.loads(self._notes.read_note(notes[-1])) if notes else {}
+
+    def _path(self, folder: str, partition: str) -> str:
+        return (self._data / folder / f"partition={partition}").path

@@ -1,0 +1,68 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Nothing is kept on an executor's own disk, so losing one costs only the tasks it was running.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from newsdesk.sources.files import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The session's checkpoint folder. Only a local session may do without one."""
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not path:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="newsdesk-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return Folder(spark, path)
+
+
+class ScratchFolder(Folder):
+    """A new folder of its own name in the shared folder; ``with`` removes it afterwards."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path)
+
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, location = self._locate()
+        file_system.delete(location, True)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return ScratchFolder(spark, purpose).path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for results that are read several times."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the Parquet table at ``path`` and return it as stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``df`` as a written table for the length of a ``with`` block."""
+    with ScratchFolder(df.sparkSession, "staged") as folder:
+        yield write_table(df, folder.path)
