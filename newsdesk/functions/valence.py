@@ -62,12 +62,8 @@ class TokenContext:
     def modified_valence(self, hit: Column) -> Column:
         """The valence after capitals and the boosters, dampeners and negators before the hit."""
         start = _push(self.dictionary_valence(hit), self._shout_push(hit))
-        steps = F.arrays_zip(
-            F.lit([1, 2, 3]).alias("distance"),
-            F.lit(list(PUSH_DECAY)).alias("decay"),
-            F.lit(list(NEVER_SO_FACTOR)).alias("never_so"),
-        )
-        return F.aggregate(steps, start, lambda valence, step: self._visit(valence, hit, step))
+        modifiers = F.filter(F.array(hit - 1, hit - 2, hit - 3), self._may_modify)
+        return F.aggregate(modifiers, start, lambda valence, index: self._modify(valence, hit, index))
 
     def contextual_valence(self, hit: Column) -> Column:
         """The hit's final contribution, after idioms, "least" and "but"."""
@@ -84,18 +80,25 @@ class TokenContext:
         stands_out = ~self.all_shout & shouts(F.get(self.tokens, index))
         return F.when(stands_out, SHOUT_PUSH).otherwise(0.0)
 
-    def _visit(self, valence: Column, hit: Column, step: Column) -> Column:
-        """Apply the token at one distance before the hit, unless it carries feeling itself."""
-        index = hit - step["distance"]
+    def _may_modify(self, index: Column) -> Column:
+        """Whether a token is a word that the rules react to, and carries no feeling itself."""
+        word = self._word(index)
+        unlisted_modifier = (word == "never") | word.contains("n't")
+        return F.coalesce(~F.get(self.entries, index)["in_lexicon"], unlisted_modifier)
+
+    def _modify(self, valence: Column, hit: Column, index: Column) -> Column:
         word, entry = self._word(index), F.get(self.entries, index)
-        amount = (entry["push"] + self._shout_push(index)) * step["decay"]
-        pushed = F.when(entry["push"].isNull(), valence).otherwise(_push(valence, amount))
+
+        def by_distance(weights: tuple) -> Column:
+            return F.element_at(F.lit(list(weights)), hit - index)
+
+        amount = (entry["push"] + self._shout_push(index)) * by_distance(PUSH_DECAY)
         never_so = (word == "never") & self._word(index + 1).isin("so", "this")
         factor = F.coalesce(
-            F.when(never_so, step["never_so"]),
+            F.when(never_so, by_distance(NEVER_SO_FACTOR)),
             F.when(entry["negates"] | word.contains("n't"), NEGATION_FACTOR).otherwise(1.0),
         )
-        return F.when(self._in_lexicon(index), valence).otherwise(pushed * factor)
+        return _push(valence, F.coalesce(amount, F.lit(0.0))) * factor
 
     def _idiom_valence(self, hit: Column) -> Column:
         """The valence of the first idiom in the hit's entry that is written around the hit."""
@@ -124,7 +127,8 @@ def _push(valence: Column, amount: Column) -> Column:
 
 
 def _count_mark(text: Column, mark: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+    return F.when(text.contains(mark), removed).otherwise(0)
 
 
 def punctuation_push(text: Column) -> Column:
@@ -139,10 +143,10 @@ def punctuation_push(text: Column) -> Column:
 
 
 def exact_sum(valences: Column) -> Column:
-    """The sum of an array of valences, ignoring nulls, in which opposites cancel exactly."""
+    """The sum of an array of valences, in which opposites cancel exactly."""
 
     def add(total: Column, valence: Column) -> Column:
-        return F.coalesce((valence.cast(EXACT_VALENCE) + total).cast(EXACT_VALENCE), total)
+        return (total + valence.cast(EXACT_VALENCE)).cast(EXACT_VALENCE)
 
     return F.aggregate(valences, F.lit(0).cast(EXACT_VALENCE), add).cast("double")
 

@@ -18,7 +18,7 @@ from newsdesk.operators.terms import CLOUD_TERMS, term_counts, word_spelling_cou
 from newsdesk.schemas import CATEGORY_STATS, RAW_NEWS, SENTIMENT_NEWS
 from newsdesk.sources.merged_table import BatchName, MergedTable
 from newsdesk.sources.scratch import write_table
-from newsdesk.sources.warehouse import BATCH, YEAR, ParquetWarehouse
+from newsdesk.sources.warehouse import BATCH, ParquetWarehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,6 @@ class IncrementalLoader:
         self._warehouse = warehouse
         self._dictionary = dictionary
         self._loaded = warehouse.root / "loaded_batches"
-        self._batch_counts = warehouse.root / "batch_counts"
         self._summary = warehouse.root / "daily_summary"
 
     def loaded_batches(self) -> list[str]:
@@ -58,11 +57,11 @@ class IncrementalLoader:
         if batch in self.loaded_batches():
             log.info("batch %s is loaded already", batch)
             return False
-        warehouse = self._warehouse
-        warehouse.append_batch(enrich_articles(records, self._dictionary), RAW_NEWS, batch)
-        scored = warehouse.read_with_partitions(RAW_NEWS).where(F.col(BATCH) == batch)
-        warehouse.append_batch(scored, SENTIMENT_NEWS, batch)
-        self._merge_counts(batch)
+        warehouse, partition = self._warehouse, f"delivery-{batch}"
+        warehouse.append_batch(enrich_articles(records, self._dictionary), RAW_NEWS, partition)
+        scored = warehouse.read_with_partitions(RAW_NEWS).where(F.col(BATCH) == partition)
+        warehouse.append_batch(scored, SENTIMENT_NEWS, partition)
+        self._merge_counts(partition)
         self._loaded.add_note(batch)
         return True
 
@@ -74,26 +73,24 @@ class IncrementalLoader:
     def _merge_counts(self, batch: str) -> None:
         """Store the batch's own counts, and sum those of all batches into the two summaries.
 
-        Going by the partitions that exist keeps the sums right after a full refresh or a
-        backfill, which add batches that were never counted and remove others that were.
+        After a full refresh, a backfill or a rescoring the stored counts no longer hold, so the
+        next batch counts the stored labels afresh, once.
         """
         warehouse = self._warehouse
-        partitions = warehouse.partitions(SENTIMENT_NEWS)
-        counted = set(self._batch_counts.partition_values(BATCH)) - {batch}
+        batch_counts = warehouse.root / "batch_counts" / f"revision-{warehouse.revision()}"
+        counted = [name for name in batch_counts.partition_values(BATCH) if name != batch]
         (
             warehouse.read_with_partitions(SENTIMENT_NEWS)
-            .where(F.col(BATCH).isin(list({name for _, name in partitions} - counted)))
-            .groupBy(BATCH, YEAR, "category", "publish_date")
+            .where(~F.col(BATCH).isin(counted))
+            .groupBy(BATCH, "category", "publish_date")
             .agg(F.count("*").alias("count"), *label_counts(POSITIVE, NEGATIVE))
             .write.partitionBy(BATCH)
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._batch_counts.path, mode="overwrite")
+            .parquet(batch_counts.path, mode="overwrite")
         )
-        stored = F.concat_ws("/", YEAR, BATCH).isin([f"{year}/{name}" for year, name in partitions])
         summary = (
-            warehouse.spark.read.schema(f"{_COUNTS_SCHEMA}, {YEAR} INT, {BATCH} STRING")
-            .parquet(self._batch_counts.path)
-            .where(stored)
+            warehouse.spark.read.schema(_COUNTS_SCHEMA)
+            .parquet(batch_counts.path)
             .groupBy("category", "publish_date")
             .agg(
                 *(F.sum(name).alias(name) for name in ("count", "positive", "negative")),

@@ -6,10 +6,11 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.models.features import fit_vectorizer
 from newsdesk.models.holdout import TEST, TRAIN, in_role, with_role
 from newsdesk.operators.words import with_article_words
 from newsdesk.sources.scratch import materialize, staged
@@ -29,7 +30,7 @@ def train_classifier(labelled: DataFrame, model_path: str, weights: int = MODEL_
     categories = labelled.agg(F.approx_count_distinct("category")).first()[0]
     stages = [
         StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=weights // categories + 1),
+        fit_vectorizer(labelled, "features", vocabSize=weights // categories + 1),
         NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol=""),
     ]
     Pipeline(stages=stages).fit(labelled).save(model_path)

@@ -1,0 +1,16 @@
+"""Turning arrays of words into vectors."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.sql import DataFrame
+
+
+def fit_vectorizer(rows: DataFrame, output_col: str, **limits) -> CountVectorizerModel:
+    """Learn the vocabulary of ``words`` within the ``limits`` that ``CountVectorizer`` takes.
+
+    MLlib rejects vectors without a dimension, so if no word qualifies, the vocabulary is the
+    empty word, which no text has.
+    """
+    model = CountVectorizer(inputCol="words", outputCol=output_col, **limits).fit(rows)
+    return model if model.vocabulary else model.from_vocabulary([""], "words", output_col)

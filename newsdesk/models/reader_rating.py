@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.models.features import fit_vectorizer
 from newsdesk.models.holdout import TEST, TRAIN, in_role, with_role
 from newsdesk.models.ridge import regularization
 from newsdesk.operators.lexicon import SentimentDictionary
@@ -32,7 +33,7 @@ def train_rating_model(rated: DataFrame, model_path: str) -> None:
     """
     rows, spread = rated.agg(F.count("*"), F.stddev("mean_rating")).first()
     stages = [
-        CountVectorizer(inputCol="words", outputCol="word_flags", binary=True, minDF=2),
+        fit_vectorizer(rated, "word_flags", binary=True, minDF=2),
         VectorAssembler(inputCols=["sentiment", "word_flags"], outputCol="features"),
         LinearRegression(
             labelCol="mean_rating",

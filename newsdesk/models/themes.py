@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsdesk.models.features import fit_vectorizer
 from newsdesk.operators.counts import largest_first
 from newsdesk.operators.ranking import top_k
 from newsdesk.operators.words import with_article_words, with_word_set
@@ -23,12 +24,10 @@ MAX_TEXT_SHARE = 0.05
 _TOPICS_SCHEMA = "topic INT, leading_words ARRAY<STRING>, month_end DATE, share DOUBLE"
 
 
-def _vectorizer(texts: int, themes: int, output_col: str) -> CountVectorizer:
-    """Counts the words that can mark one of ``themes`` themes among so many texts."""
-    most_texts = max(texts * max(MAX_TEXT_SHARE, 2 / themes), 2)
-    return CountVectorizer(
-        inputCol="words", outputCol=output_col, minDF=2, maxDF=most_texts, vocabSize=MODEL_WORDS
-    )
+def _theme_words(rows: DataFrame, themes: int, output_col: str) -> CountVectorizerModel:
+    """A vectorizer of the words that can mark one of ``themes`` themes."""
+    most_texts = max(rows.count() * max(MAX_TEXT_SHARE, 2 / themes), 2)
+    return fit_vectorizer(rows, output_col, minDF=2, maxDF=most_texts, vocabSize=MODEL_WORDS)
 
 
 def cluster_headlines(
@@ -41,11 +40,10 @@ def cluster_headlines(
     described = with_word_set(articles, stopwords).where(F.size("words") > 0).drop("headline")
     # A cosine needs a length, which this gives to a headline without a word of the model.
     with staged(described.withColumn("_presence", F.lit(1e-3))) as rows:
-        texts = rows.count()
-        if not texts:
+        if rows.isEmpty():
             return described.withColumn("cluster", F.lit(0))
         stages = [
-            _vectorizer(texts, k, "_counts"),
+            _theme_words(rows, k, "_counts"),
             IDF(inputCol="_counts", outputCol="_weights"),
             VectorAssembler(inputCols=["_weights", "_presence"], outputCol="features"),
             KMeans(
@@ -85,9 +83,9 @@ def monthly_topics(
         F.last_day("publish_date").alias("month_end"), "words"
     )
     with staged(described) as rows:
-        vectorizer = _vectorizer(rows.count(), k, "features").fit(rows)
+        vectorizer = _theme_words(rows, k, "features")
         vocabulary = vectorizer.vocabulary
-        if not vocabulary:
+        if not any(vocabulary):
             return spark.createDataFrame([], _TOPICS_SCHEMA)
         counted = vectorizer.transform(rows)
         model = LDA(

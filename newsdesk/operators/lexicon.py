@@ -21,6 +21,30 @@ DEFAULT_RULE_WORDS = {
     "dampener": "almost barely hardly less little marginally partly scarcely slightly somewhat",
 }
 
+_ENTRIES_QUERY = f"""
+WITH idioms AS (
+    SELECT split(phrase, ' ') AS words, valence FROM {{rule_words}}
+    WHERE rule_kind = 'idiom' AND abs(valence) < double('infinity')),
+facts (word, valence, push, negates, idiom) AS (
+    SELECT token, double(valence), NULL, NULL, NULL FROM {{lexicon}}
+    UNION ALL
+    SELECT phrase, NULL,
+           CASE rule_kind WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 END * {BOOSTER_PUSH}D,
+           rule_kind = 'negator', NULL
+    FROM {{rule_words}} WHERE rule_kind IN ('booster', 'dampener', 'negator')
+    UNION ALL
+    SELECT word, NULL, NULL, NULL, struct(words_before, size(words) AS length, words, valence)
+    FROM idioms LATERAL VIEW posexplode(words) AS words_before, word
+    WHERE size(words) IN (2, 3))
+SELECT word, struct(
+    if(count(push) = 0, max(valence), NULL) AS valence,
+    count(valence) > 0 AS in_lexicon,
+    max(push) AS push,
+    max(negates) AS negates,
+    if(count(valence) > 0 AND count(idiom) > 0, sort_array(collect_set(idiom), false), NULL) AS idioms
+) AS value
+FROM facts GROUP BY word"""
+
 
 def default_rule_words(spark: SparkSession) -> DataFrame:
     """``DEFAULT_RULE_WORDS`` as rows of ``(phrase, rule_kind, valence)``."""
@@ -79,39 +103,5 @@ class SentimentDictionary(WordTable):
     def __init__(self, lexicon: DataFrame, rule_words: DataFrame | None = None):
         if rule_words is None:
             rule_words = default_rule_words(lexicon.sparkSession)
-        kind = F.col("rule_kind")
-        push = F.when(kind == "booster", BOOSTER_PUSH).when(kind == "dampener", -BOOSTER_PUSH)
-        modifiers = rule_words.where(kind.isin("booster", "dampener", "negator")).select(
-            F.col("phrase").alias("word"), push.alias("push"), (kind == "negator").alias("negates")
-        )
-        in_lexicon = F.max("valence").isNotNull()
-        idioms = F.sort_array(F.collect_set("idiom"), asc=False)
-        entry = F.struct(
-            F.when(F.max("push").isNull(), F.max("valence")).alias("valence"),
-            in_lexicon.alias("in_lexicon"),
-            F.max("push").alias("push"),
-            F.max("negates").alias("negates"),
-            F.when(in_lexicon & (F.count("idiom") > 0), idioms).alias("idioms"),
-        )
-        super().__init__(
-            lexicon.select(F.col("token").alias("word"), "valence")
-            .unionByName(modifiers, allowMissingColumns=True)
-            .unionByName(_idioms_by_word(rule_words), allowMissingColumns=True)
-            .groupBy("word")
-            .agg(entry.alias("value"))
-        )
-
-
-def _idioms_by_word(rule_words: DataFrame) -> DataFrame:
-    return (
-        rule_words.where((F.col("rule_kind") == "idiom") & _is_finite(F.col("valence")))
-        .select(F.split("phrase", " ").alias("words"), "valence")
-        .where(F.size("words").between(2, 3))
-        .select("*", F.posexplode("words").alias("words_before", "word"))
-        .select(
-            "word",
-            F.struct("words_before", F.size("words").alias("length"), "words", "valence").alias(
-                "idiom"
-            ),
-        )
-    )
+        entries = lexicon.sparkSession.sql(_ENTRIES_QUERY, lexicon=lexicon, rule_words=rule_words)
+        super().__init__(entries)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +50,11 @@ class WordTable:
         )
         if len(rows) > MAX_INLINE_ENTRIES or any(text is None for _, text in rows):
             return None
-        shelves = [{} for _ in range(len(rows) // 4 + 1)]
+        shelves = [[] for _ in range(len(rows) + 1)]
         for word_hash, text in rows:
-            shelves[word_hash % len(shelves)].update(json.loads(text))
-        return F.from_json(F.lit(json.dumps(shelves)), f"array<map<string,{self._value_type}>>")
+            shelves[word_hash % len(shelves)].append(text.removeprefix("{").removesuffix("}"))
+        maps = ",".join("{" + ",".join(shelf) + "}" for shelf in shelves)
+        return F.from_json(F.lit(f"[{maps}]"), f"array<map<string,{self._value_type}>>")
 
     def _value(self, word: Column) -> Column:
         shelf = F.get(self._shelves, F.pmod(F.hash(word), F.size(self._shelves)))

@@ -111,36 +111,42 @@ def _context() -> TokenContext:
     return TokenContext(*map(F.col, _CONTEXT_COLUMNS))
 
 
-@cache
-def _valences(rule: _ValenceRule) -> Column:
-    """An array with each hit's valence under ``rule``, and null for the other tokens.
+def _per_hit(context: TokenContext, value: Callable[[Column], Column]) -> Column:
+    """An array with ``value`` of each hit's index."""
+    return F.array_compact(
+        F.transform(context.entries, lambda _, index: F.when(context.is_hit(index), value(index)))
+    )
 
-    The expression takes hundreds of calls into the JVM to build, and it is always the same.
-    """
+
+@cache
+def _hit_rows(rule: _ValenceRule) -> Column:
+    """Cached like ``_score_steps``: building the rules takes hundreds of calls into the JVM."""
     context = _context()
-    return F.transform(
-        context.entries, lambda _, index: F.when(context.is_hit(index), rule(context, index))
-    )
+
+    def describe_hit(index: Column) -> Column:
+        return F.struct(index + 1, F.get(context.tokens, index), rule(context, index))
+
+    return F.inline(_per_hit(context, describe_hit)).alias("position", "token", "valence")
 
 
 def _hits(
     df: DataFrame, dictionary: SentimentDictionary, text_col: str, rule: _ValenceRule
 ) -> DataFrame:
-    tokens = F.arrays_zip(F.col("_tokens").alias("token"), _valences(rule).alias("valence"))
     others = [name for name in df.columns if name != text_col]
+    return _describe(df, dictionary, text_col).select(*others, _hit_rows(rule))
+
+
+@cache
+def _score_steps(text_col: str) -> tuple[Column, Column, Column]:
+    context = _context()
     return (
-        _describe(df, dictionary, text_col)
-        .select(*others, F.posexplode(tokens).alias("_index", "_hit"))
-        .select(*others, (F.col("_index") + 1).alias("position"), "_hit.*")
-        .where(F.col("valence").isNotNull())
+        exact_sum(_per_hit(context, context.contextual_valence)),
+        compound_score(F.col("_total"), F.col(text_col)),
+        sentiment_label(F.col("sentiment")),
     )
 
 
 def _with_score(described: DataFrame, text_col: str) -> DataFrame:
-    total = exact_sum(_valences(TokenContext.contextual_valence))
-    summed = with_computed(described, "_total", total)
-    return (
-        with_computed(summed, "sentiment", compound_score(F.col("_total"), F.col(text_col)))
-        .withColumn("sentiment_label", sentiment_label(F.col("sentiment")))
-        .drop("_total")
-    )
+    total, score, label = _score_steps(text_col)
+    scored = with_computed(with_computed(described, "_total", total), "sentiment", score)
+    return scored.withColumn("sentiment_label", label).drop("_total")

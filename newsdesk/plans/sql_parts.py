@@ -11,6 +11,11 @@ def day_sql(text: str) -> str:
         AND {text} NOT LIKE '0000%' THEN try_cast({text} AS DATE) END"""
 
 
+def lower_sql(text: str) -> str:
+    """Unicode lower case. DuckDB's own lacks the rule for a sigma that ends a word."""
+    return rf"lower(regexp_replace({text}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
 def label_sql(score: str, threshold: str = "0.05::DOUBLE") -> str:
     """The label of a score."""
     return f"""CASE WHEN {score} > {threshold} THEN 'Positive'
@@ -34,8 +39,8 @@ def words_sql(relation: str, text: str = "headline") -> str:
 def content_words_sql(relation: str, text: str = "headline") -> str:
     """As ``words_sql`` without the stop words, and with the lower-case ``word``."""
     return f"""(
-    SELECT *, lower(spelling) AS word FROM {words_sql(relation, text)}
-    WHERE lower(spelling) NOT IN (SELECT lower(word) FROM stop_words WHERE word IS NOT NULL))"""
+    SELECT * FROM (SELECT *, {lower_sql("spelling")} AS word FROM {words_sql(relation, text)})
+    ANTI JOIN (SELECT {lower_sql("word")} AS word FROM stop_words) USING (word))"""
 
 
 LABEL_COUNTS = """
@@ -94,12 +99,12 @@ def hits_sql(relation: str, lexicon: str = "lexicon") -> str:
     return rf"""(
     WITH idioms AS (SELECT * FROM rule_words WHERE rule_kind = 'idiom' AND isfinite(valence)),
     known AS (
-        SELECT t.*, lower(t.token) AS word, l.valence AS base, r.rule_kind,
+        SELECT t.*, {lower_sql("t.token")} AS word, l.valence AS base, r.rule_kind,
                regexp_matches(t.token, '\p{{Lu}}')
                    AND NOT regexp_matches(t.token, '\p{{Ll}}') AS capitals
         FROM {tokens_sql(f"(SELECT DISTINCT headline FROM {relation})")} t
-        LEFT JOIN {lexicon} l ON l.token = lower(t.token)
-        LEFT JOIN rule_words r ON r.phrase = lower(t.token)),
+        LEFT JOIN {lexicon} l ON l.token = {lower_sql("t.token")}
+        LEFT JOIN rule_words r ON r.phrase = {lower_sql("t.token")}),
     placed AS (
         SELECT *, capitals AND NOT bool_and(capitals) OVER (PARTITION BY headline) AS shouts,
                min(CASE word WHEN 'but' THEN position END) OVER (PARTITION BY headline) AS but,

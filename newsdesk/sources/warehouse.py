@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -16,6 +15,7 @@ from newsdesk.sources.files import Folder
 
 YEAR = "publish_year"
 BATCH = "load_batch"
+_REWRITES = "_rewrites"
 
 
 class Warehouse(Protocol):
@@ -58,7 +58,8 @@ class ParquetWarehouse:
 
     def replace_table(self, df: DataFrame, name: str) -> None:
         if name in ARTICLE_TABLES:
-            writer = self._article_writer(df, name, f"full-{uuid.uuid4().hex[:8]}")
+            self._note_rewrite(name)
+            writer = self._article_writer(df, name, "full")
         else:
             writer = df.select(self._columns(name)).write
         writer.parquet((self.root / name).path, mode="overwrite")
@@ -85,14 +86,9 @@ class ParquetWarehouse:
         schema = f"{self._schemas[name]}, {YEAR} INT, {BATCH} STRING"
         return self.spark.read.schema(schema).parquet((self.root / name).path)
 
-    def partitions(self, name: str) -> list[tuple[int, str]]:
-        """The ``(publish_year, load_batch)`` folders of an article table."""
-        table = self.root / name
-        return [
-            (int(year), batch)
-            for year in table.partition_values(YEAR)
-            for batch in (table / f"{YEAR}={year}").partition_values(BATCH)
-        ]
+    def revision(self) -> int:
+        """A number that grows whenever stored articles are replaced, as opposed to added to."""
+        return len((self.root / _REWRITES).names())
 
     def append_batch(self, articles: DataFrame, name: str, batch: str) -> None:
         """Add a batch to an article table. Adding it again replaces the first attempt."""
@@ -101,19 +97,25 @@ class ParquetWarehouse:
 
     def replace_partitions(self, rows: DataFrame, name: str) -> None:
         """Write back whole partitions of ``read_with_partitions``."""
+        self._note_rewrite(name)
         writer = rows.select(*self._columns(name), YEAR, BATCH).write.partitionBy(YEAR, BATCH)
         self._overwrite_written_partitions(writer, name)
 
     def replace_year(self, articles: DataFrame, name: str, year: int) -> None:
         """Make ``articles``, even if there are none, all that the table holds for ``year``."""
+        self._note_rewrite(name)
         (
             articles.select(self._columns(name))
-            .withColumn(BATCH, F.lit(f"backfill-{uuid.uuid4().hex[:8]}"))
+            .withColumn(BATCH, F.lit("backfill"))
             .write.partitionBy(BATCH)
             .option("partitionOverwriteMode", "static")
             .parquet((self.root / name / f"{YEAR}={year}").path, mode="overwrite")
         )
 
+    def _note_rewrite(self, name: str) -> None:
+        if (self.root / name).exists():
+            (self.root / _REWRITES).add_note(str(self.revision()))
+
     def _columns(self, name: str) -> Sequence[str]:
         return StructType.fromDDL(self._schemas[name]).names
 

@@ -11,7 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from newsdesk.operators.articles import with_publish_date
 from newsdesk.operators.edits import EDIT_ORDER, edit_versions
 from newsdesk.sources.merged_table import MergedTable
-from newsdesk.streaming.feeds import resumable, start_merging, state_off_heap, write_batch
+from newsdesk.streaming.feeds import (
+    read_batches,
+    resumable,
+    start_merging,
+    state_off_heap,
+    write_batch,
+)
 
 
 class LiveEditState:
@@ -80,7 +86,7 @@ class QuickCorrections:
     def read(self) -> DataFrame:
         """One row per matching record and edit, with the delay and the kind of ``change``."""
         schema = "record_id BIGINT, edit_id BIGINT, link STRING, delay_seconds BIGINT, change STRING"
-        return self._spark.read.schema(schema).parquet(self._path).drop("batch")
+        return read_batches(self._spark, self._path, schema)
 
     def _slot(self, moment: str) -> Column:
         hours = F.unix_date(F.col(moment).cast("date")) * 24 + F.hour(moment)

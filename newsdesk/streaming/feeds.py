@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsdesk.schemas import INPUT_SCHEMAS
+from newsdesk.sources.files import Folder
 from newsdesk.sources.merged_table import MergedTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -61,6 +62,12 @@ def write_batch(rows: DataFrame, path: str, batch: int) -> None:
     rows.write.parquet(f"{path}/batch={batch}", mode="overwrite")
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All that ``write_batch`` has stored, which is nothing before the first batch."""
+    paths = [path] if Folder(spark, path).exists() else []
+    return spark.read.schema(schema).parquet(*paths).drop("batch")
+
+
 @contextmanager
 def state_off_heap(spark: SparkSession) -> Iterator[None]:
     """Queries started in the block keep their state in RocksDB, unless the session chose a store."""

@@ -14,7 +14,7 @@ from newsdesk.operators.selection import filter_categories
 from newsdesk.schemas import SCORED_SCHEMA
 from newsdesk.sources.merged_table import MergedTable
 from newsdesk.sources.scratch import staged
-from newsdesk.streaming.feeds import resumable, start_merging, write_batch
+from newsdesk.streaming.feeds import read_batches, resumable, start_merging, write_batch
 
 
 class LiveArticles:
@@ -33,8 +33,7 @@ class LiveArticles:
 
     def read(self) -> DataFrame:
         """The scored articles so far, with their ``record_id``."""
-        reader = self._spark.read.schema(f"record_id BIGINT, {SCORED_SCHEMA}")
-        return reader.parquet(self._articles_path).drop("batch")
+        return read_batches(self._spark, self._articles_path, f"record_id BIGINT, {SCORED_SCHEMA}")
 
     def _store(self, records: DataFrame, batch: int) -> None:
         undated = with_publish_date(records).where(F.col("publish_date").isNull())

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterable
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -63,7 +65,7 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
 
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as in Spark, and the rows of a statement over a folder's tables."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for name in INPUT_SCHEMAS:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         result = database.sql(sql)
@@ -76,3 +78,21 @@ def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert df.dtypes == columns, f"{df.dtypes} is not {columns}"
     assert_rows(df, rows)
+
+
+class Stopped(Exception):
+    """A crash that a test has staged."""
+
+
+def stopping_at(owner: object, name: str, call: int, once_done: bool = False):
+    """A context in which the given call of a function, counted from 1, raises ``Stopped``."""
+    real, calls = getattr(owner, name), itertools.count(1)
+
+    def stop_or_go_on(*args, **kwargs):
+        if next(calls) != call:
+            return real(*args, **kwargs)
+        if once_done:
+            real(*args, **kwargs)
+        raise Stopped(name)
+
+    return mock.patch.object(owner, name, stop_or_go_on)
