@@ -12,11 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.jobs import checks, intake, repair
-from newsdesk.jobs.dashboard import report
+from newsdesk.jobs.dashboard import in_display_order, report
 from newsdesk.jobs.etl import run_etl
 from newsdesk.jobs.incremental import IncrementalLoader
 from newsdesk.jobs.releases import WarehouseReleases
 from newsdesk.operators.lexicon import SentimentDictionary
+from newsdesk.operators.scorers import nltk_scorer, scorer_differences
+from newsdesk.operators.selection import has_rows
 from newsdesk.plans import (
     dashboard,
     estimates,
@@ -33,7 +35,7 @@ from newsdesk.plans import (
 from newsdesk.session import build_session
 from newsdesk.sources.database import DatabaseWarehouse
 from newsdesk.sources.jsonl import read_jsonl, read_lines, stream_lines
-from newsdesk.sources.scratch import write_table
+from newsdesk.sources.tables import write_table
 from newsdesk.sources.warehouse import ParquetWarehouse, Warehouse
 from newsdesk.sources.word_lists import load_lexicon, load_rule_words, load_stopwords
 from newsdesk.streaming.loading import LiveCategoryStats
@@ -79,10 +81,12 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _deliver(result: DataFrame, name: str, args: argparse.Namespace) -> None:
     if args.output:
-        write_table(result, f"{args.output}/{name}")
-    else:
+        write_table(result, args.output, name)
+    elif has_rows(result):
         print(name)
         result.show(truncate=60)
+    else:
+        print(f"{name}: no data")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,7 +138,14 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     stopwords = load_stopwords(spark, args.stopwords)
     panels = report(_warehouse(spark, args), stopwords, args.categories, args.resolution)
     for name, panel in panels.items():
-        _deliver(panel, name, args)
+        _deliver(in_display_order(name, panel), name, args)
+
+
+def _parity(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the headlines that NLTK scores differently; it must be installed on the executors."""
+    make_scorer = nltk_scorer()
+    records = read_jsonl(spark, args.source)
+    _deliver(scorer_differences(records, _dictionary(spark, args), make_scorer), "parity", args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,8 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.lstrip("_")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added
 
@@ -190,8 +201,11 @@ def _parser() -> argparse.ArgumentParser:
     panels.add_argument("--resolution", choices=["day", "month", "year"], default="day")
     panels.add_argument("--stopwords", help="one word per line; Spark's English list by default")
 
+    command(_parity, scores, answers)
+
     query = command(_query, answers)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    names = sorted(ready_made_queries())
+    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="the folder with the input tables")
     return parser
 

@@ -63,7 +63,7 @@ class TokenContext:
         """The valence after capitals and the boosters, dampeners and negators before the hit."""
         start = _push(self.dictionary_valence(hit), self._shout_push(hit))
         modifiers = F.filter(F.array(hit - 1, hit - 2, hit - 3), self._may_modify)
-        return F.aggregate(modifiers, start, lambda valence, index: self._modify(valence, hit, index))
+        return F.aggregate(modifiers, start, lambda valence, at: self._modify(valence, hit, at))
 
     def contextual_valence(self, hit: Column) -> Column:
         """The hit's final contribution, after idioms, "least" and "but"."""

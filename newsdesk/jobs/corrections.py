@@ -23,7 +23,8 @@ from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.schemas import CATEGORY_STATS, SCORED_COLUMNS, SCORED_SCHEMA, WAREHOUSE_SCHEMAS
 from newsdesk.sources.merged_table import BatchName, MergedTable
-from newsdesk.sources.scratch import materialize, write_table
+from newsdesk.sources.scratch import materialize
+from newsdesk.sources.tables import write_table
 
 _START = "start"
 
@@ -47,12 +48,12 @@ class CurrentArticles:
         self._table.rewrite(_START, None, self._scored(versions))
 
     def merge(self, batch: BatchName, edits: DataFrame) -> None:
-        """Apply a batch of edits. Only the edited articles are scored, and their years rewritten."""
+        """Apply a batch of edits. Only edited articles are scored, and their years rewritten."""
         name = f"edits-{batch}"
         if self._table.has_merged(name):
             return
         unlinked = edits.where(F.col("link").isNull())
-        write_table(unlinked, f"{self.unlinked_edits_path}/batch={quote(str(batch), safe='')}")
+        write_table(unlinked, self.unlinked_edits_path, f"batch={quote(str(batch), safe='')}")
 
         deciding = materialize(deciding_edits(edits))
         stored = self._table.read().select(
@@ -114,4 +115,4 @@ def update_category_stats(records: DataFrame, edits: DataFrame, root: str) -> Da
 
 def store_version_history(records: DataFrame, edits: DataFrame, root: str) -> DataFrame:
     """Replace the table ``article_versions`` under ``root`` by ``version_history``."""
-    return write_table(version_history(records, edits), f"{root}/article_versions")
+    return write_table(version_history(records, edits), root, "article_versions")

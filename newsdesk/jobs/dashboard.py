@@ -6,7 +6,7 @@ days were busiest? Which terms dominate the headlines?
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,6 +34,8 @@ PANEL_ITEMS = {
     "term": "term",
 }
 
+Panels = dict[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -57,41 +59,31 @@ def load_snapshot(warehouse: Warehouse) -> Snapshot:
 class Dashboard:
     """Answers any choice of categories and resolution without scanning the articles again.
 
-    The headlines are split when the first report asks for terms, and kept as counts per category.
+    Besides the snapshot it keeps the headlines' words and word pairs as counts per category.
     """
 
     def __init__(self, warehouse: Warehouse, stopwords: DataFrame):
+        self._warehouse = warehouse
         self._stopwords = stopwords
-        self.refresh(warehouse)
+        self.refresh()
 
     def refresh(self, warehouse: Warehouse | None = None) -> None:
         """Replace the kept data by what the warehouse, or a newer release of it, holds now."""
-        if warehouse is not None:
-            self._warehouse = warehouse
-        self._headlines = select_headlines(self._warehouse.read_table(RAW_NEWS))
-        self._spellings = None
-        self.snapshot = load_snapshot(self._warehouse)
+        self._warehouse = warehouse or self._warehouse
+        headlines = _headlines(self._warehouse, None)
+        spellings = materialize(terms.spelling_counts(headlines, self._stopwords, ["category"]))
+        self.snapshot, self._spellings = load_snapshot(self._warehouse), spellings
 
     def options(self) -> DataFrame:
         """The categories to choose from."""
         return distinct_categories(self.snapshot.categories)
 
-    def report(self, categories: Categories = None, resolution: str = "day") -> dict[str, DataFrame]:
+    def report(self, categories: Categories = None, resolution: str = "day") -> Panels:
         """The five panels for one selection, by the names of ``PANEL_ITEMS``."""
-        snapshot = self.snapshot
-        return {
-            "category": filter_categories(snapshot.categories, categories),
-            "trend": trends.trend(snapshot.trend, categories, resolution),
-            "sentiment": filter_categories(snapshot.labels, categories),
-            "busiest_day": counts.busiest_days(filter_categories(snapshot.trend, categories)),
-            "term": terms.cloud_terms(
-                counts.sum_counts(
-                    filter_categories(self._category_spellings(), categories), "spelling"
-                )
-            ),
-        }
+        spellings = counts.sum_counts(filter_categories(self._spellings, categories), "spelling")
+        return _panels(self.snapshot, spellings, categories, resolution)
 
-    def report_per_filter(self, filters: DataFrame) -> dict[str, DataFrame]:
+    def report_per_filter(self, filters: DataFrame) -> Panels:
         """The five panels for every ``(filter_id, categories, resolution)`` at once."""
         snapshot = self.snapshot
         daily = per_filter(snapshot.trend, filters)
@@ -100,29 +92,45 @@ class Dashboard:
             "trend": trends.resample(daily, F.col("resolution"), ["filter_id"]),
             "sentiment": per_filter(snapshot.labels, filters),
             "busiest_day": counts.busiest_days(daily, by=["filter_id"]),
-            "term": terms.cloud_terms_per_filter(self._category_spellings(), filters),
+            "term": terms.cloud_terms_per_filter(self._spellings, filters),
         }
 
-    def _category_spellings(self) -> DataFrame:
-        if self._spellings is None:
-            headlines = filter_categories(self._headlines)
-            self._spellings = materialize(
-                terms.spelling_counts(headlines, self._stopwords, ["category"])
-            )
-        return self._spellings
-
 
 def report(
     warehouse: Warehouse,
     stopwords: DataFrame,
     categories: Categories = None,
     resolution: str = "day",
-) -> dict[str, DataFrame]:
-    """The five panels for one selection of a warehouse."""
-    return Dashboard(warehouse, stopwords).report(categories, resolution)
+) -> Panels:
+    """The five panels for a single selection, splitting only the headlines that it selects."""
+    spellings = terms.spelling_counts(_headlines(warehouse, categories), stopwords)
+    return _panels(load_snapshot(warehouse), spellings, categories, resolution)
+
+
+def _headlines(warehouse: Warehouse, categories: Categories) -> DataFrame:
+    return filter_categories(select_headlines(warehouse.read_table(RAW_NEWS)), categories)
+
+
+def _panels(
+    snapshot: Snapshot, spellings: DataFrame, categories: Categories, resolution: str
+) -> Panels:
+    return {
+        "category": filter_categories(snapshot.categories, categories),
+        "trend": trends.trend(snapshot.trend, categories, resolution),
+        "sentiment": filter_categories(snapshot.labels, categories),
+        "busiest_day": counts.busiest_days(filter_categories(snapshot.trend, categories)),
+        "term": terms.cloud_terms(spellings),
+    }
+
+
+def in_display_order(name: str, panel: DataFrame) -> DataFrame:
+    """A panel sorted as it is shown: the trend by date, the others with the largest count first."""
+    if name == "trend":
+        return counts.chronological(panel)
+    return panel.orderBy(F.desc("count"), *panel.columns)
 
 
-def stack_panels(panels: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+def stack_panels(panels: Panels, by: Sequence[str] = ()) -> DataFrame:
     """The panels as one table of ``(panel, category, item, count)``, null where unused."""
 
     def flatten(name: str, panel: DataFrame) -> DataFrame:

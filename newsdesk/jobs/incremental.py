@@ -17,12 +17,15 @@ from newsdesk.operators.selection import filter_categories
 from newsdesk.operators.terms import CLOUD_TERMS, term_counts, word_spelling_counts
 from newsdesk.schemas import CATEGORY_STATS, RAW_NEWS, SENTIMENT_NEWS
 from newsdesk.sources.merged_table import BatchName, MergedTable
-from newsdesk.sources.scratch import write_table
+from newsdesk.sources.tables import write_table
 from newsdesk.sources.warehouse import BATCH, ParquetWarehouse
 
 log = logging.getLogger(__name__)
 
-_COUNTS_SCHEMA = "category STRING, publish_date DATE, count BIGINT, positive BIGINT, negative BIGINT"
+DAILY_SUMMARY = "daily_summary"
+_COUNTS_SCHEMA = (
+    "category STRING, publish_date DATE, count BIGINT, positive BIGINT, negative BIGINT"
+)
 
 
 def yearly_batches(records: DataFrame) -> list[tuple[int, DataFrame]]:
@@ -43,7 +46,7 @@ class IncrementalLoader:
         self._warehouse = warehouse
         self._dictionary = dictionary
         self._loaded = warehouse.root / "loaded_batches"
-        self._summary = warehouse.root / "daily_summary"
+        self._summary = warehouse.root / DAILY_SUMMARY
 
     def loaded_batches(self) -> list[str]:
         """The names of the batches that are loaded to the end."""
@@ -66,7 +69,7 @@ class IncrementalLoader:
         return True
 
     def daily_summary(self) -> DataFrame:
-        """Per category and day: its articles, their labels and the ``batches`` that they came in."""
+        """Per category and day: its articles, their labels and the ``batches`` they came in."""
         schema = f"{_COUNTS_SCHEMA}, batches INT"
         return self._warehouse.spark.read.schema(schema).parquet(self._summary.path)
 
@@ -97,7 +100,7 @@ class IncrementalLoader:
                 F.count("*").cast("int").alias("batches"),
             )
         )
-        daily = filter_categories(write_table(summary, self._summary.path))
+        daily = filter_categories(write_table(summary, warehouse.root.path, DAILY_SUMMARY))
         warehouse.replace_table(sum_counts(daily, "category"), CATEGORY_STATS)
 
 

@@ -13,7 +13,8 @@ from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.schemas import RAW_NEWS
 from newsdesk.sources.jsonl import RECORD_COLUMNS, non_blank, parse_lines, read_lines
-from newsdesk.sources.scratch import materialize, scratch_path, staged, write_table
+from newsdesk.sources.scratch import materialize, staged, store_scratch
+from newsdesk.sources.tables import write_table
 from newsdesk.sources.warehouse import Warehouse
 
 LOADED = "loaded"
@@ -36,7 +37,7 @@ def accept_whole_files(spark: SparkSession, source_path: str, output_dir: str) -
         rejected = verdicts.where(~F.col("accepted")).select("file_name")
         records = lines.where(~F.col("malformed")).select("file_name", *RECORD_COLUMNS)
         accepted = join_side_table(records, rejected, ["file_name"], "left_anti")
-        write_table(accepted, f"{output_dir}/{ACCEPTED_RECORDS}")
+        write_table(accepted, output_dir, ACCEPTED_RECORDS)
     return verdicts
 
 
@@ -101,8 +102,8 @@ def load_with_quarantine(
     Those go to the table ``quarantine`` under ``output_dir``. The job checks that every non-blank
     line was stored in one place or the other, and returns the result of ``judge_lines``.
     """
-    judged = write_table(judge_lines(lines, dictionary), scratch_path(lines.sparkSession, "lines"))
-    quarantine = write_table(quarantined_lines(judged, lines.columns), f"{output_dir}/{QUARANTINE}")
+    judged = store_scratch(judge_lines(lines, dictionary), "judged_lines")
+    quarantine = write_table(quarantined_lines(judged, lines.columns), output_dir, QUARANTINE)
     publish_warehouse(loaded_articles(judged), warehouse)
     stored = warehouse.read_table(RAW_NEWS).count() + quarantine.count()
     delivered = non_blank(lines).count()

@@ -32,8 +32,8 @@ def nearest_words(
 
     @F.pandas_udf("array<int>")
     def nearest_cells(batch: pd.Series) -> pd.Series:
-        closeness = (centres @ vector.astype("float32") for vector in batch)
-        return pd.Series([np.argsort(-row, kind="stable")[:probes].astype("int32") for row in closeness])
+        distances = (-(centres @ vector.astype("float32")) for vector in batch)
+        return pd.Series([row.argsort(kind="stable")[:probes].tolist() for row in distances])
 
     def search_block(block: pd.DataFrame) -> pd.DataFrame:
         seekers, members = (block[block["side"] == side] for side in ("seeker", "member"))

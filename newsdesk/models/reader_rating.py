@@ -61,13 +61,10 @@ def rate_headlines(
     Returns ``(record_id, role, mean_rating, predicted_rating)`` and the root mean squared error
     on the fifth that was held out. Without anything to train on, every prediction is 0.
     """
-    features = with_lower_words(sentiment_score(records.select("record_id", "headline"), dictionary))
-    described = with_role(
-        features.drop("headline", "sentiment_label").join(mean_ratings(ratings), "record_id", "left"),
-        F.col("mean_rating"),
-        "unrated",
-    )
-    with staged(described) as rows:
+    scored = sentiment_score(records, dictionary)
+    features = with_lower_words(scored).select("record_id", "sentiment", "words")
+    rated = features.join(mean_ratings(ratings), "record_id", "left")
+    with staged(with_role(rated, F.col("mean_rating"), "unrated")) as rows:
         if in_role(rows, TRAIN).isEmpty():
             predicted = rows.withColumn("predicted_rating", F.lit(0.0))
         else:

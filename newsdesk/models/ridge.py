@@ -55,7 +55,9 @@ def learn_lexicon(
     return vocabulary.join(weights, "word").select("word", "records", "learned_valence")
 
 
-def _solve_in_vector(headlines: DataFrame, words: int, min_records: int, strength: float) -> DataFrame:
+def _solve_in_vector(
+    headlines: DataFrame, words: int, min_records: int, strength: float
+) -> DataFrame:
     vectorizer = CountVectorizer(
         inputCol="words", outputCol="features", minDF=min_records, vocabSize=words
     ).fit(headlines)
@@ -68,8 +70,8 @@ def _solve_in_vector(headlines: DataFrame, words: int, min_records: int, strengt
         maxIter=MAX_ITERATIONS,
         tol=1e-7,
     ).fit(vectorizer.transform(headlines))
-    weights = pa.table({"word": vectorizer.vocabulary, "learned_valence": model.coefficients.toArray()})
-    return headlines.sparkSession.createDataFrame(weights)
+    weights = {"word": vectorizer.vocabulary, "learned_valence": model.coefficients.toArray()}
+    return headlines.sparkSession.createDataFrame(pa.table(weights))
 
 
 def _solve_in_table(uses: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
@@ -96,14 +98,15 @@ def _solve_in_table(uses: DataFrame, vocabulary: DataFrame, penalty: float) -> D
         ).first()
         if math.sqrt(squares or 0.0) <= WEIGHT_TOLERANCE * penalty:
             return state.select("word", "learned_valence")
-        state = state.withColumn("direction", residual / diagonal + energy / last_energy * direction)
+        conjugate = residual / diagonal + energy / last_energy * direction
+        state = state.withColumn("direction", conjugate)
         sums = (
             by_word.join(state.select("word", "direction"), small=small)
             .withColumn("sum", F.sum(direction).over(Window.partitionBy("record_id")))
             .groupBy("word")
-            .agg(F.sum("sum").alias("image"))
+            .agg((F.sum("sum") + penalty * F.max(direction)).alias("image"))
         )
-        state = materialize(state.join(sums, "word").withColumn("image", image + penalty * direction))
+        state = materialize(state.join(sums, "word"))
         step = energy / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(
             {"learned_valence": weight + step * direction, "residual": residual - step * image}

@@ -58,7 +58,9 @@ def word_vectors(
     )
 
 
-def _associations(articles: DataFrame, stopwords: DataFrame, min_count: int, reach: int) -> DataFrame:
+def _associations(
+    articles: DataFrame, stopwords: DataFrame, min_count: int, reach: int
+) -> DataFrame:
     """The symmetric matrix as ``(word, context, weight)``; evidence from few uses counts less."""
     headlines = materialize(
         with_word_list(articles.select("headline"), stopwords).select("words").distinct()
@@ -70,7 +72,9 @@ def _associations(articles: DataFrame, stopwords: DataFrame, min_count: int, rea
         headlines.select(F.inline(F.arrays_zip("words", following)).alias("word", "nearby"))
         .select("word", F.explode("nearby").alias("context"))
         .where(F.col("word") != F.col("context"))
-        .groupBy(F.least("word", "context").alias("low"), F.greatest("word", "context").alias("high"))
+        .select(F.least("word", "context"), F.greatest("word", "context"))
+        .toDF("low", "high")
+        .groupBy("low", "high")
         .agg(F.count("*").alias("together"))
     )
     small = fits_broadcast(vocabulary)
@@ -78,7 +82,8 @@ def _associations(articles: DataFrame, stopwords: DataFrame, min_count: int, rea
         pairs = join_side_table(pairs, vocabulary.toDF(side, f"{side}_uses"), [side], small=small)
     size, span = F.size("words"), F.least(F.size("words"), F.lit(reach))
     all_uses, all_pairs = headlines.agg(F.sum(size), F.sum(span * (size - (span + 1) / 2))).first()
-    by_chance = 2 * F.lit(all_pairs) * (F.col("low_uses") / all_uses) * (F.col("high_uses") / all_uses)
+    low_share, high_share = F.col("low_uses") / all_uses, F.col("high_uses") / all_uses
+    by_chance = 2 * low_share * high_share * all_pairs
     weight = F.log(F.col("together") / by_chance) * F.col("together") / (F.col("together") + 2)
     return pairs.where(F.col("together") > by_chance).select(
         F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "context"),
@@ -105,6 +110,7 @@ def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:
 
     def rebase(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(batch[axes].to_numpy() @ basis, columns=axes).assign(word=batch["word"])
+            rebased = pd.DataFrame(batch[axes].to_numpy() @ basis, columns=axes)
+            yield rebased.assign(word=batch["word"])
 
     return vectors.mapInPandas(rebase, vectors.schema)

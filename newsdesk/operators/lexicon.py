@@ -41,7 +41,8 @@ SELECT word, struct(
     count(valence) > 0 AS in_lexicon,
     max(push) AS push,
     max(negates) AS negates,
-    if(count(valence) > 0 AND count(idiom) > 0, sort_array(collect_set(idiom), false), NULL) AS idioms
+    if(count(valence) > 0 AND count(idiom) > 0, sort_array(collect_set(idiom), false), NULL)
+        AS idioms
 ) AS value
 FROM facts GROUP BY word"""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from newsdesk.operators.joins import join_side_table
 MAX_INLINE_ENTRIES = 50_000
 MAX_INLINE_ENTRY_BYTES = 2_048
 
+PerWord = Callable[[Column, Column], Column]
+
 
 class WordTable:
     """A table of ``(word, value)`` with one row per word.
@@ -35,6 +39,16 @@ class WordTable:
             return self._attach_by_join(df, words_col, values_col)
         return df.withColumn(values_col, F.transform(words_col, lambda word: self._value(word)))
 
+    def rework(
+        self, df: DataFrame, words_col: str, array_function: Callable, per_word: PerWord
+    ) -> DataFrame:
+        """Apply ``F.filter`` or ``F.transform`` to ``words_col`` with ``per_word(word, value)``."""
+        if self.is_inlined:
+            reworked = array_function(words_col, lambda word: per_word(word, self._value(word)))
+            return df.withColumn(words_col, reworked)
+        reworked = array_function(words_col, lambda word, at: per_word(word, F.get("_values", at)))
+        return self.attach(df, words_col, "_values").withColumn(words_col, reworked).drop("_values")
+
     def _inline(self) -> Column | None:
         """The table as a constant array of small maps, or None if it is too large for that.
 
@@ -83,15 +97,14 @@ class WordSet:
 
     def keep(self, df: DataFrame, words_col: str) -> DataFrame:
         """Reduce ``words_col`` to the words in the set, in their order."""
-        return self._sift(df, words_col, True).withColumn(words_col, F.array_compact(words_col))
+        return self._table.rework(df, words_col, F.filter, lambda _, found: found.isNotNull())
+
+    def drop(self, df: DataFrame, words_col: str) -> DataFrame:
+        """Reduce ``words_col`` to the words outside the set, in their order."""
+        return self._table.rework(df, words_col, F.filter, lambda _, found: found.isNull())
 
     def blank_out(self, df: DataFrame, words_col: str) -> DataFrame:
         """Replace the set's words in ``words_col`` by null, so that the rest keep their places."""
-        return self._sift(df, words_col, False)
-
-    def _sift(self, df: DataFrame, words_col: str, members: bool) -> DataFrame:
-        sifted = F.zip_with(
-            words_col, "_found", lambda word, found: F.when(found.isNotNull() == members, word)
+        return self._table.rework(
+            df, words_col, F.transform, lambda word, found: F.when(found.isNull(), word)
         )
-        looked_up = self._table.attach(df, words_col, "_found")
-        return looked_up.withColumn(words_col, sifted).drop("_found")

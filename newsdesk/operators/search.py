@@ -21,7 +21,7 @@ TIE_DECIMALS = 6
 
 
 def search_words(searches: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """``(search_id, wanted)`` with each search's content words; searches without any are left out."""
+    """``(search_id, wanted)`` with the content words of each search that has any."""
     return materialize(
         with_word_set(searches, stopwords, "query_text")
         .where(F.size("words") > 0)

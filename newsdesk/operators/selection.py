@@ -55,7 +55,7 @@ def per_filter(df: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def filter_match_counts(stats: DataFrame, filters: DataFrame) -> DataFrame:
-    """How much each filter selects of the category counts, and how many of its names are unknown."""
+    """How much each filter selects of the category counts, and its number of unknown names."""
     matches = (
         per_filter(stats, filters)
         .groupBy("filter_id")

@@ -1,7 +1,8 @@
 """Values that spread between words: centrality among neighbours, and leaning through headlines.
 
-Both iterate over a graph that is written once. Only the table of word values changes; it is
-broadcast while the vocabulary allows that, and joined with common words salted beyond.
+Both iterate over a graph of numbered words that is written once. Only the table of word values
+changes. It is broadcast while the vocabulary allows that, so that an iteration shuffles nothing
+but sums per word, and beyond that it is joined with the common words salted.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.operators.joins import SkewedRows, fits_broadcast
+from newsdesk.operators.joins import SkewedRows, fits_broadcast, join_side_table
 from newsdesk.operators.lookup import WordTable
 from newsdesk.operators.words import with_word_set, word_runs
-from newsdesk.sources.scratch import materialize, staged
+from newsdesk.sources.scratch import clustered, materialize, staged
 
 # Lineage is cut after this many iterations, which keeps plans short and retries cheap.
 CHECKPOINT_INTERVAL = 5
@@ -28,6 +29,11 @@ def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: in
     return state
 
 
+def _numbered(df: DataFrame, name: str) -> DataFrame:
+    """The numbers depend on row order, so they are written down before anything relies on them."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def keyword_rank(
     articles: DataFrame, stopwords: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -36,32 +42,34 @@ def keyword_rank(
     This is TextRank (Mihalcea and Tarau, EMNLP 2004). ``strength`` is how often the word has
     another as its neighbour, and the scores sum to 1.
     """
-    neighbours = (
+    pairs = materialize(
         word_runs(articles.select("headline"), stopwords, 2)
         .groupBy(F.array_min("run").alias("low"), F.array_max("run").alias("high"))
         .agg(F.count("*").alias("weight"))
         .where(F.col("low") != F.col("high"))
-        .select(
-            F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour"), "weight"
-        )
     )
-    with staged(neighbours) as edges:
-        words = materialize(edges.groupBy("word").agg(F.sum("weight").alias("strength")))
-        even_share = 1 / max(words.count(), 1)
-        start = words.withColumn("score", F.lit(even_share))
-        outgoing, small = SkewedRows(edges, ["word"]), fits_broadcast(start)
-        received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-        score = ((1 - damping) * even_share + damping * received).alias("score")
-
-        # The network is symmetric, so a word's incoming weights sum to its strength again.
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour")
+    edges = pairs.select(both_ways, "weight")
+    words = _numbered(edges.groupBy("word").agg(F.sum("weight").alias("strength")), "id")
+    even_share, small = 1 / max(words.count(), 1), fits_broadcast(words)
+
+    targets = words.select("word", "id").toDF("neighbour", "target")
+    edges = join_side_table(edges, words, ["word"], small=small)
+    edges = join_side_table(edges, targets, ["neighbour"], small=small)
+    shares = edges.select("id", "target", (F.col("weight") / F.col("strength")).alias("share"))
+    received = F.sum(F.col("score") * F.col("share"))
+    score = ((1 - damping) * even_share + damping * received).alias("score")
+
+    # Sorted by target, a word's incoming shares are summed where they lie; ranges split hot words.
+    with staged(shares.orderBy("target", "id")) as graph:
+        outgoing = SkewedRows(graph, ["id"])
+
         def step(scores: DataFrame) -> DataFrame:
-            return (
-                outgoing.join(scores, small=small)
-                .groupBy(F.col("neighbour").alias("word"))
-                .agg(F.sum("weight").alias("strength"), score)
-            )
+            sent = outgoing.join(scores, small=small)
+            return sent.groupBy("target").agg(score).toDF("id", "score")
 
-        return _iterate(start, step, iterations)
+        scores = _iterate(words.select("id", F.lit(even_share).alias("score")), step, iterations)
+    return words.join(scores, "id").drop("id")
 
 
 def propagate_valence(
@@ -76,37 +84,35 @@ def propagate_valence(
     In an iteration every headline takes the mean value of its words, and then every unknown word
     the mean value of its headlines. Known words keep their valence; the others start at 0.
     """
-    known = WordTable(lexicon.select(F.col("token").alias("word"), F.col("valence").alias("value")))
+    uses = _unknown_word_uses(articles, lexicon, stopwords)
+    words = _numbered(uses.groupBy("word").agg(F.sum("count").alias("articles")), "id")
+    small = fits_broadcast(words)
+    uses = join_side_table(uses, words.drop("articles"), ["word"], small=small).drop("word")
+
+    unknown_sum = F.sum("leaning").over(Window.partitionBy("word_set"))
+    mean = (F.col("known_sum") + unknown_sum) / F.col("size")
+    leaning = (F.sum(F.col("mean") * F.col("count")) / F.sum("count")).alias("leaning")
+
+    with clustered(uses, "word_set") as graph:
+        by_word = SkewedRows(graph, ["id"])
+
+        def step(values: DataFrame) -> DataFrame:
+            means = by_word.join(values, small=small).withColumn("mean", mean)
+            return means.groupBy("id").agg(leaning)
+
+        leanings = _iterate(words.select("id", F.lit(0.0).alias("leaning")), step, iterations)
+    return words.where(F.col("articles") >= min_articles).join(leanings, "id").drop("id")
+
+
+def _unknown_word_uses(articles: DataFrame, lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Each unknown ``word`` of each different ``word_set``, with what is fixed about that set."""
+    known = WordTable(lexicon.select("token", "valence").toDF("word", "value"))
     word_sets = with_word_set(articles.select("headline"), stopwords).groupBy("words").count()
     unknown = F.zip_with("words", "valences", lambda word, value: F.when(value.isNull(), word))
-    known_sum = F.aggregate(F.array_compact("valences"), F.lit(0.0), lambda x, y: x + y)
-    # The numbering depends on row order, so it is written down before anything relies on it.
-    unknown_uses = (
-        known.attach(word_sets, "words", "valences")
-        .select(
-            F.monotonically_increasing_id().alias("word_set"),
-            "count",
-            F.size("words").alias("size"),
-            known_sum.alias("known_sum"),
-            unknown.alias("unknown"),
-        )
-        .withColumn("word", F.explode(F.array_compact("unknown")))
-        .drop("unknown")
+    described = known.attach(word_sets, "words", "valences").select(
+        "count",
+        F.size("words").alias("size"),
+        F.aggregate(F.array_compact("valences"), F.lit(0.0), lambda x, y: x + y).alias("known_sum"),
+        F.array_compact(unknown).alias("unknown"),
     )
-    with staged(unknown_uses) as uses:
-        article_count = F.sum("count").alias("articles")
-        start = materialize(uses.groupBy("word").agg(article_count, F.lit(0.0).alias("leaning")))
-        by_word, small = SkewedRows(uses, ["word"]), fits_broadcast(start)
-        unknown_sum = F.sum("leaning").over(Window.partitionBy("word_set"))
-        mean = (F.col("known_sum") + unknown_sum) / F.col("size")
-        leaning = (F.sum(F.col("mean") * F.col("count")) / F.sum("count")).alias("leaning")
-
-        def step(values: DataFrame) -> DataFrame:
-            return (
-                by_word.join(values.drop("articles"), small=small)
-                .withColumn("mean", mean)
-                .groupBy("word")
-                .agg(article_count, leaning)
-            )
-
-        return _iterate(start, step, iterations).where(F.col("articles") >= min_articles)
+    return _numbered(described, "word_set").withColumn("word", F.explode("unknown")).drop("unknown")

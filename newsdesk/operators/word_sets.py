@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.operators.joins import join_side_table
+from newsdesk.operators.joins import fits_broadcast, join_side_table
 from newsdesk.operators.lookup import WordSet
 from newsdesk.operators.words import with_word_set
 from newsdesk.sources.scratch import materialize
@@ -18,9 +18,9 @@ def frequent_word_sets(
 ) -> DataFrame:
     """The sets of two or three words found in ``min_articles`` and one in ``one_in`` articles.
 
-    A set can only be frequent if its subsets are (Agrawal and Srikant, VLDB 1994). Equal
-    headlines are therefore merged and cut down to their frequent words before pairs are counted,
-    and a triple is counted only where all three of its pairs are frequent.
+    A set can only be frequent if its subsets are (Agrawal and Srikant, VLDB 1994). So equal
+    headlines are merged and cut down to their frequent words, whose number ``one_in`` bounds
+    whatever the size of the data, and a set is only ever extended if it is frequent itself.
     """
     baskets = materialize(
         with_word_set(articles.select("headline"), stopwords)
@@ -34,20 +34,19 @@ def frequent_word_sets(
         counted = occurrences.groupBy(*members).agg(F.sum("articles").alias("articles"))
         return counted.where(F.col("articles") >= needed)
 
-    words = frequent(baskets.withColumn("word", F.explode("words")), "word")
-    after_first = _with_rest(WordSet(words).keep(baskets, "words"), F.col("words"), "first")
-    pairs = materialize(
-        frequent(after_first.withColumn("second", F.explode("rest")), "first", "second")
-    )
+    words = WordSet(frequent(baskets.withColumn("word", F.explode("words")), "word"))
+    one_word = _extend(words.keep(baskets, "words").withColumn("used", F.lit(0)), "first")
+    two_words = _extend(one_word, "second")
+    pairs = materialize(frequent(two_words, "first", "second"))
+    small = fits_broadcast(pairs)
 
-    partners = materialize(pairs.groupBy("first").agg(F.collect_list("second").alias("partners")))
-    allowed = F.array_intersect("rest", "partners")
-    after_second = _with_rest(
-        join_side_table(after_first, partners, ["first"]), allowed, "second", keep=("first",)
-    )
-    extended = join_side_table(after_second, partners.toDF("second", "partners"), ["second"])
-    triples = frequent(extended.withColumn("third", F.explode(allowed)), "first", "second", "third")
+    def if_frequent(occurrences: DataFrame, *members: str) -> DataFrame:
+        known = pairs.select("first", "second").toDF(*members)
+        return join_side_table(occurrences, known, members, "left_semi", small)
 
+    three_words = _extend(if_frequent(two_words, "first", "second"), "third")
+    candidates = if_frequent(if_frequent(three_words, "first", "third"), "second", "third")
+    triples = frequent(candidates, "first", "second", "third")
     return pairs.unionByName(triples, allowMissingColumns=True).select(
         F.concat_ws(" ", "first", "second", "third").alias("words"),
         F.when(F.col("third").isNull(), 2).otherwise(3).alias("size"),
@@ -56,12 +55,11 @@ def frequent_word_sets(
     )
 
 
-def _with_rest(df: DataFrame, words: Column, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row for each of the sorted ``words`` but the last, with the ``rest`` that follow it."""
-    leading = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
-    rest = F.slice("words", F.col("index") + 2, F.size("words"))
+def _extend(occurrences: DataFrame, member: str) -> DataFrame:
+    """Add as ``member`` each of the sorted ``words`` after the first ``used`` ones."""
+    unused = F.slice("words", F.col("used") + 1, F.size("words"))
     return (
-        df.select(*keep, "articles", words.alias("words"))
-        .select("*", F.posexplode(leading).alias("index", name))
-        .select(*keep, "articles", name, rest.alias("rest"))
+        occurrences.select("*", F.posexplode(unused).alias("skipped", member))
+        .withColumn("used", F.col("used") + F.col("skipped") + 1)
+        .drop("skipped")
     )

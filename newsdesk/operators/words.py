@@ -61,13 +61,14 @@ def with_lower_words(df: DataFrame, text_col: str = "headline") -> DataFrame:
 
 def with_word_list(df: DataFrame, stopwords: DataFrame, text_col: str = "headline") -> DataFrame:
     """Add ``words``, the array of the text's content words in their order."""
-    return with_computed(_with_gaps(df, stopwords, text_col), "words", F.array_compact("words"))
+    content = WordSet(lower_stopwords(stopwords)).drop(with_lower_words(df, text_col), "words")
+    return with_computed(content, "words", F.col("words"))
 
 
 def with_word_set(df: DataFrame, stopwords: DataFrame, text_col: str = "headline") -> DataFrame:
     """Add ``words``, the sorted array of the text's different content words."""
-    distinct = F.sort_array(F.array_distinct(F.array_compact("words")))
-    return with_computed(_with_gaps(df, stopwords, text_col), "words", distinct)
+    distinct = F.sort_array(F.array_distinct("words"))
+    return with_word_list(df, stopwords, text_col).withColumn("words", distinct)
 
 
 def with_article_words(articles: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -84,12 +85,9 @@ def word_runs(
     names = [f"_word{offset}" for offset in range(length)]
     others = [name for name in df.columns if name != text_col]
     return (
-        _with_gaps(df, stopwords, text_col)
+        WordSet(lower_stopwords(stopwords))
+        .blank_out(with_lower_words(df, text_col), "words")
         .select(*others, F.inline(F.arrays_zip(*shifted)).alias(*names))
         .dropna(subset=names)
         .select(*others, F.array(*names).alias("run"))
     )
-
-
-def _with_gaps(df: DataFrame, stopwords: DataFrame, text_col: str) -> DataFrame:
-    return WordSet(lower_stopwords(stopwords)).blank_out(with_lower_words(df, text_col), "words")

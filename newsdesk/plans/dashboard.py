@@ -32,7 +32,8 @@ FROM categorised GROUP BY category
 UNION ALL
 SELECT 'trend', category, publish_date, NULL, count(*) FROM articles GROUP BY ALL
 UNION ALL
-SELECT 'labels', category, NULL, sentiment_label, count(*) FROM {scored_sql("articles")} GROUP BY ALL"""
+SELECT 'labels', category, NULL, sentiment_label, count(*)
+FROM {scored_sql("articles")} GROUP BY ALL"""
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,8 @@ FROM selected GROUP BY filter_id, category QUALIFY rank <= 5"""
 def filter_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each saved filter selects, and whether it leads to a no-data notice."""
     inputs = Inputs(spark, data_dir)
-    return selection.filter_match_counts(counts.category_counts(inputs.articles()), inputs.filters())
+    stats = counts.category_counts(inputs.articles())
+    return selection.filter_match_counts(stats, inputs.filters())
 
 
 FILTER_MATCH_COUNTS_SQL = f"""
@@ -168,7 +170,8 @@ known AS (
     FROM (SELECT category, count(*) AS n FROM categorised GROUP BY ALL)),
 chosen AS (
     SELECT filter_id AS grp, resolution,
-           list_filter(coalesce(categories, names), lambda c: list_contains(names, c))[1] AS category
+           list_filter(coalesce(categories, names), lambda c: list_contains(names, c))[1]
+               AS category
     FROM (SELECT *, (SELECT names FROM known) AS names FROM dashboard_filters)),
 series AS (SELECT * FROM chosen JOIN categorised USING (category))
 SELECT grp AS filter_id, * EXCLUDE (grp) FROM {resampled_sql("series")}"""

@@ -9,7 +9,7 @@ from newsdesk.operators.articles import select_articles
 from newsdesk.operators.words import content_words
 from newsdesk.plans.inputs import Inputs
 from newsdesk.plans.sql_parts import ARTICLES, LEXICON, scored_sql
-from newsdesk.sources.scratch import scratch_path, write_table
+from newsdesk.sources.scratch import store_scratch
 
 
 def _words(inputs: Inputs) -> DataFrame:
@@ -25,7 +25,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per category and year, and estimate each saved filter's different words."""
     inputs = Inputs(spark, data_dir)
     sketches = estimates.vocabulary_sketches(_words(inputs))
-    stored = write_table(sketches, scratch_path(spark, "vocabulary_sketches"))
+    stored = store_scratch(sketches, "vocabulary_sketches")
     return estimates.vocabulary_size_per_filter(stored, inputs.filters())
 
 

@@ -14,7 +14,7 @@ from newsdesk.models.word_vectors import word_vectors
 from newsdesk.operators.counts import daily_counts
 from newsdesk.operators.ratings import rated_headlines
 from newsdesk.plans.inputs import Inputs
-from newsdesk.sources.scratch import materialize, scratch_path, write_table
+from newsdesk.sources.scratch import materialize, scratch_path, store_scratch
 from newsdesk.sources.word_lists import write_lexicon
 
 
@@ -50,7 +50,7 @@ def headline_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     articles = inputs.articles().select("record_id", "category", "headline")
     clustered = cluster_headlines(articles, inputs.stopwords())
-    write_table(describe_clusters(clustered), scratch_path(spark, "cluster_summary"))
+    store_scratch(describe_clusters(clustered), "cluster_summary")
     return clustered.drop("words")
 
 

@@ -70,6 +70,7 @@ corpus AS (
     FROM (SELECT DISTINCT year(received_at)::INT AS grp FROM categorised)
     JOIN categorised ON year(received_at) <= grp),
 {CLOUD}
-SELECT grp AS batch_year, row_number() OVER (PARTITION BY grp ORDER BY count DESC, term)::INT AS rank,
+SELECT grp AS batch_year,
+       row_number() OVER (PARTITION BY grp ORDER BY count DESC, term)::INT AS rank,
        term, count
 FROM terms WHERE second_word IS NULL QUALIFY rank <= 200"""

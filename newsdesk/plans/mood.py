@@ -16,7 +16,7 @@ from newsdesk.plans.sql_parts import (
     scored_sql,
     tokens_sql,
 )
-from newsdesk.sources.scratch import scratch_path, write_table
+from newsdesk.sources.scratch import store_scratch
 
 _SCORED = f"{ARTICLES}, {LEXICON}, scored AS {scored_sql('categorised')}"
 
@@ -61,7 +61,7 @@ def sentiment_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store counts and mean scores for every drill-down by category, year and label."""
     inputs = Inputs(spark, data_dir)
     cube = mood.summary_cube(inputs.categorised(), inputs.dictionary())
-    return write_table(cube, scratch_path(spark, "sentiment_summary"))
+    return store_scratch(cube, "sentiment_summary")
 
 
 SENTIMENT_SUMMARY_CUBE_SQL = f"""

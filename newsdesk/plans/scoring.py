@@ -78,7 +78,8 @@ word_sums AS (
 
 CUSTOM_SCORER_SENTIMENT_SQL = f"""
 WITH {LEXICON}, {_WORD_SUMS}
-SELECT record_id, word_sum AS sentiment, {label_sql("word_sum")} AS sentiment_label FROM word_sums"""
+SELECT record_id, word_sum AS sentiment, {label_sql("word_sum")} AS sentiment_label
+FROM word_sums"""
 
 
 def scorer_differences(spark: SparkSession, data_dir: str) -> DataFrame:

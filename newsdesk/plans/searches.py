@@ -27,7 +27,8 @@ def matches_sql(relation: str) -> str:
 def headline_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant articles of every saved search."""
     inputs = Inputs(spark, data_dir)
-    return search.best_matches(inputs.articles(), inputs.table("saved_searches"), inputs.stopwords())
+    searches = inputs.table("saved_searches")
+    return search.best_matches(inputs.articles(), searches, inputs.stopwords())
 
 
 HEADLINE_SEARCH_SQL = f"""

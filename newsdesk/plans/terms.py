@@ -15,7 +15,8 @@ from newsdesk.plans.sql_parts import (
     words_sql,
 )
 
-_ONE_CLOUD = f"{ARTICLES}, corpus AS (SELECT 0 AS grp, record_id, headline FROM categorised), {CLOUD}"
+_ONE_CLOUD = f"""{ARTICLES},
+corpus AS (SELECT 0 AS grp, record_id, headline FROM categorised), {CLOUD}"""
 
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLLOCATIONS_SQL = f"""
-WITH {_ONE_CLOUD} SELECT term, c AS count, a AS first_count, b AS second_count, score FROM phrases"""
+WITH {_ONE_CLOUD}
+SELECT term, c AS count, a AS first_count, b AS second_count, score FROM phrases"""
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

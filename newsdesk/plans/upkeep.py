@@ -134,8 +134,8 @@ WHERE o.sentiment <> n.sentiment"""
 
 def article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each link's delivered article, merge the edits in, and return what is current."""
-    inputs = Inputs(spark, data_dir)
-    current = corrections.CurrentArticles(spark, scratch_path(spark, "articles"), inputs.dictionary())
+    inputs, root = Inputs(spark, data_dir), scratch_path(spark, "articles")
+    current = corrections.CurrentArticles(spark, root, inputs.dictionary())
     current.start_from(inputs.records())
     current.merge("all", inputs.table("news_edits"))
     return current.read()
@@ -151,7 +151,8 @@ deciding AS (
 final AS (
     SELECT *, NULL::BIGINT AS edit_id FROM starting ANTI JOIN deciding USING (link)
     UNION ALL
-    SELECT link, headline, category, date_text, edit_id FROM deciding WHERE edit_kind <> 'withdraw')"""
+    SELECT link, headline, category, date_text, edit_id
+    FROM deciding WHERE edit_kind <> 'withdraw')"""
 
 CURRENT_ARTICLES_SQL = f"""
 WITH {LEXICON}, {_VERSIONS}
@@ -188,7 +189,8 @@ def article_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 ARTICLE_VERSION_HISTORY_SQL = f"""
 WITH {_VERSIONS},
 versions AS (
-    SELECT *, false AS withdrawn, NULL::TIMESTAMP AS edited_at, NULL::BIGINT AS edit_id FROM starting
+    SELECT *, false AS withdrawn, NULL::TIMESTAMP AS edited_at, NULL::BIGINT AS edit_id
+    FROM starting
     UNION ALL
     SELECT DISTINCT link, headline, category, date_text, false, edited_at, edit_id
     FROM news_edits WHERE edit_kind <> 'withdraw'

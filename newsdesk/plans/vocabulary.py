@@ -11,7 +11,8 @@ from newsdesk.plans.sql_parts import ARTICLES, LEXICON, content_words_sql
 
 _CATEGORY_WORDS = f"""{ARTICLES},
 counts AS (
-    SELECT category, word, count(*) AS count FROM {content_words_sql("categorised")} GROUP BY ALL)"""
+    SELECT category, word, count(*) AS count
+    FROM {content_words_sql("categorised")} GROUP BY ALL)"""
 
 _ARTICLE_WORDS = f"""{ARTICLES},
 content AS MATERIALIZED (
@@ -51,11 +52,13 @@ def trending_words_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 TRENDING_WORDS_SQL = f"""
 WITH {_ARTICLE_WORDS},
 monthly AS (
-    SELECT last_day(publish_date) AS month_end, word, count(*) AS articles FROM members GROUP BY ALL),
+    SELECT last_day(publish_date) AS month_end, word, count(*) AS articles
+    FROM members GROUP BY ALL),
 rising AS (
     SELECT m.*, coalesce(p.articles, 0) AS previous_articles,
            (m.articles + 1) / (previous_articles + 1) AS growth
-    FROM monthly m LEFT JOIN monthly p ON p.word = m.word AND last_day(p.month_end + 1) = m.month_end
+    FROM monthly m
+    LEFT JOIN monthly p ON p.word = m.word AND last_day(p.month_end + 1) = m.month_end
     WHERE m.articles >= 3 AND m.articles > previous_articles)
 SELECT month_end,
        row_number() OVER (
@@ -119,7 +122,8 @@ _RANK_STEPS = "".join(
     f""",
 scores{step + 1} AS MATERIALIZED (
     SELECT b AS word, sum(weight)::BIGINT AS strength,
-           0.15 / (SELECT count(*) FROM scores0) + 0.85 * sum(s.score * weight / s.strength) AS score
+           0.15 / (SELECT count(*) FROM scores0) + 0.85 * sum(s.score * weight / s.strength)
+               AS score
     FROM edges JOIN scores{step} s ON s.word = a GROUP BY b)"""
     for step in range(20)
 )

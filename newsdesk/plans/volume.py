@@ -25,7 +25,8 @@ def category_distribution_export(spark: SparkSession, data_dir: str) -> DataFram
 
 CATEGORY_DISTRIBUTION_SQL = f"""
 WITH {ARTICLES}
-SELECT category, count(*) AS count, row_number() OVER (ORDER BY count(*) DESC, category)::INT AS rank
+SELECT category, count(*) AS count,
+       row_number() OVER (ORDER BY count(*) DESC, category)::INT AS rank
 FROM categorised GROUP BY category"""
 
 
@@ -96,7 +97,8 @@ leads AS (
     FROM on_days GROUP BY publish_date, category
     QUALIFY row_number() OVER (PARTITION BY publish_date ORDER BY lead_count DESC, category) = 1),
 moods AS (
-    SELECT publish_date, avg(sentiment) AS mean_sentiment FROM {scored_sql("on_days")} GROUP BY ALL),
+    SELECT publish_date, avg(sentiment) AS mean_sentiment
+    FROM {scored_sql("on_days")} GROUP BY ALL),
 commonest AS (
     SELECT publish_date, list(word ORDER BY n DESC, word)[:5] AS top_words
     FROM (SELECT publish_date, word, count(*) AS n FROM {content_words_sql("on_days")} GROUP BY ALL)

@@ -37,7 +37,11 @@ class Folder:
         file_system, location = self._locate()
         if not file_system.exists(location):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        # Joined inside the JVM, since a call per entry is slow in a folder of thousands.
+        jvm = self.spark.sparkContext._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def partition_values(self, column: str) -> list[str]:

@@ -67,7 +67,7 @@ class MergedTable:
             self.rewrite(batch, partitions, combine(self.read(partitions), changes))
 
     def upsert(self, batch: BatchName, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows`` in place of the stored rows with their keys, which must fix the partition."""
+        """Put ``rows`` in place of the stored rows with their keys; keys fix the partition."""
 
         def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
             same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
@@ -82,7 +82,9 @@ class MergedTable:
             batch, amounts, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums)
         )
 
-    def rewrite(self, batch: BatchName, partitions: Collection[str] | None, rows: DataFrame) -> None:
+    def rewrite(
+        self, batch: BatchName, partitions: Collection[str] | None, rows: DataFrame
+    ) -> None:
         """Make ``rows`` the content of ``partitions``, or with None of the whole table."""
         if self.has_merged(batch):
             return
@@ -104,7 +106,7 @@ class MergedTable:
         self._notes.add_note(f"{number}-{quote(str(batch), safe='')}", json.dumps(layout))
 
     def obsolete_paths(self) -> list[str]:
-        """Data that the table no longer uses. It may go once earlier readers and merges are done."""
+        """Data that the table no longer uses. It may go once running reads and merges end."""
         layout = self._layout()
         return [
             self._path(folder, partition)

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Nothing is kept on an executor's own disk, so losing one costs only the tasks it was running.
+No result exists only on an executor, so losing one never fails a job.
 """
 
 from __future__ import annotations
@@ -55,14 +55,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the Parquet table at ``path`` and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def store_scratch(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table in the shared folder, and return it as stored."""
+    return _store(df, scratch_path(df.sparkSession, purpose))
 
 
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Hold ``df`` as a written table for the length of a ``with`` block."""
     with ScratchFolder(df.sparkSession, "staged") as folder:
-        yield write_table(df, folder.path)
+        yield _store(df, folder.path)
+
+
+@contextmanager
+def clustered(df: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Cache ``df`` sorted by a key with few rows each, so that windows over it need no shuffle.
+
+    Lineage is kept, so the partitions of a lost executor are computed again.
+    """
+    cached = df.repartition(key).sortWithinPartitions(key).persist()
+    try:
+        # The planner trusts a cache's partitioning only once it is filled.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

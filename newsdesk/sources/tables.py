@@ -1,4 +1,4 @@
-"""The input tables, each stored as ``<name>.parquet`` in one folder."""
+"""Plain Parquet tables that lie in a folder under their names."""
 
 from __future__ import annotations
 
@@ -8,5 +8,12 @@ from newsdesk.schemas import INPUT_SCHEMAS
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of ``INPUT_SCHEMAS``."""
+    """One of the tables of ``INPUT_SCHEMAS``, stored as ``<name>.parquet``."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Make ``df`` the content of the folder's table ``name``, and return it as stored."""
+    path = f"{folder}/{name}"
+    df.write.parquet(path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -85,7 +85,9 @@ class QuickCorrections:
 
     def read(self) -> DataFrame:
         """One row per matching record and edit, with the delay and the kind of ``change``."""
-        schema = "record_id BIGINT, edit_id BIGINT, link STRING, delay_seconds BIGINT, change STRING"
+        schema = (
+            "record_id BIGINT, edit_id BIGINT, link STRING, delay_seconds BIGINT, change STRING"
+        )
         return read_batches(self._spark, self._path, schema)
 
     def _slot(self, moment: str) -> Column:

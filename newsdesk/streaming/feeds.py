@@ -70,7 +70,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @contextmanager
 def state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep their state in RocksDB, unless the session chose a store."""
+    """Queries started in the block keep state in RocksDB, unless the session chose a store."""
     if spark.conf.get(STATE_STORE_SETTING, None):
         yield
         return

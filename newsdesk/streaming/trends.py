@@ -36,12 +36,13 @@ class LiveDailyTrend:
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of news records."""
         keys = ["category", "publish_date"]
+        late = is_late(F.col("publish_date"), F.col("received_at"))
         days = (
             dated_articles(records)
             .groupBy(*keys)
             .agg(
                 F.count("*").alias("count"),
-                F.count_if(is_late(F.col("publish_date"), F.col("received_at"))).alias("late_count"),
+                F.count_if(late).alias("late_count"),
                 F.max("received_at").alias("last_received_at"),
             )
         )

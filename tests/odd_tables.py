@@ -61,7 +61,8 @@ _PIECES = [
 _MARKS = [""] * 24 + list(".!?,;:-'\"()") + ["!!", "!!!!", "??", "?!?", "!?!?", "?!", "..."]
 _SPACES = [" "] * 20 + ["  ", "\t", "\n", "\r\n", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\x85"]
 
-_CATEGORIES = ["NEWS"] * 6 + ["ARTS"] * 2 + ["NEWS ", "news", "", None, 'Q&A, "LIVE"', "CAFÉ/SOCIETY"]
+_CATEGORIES = ["NEWS"] * 6 + ["ARTS"] * 2
+_CATEGORIES += ["NEWS ", "news", "", None, 'Q&A, "LIVE"', "CAFÉ/SOCIETY"]
 _ODD_DATES = [
     *(None, "", "undated", "2021-02-30", "0000-01-01", "2022-1-05", " 2022-01-05", "2022-01-05\n"),
     *("2022", "20220105", "٢٠٢٢-٠١-٠٥", "2022-01-05T00:00:00Z", "2020-02-29", "2019-12-31"),
@@ -119,7 +120,8 @@ def odd_rows() -> dict[str, list[tuple]]:
     for record_id in draw.sample(range(-20, 2_000), 400):
         headline, category, date_text = content()
         description = draw.choice([None, "", odd_headline(draw)])
-        records.append((record_id, link(), headline, category, description, None, date_text, moment()))
+        fields = (headline, category, description, None, date_text)
+        records.append((record_id, link(), *fields, moment()))
     long_headline = " ".join(odd_headline(draw) for _ in range(150))
     records += [
         (3_000 + copy, "long", long_headline, "ARTS", None, None, "2022-06-01", moment())

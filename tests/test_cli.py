@@ -47,7 +47,8 @@ def test_a_release_with_quarantine_passes_the_check(run, tmp_path, capsys):
 
 def test_watch_catches_up_and_stops(spark, dictionary, run, tmp_path):
     run("watch @/feed @/live --lexicon @/lexicon")
-    assert_rows(LiveCategoryStats(spark, f"{tmp_path}/live", dictionary).read(), [("NEWS", 1, 1, 0, 0)])
+    counts = LiveCategoryStats(spark, f"{tmp_path}/live", dictionary).read()
+    assert_rows(counts, [("NEWS", 1, 1, 0, 0)])
 
 
 def test_a_ready_made_query_by_name(run, odd_dir, capsys):

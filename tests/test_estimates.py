@@ -65,7 +65,7 @@ def test_sampled_shares_are_close_and_exact_for_small_categories(spark, folder):
 
 
 def test_a_sample_is_even_and_does_not_depend_on_the_partitioning(spark):
-    articles = spark.range(50_000).select(F.col("id").alias("record_id"), F.lit("A").alias("category"))
+    articles = spark.range(50_000).select("id", F.lit("A")).toDF("record_id", "category")
     drawn = rows_of(sample_per_category(articles, 500).select("record_id"))
     assert len(drawn) == 500 and 200 < sum(number < 25_000 for (number,) in drawn) < 300
     assert_rows(sample_per_category(articles.repartition(7), 500).select("record_id"), drawn)

@@ -55,7 +55,8 @@ def test_label_thresholds_are_strict(spark):
 
 def test_captions_and_colours(spark):
     names = ["POLITICS", "ENTERTAINMENT", "CAFÉ 🔥 SOCIETY", None]
-    assert evaluate(spark, labels.abbreviate, names) == ["POLITICS", "ENTERTAI..", "CAFÉ 🔥 S..", None]
+    captions = ["POLITICS", "ENTERTAI..", "CAFÉ 🔥 S..", None]
+    assert evaluate(spark, labels.abbreviate, names) == captions
     shown = [*labels.LABELS, "Mixed", None]
     assert evaluate(spark, labels.label_prefix, shown) == ["Pos", "Neu", "Neg", "Mix", None]
     assert evaluate(spark, labels.label_colour, shown) == ["green", "gray", "red", "blue", "blue"]
@@ -68,7 +69,8 @@ def test_tokens_keep_contractions_and_emoticons(spark):
 
 
 def test_words_lose_possessives_and_numbers(spark):
-    split = evaluate(spark, text.split_words, ["Cat's 2020 re-run", "1990's 3rd it's's dogs'", None])
+    texts = ["Cat's 2020 re-run", "1990's 3rd it's's dogs'", None]
+    split = evaluate(spark, text.split_words, texts)
     assert split == [["Cat", "re", "run"], ["3rd", "it's", "dogs'"], []]
 
 

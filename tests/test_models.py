@@ -56,7 +56,8 @@ def test_categories_of_held_out_articles(spark, scale, least):
 def test_the_classifier_never_sees_held_out_articles(spark, stopwords, tmp_path, headline):
     rows = [(1, headline, None, "", None), (5, "fox", None, "UNSEEN", None), (6, *[None] * 4)]
     predicted, accuracy = classify_articles(frame(spark, rows, ARTICLE), stopwords, f"{tmp_path}/m")
-    assert_rows(predicted.drop("category"), [(1, "train", ""), (5, "test", ""), (6, "unlabelled", "")])
+    expected = [(1, "train", ""), (5, "test", ""), (6, "unlabelled", "")]
+    assert_rows(predicted.drop("category"), expected)
     assert accuracy == 0
 
 
@@ -78,7 +79,7 @@ def test_the_rating_model_never_sees_held_out_ratings(spark, dictionary, tmp_pat
 
 
 @pytest.mark.parametrize(("scale", "vector_words"), [("sf0.01", 10**6), ("odd", 10**6), ("odd", 0)])
-def test_the_learned_lexicon_is_the_ridge_solution(spark, odd_dir, monkeypatch, scale, vector_words):
+def test_learned_valences_solve_the_regression(spark, odd_dir, monkeypatch, scale, vector_words):
     monkeypatch.setattr(ridge, "MAX_VECTOR_WORDS", vector_words)
     folder = odd_dir if scale == "odd" else data_dir(scale)
     inputs = Inputs(spark, folder)
@@ -152,7 +153,8 @@ def test_the_forecast_beats_repeating_last_year(spark, scale):
 def test_the_forecast_is_blind_to_the_year_that_it_forecasts(spark, latest_count):
     rows = [("steady", date(2023, month, 1), 10) for month in range(2, 13)]
     rows += [("steady", date(2024, 2, 1), latest_count), ("new", date(2024, 1, 1), 5)]
-    result = backtest_latest_year(frame(spark, rows, "category STRING, publish_date DATE, count BIGINT"))
+    daily = frame(spark, rows, "category STRING, publish_date DATE, count BIGINT")
+    result = backtest_latest_year(daily)
     assert_rows(result.select("category", "forecast"), [("steady", 10.0)] * 12)
     february = result.where(F.col("actual") > 0).drop("category", "forecast")
     assert_rows(february, [(date(2024, 2, 29), latest_count, 10)])

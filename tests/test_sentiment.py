@@ -51,7 +51,8 @@ def test_each_rule_with_the_default_rule_words(spark, lexicon):
 def test_the_earliest_and_then_the_longest_idiom_wins(spark, dictionary):
     cases = {"the bomb": 3.0, "bomb squad": 0.5, "the bomb squad": -1.0, "not the bomb squad": -3.5}
     df = headlines(spark, cases).withColumn("case", F.col("headline"))
-    assert_rows(sentiment.contextual_valence(df, dictionary).select("case", "valence"), cases.items())
+    hits = sentiment.contextual_valence(df, dictionary)
+    assert_rows(hits.select("case", "valence"), cases.items())
 
 
 def check_against_plain_python(spark, dictionary):
@@ -91,7 +92,8 @@ def test_a_huge_text_is_scored_to_its_end(spark, dictionary):
 
 def test_updates_set_add_and_remove_tokens(spark):
     old = frame(spark, [("kept", 1.0), ("set", 1.0), ("gone", 1.0)], LEXICON_SCHEMA)
-    rows = [(2, "set", 3.0), (1, "set", None), (3, "gone", float("nan")), (4, "new", 0.0), (5, "", 1.0)]
+    rows = [(2, "set", 3.0), (1, "set", None), (3, "gone", float("nan"))]
+    rows += [(4, "new", 0.0), (5, "", 1.0)]
     updated = update_lexicon(old, frame(spark, rows, INPUT_SCHEMAS["lexicon_updates"]))
     assert_rows(updated, [("kept", 1.0), ("set", 3.0), ("new", 0.0)])
 
@@ -105,7 +107,8 @@ def test_a_callers_scorer_is_set_up_once_per_task(spark):
 
     df = headlines(spark, [None, "down", "nan", "unknown"] * 6_000).repartition(1)
     labelled = sentiment.apply_text_scorer(df, make_scorer).drop("sentiment").distinct()
-    expected = [(None, "Positive"), ("down", "Negative"), ("nan", "Neutral"), ("unknown", "Neutral")]
+    expected = [(None, "Positive"), ("down", "Negative")]
+    expected += [("nan", "Neutral"), ("unknown", "Neutral")]
     assert_rows(labelled, expected)
     assert set_ups.value == 1
 

@@ -15,7 +15,8 @@ from tests.support import assert_rows, data_dir, rows_of
 def threads_by_comparing_all(inputs):
     stopwords = [word for (word,) in rows_of(inputs.stopwords())]
     days, phrases = {}, {}
-    for number, day, text in rows_of(inputs.articles().select("record_id", "publish_date", "headline")):
+    articles = inputs.articles().select("record_id", "publish_date", "headline")
+    for number, day, text in rows_of(articles):
         words = brute_force.content_slots(text, stopwords)
         days[number] = day
         phrases[number] = {run for run in zip(words, words[1:], words[2:]) if None not in run}
