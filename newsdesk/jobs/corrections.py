@@ -22,9 +22,9 @@ from newsdesk.operators.joins import broadcast_if_small
 from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.schemas import CATEGORY_STATS, SCORED_COLUMNS, SCORED_SCHEMA, WAREHOUSE_SCHEMAS
-from newsdesk.sources.merged_table import BatchName, MergedTable
-from newsdesk.sources.scratch import materialize
 from newsdesk.sources.tables import write_table
+from newsdesk.storage.merged_table import BatchName, MergedTable
+from newsdesk.storage.scratch import materialize
 
 _START = "start"
 

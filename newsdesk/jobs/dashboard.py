@@ -22,8 +22,8 @@ from newsdesk.operators.selection import (
     per_filter,
 )
 from newsdesk.schemas import CATEGORY_STATS, RAW_NEWS, SENTIMENT_NEWS
-from newsdesk.sources.scratch import materialize
 from newsdesk.sources.warehouse import Warehouse
+from newsdesk.storage.scratch import materialize
 
 # Each panel's name, and the column that it is broken down by besides the category.
 PANEL_ITEMS = {

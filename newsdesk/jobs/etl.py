@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.operators.articles import enrich_articles
-from newsdesk.operators.counts import category_counts, rank_categories, top_categories
+from newsdesk.operators.counts import category_counts, rank_categories, record_count, top_categories
 from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.schemas import CATEGORY_STATS, RAW_NEWS, SENTIMENT_NEWS
 from newsdesk.sources.jsonl import read_jsonl
-from newsdesk.sources.scratch import staged
 from newsdesk.sources.warehouse import Warehouse
+from newsdesk.storage.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def run_etl(
     the category ranking is exported there.
     """
     with staged(read_jsonl(spark, source_path)) as records:
-        records_read = records.count()
+        records_read = record_count(records).first()["row_count"]
         log.info("read %d records from %s", records_read, source_path)
         publish_warehouse(enrich_articles(records, dictionary), warehouse)
     stats = warehouse.read_table(CATEGORY_STATS)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from newsdesk.operators.ranking import top_k
 from newsdesk.operators.selection import filter_categories
 from newsdesk.operators.terms import CLOUD_TERMS, term_counts, word_spelling_counts
 from newsdesk.schemas import CATEGORY_STATS, RAW_NEWS, SENTIMENT_NEWS
-from newsdesk.sources.merged_table import BatchName, MergedTable
 from newsdesk.sources.tables import write_table
 from newsdesk.sources.warehouse import BATCH, ParquetWarehouse
+from newsdesk.storage.merged_table import BatchName, MergedTable
+from newsdesk.storage.scratch import ScratchFolder
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +31,20 @@ _COUNTS_SCHEMA = (
 )
 
 
-def yearly_batches(records: DataFrame) -> list[tuple[int, DataFrame]]:
-    """The records of each calendar year of ``received_at``, oldest first."""
-    year = F.year("received_at")
-    years = sorted(records.agg(F.collect_set(year)).first()[0])
-    return [(number, records.where(year == number)) for number in years]
+@contextmanager
+def yearly_batches(records: DataFrame) -> Iterator[list[tuple[int, DataFrame]]]:
+    """A backlog as one batch per calendar year of ``received_at``, oldest first.
+
+    It is split in one pass for the length of a ``with`` block, so a batch reads only its own rows.
+    """
+    spark = records.sparkSession
+    with ScratchFolder(spark, "batches") as folder:
+        split = records.withColumn("received", F.year("received_at"))
+        split.write.partitionBy("received").parquet(folder.path)
+        yield [
+            (year, spark.read.schema(records.schema).parquet((folder / f"received={year}").path))
+            for year in sorted(map(int, folder.partition_values("received")))
+        ]
 
 
 class IncrementalLoader:

@@ -13,9 +13,9 @@ from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.schemas import RAW_NEWS
 from newsdesk.sources.jsonl import RECORD_COLUMNS, non_blank, parse_lines, read_lines
-from newsdesk.sources.scratch import materialize, staged, store_scratch
 from newsdesk.sources.tables import write_table
 from newsdesk.sources.warehouse import Warehouse
+from newsdesk.storage.scratch import materialize, staged, store_scratch
 
 LOADED = "loaded"
 UNDATED = "undated"

@@ -9,8 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from newsdesk.jobs.checks import WarehouseError, require_agreement
-from newsdesk.sources.files import Folder
 from newsdesk.sources.warehouse import ParquetWarehouse
+from newsdesk.storage.files import Folder
 
 
 class WarehouseReleases:

@@ -16,9 +16,9 @@ from newsdesk.operators.lexicon import SentimentDictionary, update_lexicon
 from newsdesk.operators.lookup import WordSet
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.schemas import ARTICLE_TABLES, CATEGORY_STATS, RAW_NEWS, SENTIMENT_NEWS
-from newsdesk.sources.scratch import materialize, staged
 from newsdesk.sources.warehouse import BATCH, YEAR, ParquetWarehouse
 from newsdesk.sources.word_lists import write_lexicon
+from newsdesk.storage.scratch import materialize, staged
 
 
 def backfill_year(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsdesk.models.features import fit_vectorizer
 from newsdesk.models.holdout import TEST, TRAIN, in_role, with_role
 from newsdesk.operators.words import with_article_words
-from newsdesk.sources.scratch import materialize, staged
+from newsdesk.storage.scratch import materialize, staged
 
 log = logging.getLogger(__name__)
 

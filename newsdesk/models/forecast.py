@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.counts import sum_counts
 from newsdesk.operators.trends import fill_periods
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 # A month counts half as much towards the level as one this many months later. Categories pause
 # and close, so the recent past matters most.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.ranking import top_k
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 MAX_CELLS = 16_384
 

@@ -17,7 +17,7 @@ from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.ratings import MAX_RATING, mean_ratings
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.operators.words import with_lower_words
-from newsdesk.sources.scratch import materialize, staged
+from newsdesk.storage.scratch import materialize, staged
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.joins import SkewedRows, fits_broadcast
 from newsdesk.operators.words import with_word_set
-from newsdesk.sources.scratch import materialize, staged
+from newsdesk.storage.scratch import clustered, materialize, staged
 
 # MLlib holds all weights in one vector. A larger vocabulary is solved with the weights in a table.
 MAX_VECTOR_WORDS = 500_000
@@ -51,7 +51,8 @@ def learn_lexicon(
             strength = regularization(penalty, rows, spread)
             weights = _solve_in_vector(headlines, words, min_records, strength)
         else:
-            weights = _solve_in_table(uses, vocabulary, penalty)
+            with clustered(uses.drop("mean_rating"), "record_id") as by_record:
+                weights = _solve_in_table(by_record, vocabulary, penalty)
     return vocabulary.join(weights, "word").select("word", "records", "learned_valence")
 
 
@@ -90,7 +91,7 @@ def _solve_in_table(uses: DataFrame, vocabulary: DataFrame, penalty: float) -> D
         (F.col("records") + penalty).alias("diagonal"),
         F.lit(0.0).alias("direction"),
     )
-    by_word, small = SkewedRows(uses.drop("mean_rating"), ["word"]), fits_broadcast(state)
+    by_word, small = SkewedRows(uses, ["word"]), fits_broadcast(state)
     last_energy = math.inf
     for _ in range(MAX_ITERATIONS):
         squares, energy = state.agg(

@@ -13,7 +13,7 @@ from newsdesk.models.features import fit_vectorizer
 from newsdesk.operators.counts import largest_first
 from newsdesk.operators.ranking import top_k
 from newsdesk.operators.words import with_article_words, with_word_set
-from newsdesk.sources.scratch import materialize, staged
+from newsdesk.storage.scratch import materialize, staged
 
 # The models know this many of the commonest words, so their size does not grow with the data.
 MODEL_WORDS = 20_000

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.joins import SkewedRows, fits_broadcast, join_side_table
 from newsdesk.operators.words import with_word_list
-from newsdesk.sources.scratch import materialize, staged
+from newsdesk.storage.scratch import materialize, staged
 
 
 def word_vectors(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.joins import fits_broadcast, join_side_table
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 # A task works on about this many edges at a time.
 EDGES_PER_CHUNK = 500_000

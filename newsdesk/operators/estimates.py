@@ -15,7 +15,7 @@ from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.ranking import top_k
 from newsdesk.operators.selection import per_filter
 from newsdesk.operators.sentiment import sentiment_score
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 # A frequent-items sketch that tracks n items miscounts by less than this many n-ths of its input.
 FREQUENT_ITEMS_ERROR = 3.5

@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 24
 
 # The commonest keys are each split this many ways. No other key can hold more than a
 # thousandth of the rows.
@@ -24,10 +26,20 @@ HOT_KEY_SALTS = 512
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to broadcast. This runs it, so pass something cheap."""
-    size = df.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
+    size = df.agg(F.sum(sum(map(_stored_bytes, df.schema), ROW_OVERHEAD_BYTES))).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def _stored_bytes(field: StructField) -> Column:
+    """Eight bytes for the field, and its content as well if that varies in length."""
+    content = F.col(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        content = F.to_json(content)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return F.coalesce(F.octet_length(content), F.lit(0)) + 8
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark ``df`` for broadcast if it fits; a larger one is left to adaptive execution."""
     return F.broadcast(df) if fits_broadcast(df) else df
@@ -41,7 +53,7 @@ class SkewedRows:
         self._on = list(on)
 
     def join(self, table: DataFrame, how: str = "inner", small: bool | None = None) -> DataFrame:
-        """An inner or left join of any kind to ``table``.
+        """An inner, left, semi or anti join to ``table``.
 
         Pass ``small`` if ``fits_broadcast`` has already been asked about a table of this size.
         """

@@ -13,7 +13,7 @@ from newsdesk.operators.ranking import top_k, with_rank
 from newsdesk.operators.sentiment import contextual_valence, explain_score, sentiment_score
 from newsdesk.operators.trends import fill_periods
 from newsdesk.operators.words import word_counts
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 
 def category_profile(scored: DataFrame) -> DataFrame:

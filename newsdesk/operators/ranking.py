@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 # The number of tasks among which one group's candidates for a top-k are shared.
 TOP_K_SALTS = 256

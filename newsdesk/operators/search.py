@@ -11,7 +11,7 @@ from newsdesk.operators.lookup import WordSet
 from newsdesk.operators.ranking import top_k
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.operators.words import with_lower_words, with_word_list, with_word_set
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 # The usual parameters of BM25: how fast repeats of a word stop counting, and how much a long
 # text is marked down.

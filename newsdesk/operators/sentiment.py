@@ -6,10 +6,11 @@ scoring needs no key, no shuffle and no state, however often one headline repeat
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable, Hashable, Iterator
+from functools import lru_cache
 
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,9 +119,13 @@ def _per_hit(context: TokenContext, value: Callable[[Column], Column]) -> Column
     )
 
 
-@cache
+@lru_cache(maxsize=16)
+def _built_once(_application: SparkContext, build: Callable, argument: Hashable):
+    """``build(argument)``, kept per application: the rules take hundreds of JVM calls to build."""
+    return build(argument)
+
+
 def _hit_rows(rule: _ValenceRule) -> Column:
-    """Cached like ``_score_steps``: building the rules takes hundreds of calls into the JVM."""
     context = _context()
 
     def describe_hit(index: Column) -> Column:
@@ -133,10 +138,10 @@ def _hits(
     df: DataFrame, dictionary: SentimentDictionary, text_col: str, rule: _ValenceRule
 ) -> DataFrame:
     others = [name for name in df.columns if name != text_col]
-    return _describe(df, dictionary, text_col).select(*others, _hit_rows(rule))
+    hit_rows = _built_once(df.sparkSession.sparkContext, _hit_rows, rule)
+    return _describe(df, dictionary, text_col).select(*others, hit_rows)
 
 
-@cache
 def _score_steps(text_col: str) -> tuple[Column, Column, Column]:
     context = _context()
     return (
@@ -147,6 +152,6 @@ def _score_steps(text_col: str) -> tuple[Column, Column, Column]:
 
 
 def _with_score(described: DataFrame, text_col: str) -> DataFrame:
-    total, score, label = _score_steps(text_col)
+    total, score, label = _built_once(described.sparkSession.sparkContext, _score_steps, text_col)
     scored = with_computed(with_computed(described, "_total", total), "sentiment", score)
     return scored.withColumn("sentiment_label", label).drop("_total")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsdesk.operators.components import connected_components
 from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.words import word_runs
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 
 def story_threads(

@@ -17,7 +17,7 @@ from newsdesk.operators.joins import broadcast_if_small, fits_broadcast, join_si
 from newsdesk.operators.ranking import Order, top_k
 from newsdesk.operators.selection import first_headlines, per_filter
 from newsdesk.operators.words import content_words, lower_stopwords
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 CLOUD_TERMS = 200
 PREVIEW_TERMS = 30

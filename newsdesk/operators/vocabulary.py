@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.ranking import top_k, with_rank
 from newsdesk.operators.words import with_word_set
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 # Category profiles are compared in tiles of this many categories by about this many matrix cells.
 TILE_CATEGORIES = 1_024

@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from newsdesk.operators.joins import SkewedRows, fits_broadcast, join_side_table
 from newsdesk.operators.lookup import WordTable
 from newsdesk.operators.words import with_word_set, word_runs
-from newsdesk.sources.scratch import clustered, materialize, staged
+from newsdesk.session import SHARED_CODE_SETTINGS, default_settings
+from newsdesk.storage.scratch import clustered, materialize, staged
 
 # Lineage is cut after this many iterations, which keeps plans short and retries cheap.
 CHECKPOINT_INTERVAL = 5
 
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % CHECKPOINT_INTERVAL == 0 or done == times:
-            state = materialize(state)
+    with default_settings(state.sparkSession, SHARED_CODE_SETTINGS):
+        for done in range(1, times + 1):
+            state = step(state)
+            if done % CHECKPOINT_INTERVAL == 0 or done == times:
+                state = materialize(state)
     return state
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsdesk.operators.joins import fits_broadcast, join_side_table
 from newsdesk.operators.lookup import WordSet
 from newsdesk.operators.words import with_word_set
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 
 def frequent_word_sets(

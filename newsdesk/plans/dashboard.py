@@ -12,7 +12,7 @@ from newsdesk.jobs.dashboard import Dashboard, load_snapshot, report, stack_pane
 from newsdesk.operators import counts, selection, terms, trends
 from newsdesk.plans.inputs import Inputs
 from newsdesk.plans.sql_parts import ARTICLES, CLOUD, LEXICON, SELECTED, resampled_sql, scored_sql
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.scratch import materialize
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

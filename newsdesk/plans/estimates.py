@@ -9,7 +9,7 @@ from newsdesk.operators.articles import select_articles
 from newsdesk.operators.words import content_words
 from newsdesk.plans.inputs import Inputs
 from newsdesk.plans.sql_parts import ARTICLES, LEXICON, scored_sql
-from newsdesk.sources.scratch import store_scratch
+from newsdesk.storage.scratch import store_scratch
 
 
 def _words(inputs: Inputs) -> DataFrame:

@@ -9,9 +9,9 @@ from newsdesk.operators.articles import dated_articles, enrich_articles
 from newsdesk.operators.lexicon import SentimentDictionary, resolve_lexicon
 from newsdesk.operators.selection import filter_categories
 from newsdesk.operators.sentiment import sentiment_score
-from newsdesk.sources.scratch import scratch_path
 from newsdesk.sources.tables import read_input
 from newsdesk.sources.warehouse import ParquetWarehouse
+from newsdesk.storage.scratch import scratch_path
 
 
 class Inputs:

@@ -14,8 +14,8 @@ from newsdesk.models.word_vectors import word_vectors
 from newsdesk.operators.counts import daily_counts
 from newsdesk.operators.ratings import rated_headlines
 from newsdesk.plans.inputs import Inputs
-from newsdesk.sources.scratch import materialize, scratch_path, store_scratch
 from newsdesk.sources.word_lists import write_lexicon
+from newsdesk.storage.scratch import materialize, scratch_path, store_scratch
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from newsdesk.jobs.intake import load_with_quarantine
 from newsdesk.operators.articles import select_scored
 from newsdesk.plans.inputs import Inputs
 from newsdesk.plans.sql_parts import ARTICLES, CLOUD, LEXICON, day_sql, scored_sql
-from newsdesk.sources.scratch import scratch_path
 from newsdesk.sources.warehouse import ParquetWarehouse
+from newsdesk.storage.scratch import scratch_path
 
 # Defines judged: the non-blank lines with their fields. DuckDB's parser forgives trailing commas,
 # NaN and Infinity, so those are looked for outside the strings.
@@ -57,9 +57,10 @@ def incremental_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return statistics.leading_terms().select(F.lit(year).cast("int").alias("batch_year"), "*")
 
     standings = []
-    for year, articles in yearly_batches(inputs.categorised()):
-        statistics.add(year, articles)
-        standings.append(standing(year))
+    with yearly_batches(inputs.categorised().select("received_at", "headline")) as batches:
+        for year, articles in batches:
+            statistics.add(year, articles)
+            standings.append(standing(year))
     return reduce(DataFrame.unionByName, standings or [standing(None)])
 
 

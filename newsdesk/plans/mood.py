@@ -16,7 +16,7 @@ from newsdesk.plans.sql_parts import (
     scored_sql,
     tokens_sql,
 )
-from newsdesk.sources.scratch import store_scratch
+from newsdesk.storage.scratch import store_scratch
 
 _SCORED = f"{ARTICLES}, {LEXICON}, scored AS {scored_sql('categorised')}"
 

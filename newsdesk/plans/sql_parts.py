@@ -179,13 +179,14 @@ terms AS MATERIALIZED (
 word_terms AS (
     SELECT DISTINCT f.grp, f.first_word AS word, t.term_key, t.count
     FROM folded f JOIN terms t USING (grp, term_key) WHERE f.second_word IS NULL),
-pair_figures AS (
+pair_figures AS MATERIALIZED (
     SELECT p.grp, p.term, p.count AS c, x.count AS a, y.count AS b, n,
            x.term_key AS first_key, y.term_key AS second_key
     FROM terms p
-    JOIN word_terms x ON x.grp = p.grp AND x.word = p.first_word
-    JOIN word_terms y ON y.grp = p.grp AND y.word = p.second_word
-    JOIN (SELECT grp, count(*) AS n FROM content GROUP BY grp) total ON total.grp = p.grp),
+    LEFT JOIN word_terms x ON x.grp = p.grp AND x.word = p.first_word
+    LEFT JOIN word_terms y ON y.grp = p.grp AND y.word = p.second_word
+    LEFT JOIN (SELECT grp, count(*) AS n FROM content GROUP BY grp) total ON total.grp = p.grp
+    WHERE p.second_word IS NOT NULL),
 phrases AS (
     SELECT *, CASE WHEN a = n OR b = n THEN 0 ELSE 2 * list_sum(list_transform(
         [[1, c, a, c / a], [1, b - c, n - a, (b - c) / (n - a)],

@@ -11,7 +11,7 @@ from newsdesk.operators.quality import feed_profile
 from newsdesk.plans.inputs import Inputs
 from newsdesk.plans.sql_parts import ARTICLES, LEXICON, day_sql, scored_sql
 from newsdesk.schemas import RAW_NEWS
-from newsdesk.sources.scratch import materialize, scratch_path
+from newsdesk.storage.scratch import materialize, scratch_path
 
 
 def publish_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:

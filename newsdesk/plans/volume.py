@@ -10,7 +10,7 @@ from newsdesk.jobs.etl import export_category_ranking
 from newsdesk.operators import counts, mood, trends
 from newsdesk.plans.inputs import Inputs
 from newsdesk.plans.sql_parts import ARTICLES, LEXICON, content_words_sql, resampled_sql, scored_sql
-from newsdesk.sources.scratch import scratch_path
+from newsdesk.storage.scratch import scratch_path
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:

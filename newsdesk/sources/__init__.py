@@ -1 +1 @@
-"""Readers and writers: delivered files, dictionaries, the warehouse and scratch storage."""
+"""Readers and writers: delivered files, word lists, plain tables and the warehouse."""

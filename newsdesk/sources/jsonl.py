@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.columns import with_computed
 from newsdesk.schemas import JSON_RECORD_SCHEMA
-from newsdesk.sources.files import Folder
+from newsdesk.storage.files import Folder
 
 RECORD_COLUMNS = ("headline", "category", "date_text")
 
@@ -50,14 +50,17 @@ def line_place() -> Column:
 
 
 def _line_columns(root: Folder) -> list[Column]:
-    steps = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
-    name = F.coalesce(F.get(steps, root.depth()), F.element_at(steps, -1))
+    steps_to_delivery = len(root.qualified_path().split("/")) + 1
+    name = _last_step(F.substring_index("_metadata.file_path", "/", steps_to_delivery))
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return [
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        without_return.alias("json_text"),
-    ]
+    return [name.alias("file_name"), without_return.alias("json_text")]
+
+
+def _last_step(uri: Column) -> Column:
+    name = F.substring_index(uri, "/", -1)
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def _has_content() -> Column:
@@ -84,7 +87,8 @@ def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
 
 def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """The ``RECORD_COLUMNS`` of the files under ``path``. A malformed line fails the read."""
-    complaint = F.format_string("malformed JSON line in %s: %s", "file_name", "json_text")
+    file = _last_step(F.col("place.split.file_path"))
+    complaint = F.format_string("malformed JSON line in %s: %s", file, "json_text")
     record = F.coalesce(_strict_record(F.col("json_text")), F.raise_error(complaint))
     lines = non_blank(read_lines(spark, path))
     return with_computed(lines, "_record", record).select(*_record_columns())

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from newsdesk.operators.counts import daily_counts
 from newsdesk.schemas import ARTICLE_TABLES, RAW_NEWS, WAREHOUSE_SCHEMAS
-from newsdesk.sources.files import Folder
+from newsdesk.storage.files import Folder
 
 YEAR = "publish_year"
 BATCH = "load_batch"

@@ -26,9 +26,13 @@ def load_lexicon(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lexicon(lexicon: DataFrame, path: str) -> None:
-    """Write ``(token, valence)`` rows, in their order, to a new folder for ``load_lexicon``."""
+    """Write ``(token, valence)`` rows, in their order, to a new folder for ``load_lexicon``.
+
+    Tokens with a tab or a line break are left out: no line can hold them, and no text has them.
+    """
     fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("token", "valence"))
-    lexicon.select(F.concat_ws("\t", *fields)).write.text(path)
+    writable = lexicon.where(~F.col("token").rlike(r"[\t\r\n]").eqNullSafe(True))
+    writable.select(F.concat_ws("\t", *fields)).write.text(path)
 
 
 def load_rule_words(spark: SparkSession, path: str) -> DataFrame:

@@ -27,10 +27,10 @@ class Folder:
         file_system, location = self._locate()
         return file_system.exists(location)
 
-    def depth(self) -> int:
-        """The number of steps from the file system's root to the folder."""
+    def qualified_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
         file_system, location = self._locate()
-        return file_system.makeQualified(location).depth()
+        return file_system.makeQualified(location).toString().rstrip("/")
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without the hidden ones that start with _ or a dot."""

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsdesk.sources.files import Folder
-from newsdesk.sources.scratch import materialize
+from newsdesk.storage.files import Folder
+from newsdesk.storage.scratch import materialize
 
 BatchName = str | int
 
@@ -33,8 +33,9 @@ class MergedTable:
         self._data = Folder(spark, path) / "data"
         self._notes = Folder(spark, path) / "merges"
         self._schema = StructType.fromDDL(schema)
+        self._is_partitioned = partition is not None
         self._partition = F.lit("all")
-        if partition is not None:
+        if self._is_partitioned:
             self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -61,10 +62,16 @@ class MergedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``."""
-        if not self.has_merged(batch):
-            changes = materialize(changes)
-            partitions = self.partitions_of(changes)
-            self.rewrite(batch, partitions, combine(self.read(partitions), changes))
+        if self.has_merged(batch):
+            return
+        changes = materialize(changes)
+        if not self._is_partitioned:
+            self.rewrite(batch, None, combine(self.read(), changes))
+            return
+        partitions = self.partitions_of(changes)
+        merged = combine(self.read(partitions), changes).withColumn("partition", self._partition)
+        # Gather each partition into a few well-sized files; a large one is split among tasks.
+        self.rewrite(batch, partitions, merged.hint("rebalance", "partition"))
 
     def upsert(self, batch: BatchName, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their keys; keys fix the partition."""
@@ -93,7 +100,6 @@ class MergedTable:
         (
             rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
             .withColumn("partition", self._partition)
-            .hint("rebalance", "partition")
             .write.partitionBy("partition")
             .parquet((self._data / folder).path)
         )

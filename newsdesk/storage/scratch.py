@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsdesk.sources.files import Folder
+from newsdesk.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -71,15 +71,17 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
 def clustered(df: DataFrame, key: str) -> Iterator[DataFrame]:
     """Cache ``df`` sorted by a key with few rows each, so that windows over it need no shuffle.
 
-    Lineage is kept, so the partitions of a lost executor are computed again.
+    A written copy stands behind the cache, to restore the partitions of a lost executor.
     """
-    cached = df.repartition(key).sortWithinPartitions(key).persist()
-    try:
-        # The planner trusts a cache's partitioning only once it is filled.
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+    with staged(df) as stored:
+        parts = max(len(stored.inputFiles()), 1)
+        cached = stored.repartition(parts, key).sortWithinPartitions(key).persist()
+        try:
+            # The planner trusts a cache's partitioning only once it is filled.
+            cached.count()
+            yield cached
+        finally:
+            cached.unpersist()
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsdesk.operators.search import match_searches
-from newsdesk.sources.merged_table import MergedTable
+from newsdesk.storage.merged_table import MergedTable
 from newsdesk.streaming.feeds import start_merging
 
 

@@ -10,15 +10,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsdesk.operators.articles import with_publish_date
 from newsdesk.operators.edits import EDIT_ORDER, edit_versions
-from newsdesk.sources.merged_table import MergedTable
+from newsdesk.session import default_settings
+from newsdesk.storage.merged_table import MergedTable
 from newsdesk.streaming.feeds import (
+    LARGE_STATE_SETTINGS,
     read_batches,
     resumable,
     start_merging,
-    state_off_heap,
     write_batch,
 )
 
+# The number of tasks among which the copies of one edit are shared.
+COPY_SALTS = 64
+
+
+def _once_each(edits: DataFrame) -> DataFrame:
+    """Drop repeated edits.
+
+    A stream does not combine rows before it shuffles them, so a flood of copies is first thinned
+    out within salts.
+    """
+    salted = edits.withColumn("_salt", F.spark_partition_id() % COPY_SALTS)
+    return salted.dropDuplicates(["edit_id", "_salt"]).drop("_salt").dropDuplicates(["edit_id"])
+
 
 class LiveEditState:
     """Each link's latest state and number of edits, despite repeated and out-of-order edits.
@@ -39,12 +53,12 @@ class LiveEditState:
     def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of edits. The stream's own state is just the edit ids seen."""
         versions = with_publish_date(edit_versions(edits)).drop("date_text")
-        unseen = versions.dropDuplicates(["edit_id"]).withColumn("edits", F.lit(1))
+        unseen = _once_each(versions).withColumn("edits", F.lit(1))
 
         def merge(rows: DataFrame, batch: int) -> None:
             self.table.merge(batch, rows, _latest_state)
 
-        with state_off_heap(edits.sparkSession):
+        with default_settings(edits.sparkSession, LARGE_STATE_SETTINGS):
             return start_merging(unseen, self.table, merge, self._root, every)
 
     def read(self) -> DataFrame:
@@ -80,7 +94,7 @@ class QuickCorrections:
     ) -> StreamingQuery:
         """Follow a stream of news records and one of edits; either side may come first."""
         writer = resumable(self._matches(records, edits), self._root, every)
-        with state_off_heap(records.sparkSession):
+        with default_settings(records.sparkSession, LARGE_STATE_SETTINGS):
             return writer.foreachBatch(lambda rows, n: write_batch(rows, self._path, n)).start()
 
     def read(self) -> DataFrame:
@@ -104,10 +118,8 @@ class QuickCorrections:
             F.col("category").alias("old_category"),
         )
         slot = self._slot("edited_at")
-        edited = (
-            edit_versions(edits, ("headline", "category"))
-            .dropDuplicates(["edit_id"])
-            .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        edited = _once_each(edit_versions(edits, ("headline", "category"))).withColumn(
+            "slot", F.explode(F.array(slot - 1, slot))
         )
         delay = F.col("edited_at") - F.col("received_at")
         change = (

@@ -6,18 +6,23 @@ state small by design, or in a stored table, or in RocksDB.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsdesk.schemas import INPUT_SCHEMAS
-from newsdesk.sources.files import Folder
-from newsdesk.sources.merged_table import MergedTable
+from newsdesk.storage.files import Folder
+from newsdesk.storage.merged_table import MergedTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# For queries whose state grows with the input: keep it on disk, and save only what changes.
+LARGE_STATE_SETTINGS = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -66,16 +71,3 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All that ``write_batch`` has stored, which is nothing before the first batch."""
     paths = [path] if Folder(spark, path).exists() else []
     return spark.read.schema(schema).parquet(*paths).drop("batch")
-
-
-@contextmanager
-def state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

@@ -12,8 +12,8 @@ from newsdesk.operators.articles import enrich_articles, with_publish_date
 from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.selection import filter_categories
 from newsdesk.schemas import SCORED_SCHEMA
-from newsdesk.sources.merged_table import MergedTable
-from newsdesk.sources.scratch import staged
+from newsdesk.storage.merged_table import MergedTable
+from newsdesk.storage.scratch import staged
 from newsdesk.streaming.feeds import read_batches, resumable, start_merging, write_batch
 
 

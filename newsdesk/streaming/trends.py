@@ -15,8 +15,9 @@ from newsdesk.operators.ranking import top_k
 from newsdesk.operators.selection import filter_categories
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.operators.words import word_counts
-from newsdesk.sources.merged_table import MergedTable
-from newsdesk.streaming.feeds import start_merging, state_off_heap
+from newsdesk.session import default_settings
+from newsdesk.storage.merged_table import MergedTable
+from newsdesk.streaming.feeds import LARGE_STATE_SETTINGS, start_merging
 
 
 class LiveDailyTrend:
@@ -129,7 +130,7 @@ class LiveTopWords:
         def merge(changed: DataFrame, batch: int) -> None:
             self.table.merge(batch, self._leaders(changed), self._refresh_lists)
 
-        with state_off_heap(records.sparkSession):
+        with default_settings(records.sparkSession, LARGE_STATE_SETTINGS):
             return start_merging(counts, self.table, merge, self._root, every)
 
     def read(self) -> DataFrame:

@@ -16,6 +16,7 @@ from tests.support import frame
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "2g",
         "spark.sql.ui.retainedExecutions": "5",
         # A zone with daylight saving time, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/New_York",

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from newsdesk.schemas import INPUT_SCHEMAS
 
+_DUCKDB_LIMITS = {"threads": 2, "memory_limit": "4GB", "temp_directory": ""}
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -65,7 +67,7 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
 
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as in Spark, and the rows of a statement over a folder's tables."""
-    with duckdb.connect(config={"threads": 2}) as database:
+    with duckdb.connect(config=_DUCKDB_LIMITS) as database:
         for name in INPUT_SCHEMAS:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         result = database.sql(sql)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from types import SimpleNamespace
+
 import pytest
 
 from newsdesk.cli import main
@@ -51,6 +54,21 @@ def test_watch_catches_up_and_stops(spark, dictionary, run, tmp_path):
     assert_rows(counts, [("NEWS", 1, 1, 0, 0)])
 
 
+def test_parity_lists_only_the_headlines_that_differ(spark, run, tmp_path, monkeypatch):
+    class StandIn:
+        """Made up for the test, in place of the optional package's analyzer."""
+
+        def polarity_scores(self, text):
+            return {"compound": 0.4588}
+
+    package = SimpleNamespace(SentimentIntensityAnalyzer=StandIn)
+    monkeypatch.setitem(sys.modules, "nltk.sentiment.vader", package)
+    run("parity @/feed --lexicon @/lexicon --rule-words @/rules --output @")
+    listed = spark.read.parquet(f"{tmp_path}/parity")
+    differences = listed.select("headline", "difference", "label_changes")
+    assert_rows(differences, [("Hardly good", -0.8158, True)])
+
+
 def test_a_ready_made_query_by_name(run, odd_dir, capsys):
     run(f"query busiest_days {odd_dir}")
     assert "2023-01-01" in capsys.readouterr().out

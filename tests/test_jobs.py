@@ -148,11 +148,12 @@ def test_a_dashboard_keeps_its_load_until_refreshed(spark, dictionary, stopwords
 def test_batches_add_up_to_a_full_load_despite_stops_and_repeats(inputs, warehouse):
     loader = IncrementalLoader(warehouse, inputs.dictionary())
     stops = [("append_batch", 2), ("replace_table", 1)]
-    for (year, batch), (method, call) in zip(yearly_batches(inputs.records()), stops, strict=True):
-        with stopping_at(ParquetWarehouse, method, call), pytest.raises(Stopped):
-            loader.load(year, batch)
-        assert loader.load(year, batch)
-        assert not loader.load(year, batch)
+    with yearly_batches(inputs.records()) as batches:
+        for (year, batch), (method, call) in zip(batches, stops, strict=True):
+            with stopping_at(ParquetWarehouse, method, call), pytest.raises(Stopped):
+                loader.load(year, batch)
+            assert loader.load(year, batch)
+            assert not loader.load(year, batch)
     assert loader.loaded_batches() == ["2022", "2023"]
     full_load = enrich_articles(inputs.records(), inputs.dictionary())
     assert_rows(warehouse.read_table(RAW_NEWS), rows_of(full_load))

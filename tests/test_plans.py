@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from operator import attrgetter
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,37 +99,47 @@ WITH_SIDE_TABLES = [
 ]
 
 
-def each(queries):
-    return pytest.mark.parametrize("query", list(queries), ids=attrgetter("__name__"))
+CASES = [
+    *(("sample", query) for query in STATEMENTS),
+    *(("odd", query) for query in STATEMENTS),
+    *(("empty", query) for query in ready_made_queries().values()),
+]
 
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@each(STATEMENTS)
-def test_on_the_sample_tables(spark, query):
-    folder = data_dir("sf0.001")
+def check(spark, folder, query):
     result = query(spark, folder)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_matches_sql(result, folder, STATEMENTS[query])
+    if query in STATEMENTS:
+        assert_matches_sql(result, folder, STATEMENTS[query])
+    else:
+        assert result.isEmpty()
 
 
-@each(STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, empty_dir):
+    """Checks the selected queries on one set of tables side by side; alone, each mostly waits."""
+    folders = {"sample": data_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+    cases = [item.callspec.params for item in request.session.items if item.function is test_result]
 
+    @cache
+    def on_tables(tables):
+        queries = [case["query"] for case in cases if case["tables"] == tables]
+        with ThreadPoolExecutor(6) as pool:
+            return {query: pool.submit(check, spark, folders[tables], query) for query in queries}
 
-@each(ready_made_queries().values())
-def test_on_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
-    if query in STATEMENTS:
-        assert_matches_sql(result, empty_dir, STATEMENTS[query])
-    else:
-        assert result.isEmpty()
+    return on_tables
+
+
+@pytest.mark.parametrize(("tables", "query"), CASES)
+def test_result(outcomes, tables, query):
+    outcomes(tables)[query].result()
 
 
-@each(WITH_SIDE_TABLES)
+@pytest.mark.parametrize("query", WITH_SIDE_TABLES)
 def test_when_no_side_table_fits_in_memory(spark, odd_dir, nothing_fits, query):
     assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
 

@@ -1,4 +1,4 @@
-"""The ways round hot keys and oversized side tables give the same results as the direct ones."""
+"""The routes for hot keys and oversized side tables give the same results as the direct ones."""
 
 from __future__ import annotations
 

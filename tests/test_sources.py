@@ -16,10 +16,11 @@ from newsdesk.jobs.checks import load_check, require_agreement
 from newsdesk.jobs.etl import publish_warehouse
 from newsdesk.operators.counts import daily_counts
 from newsdesk.schemas import CATEGORY_STATS, LEXICON_SCHEMA, RAW_NEWS, SCORED_SCHEMA, SENTIMENT_NEWS
-from newsdesk.sources import jsonl, scratch, word_lists
+from newsdesk.sources import jsonl, word_lists
 from newsdesk.sources.database import DatabaseWarehouse
-from newsdesk.sources.merged_table import MergedTable
 from newsdesk.sources.warehouse import ParquetWarehouse
+from newsdesk.storage import scratch
+from newsdesk.storage.merged_table import MergedTable
 from tests.odd_tables import BAD_LINES, LEXICON
 from tests.support import assert_rows, frame, rows_of
 
@@ -80,8 +81,8 @@ def test_the_last_usable_lexicon_line_wins(spark, tmp_path):
 
 
 def test_a_written_lexicon_reads_back_exactly(spark, tmp_path):
-    path = str(tmp_path / "lexicon")
-    word_lists.write_lexicon(frame(spark, LEXICON.items(), LEXICON_SCHEMA), path)
+    path, entries = str(tmp_path / "lexicon"), [*LEXICON.items(), ("bad\t4\ngood", 0.0)]
+    word_lists.write_lexicon(frame(spark, entries, LEXICON_SCHEMA), path)
     assert_rows(word_lists.load_lexicon(spark, path).drop("entries"), LEXICON.items())
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from newsdesk.schemas import INPUT_SCHEMAS
 from newsdesk.sources.jsonl import stream_lines
-from newsdesk.sources.merged_table import MergedTable
+from newsdesk.storage.merged_table import MergedTable
 from newsdesk.streaming import corrections, loading, trends
 from newsdesk.streaming.alerts import SearchBursts
 from newsdesk.streaming.feeds import STATE_STORE_SETTING, stream_input
