@@ -204,8 +204,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_parity, scores, answers)
 
     query = command(_query, answers)
-    names = sorted(ready_made_queries())
-    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
+    queries = ready_made_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:" + "".join(
+        f"\n  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in sorted(queries.items())
+    )
+    query.add_argument("name", choices=list(queries), metavar="name", help="a query listed below")
     query.add_argument("data_dir", help="the folder with the input tables")
     return parser
 

@@ -61,6 +61,12 @@ def lower_each(words: Column) -> Column:
     return F.transform(words, lambda word: F.lower(word))
 
 
+def with_followers(words: Column, count: int) -> Column:
+    """An array of structs, each holding a word and the ``count`` after it, null past the end."""
+    shifted = (F.slice(words, offset + 2, F.size(words)) for offset in range(count))
+    return F.arrays_zip(words, *shifted)
+
+
 def shouts(token: Column) -> Column:
     """Whether a token has a capital and no lower-case letter."""
     return token.rlike(r"\A(?=\P{Ll}*+\z)\P{Lu}*+\p{Lu}")

@@ -104,8 +104,9 @@ class TokenContext:
         """The valence of the first idiom in the hit's entry that is written around the hit."""
 
         def is_written(idiom: Column) -> Column:
-            around = F.slice(self.words, hit - idiom["words_before"] + 1, F.size(idiom["words"]))
-            return F.when(hit >= idiom["words_before"], around == idiom["words"])
+            start = hit - idiom["words_before"]
+            around = F.transform(idiom["words"], lambda _, at: self._word(start + at))
+            return around == idiom["words"]
 
         return F.get(F.filter(F.get(self.entries, hit)["idioms"], is_written), 0)["valence"]
 

@@ -51,7 +51,8 @@ class IncrementalLoader:
     """Adds batches of records to a warehouse, and keeps a ``daily_summary`` beside its tables.
 
     Every write of a batch replaces an earlier attempt at it, and the batch is noted as loaded
-    last. After a stop, offer the batch again.
+    last. After a stop, offer the batch again. A later full refresh is taken to cover the batches
+    loaded before it, so they stay noted.
     """
 
     def __init__(self, warehouse: ParquetWarehouse, dictionary: SentimentDictionary):
@@ -73,7 +74,8 @@ class IncrementalLoader:
             log.info("batch %s is loaded already", batch)
             return False
         warehouse, partition = self._warehouse, f"delivery-{batch}"
-        warehouse.append_batch(enrich_articles(records, self._dictionary), RAW_NEWS, partition)
+        articles = enrich_articles(records, self._dictionary, keep=warehouse.key_columns)
+        warehouse.append_batch(articles, RAW_NEWS, partition)
         scored = warehouse.read_with_partitions(RAW_NEWS).where(F.col(BATCH) == partition)
         warehouse.append_batch(scored, SENTIMENT_NEWS, partition)
         self._merge_counts(partition)

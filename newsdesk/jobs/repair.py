@@ -33,7 +33,7 @@ def backfill_year(
     Only that year's headlines are scored, and the files of other years stay as they are.
     """
     candidates = records.where(F.col("date_text").contains(f"{year:04d}"))
-    articles = enrich_articles(candidates, dictionary, formats)
+    articles = enrich_articles(candidates, dictionary, formats, warehouse.key_columns)
     with staged(articles.where(F.year("publish_date") == year)) as reloaded:
         for name in ARTICLE_TABLES:
             warehouse.replace_year(reloaded, name, year)

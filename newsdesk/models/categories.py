@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, Normalizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,24 +25,26 @@ def train_classifier(labelled: DataFrame, model_path: str, weights: int = MODEL_
     """Fit a model to ``(words, category)`` rows and save it to a new folder.
 
     It is complement naive Bayes (Rennie et al., ICML 2003), which trains by one aggregation and
-    does not favour the large categories.
+    does not favour the large categories. Articles are scaled to one length, so that a very long
+    one cannot outweigh the rest.
     """
     categories = labelled.agg(F.approx_count_distinct("category")).first()[0]
     stages = [
         StringIndexer(inputCol="category", outputCol="label"),
-        fit_vectorizer(labelled, "features", vocabSize=weights // categories + 1),
-        NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol=""),
+        fit_vectorizer(labelled, "counts", vocabSize=weights // categories + 1),
+        Normalizer(inputCol="counts", outputCol="features"),
+        NaiveBayes(modelType="complement", smoothing=0.25, rawPredictionCol="", probabilityCol=""),
     ]
     Pipeline(stages=stages).fit(labelled).save(model_path)
 
 
 def predict_categories(df: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``predicted_category`` to rows with ``words``."""
-    indexer, vectorizer, classifier = PipelineModel.load(model_path).stages
+    indexer, *from_words = PipelineModel.load(model_path).stages
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=indexer.labelsArray[0]
     )
-    predicted = naming.transform(classifier.transform(vectorizer.transform(df)))
+    predicted = PipelineModel([*from_words, naming]).transform(df)
     return predicted.select(*df.columns, "predicted_category")
 
 

@@ -17,10 +17,13 @@ from newsdesk.storage.scratch import clustered, materialize, staged
 # MLlib holds all weights in one vector. A larger vocabulary is solved with the weights in a table.
 MAX_VECTOR_WORDS = 500_000
 
-# The table solver stops once no weight can be further than this from its ideal.
+# The solvers aim to bring every weight this close to its ideal.
 WEIGHT_TOLERANCE = 0.01
 MAX_ITERATIONS = 500
 
+# Relative changes of the loss below this drown in floating-point error.
+MIN_LOSS_CHANGE = 1e-13
+
 
 def regularization(penalty: float, rows: int, label_spread: float) -> float:
     """The ``regParam`` with which MLlib minimises squared errors + ``penalty`` * squared weights.
@@ -45,32 +48,42 @@ def learn_lexicon(
             .agg(F.count("*").alias("records"), F.sum("mean_rating").alias("rating_sum"))
             .where(F.col("records") >= min_records)
         )
-        words = vocabulary.count()
-        rows, spread = headlines.agg(F.count("*"), F.stddev("mean_rating")).first()
-        if 0 < words <= MAX_VECTOR_WORDS and spread:
-            strength = regularization(penalty, rows, spread)
-            weights = _solve_in_vector(headlines, words, min_records, strength)
-        else:
+        weights = _solve_in_vector(headlines, vocabulary.count(), min_records, penalty)
+        if weights is None:
             with clustered(uses.drop("mean_rating"), "record_id") as by_record:
                 weights = _solve_in_table(by_record, vocabulary, penalty)
     return vocabulary.join(weights, "word").select("word", "records", "learned_valence")
 
 
 def _solve_in_vector(
-    headlines: DataFrame, words: int, min_records: int, strength: float
-) -> DataFrame:
+    headlines: DataFrame, words: int, min_records: int, penalty: float
+) -> DataFrame | None:
+    """MLlib's solution, or None if the problem is too large or too flat for it.
+
+    It stops on a small relative change of the loss. One wrong weight matters less to the loss
+    the more headlines there are, so that limit shrinks with the data.
+    """
+    rating = F.col("mean_rating")
+    rows, spread, loss = headlines.agg(F.count("*"), F.stddev(rating), F.sum(rating**2)).first()
+    if not (spread and 0 < words <= MAX_VECTOR_WORDS):
+        return None
+    loss_change = penalty * WEIGHT_TOLERANCE**2 / loss
+    if loss_change < MIN_LOSS_CHANGE:
+        return None
     vectorizer = CountVectorizer(
         inputCol="words", outputCol="features", minDF=min_records, vocabSize=words
     ).fit(headlines)
     model = LinearRegression(
         labelCol="mean_rating",
-        regParam=strength,
+        regParam=regularization(penalty, rows, spread),
         fitIntercept=False,
         standardization=False,
         solver="l-bfgs",
         maxIter=MAX_ITERATIONS,
-        tol=1e-7,
+        tol=loss_change,
     ).fit(vectorizer.transform(headlines))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        return None
     weights = {"word": vectorizer.vocabulary, "learned_valence": model.coefficients.toArray()}
     return headlines.sparkSession.createDataFrame(pa.table(weights))
 

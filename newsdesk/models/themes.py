@@ -88,9 +88,8 @@ def monthly_topics(
         if not any(vocabulary):
             return spark.createDataFrame([], _TOPICS_SCHEMA)
         counted = vectorizer.transform(rows)
-        model = LDA(
-            k=k, maxIter=20, subsamplingRate=0.1, learningOffset=2.0, seed=seed
-        ).fit(counted)
+        estimator = LDA(k=k, maxIter=20, subsamplingRate=0.1, learningOffset=2.0, seed=seed)
+        model = estimator.fit(counted)
         weights = F.posexplode(vector_to_array(F.col("topicDistribution")))
         shares = materialize(
             model.transform(counted)

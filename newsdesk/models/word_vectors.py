@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.functions.text import with_followers
+from newsdesk.operators.columns import with_computed
 from newsdesk.operators.joins import SkewedRows, fits_broadcast, join_side_table
 from newsdesk.operators.words import with_word_list
 from newsdesk.storage.scratch import materialize, staged
@@ -51,8 +53,7 @@ def word_vectors(
             vectors = _orthonormal(product, axes)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     return (
-        vectors.select("word", F.array(*axes).alias("vector"))
-        .withColumn("length", length)
+        with_computed(vectors.select("word", F.array(*axes).alias("vector")), "length", length)
         .where(F.col("length") > 0)
         .select("word", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
     )
@@ -67,10 +68,10 @@ def _associations(
     )
     uses = headlines.select(F.explode("words").alias("word")).groupBy("word").count()
     vocabulary = materialize(uses.where(F.col("count") >= min_count))
-    following = F.transform("words", lambda _, index: F.slice("words", index + 2, reach))
+    following = [f"after{offset}" for offset in range(reach)]
     pairs = (
-        headlines.select(F.inline(F.arrays_zip("words", following)).alias("word", "nearby"))
-        .select("word", F.explode("nearby").alias("context"))
+        headlines.select(F.inline(with_followers(F.col("words"), reach)).alias("word", *following))
+        .select("word", F.explode(F.array(*following)).alias("context"))
         .where(F.col("word") != F.col("context"))
         .select(F.least("word", "context"), F.greatest("word", "context"))
         .toDF("low", "high")

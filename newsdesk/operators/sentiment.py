@@ -1,6 +1,6 @@
 """Sentiment of texts: their tokens, the contribution of each hit, and the final score.
 
-Every operator keeps the other columns of its input and works row by row inside the JVM, so
+Every operator keeps the other columns of its input. The rules work row by row inside the JVM, so
 scoring needs no key, no shuffle and no state, however often one headline repeats.
 """
 

@@ -11,7 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import looks_plural, split_words, stem, without_last_letter
+from newsdesk.functions.text import (
+    looks_plural,
+    split_words,
+    stem,
+    with_followers,
+    without_last_letter,
+)
 from newsdesk.operators.counts import largest_first, sum_counts
 from newsdesk.operators.joins import broadcast_if_small, fits_broadcast, join_side_table
 from newsdesk.operators.ranking import Order, top_k
@@ -40,11 +46,10 @@ def spelling_counts(
 ) -> DataFrame:
     """As ``word_spelling_counts``, plus the pairs of adjacent content words, joined by a space."""
     stops = broadcast_if_small(lower_stopwords(stopwords).distinct().toDF("_stop"))
-    following = F.slice("words", 2, F.size("words"))
     pair = F.when(F.col("_stop").isNull(), F.concat("word", F.lit(" "), "following"))
     return (
         df.select(*by, split_words(F.col(text_col)).alias("words"))
-        .select(*by, F.inline(F.arrays_zip("words", following)).alias("word", "following"))
+        .select(*by, F.inline(with_followers(F.col("words"), 1)).alias("word", "following"))
         .join(stops, F.lower("word") == F.col("_stop"), "left_anti")
         .join(stops, F.lower("following") == F.col("_stop"), "left")
         .select(*by, F.explode(F.array("word", pair)).alias("spelling"))

@@ -19,7 +19,8 @@ PERIOD_MONTHS = {"month": 1, "year": 12}
 
 
 def _period_months(resolution: Column) -> Column:
-    return F.coalesce(*(F.when(resolution == name, n) for name, n in PERIOD_MONTHS.items()))
+    lengths = F.create_map(*(F.lit(item) for pair in PERIOD_MONTHS.items() for item in pair))
+    return F.try_element_at(lengths, resolution)
 
 
 def fill_periods(

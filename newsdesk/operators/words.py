@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import lower_each, split_words
+from newsdesk.functions.text import lower_each, split_words, with_followers
 from newsdesk.operators.columns import with_computed
 from newsdesk.operators.joins import broadcast_if_small
 from newsdesk.operators.lookup import WordSet
@@ -81,13 +81,12 @@ def word_runs(
     df: DataFrame, stopwords: DataFrame, length: int, text_col: str = "headline"
 ) -> DataFrame:
     """One row per ``run``, an array of ``length`` content words with nothing between them."""
-    shifted = [F.slice("words", offset + 1, F.size("words")) for offset in range(length)]
     names = [f"_word{offset}" for offset in range(length)]
     others = [name for name in df.columns if name != text_col]
     return (
         WordSet(lower_stopwords(stopwords))
         .blank_out(with_lower_words(df, text_col), "words")
-        .select(*others, F.inline(F.arrays_zip(*shifted)).alias(*names))
+        .select(*others, F.inline(with_followers(F.col("words"), length - 1)).alias(*names))
         .dropna(subset=names)
         .select(*others, F.array(*names).alias("run"))
     )

@@ -61,7 +61,8 @@ class Inputs:
 
     def load_warehouse(self, keep_record_ids: bool = False) -> ParquetWarehouse:
         """Load all the articles into a new warehouse in the session's shared folder."""
-        keep, key_schema = (["record_id"], "record_id BIGINT") if keep_record_ids else ([], None)
+        key_schema = "record_id BIGINT" if keep_record_ids else None
         warehouse = ParquetWarehouse(self.spark, scratch_path(self.spark, "warehouse"), key_schema)
-        publish_warehouse(enrich_articles(self.records(), self.dictionary(), keep=keep), warehouse)
+        articles = enrich_articles(self.records(), self.dictionary(), keep=warehouse.key_columns)
+        publish_warehouse(articles, warehouse)
         return warehouse

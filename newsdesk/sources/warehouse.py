@@ -48,6 +48,7 @@ class ParquetWarehouse:
     def __init__(self, spark: SparkSession, root: str, key_schema: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
+        self.key_columns = StructType.fromDDL(key_schema).names if key_schema else []
         self._schemas = {
             name: f"{key_schema}, {schema}" if key_schema and name in ARTICLE_TABLES else schema
             for name, schema in WAREHOUSE_SCHEMAS.items()

@@ -81,12 +81,15 @@ class QuickCorrections:
 
     The two streams are joined on the link and a slot of time, so the history of a much-edited
     link is spread over many tasks and an edit meets only the records delivered around its time.
+    For a feed that floods one link within a slot, ``salts`` splits the slot further, at the price
+    of that many copies of every edit in the state. It must stay the same for a given ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, hours: int = 24):
+    def __init__(self, spark: SparkSession, root: str, hours: int = 24, salts: int = 1):
         self._spark = spark
         self._root = root
         self._hours = hours
+        self._salts = salts
         self._path = f"{root}/quick_corrections"
 
     def start(
@@ -112,14 +115,17 @@ class QuickCorrections:
         delivered = records.select(
             "link",
             self._slot("received_at").alias("slot"),
+            F.pmod(F.hash("record_id"), F.lit(self._salts)).alias("salt"),
             "record_id",
             "received_at",
             F.col("headline").alias("old_headline"),
             F.col("category").alias("old_category"),
         )
         slot = self._slot("edited_at")
-        edited = _once_each(edit_versions(edits, ("headline", "category"))).withColumn(
-            "slot", F.explode(F.array(slot - 1, slot))
+        edited = (
+            _once_each(edit_versions(edits, ("headline", "category")))
+            .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+            .withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
         )
         delay = F.col("edited_at") - F.col("received_at")
         change = (
@@ -129,7 +135,7 @@ class QuickCorrections:
             .otherwise("other")
         )
         return (
-            delivered.join(edited, ["link", "slot"])
+            delivered.join(edited, ["link", "slot", "salt"])
             .where(delay.between(timedelta(0), timedelta(hours=self._hours)))
             .select(
                 "record_id",

@@ -172,6 +172,14 @@ def test_batches_can_follow_a_full_refresh_and_a_backfill(spark, dictionary, war
         loader.load("../up", records(spark))
 
 
+def test_record_ids_survive_a_backfill_and_a_batch(inputs):
+    warehouse = inputs.load_warehouse(keep_record_ids=True)
+    repair.backfill_year(inputs.records(), inputs.dictionary(), warehouse, 2022, ["yyyy-MM-dd"])
+    IncrementalLoader(warehouse, inputs.dictionary()).load("again", inputs.records())
+    ids = rows_of(inputs.articles().select("record_id"))
+    assert_rows(warehouse.read_table(SENTIMENT_NEWS).select("record_id"), ids * 2)
+
+
 def test_a_plural_joins_a_singular_that_arrives_later(spark, stopwords, tmp_path):
     statistics = WordStatistics(spark, str(tmp_path), stopwords)
     for _ in range(2):

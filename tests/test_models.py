@@ -52,6 +52,16 @@ def test_categories_of_held_out_articles(spark, scale, least):
     assert set(predicted["predicted_category"]) <= known
 
 
+def test_one_huge_article_does_not_sway_the_classifier(spark, tmp_path):
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    everything = inputs.articles().agg(F.array_join(F.collect_list("headline"), " ").alias("text"))
+    huge = everything.select(F.lit(1), F.repeat("text", 20), F.lit("HUGE"))
+    articles = inputs.articles().unionByName(
+        huge.toDF("record_id", "headline", "category"), allowMissingColumns=True
+    )
+    assert classify_articles(articles, inputs.stopwords(), f"{tmp_path}/m")[1] >= 0.5
+
+
 @pytest.mark.parametrize("headline", ["owl", None])
 def test_the_classifier_never_sees_held_out_articles(spark, stopwords, tmp_path, headline):
     rows = [(1, headline, None, "", None), (5, "fox", None, "UNSEEN", None), (6, *[None] * 4)]

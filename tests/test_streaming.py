@@ -140,8 +140,9 @@ def test_an_older_edit_does_not_revive_an_article(spark, edits, root):
     assert_rows(job.read(), [("a", 2, at(5), True, None, None, None, 3)])
 
 
-def test_corrections_match_whichever_side_comes_first(spark, records, edits, root):
-    job = corrections.QuickCorrections(spark, root)
+@pytest.mark.parametrize("salts", [1, 3])
+def test_corrections_match_whichever_side_comes_first(spark, records, edits, root, salts):
+    job = corrections.QuickCorrections(spark, root, salts=salts)
     records.deliver(record(1, received=at(1), link="b"), record(2, link=None))
     edits.deliver(edit(1, at(25), "withdraw"), edit(2, at(25, 1)), edit(3, at(1, -1)))
     crash_and_resume(job, records.stream, edits.stream, after=(corrections, "write_batch", 1))
