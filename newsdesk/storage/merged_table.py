@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdesk.storage.files import Folder
-from newsdesk.storage.scratch import materialize
+from newsdesk.storage.scratch import staged
 
 BatchName = str | int
 
@@ -64,14 +64,14 @@ class MergedTable:
         """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``."""
         if self.has_merged(batch):
             return
-        changes = materialize(changes)
-        if not self._is_partitioned:
-            self.rewrite(batch, None, combine(self.read(), changes))
-            return
-        partitions = self.partitions_of(changes)
-        merged = combine(self.read(partitions), changes).withColumn("partition", self._partition)
-        # Gather each partition into a few well-sized files; a large one is split among tasks.
-        self.rewrite(batch, partitions, merged.hint("rebalance", "partition"))
+        with staged(changes) as new:
+            if not self._is_partitioned:
+                self.rewrite(batch, None, combine(self.read(), new))
+                return
+            partitions = self.partitions_of(new)
+            merged = combine(self.read(partitions), new).withColumn("partition", self._partition)
+            # Gather each partition into a few well-sized files; a large one is split among tasks.
+            self.rewrite(batch, partitions, merged.hint("rebalance", "partition"))
 
     def upsert(self, batch: BatchName, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their keys; keys fix the partition."""
@@ -95,7 +95,8 @@ class MergedTable:
         """Make ``rows`` the content of ``partitions``, or with None of the whole table."""
         if self.has_merged(batch):
             return
-        number = f"{len(self._notes.names()):010d}"
+        last = max((int(note.partition("-")[0]) for note in self._notes.names()), default=0)
+        number = f"{last + 1:010d}"
         folder = f"{number}-{uuid.uuid4().hex[:8]}"
         (
             rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
