@@ -65,6 +65,13 @@ class Ragged:
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def to_texts(self) -> pa.LargeStringArray:
+        """Rows of UTF-8 bytes as an Arrow column, without copying or checking them."""
+        offsets = self.offsets.astype(np.int64, copy=False)
+        return pa.LargeStringArray.from_buffers(
+            len(self), pa.py_buffer(offsets), pa.py_buffer(self.values)
+        )
+
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length - 1``, one after another."""

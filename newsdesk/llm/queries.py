@@ -7,13 +7,24 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsdesk.llm.attention import AttentionModel
+from newsdesk.llm.columns import fold
 from newsdesk.llm.line_dedup import MIN_SITES, remove_boilerplate
+from newsdesk.llm.packing import pack_documents
+from newsdesk.llm.quality import score_quality, train_quality_model
+from newsdesk.llm.sentencepiece_codec import encode_texts
+from newsdesk.llm.token_ids import tokenizer_file
 from newsdesk.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 # A host with its subdomains and the start of a path, and what to do with the pages there.
 SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -75,3 +86,34 @@ SELECT doc_id,
 FROM docs LEFT JOIN uses USING (place) LEFT JOIN boilerplate USING (content)
 GROUP BY place, doc_id
 """
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> AttentionModel:
+    """A model of the folder's quality labels. A third of them are held out, to judge it by."""
+    labels = read_table(spark, data_dir, "labels")
+    return train_quality_model(docs, labels.where(fold("doc_id", 3) != 1))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, docs, data_dir))
+    held_out = fold("doc_id", 3).eqNullSafe(1)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences, with its checksum."""
+    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT).drop("ids")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return sequence_layout(read_table(spark, data_dir, "documents"))
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, checked against the original library and by decoding."""
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_texts(docs, tokenizer_file(SENTENCEPIECE_MODEL))
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "parity", "round_trip")

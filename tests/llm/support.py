@@ -29,6 +29,14 @@ def prose(rng: random.Random, words: int, vocabulary: int = 5_000) -> str:
     return " ".join(f"w{int(vocabulary ** rng.random())}" for _ in range(words))
 
 
+def awkward_texts(seed: int) -> list[str]:
+    """Short texts of the things that tokenizers trip over."""
+    rng = random.Random(seed)
+    parts = "the word The 's 'll ' é ß × 12 . ! ▁ 語 😀 привет <s> <0x41> <|endoftext|>".split()
+    parts += [" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u2003", "\u0301", "\0"]
+    return ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(800)]
+
+
 def table_rows(scale: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir(scale)}/{name}.parquet").to_pylist()
 
