@@ -43,7 +43,7 @@ def pack_documents(
     A document is its tokens and then ``end_id``. One longer than ``capacity``, however long, is
     cut into pieces of that length, of which the first may be shorter. ``ids`` holds a piece's
     tokens as little-endian 32-bit integers, with their checksum in ``ids_crc32``. They belong in
-    ``sequence_id`` from ``offset`` on.
+    ``sequence_id`` from ``offset`` on. The numbers of the sequences may have gaps.
 
     A null or empty text is ``end_id`` alone. Every row is packed, whether it is repeated or has
     no id. Pieces of equal length are told apart by id and content, so the result does not depend

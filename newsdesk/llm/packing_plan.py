@@ -41,35 +41,30 @@ def plan_packing(counts: np.ndarray, groups: int = GROUPS) -> list[Placement]:
     """Place ``counts[length]`` items of each length in bins that hold ``len(counts) - 1``."""
     capacity = len(counts) - 1
     smallest_large = min(int(capacity * LARGE_SHARE) + 1, capacity)
-    bins = _Bins(capacity)
-    large = _linear_groups(counts, range(capacity - 1, smallest_large - 1, -1), groups)
-    if large:
-        demands = np.array([sum(count for _, count in items) for items in large.values()])
-        configurations, repeats = optimise_configurations(np.array(list(large)), demands, capacity)
-        for configuration, times in zip(configurations, repeats, strict=True):
-            bins.fill(np.repeat(list(large), configuration).tolist(), int(times + 1e-6), large)
-    # What is left: full-length items, those of the fractions of bins, and then the small ones.
+    bins = _Bins(counts)
+    bins.best_fit(capacity)
+    sizes, demands = _linear_groups(counts, range(capacity - 1, smallest_large - 1, -1), groups)
+    if len(sizes):
+        configurations, repeats = optimise_configurations(sizes, demands, capacity)
+        slots = [np.repeat(sizes, configuration).tolist() for configuration in configurations]
+        for rounded_sizes, times in sorted(zip(slots, repeats, strict=True), reverse=True):
+            bins.substitute(rounded_sizes, int(times + 1e-6), smallest_large)
+    # What is left are the items of the fractions of bins, and then the small ones.
     for length in range(capacity, 0, -1):
-        bins.best_fit(length, int(counts[length]) - bins.placed[length])
+        bins.best_fit(length)
     return bins.placements
 
 
-def _linear_groups(counts: np.ndarray, lengths: range, groups: int) -> dict[int, deque]:
+def _linear_groups(counts: np.ndarray, lengths: range, groups: int) -> tuple[np.ndarray, ...]:
     """Cut the items, longest first, into groups of equal number, each rounded up to its first.
 
-    Returns each rounded size with its actual items as ``(length, count)``.
+    Returns the rounded sizes and the number of items of each.
     """
-    per_group = math.ceil(sum(int(counts[length]) for length in lengths) / groups)
-    by_size, room, size = {}, 0, 0
-    for length in lengths:
-        left = int(counts[length])
-        while left:
-            if not room:
-                room, size = per_group, length
-            taken = min(left, room)
-            by_size.setdefault(size, deque()).append((length, taken))
-            left, room = left - taken, room - taken
-    return by_size
+    ends = np.cumsum(counts[lengths])
+    items = int(ends.max(initial=0))
+    starts = np.arange(0, items, max(math.ceil(items / groups), 1))
+    firsts, group = np.unique(np.searchsorted(ends, starts, "right"), return_index=True)
+    return np.array(lengths)[firsts], np.diff(starts[group], append=items)
 
 
 def optimise_configurations(
@@ -121,51 +116,53 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
 class _Bins:
     """Bins numbered from 0, kept as runs ``(first, count)`` under the room that they have left."""
 
-    def __init__(self, capacity: int):
+    def __init__(self, counts: np.ndarray):
         self.placements: list[Placement] = []
-        self.placed = [0] * (capacity + 1)
-        self._capacity = capacity
-        self._runs: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
+        self._counts, self._left = counts.tolist(), counts.tolist()
+        self._capacity = len(counts) - 1
+        self._runs: list[list[tuple[int, int]]] = [[] for _ in counts]
         self._opened = 0
 
-    def fill(self, slots: list[int], count: int, items: dict[int, deque]) -> None:
-        """Open ``count`` bins, and put an actual item into each slot of a rounded size."""
-        runs = [(*self._open(count), self._capacity)] if count else []
-        for size in slots:
-            waiting, runs = runs, []
-            while waiting and items[size]:
-                (first, bins, room), (length, stock) = waiting.pop(), items[size].popleft()
-                served = min(bins, stock)
-                self._place(length, first, served, 1, room)
-                runs.append((first, served, room - length))
-                if bins > served:
-                    waiting.append((first + served, bins - served, room))
-                if stock > served:
-                    items[size].appendleft((length, stock - served))
-            runs += waiting
-        for first, bins, room in runs:
-            self._runs[room].append((first, bins))
-
-    def best_fit(self, length: int, items: int) -> None:
-        """Put each item into the bin with the least room that is enough, or else a new one."""
-        while items:
+    def substitute(self, slots: list[int], count: int, smallest: int) -> None:
+        """Open ``count`` bins, and put an actual large item into each slot of a rounded size.
+
+        A slot inherits the room that rounding left in those before it, and takes the longest item
+        that fits; so does any room after the last slot. That strands no item, since the longer
+        one's own slot is then free for a shorter.
+        """
+        waiting = [(*self._open(count), self._capacity, slots[1:])] if count else []
+        while waiting:
+            first, bins, room, later_slots = waiting.pop()
+            fitting = range(room - sum(later_slots), smallest - 1, -1)
+            length = next((length for length in fitting if self._left[length]), 0)
+            if not length and not later_slots:
+                self._runs[room].append((first, bins))
+                continue
+            served = self._place(length, first, bins, 1, room) if length else bins
+            if bins > served:
+                waiting.append((first + served, bins - served, room, later_slots))
+            waiting.append((first, served, room - length, later_slots[1:]))
+
+    def best_fit(self, length: int) -> None:
+        """Put each item left into the bin with the least room that is enough, or a new one."""
+        while items := self._left[length]:
             rooms = (room for room in range(length, self._capacity) if self._runs[room])
             room = next(rooms, self._capacity)
             per_bin = min(room // length, items)
-            wanted = items // per_bin
-            first, bins = self._runs[room].pop() if self._runs[room] else self._open(wanted)
-            served = min(bins, wanted)
-            self._place(length, first, served, per_bin, room)
+            first, bins = (self._runs[room] or [self._open(items // per_bin)]).pop()
+            served = self._place(length, first, bins, per_bin, room)
             self._runs[room - per_bin * length].append((first, served))
             if bins > served:
                 self._runs[room].append((first + served, bins - served))
-            items -= served * per_bin
 
     def _open(self, count: int) -> tuple[int, int]:
         self._opened += count
         return self._opened - count, count
 
-    def _place(self, length: int, first: int, bins: int, per_bin: int, room: int) -> None:
-        offset = self._capacity - room
-        self.placements.append(Placement(length, self.placed[length], first, bins, per_bin, offset))
-        self.placed[length] += bins * per_bin
+    def _place(self, length: int, first: int, bins: int, per_bin: int, room: int) -> int:
+        """Serve as many of the bins as the items last for, and return their number."""
+        served = min(bins, self._left[length] // per_bin)
+        rank, offset = self._counts[length] - self._left[length], self._capacity - room
+        self.placements.append(Placement(length, rank, first, served, per_bin, offset))
+        self._left[length] -= served * per_bin
+        return served
