@@ -91,7 +91,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def enumerate_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values and each value's place among them, sorting no value twice."""
+    """The sorted distinct integers and each one's place among them: a faster ``np.unique``."""
+    bits = len(values).bit_length()
+    if values.min(initial=0) >= 0 and int(values.max(initial=0)).bit_length() + bits < 64:
+        # Small values have room to carry their own places through a plain sort.
+        ordered = np.sort(values.astype(np.int64) << bits | np.arange(len(values)))
+        fresh = np.diff(ordered >> bits, prepend=-1) != 0
+        places = np.empty(len(values), np.int32)
+        places[ordered & ((1 << bits) - 1)] = np.cumsum(fresh, dtype=np.int32) - 1
+        return ordered[fresh] >> bits, places
     encoded = pc.dictionary_encode(pa.array(values))
     distinct = encoded.dictionary.to_numpy()
     order = np.argsort(distinct)
@@ -100,6 +108,11 @@ def enumerate_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], places[encoded.indices.to_numpy()]
 
 
+def is_among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """``np.isin`` by a hash table."""
+    return pc.is_in(pa.array(values), pa.array(members)).to_numpy(zero_copy_only=False)
+
+
 def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct value among non-negative integers, with its places in ascending order."""
     order = np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")

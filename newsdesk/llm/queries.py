@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from newsdesk.llm.attention import AttentionModel
 from newsdesk.llm.columns import fold
+from newsdesk.llm.jaccard_join import JaccardJoin
+from newsdesk.llm.language_model import score_texts
 from newsdesk.llm.line_dedup import MIN_SITES, remove_boilerplate
 from newsdesk.llm.packing import pack_documents
 from newsdesk.llm.quality import score_quality, train_quality_model
@@ -117,3 +119,15 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     encoded = encode_texts(docs, tokenizer_file(SENTENCEPIECE_MODEL))
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "parity", "round_trip")
+
+
+def similar_text_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of documents that share at least 85% of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    classes = JaccardJoin(docs, shingle_words=4, threshold=0.85).classes()
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model learned from nine tenths of the documents."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out=fold("doc_id", 10) == 0)
