@@ -36,10 +36,12 @@ def remove_boilerplate(
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
+    lines_col: str = "n_lines",
+    removed_col: str = "n_removed",
 ) -> DataFrame:
     """Remove from every text all lines that at least ``min_sites`` sites have.
 
-    Every row comes back, with the ``n_lines`` that it had and the ``n_removed`` among them. The
+    Every row comes back, with the numbers of the lines that it had and of those it lost. The
     other lines keep their order and spelling, however long the text. Blank lines are never
     removed, a null text stays null with no lines, and a text of boilerplate alone becomes empty.
     Rows without a site count as one site. Repeated rows add no spread, and they and rows without
@@ -66,8 +68,8 @@ def remove_boilerplate(
     cleaned = F.array_join(_without(lines, F.col(places)), "\n")
     results = {
         text_col: F.when(F.col(places).isNull(), F.col(text_col)).otherwise(cleaned),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
-        "n_removed": F.coalesce(F.array_size(places), F.lit(0)),
+        lines_col: F.coalesce(F.array_size(lines), F.lit(0)),
+        removed_col: F.coalesce(F.array_size(places), F.lit(0)),
     }
     return (
         docs.withColumn(key, fingerprint(id_col, text_col))

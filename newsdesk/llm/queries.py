@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from newsdesk.llm.attention import AttentionModel
 from newsdesk.llm.columns import fold
+from newsdesk.llm.embedding_dedup import near_duplicate_vectors
+from newsdesk.llm.html_extraction import extract_main_text
 from newsdesk.llm.jaccard_join import JaccardJoin
 from newsdesk.llm.language_model import score_texts
 from newsdesk.llm.line_dedup import MIN_SITES, remove_boilerplate
@@ -18,6 +20,7 @@ from newsdesk.llm.packing import pack_documents
 from newsdesk.llm.quality import score_quality, train_quality_model
 from newsdesk.llm.sentencepiece_codec import encode_texts
 from newsdesk.llm.token_ids import tokenizer_file
+from newsdesk.llm.top_k_search import build_index, quantise, search_index
 from newsdesk.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 # A host with its subdomains and the start of a path, and what to do with the pages there.
@@ -104,6 +107,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, as plain text."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in the training sequences, with its checksum."""
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT).drop("ids")
@@ -121,6 +130,35 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "parity", "round_trip")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten among all with the largest inner product."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"))
+    found = search_index(build_index(vectors), vectors.where(F.col("id") % 100 == 0), k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON len(q.vector) = len(v.vector) AND q.vec_id <> v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
+def similar_embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of embeddings of one label that point in nearly the same direction."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def similar_text_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of documents that share at least 85% of their four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
