@@ -4,48 +4,95 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, Normalizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.models.features import fit_vectorizer
 from newsdesk.models.holdout import TEST, TRAIN, in_role, with_role
+from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.words import with_article_words
-from newsdesk.storage.scratch import materialize, staged
+from newsdesk.storage.scratch import materialize, staged, store_scratch
 
 log = logging.getLogger(__name__)
 
-# The model has a weight per category and word, and this many weights at most.
-MODEL_WEIGHTS = 2_000_000
+SMOOTHING = 0.25
 
+# Weights are whole multiples of this, so that their sum does not depend on its order.
+WEIGHT_UNIT = 1e-9
 
-def train_classifier(labelled: DataFrame, model_path: str, weights: int = MODEL_WEIGHTS) -> None:
-    """Fit a model to ``(words, category)`` rows and save it to a new folder.
+_WEIGHTS_SCHEMA = "word STRING, label BIGINT, weight BIGINT"
+_CATEGORIES_SCHEMA = "label BIGINT, category STRING, articles BIGINT, per_word BIGINT"
 
-    It is complement naive Bayes (Rennie et al., ICML 2003), which trains by one aggregation and
-    does not favour the large categories. Articles are scaled to one length, so that a very long
-    one cannot outweigh the rest.
+
+def train_classifier(labelled: DataFrame, model_path: str) -> None:
+    """Fit a model to ``(words, category)`` rows and save it, as two tables, to a new folder.
+
+    It is complement naive Bayes (Rennie et al., ICML 2003), which trains by aggregation and does
+    not favour the large categories. Articles are scaled to one length, so that a very long one
+    cannot outweigh the rest. A category's score is its ``per_word`` for each known word, plus a
+    ``weight`` for each word that it has had itself, so only those pairs are stored.
     """
-    categories = labelled.agg(F.approx_count_distinct("category")).first()[0]
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label"),
-        fit_vectorizer(labelled, "counts", vocabSize=weights // categories + 1),
-        Normalizer(inputCol="counts", outputCol="features"),
-        NaiveBayes(modelType="complement", smoothing=0.25, rawPredictionCol="", probabilityCol=""),
-    ]
-    Pipeline(stages=stages).fit(labelled).save(model_path)
+    uses = labelled.select(F.xxhash64("category").alias("label"), _distinct_words().alias("words"))
+    amounts = (
+        uses.withColumn("own", F.pow(F.size("words"), -0.5))
+        .select("label", "own", F.explode("words").alias("word"))
+        .groupBy("word", "label")
+        .agg(F.sum("own").alias("own"))
+    )
+    with staged(amounts) as pairs:
+        words = materialize(pairs.groupBy("word").agg(F.sum("own").alias("all")))
+        ratio = (F.col("all") + SMOOTHING) / (F.col("all") - F.col("own") + SMOOTHING)
+        weights = join_side_table(pairs, words, ["word"]).withColumn("weight", _in_units(ratio))
+        weights.select("word", "label", "weight").write.parquet(f"{model_path}/weights")
+
+        total = words.agg(F.sum(F.col("all") + SMOOTHING)).first()[0] or 1.0
+        (
+            labelled.groupBy(F.xxhash64("category").alias("label"), "category")
+            .agg(F.count("*").alias("articles"))
+            .join(pairs.groupBy("label").agg(F.sum("own").alias("own")), "label", "left")
+            .withColumn("per_word", _in_units(total - F.zeroifnull("own")))
+            .drop("own")
+            .write.parquet(f"{model_path}/categories")
+        )
 
 
 def predict_categories(df: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``predicted_category`` to rows with ``words``."""
-    indexer, *from_words = PipelineModel.load(model_path).stages
-    naming = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=indexer.labelsArray[0]
+    """Add the saved model's ``predicted_category`` to rows with a ``record_id`` and ``words``.
+
+    A row without a known word gets the largest category, and ties go to the first name.
+    """
+    read = df.sparkSession.read
+    weights = read.schema(_WEIGHTS_SCHEMA).parquet(f"{model_path}/weights")
+    categories = read.schema(_CATEGORIES_SCHEMA).parquet(f"{model_path}/categories")
+    # Of the categories that share no word with a text, only this outsider can win.
+    largest, outsider = categories.agg(
+        F.min_by("category", F.struct(-F.col("articles"), "category")),
+        F.min_by("label", F.struct(-F.col("per_word"), "category")),
+    ).first()
+    known = weights.select("word", F.lit(outsider), F.lit(0)).distinct()
+    votes = weights.withColumn("known", F.lit(0)).union(known.withColumn("known", F.lit(1)))
+
+    uses = df.select("record_id", F.explode(_distinct_words()).alias("word"))
+    sums = (
+        join_side_table(uses, materialize(votes), ["word"])
+        .groupBy("record_id", "label")
+        .agg(F.sum("weight").alias("weight"), F.sum("known").alias("known"))
+    )
+    known_words = F.sum("known").over(Window.partitionBy("record_id"))
+    best = (
+        join_side_table(sums, categories.drop("articles"), ["label"])
+        .withColumn("score", F.col("weight") + known_words * F.col("per_word"))
+        .groupBy("record_id")
+        .agg(F.min(F.struct(-F.col("score"), "category"))["category"].alias("predicted_category"))
     )
-    predicted = PipelineModel([*from_words, naming]).transform(df)
-    return predicted.select(*df.columns, "predicted_category")
+    return df.join(best, "record_id", "left").fillna(largest, ["predicted_category"])
+
+
+def _distinct_words() -> Column:
+    return F.array_distinct("words")
+
+
+def _in_units(ratio: Column) -> Column:
+    return F.round(F.log(ratio) / WEIGHT_UNIT).cast("long")
 
 
 def classify_articles(
@@ -63,7 +110,7 @@ def classify_articles(
         else:
             train_classifier(in_role(rows, TRAIN), model_path)
             predicted = predict_categories(rows, model_path)
-        predicted = materialize(predicted.drop("words"))
+        predicted = store_scratch(predicted.drop("words"), "predicted_categories")
     right = (F.col("category") == F.col("predicted_category")).cast("int")
     accuracy = in_role(predicted, TEST).agg(F.avg(right)).first()[0]
     log.info("accuracy on the held-out articles: %s", accuracy)

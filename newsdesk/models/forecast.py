@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from newsdesk.operators.counts import sum_counts
 from newsdesk.operators.trends import fill_periods
 from newsdesk.storage.scratch import materialize
 
-# A month counts half as much towards the level as one this many months later. Categories pause
-# and close, so the recent past matters most.
-LEVEL_HALF_LIFE = 3
+# The settings among which a back-test chooses. A month counts half as much towards the level as
+# one a half-life later. A seasonal factor is pulled towards 1 as if a prior number of further
+# articles had shown no season.
+HALF_LIVES = (1, 2, 3, 6, 12, 24)
+SEASON_PRIORS = (1, 5, 20, 100, 500, 10_000)
 
-# A seasonal factor is pulled towards 1 as if this many more articles had shown no season.
-SEASON_PRIOR = 20
+_SETTINGS = ("half_life", "season_prior")
 
 
 def monthly_counts(daily: DataFrame) -> DataFrame:
@@ -27,7 +30,26 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     """``(category, month_end, forecast)`` for the months of ``year``, from earlier months only.
 
     The forecast is the category's recent level, freed of the season, times the month's factor.
+    The settings are those that best forecast the last of the earlier years from the rest.
     """
+    history = monthly.where(F.year("month_end") < year)
+    miss = F.abs(F.col("forecast") - F.zeroifnull("count"))
+    best = (
+        _forecasts(history, year - 1, HALF_LIVES, SEASON_PRIORS)
+        .join(history, ["category", "month_end"], "left")
+        .groupBy(*_SETTINGS)
+        .agg(F.round(F.sum(miss), 6).alias("error"))
+        .orderBy("error", *_SETTINGS)
+        .first()
+    )
+    half_life, prior = best[:2] if best else (max(HALF_LIVES), max(SEASON_PRIORS))
+    return _forecasts(history, year, [half_life], [prior]).drop(*_SETTINGS)
+
+
+def _forecasts(
+    monthly: DataFrame, year: int, half_lives: Sequence[int], priors: Sequence[int]
+) -> DataFrame:
+    """The forecasts of ``year`` under every pair of settings."""
     year_start = F.make_date(F.lit(year), F.lit(1), F.lit(1))
     history = monthly.where(F.col("month_end") < year_start)
     # A marker after each series makes the gap filling run on to the end of the history.
@@ -45,20 +67,22 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     )
     same_year = Window.partitionBy("category", F.year("month_end"))
     age = F.months_between(F.date_sub(year_start, 1), "month_end")
+    prior = F.col("season_prior")
     seasons = (
-        series.withColumns(
-            {"usual": F.avg("count").over(same_year), "weight": F.pow(0.5, age / LEVEL_HALF_LIFE)}
-        )
-        .groupBy("category", F.month("month_end").alias("month"))
+        series.withColumn("usual", F.avg("count").over(same_year))
+        .withColumn("half_life", F.explode(F.lit(list(half_lives))))
+        .withColumn("season_prior", F.explode(F.lit(list(priors))))
+        .withColumn("weight", F.pow(0.5, age / F.col("half_life")))
+        .groupBy("category", *_SETTINGS, F.month("month_end").alias("month"))
         .agg(
-            ((F.sum("count") + SEASON_PRIOR) / (F.sum("usual") + SEASON_PRIOR)).alias("factor"),
+            ((F.sum("count") + prior) / (F.sum("usual") + prior)).alias("factor"),
             F.sum(F.col("weight") * F.col("count")).alias("weighted_count"),
             F.sum("weight").alias("weight"),
         )
     )
     factor = F.coalesce(F.try_element_at("factors", "month"), F.lit(1.0))
     return (
-        seasons.groupBy("category")
+        seasons.groupBy("category", *_SETTINGS)
         .agg(
             (F.sum("weighted_count") / F.sum(F.col("weight") * F.col("factor"))).alias("level"),
             F.map_from_entries(F.collect_list(F.struct("month", "factor"))).alias("factors"),
@@ -66,6 +90,7 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .select(
             "category",
+            *_SETTINGS,
             F.last_day(F.add_months(year_start, F.col("month") - 1)).alias("month_end"),
             (F.col("level") * factor).alias("forecast"),
         )

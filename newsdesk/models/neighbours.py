@@ -1,83 +1,137 @@
-"""The nearest neighbours of every word vector."""
+"""The nearest neighbours of every word vector, by one method at every size.
+
+The words are sorted into cells around trained centres, and each word searches the cells nearest
+to it. Then each word searches among the neighbours of its neighbours, which finds most of what
+lay across the walls of the cells. A crowded cell is searched whole, in blocks.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.operators.joins import broadcast_if_small, join_side_table
 from newsdesk.operators.ranking import top_k
-from newsdesk.storage.scratch import materialize
+from newsdesk.storage.scratch import LoopState, staged, store_scratch
+
+TRAINING_PASSES = 5
 
-MAX_CELLS = 16_384
+# A task compares about this many words with as many at a time.
+BLOCK_WORDS = 2_000
 
 
 def nearest_words(
-    vectors: DataFrame, k: int = 10, cell_words: int = 2_000, probes: int = 16
+    vectors: DataFrame,
+    k: int = 10,
+    cell_words: float | None = None,
+    probes: int = 16,
+    refinements: int = 2,
 ) -> DataFrame:
-    """``(word, rank, neighbour, similarity)``: the ``k`` nearest among unit-length vectors.
+    """``(word, rank, neighbour, similarity)``: nearly all of the ``k`` nearest unit-length vectors.
 
-    The words are sorted into cells of about ``cell_words`` around randomly chosen ones, and each
-    word searches the ``probes`` cells nearest to it. That is exact while there are no more cells
-    than probes, and beyond that keeps the work linear in the vocabulary. A crowded cell is
-    searched whole, in blocks of at most about ``cell_words`` by ``cell_words``.
+    A cell has about ``cell_words``, by default half the square root of the number of words, so
+    the centres are few: some sixty thousand for a billion words.
     """
-    vectors = materialize(vectors)
-    cells = min(math.ceil(vectors.count() / cell_words), MAX_CELLS)
+    found = LoopState("neighbours")
+    with staged(vectors.select("word", "vector")) as stored:
+        words = stored.count()
+        centres = _train_centres(stored, math.ceil(words / (cell_words or (words**0.5 + 1) / 2)))
+
+        @F.arrow_udf("array<bigint>")
+        def nearest_cells(batch: pa.Array) -> pa.Array:
+            return pa.array([np.argsort(-row)[:probes] for row in _similarities(batch, centres)])
+
+        placed = store_scratch(stored.withColumn("cells", nearest_cells("vector")), "placed_words")
+
+    vectors, homes = placed.drop("cells"), placed.select("word", F.col("cells")[0].alias("cell"))
+    visits = placed.select("word", F.explode("cells").alias("cell"))
+    nearest = found.advance(_best(_search(visits, homes, vectors, k), k))
+    for _ in range(refinements):
+        # Each cell now offers the neighbours of its words to all that have a neighbour in it.
+        visits = join_side_table(nearest, homes.toDF("neighbour", "cell"), ["neighbour"])
+        offers = nearest.join(homes, "word").select(F.col("neighbour").alias("word"), "cell")
+        candidates = _search(visits.select("word", "cell"), offers, vectors, k)
+        nearest = found.advance(_best(nearest.drop("rank").unionByName(candidates), k))
+    return nearest
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _similarities(vectors: pa.ListArray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """Each vector's similarity to every centre, for a few vectors at a time."""
+    for part in np.array_split(_matrix(vectors), len(vectors) // 256 + 1):
+        yield from part @ centres.T
+
+
+def _train_centres(vectors: DataFrame, cells: int) -> np.ndarray:
+    """Spherical k-means over all the words."""
     chosen = vectors.orderBy(F.xxhash64("word")).limit(cells).select("vector").collect()
-    centres = np.array([row["vector"] for row in chosen], dtype="float32")
-
-    @F.pandas_udf("array<int>")
-    def nearest_cells(batch: pd.Series) -> pd.Series:
-        distances = (-(centres @ vector.astype("float32")) for vector in batch)
-        return pd.Series([row.argsort(kind="stable")[:probes].tolist() for row in distances])
-
-    def search_block(block: pd.DataFrame) -> pd.DataFrame:
-        seekers, members = (block[block["side"] == side] for side in ("seeker", "member"))
-        if seekers.empty or members.empty:
-            return pd.DataFrame()
-        similarity = np.stack(seekers["vector"]) @ np.stack(members["vector"]).T
+    centres = np.array([row["vector"] for row in chosen])
+    for _ in range(TRAINING_PASSES if cells else 0):
+
+        @F.arrow_udf("bigint")
+        def home(batch: pa.Array) -> pa.Array:
+            return pa.array([row.argmax() for row in _similarities(batch, centres)])
+
+        total = ", ".join(f"sum(vector[{axis}])" for axis in range(centres.shape[1]))
+        by_cell = vectors.withColumn("cell", home("vector")).groupBy("cell")
+        for cell, vector in by_cell.agg(F.expr(f"array({total})")).collect():
+            centres[cell] = np.divide(vector, math.hypot(*vector) or 1)
+    return centres
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    pairs = candidates.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
+    best = top_k(pairs, [F.desc("similarity"), "neighbour"], k, ["word"])
+    return best.select("word", "rank", "neighbour", "similarity")
+
+
+def _search(seekers: DataFrame, members: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """For two frames of ``(word, cell)``, each seeker's nearest members in each of its cells."""
+
+    def search_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
         # One more than k, since a word may find itself.
-        kept = min(k + 1, len(members))
-        best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept]
-        return pd.DataFrame(
+        kept = min(k + 1, len(offered))
+        similarity = np.zeros((len(asking), len(offered)))
+        best = similarity[:, :kept].astype(int)
+        if similarity.size:
+            left, right = (_matrix(side["vector"].combine_chunks()) for side in (asking, offered))
+            similarity = left @ right.T
+            best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept]
+        return pa.table(
             {
-                "word": seekers["word"].to_numpy().repeat(kept),
-                "neighbour": members["word"].to_numpy()[best].ravel(),
+                "word": asking["word"].take(np.arange(len(asking)).repeat(kept)),
+                "neighbour": offered["word"].take(best.ravel()),
                 "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
             }
         )
 
-    placed = materialize(vectors.withColumn("cells", nearest_cells("vector")))
-    visits = placed.select("word", "vector", F.posexplode("cells").alias("choice", "cell"))
-    at_home = F.col("choice") == 0
-    one_per_cell = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / cell_words).alias("seeker_blocks"),
-        F.ceil(F.count_if(at_home) / cell_words).alias("member_blocks"),
-    )
-    visits = visits.join(F.broadcast(one_per_cell.where(F.col("member_blocks") > 0)), "cell")
-    found = (
-        _in_blocks(visits, "seeker", "member")
-        .unionByName(_in_blocks(visits.where(at_home), "member", "seeker"))
-        .groupBy("cell", "seeker_block", "member_block")
-        .applyInPandas(search_block, "word STRING, neighbour STRING, similarity DOUBLE")
-        .where(F.col("word") != F.col("neighbour"))
-    )
-    return top_k(found, [F.desc("similarity"), "neighbour"], k, ["word"]).select(
-        "word", "rank", "neighbour", "similarity"
-    )
+    sides = ("seeker", "member")
+    tagged = [rows.withColumn("side", F.lit(side)) for rows, side in zip((seekers, members), sides)]
+    everyone = store_scratch(tagged[0].unionByName(tagged[1]).distinct(), "cell_words")
+    blocks = (F.ceil(F.count_if(F.col("side") == side) / BLOCK_WORDS).alias(side) for side in sides)
+    grids = everyone.groupBy("cell").agg(*blocks).where(F.least(*sides) > 0)
+    everyone = everyone.join(broadcast_if_small(grids), "cell")
 
+    def in_blocks(side: str, other: str):
+        """Each word goes to one block along its own side of a cell, and to all along the other."""
+        own = everyone.where(F.col("side") == side).join(vectors, "word")
+        return own.select(
+            *(F.col(name).alias(name) for name in ("cell", "word", "vector")),
+            F.pmod(F.xxhash64("word"), F.col(side)).alias(f"{side}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"),
+        ).groupBy("cell", "seeker_block", "member_block")
 
-def _in_blocks(visits: DataFrame, side: str, other: str) -> DataFrame:
-    """Put each word in one block along its own side of a cell, and in all along the other."""
-    return visits.select(
-        "word",
-        "vector",
-        "cell",
-        F.lit(side).alias("side"),
-        F.pmod(F.xxhash64("word"), F.col(f"{side}_blocks")).alias(f"{side}_block"),
-        F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+    return (
+        in_blocks(*sides)
+        .cogroup(in_blocks(*reversed(sides)))
+        .applyInArrow(search_block, "word STRING, neighbour STRING, similarity DOUBLE")
+        .where(F.col("word") != F.col("neighbour"))
     )

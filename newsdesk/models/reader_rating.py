@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.models.features import fit_vectorizer
 from newsdesk.models.holdout import TEST, TRAIN, in_role, with_role
-from newsdesk.models.ridge import regularization
+from newsdesk.models.ridge import word_weights
+from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.ratings import MAX_RATING, mean_ratings
 from newsdesk.operators.sentiment import sentiment_score
@@ -26,33 +23,40 @@ WORD_PENALTY = 8.0
 
 
 def train_rating_model(rated: DataFrame, model_path: str) -> None:
-    """Fit a model to ``(sentiment, words, mean_rating)`` rows and save it to a new folder.
+    """Fit a model to ``(record_id, sentiment, words, mean_rating)``, and save it to a new folder.
 
-    It is a ridge regression. The dictionary's score brings in negation and emphasis, and the
-    words correct what the dictionary lacks or has wrong.
+    A line through the dictionary's scores brings in negation and emphasis. A ridge regression on
+    all words then corrects what the dictionary lacks or has wrong. Each is saved as a table.
     """
-    rows, spread = rated.agg(F.count("*"), F.stddev("mean_rating")).first()
-    stages = [
-        fit_vectorizer(rated, "word_flags", binary=True, minDF=2),
-        VectorAssembler(inputCols=["sentiment", "word_flags"], outputCol="features"),
-        LinearRegression(
-            labelCol="mean_rating",
-            regParam=regularization(WORD_PENALTY, rows, spread or 0.0),
-            standardization=False,
-            solver="l-bfgs",
-            tol=1e-4,
-        ),
-    ]
-    Pipeline(stages=stages).fit(rated).save(model_path)
+    slope = F.zeroifnull(F.regr_slope("mean_rating", "sentiment"))
+    intercept = F.avg("mean_rating") - slope * F.avg("sentiment")
+    line = rated.agg(intercept.alias("intercept"), slope.alias("slope"))
+    line.write.parquet(f"{model_path}/line")
+    miss = F.col("mean_rating") - _on_the_line(rated.sparkSession, model_path)
+    misses = rated.select("record_id", "words", miss.alias("mean_rating"))
+    weights = word_weights(misses, min_records=1, penalty=WORD_PENALTY)
+    weights.write.parquet(f"{model_path}/words")
 
 
 def predict_ratings(df: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``predicted_rating`` to rows with ``sentiment`` and ``words``."""
-    in_range = F.greatest(F.lit(-MAX_RATING), F.least(F.lit(MAX_RATING), "prediction"))
-    predicted = PipelineModel.load(model_path).transform(df)
+    """Add the saved model's ``predicted_rating`` to rows of ``(record_id, sentiment, words)``."""
+    spark, schema = df.sparkSession, "word STRING, learned_valence DOUBLE"
+    weights = spark.read.schema(schema).parquet(f"{model_path}/words")
+    # A sum of decimals does not depend on its order, so equal headlines get equal predictions.
+    correction = F.sum(F.col("learned_valence").cast("decimal(18,12)")).alias("correction")
+    uses = df.select("record_id", F.explode("words").alias("word"))
+    corrections = join_side_table(uses, weights, ["word"]).groupBy("record_id").agg(correction)
+    prediction = _on_the_line(spark, model_path) + F.zeroifnull("correction")
+    in_range = F.greatest(F.lit(-MAX_RATING), F.least(F.lit(MAX_RATING), prediction))
+    predicted = df.join(corrections, "record_id", "left")
     return predicted.select(*df.columns, in_range.alias("predicted_rating"))
 
 
+def _on_the_line(spark: SparkSession, model_path: str) -> Column:
+    line = spark.read.schema("intercept DOUBLE, slope DOUBLE").parquet(f"{model_path}/line").first()
+    return line["intercept"] + line["slope"] * F.col("sentiment")
+
+
 def rate_headlines(
     records: DataFrame, ratings: DataFrame, dictionary: SentimentDictionary, model_path: str
 ) -> tuple[DataFrame, float | None]:
@@ -62,7 +66,8 @@ def rate_headlines(
     on the fifth that was held out. Without anything to train on, every prediction is 0.
     """
     scored = sentiment_score(records, dictionary)
-    features = with_lower_words(scored).select("record_id", "sentiment", "words")
+    words = F.array_distinct("words").alias("words")
+    features = with_lower_words(scored).select("record_id", "sentiment", words)
     rated = features.join(mean_ratings(ratings), "record_id", "left")
     with staged(with_role(rated, F.col("mean_rating"), "unrated")) as rows:
         if in_role(rows, TRAIN).isEmpty():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.joins import SkewedRows, fits_broadcast
 from newsdesk.operators.words import with_word_set
-from newsdesk.storage.scratch import clustered, materialize, staged
+from newsdesk.storage.scratch import LoopState, clustered, materialize, staged
 
 # MLlib holds all weights in one vector. A larger vocabulary is solved with the weights in a table.
 MAX_VECTOR_WORDS = 500_000
@@ -25,7 +25,7 @@ MAX_ITERATIONS = 500
 MIN_LOSS_CHANGE = 1e-13
 
 
-def regularization(penalty: float, rows: int, label_spread: float) -> float:
+def _regularization(penalty: float, rows: int, label_spread: float) -> float:
     """The ``regParam`` with which MLlib minimises squared errors + ``penalty`` * squared weights.
 
     MLlib averages the errors, and divides the parameter by the label's standard deviation.
@@ -41,6 +41,11 @@ def learn_lexicon(
     A headline's rating is modelled as the sum of its words' valences, each word counting once.
     """
     described = with_word_set(rated, stopwords).select("record_id", "words", "mean_rating")
+    return word_weights(described, min_records, penalty)
+
+
+def word_weights(described: DataFrame, min_records: int, penalty: float) -> DataFrame:
+    """``learn_lexicon`` for rows that have their distinct ``words`` in place of a headline."""
     with staged(described) as headlines:
         uses = headlines.select("record_id", "mean_rating", F.explode("words").alias("word"))
         vocabulary = materialize(
@@ -75,7 +80,7 @@ def _solve_in_vector(
     ).fit(headlines)
     model = LinearRegression(
         labelCol="mean_rating",
-        regParam=regularization(penalty, rows, spread),
+        regParam=_regularization(penalty, rows, spread),
         fitIntercept=False,
         standardization=False,
         solver="l-bfgs",
@@ -105,7 +110,7 @@ def _solve_in_table(uses: DataFrame, vocabulary: DataFrame, penalty: float) -> D
         F.lit(0.0).alias("direction"),
     )
     by_word, small = SkewedRows(uses, ["word"]), fits_broadcast(state)
-    last_energy = math.inf
+    stored, last_energy = LoopState("solver"), math.inf
     for _ in range(MAX_ITERATIONS):
         squares, energy = state.agg(
             F.sum(residual * residual), F.sum(residual * residual / diagonal)
@@ -120,7 +125,7 @@ def _solve_in_table(uses: DataFrame, vocabulary: DataFrame, penalty: float) -> D
             .groupBy("word")
             .agg((F.sum("sum") + penalty * F.max(direction)).alias("image"))
         )
-        state = materialize(state.join(sums, "word"))
+        state = stored.advance(state.join(sums, "word"))
         step = energy / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(
             {"learned_valence": weight + step * direction, "residual": residual - step * image}

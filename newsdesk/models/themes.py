@@ -1,33 +1,91 @@
-"""Themes found in the words alone: clusters of headlines, and overlapping topics of articles."""
+"""Themes found in the words alone: clusters of headlines, and overlapping topics of articles.
+
+A model is a table with a row per word and a weight per theme, so it knows every word. Each pass
+reads all texts, and texts with the same words count once, so that a standing feature does not
+make a theme. The start derives from hashes of the words, and no result depends on row order.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import logging
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.models.features import fit_vectorizer
+from newsdesk.models.word_blocks import Block, WordBlocks, word_blocks
 from newsdesk.operators.counts import largest_first
+from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.ranking import top_k
 from newsdesk.operators.words import with_article_words, with_word_set
-from newsdesk.storage.scratch import materialize, staged
+from newsdesk.storage.scratch import LoopState, staged, store_scratch
+
+log = logging.getLogger(__name__)
 
-# The models know this many of the commonest words, so their size does not grow with the data.
-MODEL_WORDS = 20_000
+# A fit has converged when a pass changes its objective by less than this share.
+TOLERANCE = 1e-3
+MAX_PASSES = 60
 
-# A word in more than this share of the texts says nothing about a theme.
-MAX_TEXT_SHARE = 0.05
+# Added to each topic's count in a text, and to each word's count in a topic.
+TEXT_PRIOR = 0.1
+WORD_PRIOR = 0.01
+
+# The updates of a text's mixture of topics within one pass.
+MIXTURE_UPDATES = 8
 
 _TOPICS_SCHEMA = "topic INT, leading_words ARRAY<STRING>, month_end DATE, share DOUBLE"
 
 
-def _theme_words(rows: DataFrame, themes: int, output_col: str) -> CountVectorizerModel:
-    """A vectorizer of the words that can mark one of ``themes`` themes."""
-    most_texts = max(rows.count() * max(MAX_TEXT_SHARE, 2 / themes), 2)
-    return fit_vectorizer(rows, output_col, minDF=2, maxDF=most_texts, vocabSize=MODEL_WORDS)
+class _Totals(NamedTuple):
+    """Each theme's sum of weights and of squared weights, and the number of words."""
+
+    sums: np.ndarray
+    squares: np.ndarray
+    words: int
+
+
+class _Themes:
+    """The ``weights`` of a model. At the start, each theme has the words of one of the texts."""
+
+    def __init__(self, texts: DataFrame, blocks: WordBlocks, k: int):
+        self._blocks, self._state = blocks, LoopState("themes")
+        self.axes = [f"theme{number}" for number in range(k)]
+        seeds = top_k(texts, ["text"], k).select("rank", F.explode("words").alias("word"))
+        ones = [F.count_if(F.col("rank") == n).alias(axis) for n, axis in enumerate(self.axes, 1)]
+        self._adopt(seeds.groupBy("word").agg(*ones).withColumn("fit", F.lit(0)))
+
+    def fit(self, update: Callable[[Block, _Totals], list[np.ndarray]]) -> None:
+        """Make passes until convergence. ``update`` gives each word's new weights and its fit."""
+        names = [*self.axes, "fit"]
+        schema = ", ".join(["word STRING", *(f"{name} DOUBLE" for name in names)])
+        summed = [F.expr(f"sum({name}) AS {name}") for name in names]
+
+        def work(block: Block, totals: _Totals) -> dict:
+            return {"word": block.words, **dict(zip(names, update(block, totals)))}
+
+        last = np.inf
+        for passes in range(1, MAX_PASSES + 1):
+            objective = self._adopt(self.apply(work, schema).groupBy("word").agg(*summed))
+            if abs(objective - last) <= TOLERANCE * abs(objective):
+                log.info("the themes converged in %d passes", passes)
+                return
+            last = objective
+        log.warning("the themes still moved after %d passes", MAX_PASSES)
+
+    def apply(self, work: Callable[..., dict], schema: str) -> DataFrame:
+        return self._blocks.apply(self.weights, partial(work, totals=self._totals), schema)
+
+    def _adopt(self, table: DataFrame) -> float:
+        stored = self._state.advance(table)
+        self.weights = stored.drop("fit")
+        sums = (", ".join(f"sum(pow({axis}, {power}))" for axis in self.axes) for power in (1, 2))
+        figures = stored.selectExpr(*map("array({})".format, sums), "count(*)", "sum(fit)")
+        *by_theme, words, objective = figures.first()
+        self._totals = _Totals(*np.maximum(by_theme, 1e-12), words)
+        return objective
 
 
 def cluster_headlines(
@@ -37,36 +95,25 @@ def cluster_headlines(
 
     The clusters are those of k-means under the cosine of the headlines' TF-IDF vectors.
     """
-    described = with_word_set(articles, stopwords).where(F.size("words") > 0).drop("headline")
-    # A cosine needs a length, which this gives to a headline without a word of the model.
-    with staged(described.withColumn("_presence", F.lit(1e-3))) as rows:
+
+    def assign(block: Block, totals: _Totals) -> dict:
+        return {"text": block.texts, "cluster": _nearest_centres(block, totals)[1].astype(np.int32)}
+
+    described = _numbered(with_word_set(articles, stopwords), seed).drop("headline")
+    with staged(described) as rows, staged(_different(rows)) as texts:
         if rows.isEmpty():
-            return described.withColumn("cluster", F.lit(0))
-        stages = [
-            _theme_words(rows, k, "_counts"),
-            IDF(inputCol="_counts", outputCol="_weights"),
-            VectorAssembler(inputCols=["_weights", "_presence"], outputCol="features"),
-            KMeans(
-                k=k,
-                distanceMeasure="cosine",
-                initMode="random",
-                maxIter=15,
-                seed=seed,
-                predictionCol="cluster",
-            ),
-        ]
-        clustered = Pipeline(stages=stages).fit(rows).transform(rows)
-        return materialize(clustered.select(*described.columns, "cluster"))
+            return described.drop("text").withColumn("cluster", F.lit(0))
+        with word_blocks(texts) as blocks:
+            themes = _Themes(texts, blocks, k)
+            themes.fit(_move_centres)
+            clusters = store_scratch(themes.apply(assign, "text BIGINT, cluster INT"), "clusters")
+        return store_scratch(join_side_table(rows, clusters, ["text"]).drop("text"), "clustered")
 
 
 def describe_clusters(clustered: DataFrame, words: int = 10) -> DataFrame:
     """Each cluster's ``size`` and ``leading_words``."""
     counts = clustered.withColumn("word", F.explode("words")).groupBy("cluster", "word").count()
-    leading = (
-        top_k(counts, largest_first("word"), words, ["cluster"])
-        .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("leading_words"))
-    )
+    leading = _leading_words(counts, "cluster", words)
     return clustered.groupBy("cluster").agg(F.count("*").alias("size")).join(leading, "cluster")
 
 
@@ -75,35 +122,88 @@ def monthly_topics(
 ) -> DataFrame:
     """``(topic, leading_words, month_end, share)``: ``k`` topics and their part in every month.
 
-    The topics come from online latent Dirichlet allocation (Hoffman, Blei and Bach, NIPS 2010).
-    Every article with a word of the model is a mixture of them, and a month's shares sum to 1.
+    The topics are those of probabilistic latent semantic analysis (Hofmann, UAI 1999) with small
+    priors, fitted by expectation-maximisation from the clusters of k-means. Every article with a
+    content word is a mixture of them, and a month's shares sum to 1.
     """
-    spark = articles.sparkSession
+
+    def mix(block: Block, totals: _Totals) -> dict:
+        return {"text": block.texts, "mixture": list(_mixtures(block, totals)[0].T.astype(float))}
+
     described = with_article_words(articles, stopwords).select(
-        F.last_day("publish_date").alias("month_end"), "words"
+        F.last_day("publish_date").alias("month_end"),
+        F.sort_array(F.array_distinct("words")).alias("words"),
     )
-    with staged(described) as rows:
-        vectorizer = _theme_words(rows, k, "features")
-        vocabulary = vectorizer.vocabulary
-        if not any(vocabulary):
-            return spark.createDataFrame([], _TOPICS_SCHEMA)
-        counted = vectorizer.transform(rows)
-        estimator = LDA(k=k, maxIter=20, subsamplingRate=0.1, learningOffset=2.0, seed=seed)
-        model = estimator.fit(counted)
-        weights = F.posexplode(vector_to_array(F.col("topicDistribution")))
-        shares = materialize(
-            model.transform(counted)
-            .select("month_end", weights.alias("topic", "weight"))
+    with staged(_numbered(described, seed)) as rows, staged(_different(rows)) as texts:
+        if rows.isEmpty():
+            return articles.sparkSession.createDataFrame([], _TOPICS_SCHEMA)
+        with word_blocks(texts) as blocks:
+            themes = _Themes(texts, blocks, k)
+            themes.fit(_move_centres)
+            themes.fit(_refit_topics)
+            mixtures = themes.apply(mix, "text BIGINT, mixture ARRAY<DOUBLE>")
+            mixtures = store_scratch(mixtures, "mixtures")
+        amounts = store_scratch(
+            join_side_table(rows.drop("words"), mixtures, ["text"])
+            .select("month_end", F.posexplode("mixture").alias("topic", "amount"))
             .groupBy("month_end", "topic")
-            .agg(F.sum("weight").alias("weight"))
+            .agg(F.sum("amount").alias("amount")),
+            "topic_amounts",
         )
-    leading = [
-        (row["topic"], [vocabulary[index] for index in row["termIndices"]])
-        for row in model.describeTopics(words).collect()
-    ]
-    share = F.try_divide("weight", F.sum("weight").over(Window.partitionBy("month_end")))
+    by_topic = F.posexplode(F.array(themes.axes)).alias("topic", "count")
+    share = F.col("amount") / F.sum("amount").over(Window.partitionBy("month_end"))
     return (
-        spark.createDataFrame(leading, "topic INT, leading_words ARRAY<STRING>")
-        .join(shares.withColumn("share", share), "topic")
+        _leading_words(themes.weights.select("word", by_topic), "topic", words)
+        .join(amounts.withColumn("share", share), "topic")
         .select("topic", "leading_words", "month_end", "share")
     )
+
+
+def _numbered(described: DataFrame, seed: int) -> DataFrame:
+    return described.where(F.size("words") > 0).withColumn("text", F.xxhash64("words", F.lit(seed)))
+
+
+def _different(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("text").agg(F.min("words").alias("words"))
+
+
+def _leading_words(counts: DataFrame, theme: str, words: int) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    leaders = top_k(counts, largest_first("word"), words, [theme])
+    return leaders.groupBy(theme).agg(in_order.alias("leading_words"))
+
+
+def _nearest_centres(block: Block, totals: _Totals) -> tuple[np.ndarray, ...]:
+    """Each entry's weight in its text's unit vector, and each text's best centre and its cosine."""
+    weights = block.rarity[block.word]
+    weights /= np.sqrt(block.sum_by_text(weights**2))[block.text]
+    products = [block.sum_by_text(centre[block.word] * weights) for centre in block.vectors]
+    cosines = np.transpose(products) / np.sqrt(totals.squares)
+    return weights, cosines.argmax(axis=1), cosines.max(axis=1)
+
+
+def _move_centres(block: Block, totals: _Totals) -> list[np.ndarray]:
+    """A pass of k-means. A text that shares no word with any centre waits until one reaches it."""
+    weights, nearest, cosines = _nearest_centres(block, totals)
+    chosen = np.where(cosines > 0, nearest, -1)[block.text]
+    moved = [block.sum_by_word(weights * (chosen == centre)) for centre in range(len(totals.sums))]
+    return [*moved, block.sum_by_word((cosines / block.sizes)[block.text])]
+
+
+def _mixtures(block: Block, totals: _Totals) -> tuple[np.ndarray, ...]:
+    """By topic, each text's mixture and each entry's; and each entry's likelihood."""
+    chances = (block.vectors + WORD_PRIOR) / (totals.sums[:, None] + WORD_PRIOR * totals.words)
+    chances = chances.astype(np.float32).take(block.word, axis=1)
+    mixtures = np.full((len(chances), len(block.texts)), 1 / len(chances), np.float32)
+    for _ in range(MIXTURE_UPDATES):
+        parts = chances * mixtures.take(block.text, axis=1)
+        likelihoods = parts.sum(axis=0)
+        parts /= likelihoods
+        mixtures = block.sum_by_text(parts) + TEXT_PRIOR
+        mixtures /= mixtures.sum(axis=0)
+    return mixtures, parts, likelihoods
+
+
+def _refit_topics(block: Block, totals: _Totals) -> list[np.ndarray]:
+    _, parts, likelihoods = _mixtures(block, totals)
+    return [*map(block.sum_by_word, parts), block.sum_by_word(np.log(likelihoods))]

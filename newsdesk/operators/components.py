@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.joins import fits_broadcast, join_side_table
-from newsdesk.storage.scratch import materialize
+from newsdesk.storage.scratch import LoopState, materialize
 
 # A task works on about this many edges at a time.
 EDGES_PER_CHUNK = 500_000
@@ -24,20 +24,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes is expected to fall by a quarter at least, on a long chain as well as on a star, and
     the number of passes is logarithmic (Bögeholz, Brand and Todor, ICDE 2020).
     """
-    edges = materialize(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
+    remaining, resolved = LoopState("edges"), LoopState("components")
+    edges = remaining.advance(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
     passes = []
     while not passes or not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         small = fits_broadcast(leaders)
         passes.append((leaders, small))
-        edges = materialize(_contract(edges, leaders, small))
+        edges = remaining.advance(_contract(edges, leaders, small))
 
     components, small = passes.pop()
     for leaders, leaders_small in reversed(passes):
         merged = join_side_table(
             leaders, components.toDF("leader", "component"), ["leader"], "left", small
         )
-        components = materialize(merged.select("node", F.coalesce("component", "leader")))
+        component = F.coalesce("component", "leader").alias("component")
+        components = resolved.advance(merged.select("node", component))
         small = leaders_small
     return components.toDF("node", "component")
 

@@ -40,6 +40,9 @@ class ScratchFolder(Folder):
         return self
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         file_system, location = self._locate()
         file_system.delete(location, True)
 
@@ -67,15 +70,32 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
         yield _store(df, folder.path)
 
 
+class LoopState:
+    """The state of an iteration, of which only the latest version stays in the shared folder."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: ScratchFolder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the last, and then remove the last."""
+        superseded, self._folder = self._folder, ScratchFolder(df.sparkSession, self._purpose)
+        stored = _store(df, self._folder.path)
+        if superseded:
+            superseded.remove()
+        return stored
+
+
 @contextmanager
-def clustered(df: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Cache ``df`` sorted by a key with few rows each, so that windows over it need no shuffle.
+def clustered(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Cache ``df`` sorted by keys with few rows each, so that windows and joins need not move it.
 
     A written copy stands behind the cache, to restore the partitions of a lost executor.
     """
     with staged(df) as stored:
-        parts = max(len(stored.inputFiles()), 1)
-        cached = stored.repartition(parts, key).sortWithinPartitions(key).persist()
+        # A join would shuffle the cache again if it had fewer partitions than the session asks for.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cached = stored.repartition(parts, *keys).sortWithinPartitions(*keys).persist()
         try:
             # The planner trusts a cache's partitioning only once it is filled.
             cached.count()

@@ -5,23 +5,25 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsdesk.models import ridge
+from newsdesk.models import ridge, word_blocks
 from newsdesk.models.categories import classify_articles
 from newsdesk.models.forecast import backtest_latest_year
 from newsdesk.models.neighbours import nearest_words
-from newsdesk.models.reader_rating import rate_headlines
+from newsdesk.models.reader_rating import predict_ratings, rate_headlines, train_rating_model
 from newsdesk.models.themes import cluster_headlines, describe_clusters, monthly_topics
 from newsdesk.models.word_vectors import word_vectors
 from newsdesk.operators.ratings import rated_headlines
 from newsdesk.plans import learning
 from newsdesk.plans.inputs import Inputs
 from newsdesk.schemas import INPUT_SCHEMAS
+from newsdesk.storage.scratch import materialize
 from tests import brute_force
 from tests.support import assert_rows, data_dir, frame, rows_of
 
@@ -71,6 +73,25 @@ def test_the_classifier_never_sees_held_out_articles(spark, stopwords, tmp_path,
     assert accuracy == 0
 
 
+def test_the_rarest_of_many_words_decides(spark, stopwords, tmp_path):
+    common = " ".join(f"w{number}" for number in range(300_000))
+    rows = [(1, common, None, "A", None), (2, common, None, "B", None)]
+    rows += [(3, "owl", None, "A", None), (4, "fox", None, "B", None)]
+    rows += [(5, "owl", None, "A", None), (10, "fox w1", None, "B", None)]
+    articles = frame(spark, rows, ARTICLE)
+    assert classify_articles(articles, stopwords, f"{tmp_path}/m")[1] == 1
+
+    rated = frame(
+        spark,
+        [(n, 0.0, text.split(), {3: 3.0, 4: -3.0}.get(n, 0.0)) for n, text, *_ in rows],
+        "record_id BIGINT, sentiment DOUBLE, words ARRAY<STRING>, mean_rating DOUBLE",
+    )
+    train_rating_model(rated.where("record_id < 5"), f"{tmp_path}/r")
+    predicted = predict_ratings(rated, f"{tmp_path}/r").select("record_id", "predicted_rating")
+    ratings = dict(predicted.collect())
+    assert ratings[5] > 0.3 and ratings[10] < -0.3
+
+
 def test_ratings_of_held_out_headlines(spark):
     predicted = learning.learned_sentiment_model(spark, data_dir("sf0.01")).toPandas()
     train, test = (predicted[predicted["role"] == role] for role in ("train", "test"))
@@ -114,7 +135,8 @@ def test_clusters_follow_the_categories_without_seeing_them(spark):
     assert cells.groupby("cluster").max().sum() >= 0.15 * cells.sum()
 
 
-def test_clusters_are_described_by_their_leading_words(themed, stopwords):
+def test_clusters_are_described_by_their_leading_words(themed, stopwords, monkeypatch):
+    monkeypatch.setattr(word_blocks, "BLOCK_ENTRIES", 2_000)
     described = describe_clusters(cluster_headlines(themed, stopwords, k=12), words=3).collect()
     assert sum(row["size"] for row in described) == 900
     assert all(len({word[0] for word in row["leading_words"]}) == 1 for row in described)
@@ -133,6 +155,34 @@ def test_each_month_is_led_by_a_topic_of_its_theme(themed, stopwords):
     assert [{word[0] for word in words} for words in leaders] == [{"a"}, {"b"}, {"c"}]
 
 
+def test_topics_do_not_depend_on_the_partitioning(spark):
+    inputs = Inputs(spark, data_dir("sf0.01"))
+
+    def leading_words(partitions):
+        topics = monthly_topics(inputs.articles().repartition(partitions), inputs.stopwords())
+        return dict(topics.select("topic", "leading_words").collect())
+
+    with ThreadPoolExecutor(2) as pool:
+        one, four = pool.map(leading_words, (1, 4))
+    assert len(one) == 20 and all(len(set(one[topic]) & set(four[topic])) >= 8 for topic in one)
+    assert len({word for words in one.values() for word in words}) > 100
+
+
+def test_neighbours_of_the_sample_words_with_far_more_cells_than_probes(spark):
+    inputs = Inputs(spark, data_dir("sf0.1"))
+    vectors = materialize(word_vectors(inputs.records(), inputs.stopwords()))
+    words, points = zip(*vectors.collect())
+    points = np.array(points)
+    found = set(rows_of(nearest_words(vectors).select("word", "neighbour")))
+    exact = {
+        (words[number], words[other])
+        for number in range(0, len(words), 10)
+        for other in np.argsort(-points @ points[number])[1:11]
+    }
+    assert 2 * len(words) ** 0.5 > 10 * 16
+    assert len(exact & found) >= 0.9 * len(exact)
+
+
 def test_related_words_share_a_theme(themed, stopwords):
     related = nearest_words(word_vectors(themed, stopwords, dimensions=4), k=5).collect()
     assert len(related) == 60 * 5
