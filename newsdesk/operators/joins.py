@@ -6,14 +6,15 @@ side table is therefore measured and broadcast if it fits, and otherwise the hot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from newsdesk.storage.scratch import materialize
+from newsdesk.storage.scratch import clustered, materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 24
@@ -23,6 +24,9 @@ ROW_OVERHEAD_BYTES = 24
 HOT_KEYS = 1_000
 HOT_KEY_SALTS = 512
 
+# Where both sides of a join may be hot, a task pairs about this many rows of a key with as many.
+TILE_ROWS = 1_000
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to broadcast. This runs it, so pass something cheap."""
@@ -59,19 +63,32 @@ class SkewedRows:
         """
         if fits_broadcast(table) if small is None else small:
             return self._rows.join(F.broadcast(table), self._on, how)
-        salts = F.coalesce("_salts", F.lit(1))
-        rows = self._with_salts(self._rows).withColumn("_salt", F.spark_partition_id() % salts)
         copies = self._with_salts(table).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        return (
-            rows.drop("_salts")
-            .join(copies.drop("_salts").hint("merge"), [*self._on, "_salt"], how)
-            .drop("_salt")
+            "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         )
+        keys = [*self._on, "_salt"]
+        return self._salted.join(copies.drop("_salts").hint("merge"), keys, how).drop("_salt")
+
+    @contextmanager
+    def settled(self, small: bool) -> Iterator[SkewedRows]:
+        """For joins in a loop to tables that are all ``small``, or all not: the rows stay put.
+
+        Without a broadcast they are salted and partitioned once, and only the tables move.
+        """
+        if small:
+            yield self
+            return
+        with clustered(self._salted, *self._on, "_salt") as self._salted:
+            yield self
+        del self._salted
+
+    @cached_property
+    def _salted(self) -> DataFrame:
+        salt = F.spark_partition_id() % F.col("_salts")
+        return self._with_salts(self._rows).withColumn("_salt", salt).drop("_salts")
 
     def _with_salts(self, df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(self._hot_keys), self._on, "left")
+        return df.join(F.broadcast(self._hot_keys), self._on, "left").fillna(1, ["_salts"])
 
     @cached_property
     def _hot_keys(self) -> DataFrame:
@@ -93,3 +110,28 @@ def join_side_table(
 ) -> DataFrame:
     """One join of ``SkewedRows``."""
     return SkewedRows(rows, on).join(table, how, small)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both. Both are read twice.
+
+    A key's rows are cut into blocks on each side, and every pair of blocks is joined by itself.
+    """
+    sides = {"_left": left, "_right": right}
+    left_blocks, right_blocks = (
+        rows.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_blocks"))
+        for side, rows in sides.items()
+    )
+    blocks = materialize(left_blocks.join(right_blocks, list(on)))
+    small = fits_broadcast(blocks)
+
+    def tiled(side: str, other: str) -> DataFrame:
+        rows = sides[side]
+        return join_side_table(rows, blocks, on, small=small).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), F.col(f"{side}_blocks")).alias(side),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other),
+        )
+
+    pairs = tiled("_left", "_right").join(tiled("_right", "_left").hint("merge"), [*on, *sides])
+    return pairs.drop(*sides)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsdesk.operators.components import connected_components
 from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.words import word_runs
-from newsdesk.storage.scratch import materialize
+from newsdesk.storage.scratch import materialize, staged
 
 
 def story_threads(
@@ -18,9 +18,10 @@ def story_threads(
 
     Two articles are linked if they share a phrase and are at most ``max_gap_days`` apart.
     """
-    links = _links(articles, stopwords, phrase_words, max_gap_days)
-    components = connected_components(links).toDF("record_id", "component")
     dates = articles.select("record_id", "publish_date")
+    runs = word_runs(articles.select(*dates.columns, "headline"), stopwords, phrase_words)
+    with staged(runs.select(*dates.columns, F.array_join("run", " ").alias("phrase"))) as uses:
+        components = connected_components(_links(uses, max_gap_days)).toDF("record_id", "component")
     threads = materialize(
         dates.join(components, "record_id")
         .groupBy("component")
@@ -41,17 +42,12 @@ def story_threads(
     )
 
 
-def _links(
-    articles: DataFrame, stopwords: DataFrame, phrase_words: int, max_gap_days: int
-) -> DataFrame:
+def _links(uses: DataFrame, max_gap_days: int) -> DataFrame:
     """Enough edges ``(a, b)`` to connect all linked articles, without pairing them up.
 
     The days on which a phrase is used fall into spells without a long gap. All articles of a
     spell are connected, so each needs just one edge, to the spell's first article.
     """
-    uses = word_runs(
-        articles.select("record_id", "publish_date", "headline"), stopwords, phrase_words
-    ).select("record_id", "publish_date", F.array_join("run", " ").alias("phrase"))
     days = Window.partitionBy("phrase").orderBy("publish_date")
     spell = Window.partitionBy("phrase", "spell")
     gap = F.datediff("publish_date", F.lag("publish_date").over(days))

@@ -1,8 +1,8 @@
 """Values that spread between words: centrality among neighbours, and leaning through headlines.
 
 Both iterate over a graph of numbered words that is written once. Only the table of word values
-changes. It is broadcast while the vocabulary allows that, so that an iteration shuffles nothing
-but sums per word, and beyond that it is joined with the common words salted.
+changes. It is broadcast while the vocabulary allows that. Beyond that the graph is salted and
+partitioned once, and the values come to it. Either way, no iteration shuffles the graph.
 """
 
 from __future__ import annotations
@@ -63,8 +63,10 @@ def keyword_rank(
     score = ((1 - damping) * even_share + damping * received).alias("score")
 
     # Sorted by target, a word's incoming shares are summed where they lie; ranges split hot words.
-    with staged(shares.orderBy("target", "id")) as graph:
-        outgoing = SkewedRows(graph, ["id"])
+    with (
+        staged(shares.orderBy("target", "id")) as graph,
+        SkewedRows(graph, ["id"]).settled(small) as outgoing,
+    ):
 
         def step(scores: DataFrame) -> DataFrame:
             sent = outgoing.join(scores, small=small)
@@ -91,16 +93,23 @@ def propagate_valence(
     small = fits_broadcast(words)
     uses = join_side_table(uses, words.drop("articles"), ["word"], small=small).drop("word")
 
-    unknown_sum = F.sum("leaning").over(Window.partitionBy("word_set"))
-    mean = (F.col("known_sum") + unknown_sum) / F.col("size")
-    leaning = (F.sum(F.col("mean") * F.col("count")) / F.sum("count")).alias("leaning")
+    mean = (F.col("known_sum") + F.col("unknown_sum")) / F.col("size")
+    leaning = (F.sum(mean * F.col("count")) / F.sum("count")).alias("leaning")
 
-    with clustered(uses, "word_set") as graph:
-        by_word = SkewedRows(graph, ["id"])
+    with (
+        clustered(uses, "word_set") as by_headline,
+        SkewedRows(by_headline, ["id"]).settled(small) as by_word,
+    ):
 
         def step(values: DataFrame) -> DataFrame:
-            means = by_word.join(values, small=small).withColumn("mean", mean)
-            return means.groupBy("id").agg(leaning)
+            valued, total = by_word.join(values, small=small), F.sum("leaning")
+            if small:
+                headline = Window.partitionBy("word_set")
+                summed = valued.withColumn("unknown_sum", total.over(headline))
+            else:
+                sums = valued.groupBy("word_set").agg(total.alias("unknown_sum"))
+                summed = by_headline.join(sums.hint("merge"), "word_set")
+            return summed.groupBy("id").agg(leaning)
 
         leanings = _iterate(words.select("id", F.lit(0.0).alias("leaning")), step, iterations)
     return words.where(F.col("articles") >= min_articles).join(leanings, "id").drop("id")

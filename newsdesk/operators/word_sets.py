@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.joins import fits_broadcast, join_side_table
@@ -12,6 +12,9 @@ from newsdesk.operators.lookup import WordSet
 from newsdesk.operators.words import with_word_set
 from newsdesk.storage.scratch import materialize
 
+# A task pairs at most this many words of one headline with as many at a time.
+BLOCK_WORDS = 256
+
 
 def frequent_word_sets(
     articles: DataFrame, stopwords: DataFrame, min_articles: int = 3, one_in: int = 2_000
@@ -20,12 +23,13 @@ def frequent_word_sets(
 
     A set can only be frequent if its subsets are (Agrawal and Srikant, VLDB 1994). So equal
     headlines are merged and cut down to their frequent words, whose number ``one_in`` bounds
-    whatever the size of the data, and a set is only ever extended if it is frequent itself.
+    whatever the size of the data, and triples are built from the frequent pairs alone.
     """
     baskets = materialize(
         with_word_set(articles.select("headline"), stopwords)
         .groupBy("words")
         .agg(F.count("*").alias("articles"))
+        .withColumn("basket", F.monotonically_increasing_id())
     )
     total = baskets.agg(F.sum("articles")).first()[0] or 0
     needed = max(min_articles, math.ceil(total / one_in))
@@ -35,8 +39,7 @@ def frequent_word_sets(
         return counted.where(F.col("articles") >= needed)
 
     words = WordSet(frequent(baskets.withColumn("word", F.explode("words")), "word"))
-    one_word = _extend(words.keep(baskets, "words").withColumn("used", F.lit(0)), "first")
-    two_words = _extend(one_word, "second")
+    two_words = ordered_pairs(materialize(words.keep(baskets, "words")), "words", "first", "second")
     pairs = materialize(frequent(two_words, "first", "second"))
     small = fits_broadcast(pairs)
 
@@ -44,9 +47,14 @@ def frequent_word_sets(
         known = pairs.select("first", "second").toDF(*members)
         return join_side_table(occurrences, known, members, "left_semi", small)
 
-    three_words = _extend(if_frequent(two_words, "first", "second"), "third")
-    candidates = if_frequent(if_frequent(three_words, "first", "third"), "second", "third")
-    triples = frequent(candidates, "first", "second", "third")
+    partners = materialize(
+        if_frequent(two_words, "first", "second")
+        .groupBy("basket", "articles", "first")
+        .agg(F.sort_array(F.collect_list("second")).alias("partners"))
+        .where(F.size("partners") > 1)
+    )
+    three_words = ordered_pairs(partners, "partners", "second", "third")
+    triples = frequent(if_frequent(three_words, "second", "third"), "first", "second", "third")
     return pairs.unionByName(triples, allowMissingColumns=True).select(
         F.concat_ws(" ", "first", "second", "third").alias("words"),
         F.when(F.col("third").isNull(), 2).otherwise(3).alias("size"),
@@ -55,11 +63,25 @@ def frequent_word_sets(
     )
 
 
-def _extend(occurrences: DataFrame, member: str) -> DataFrame:
-    """Add as ``member`` each of the sorted ``words`` after the first ``used`` ones."""
-    unused = F.slice("words", F.col("used") + 1, F.size("words"))
+def ordered_pairs(rows: DataFrame, column: str, first: str, second: str) -> DataFrame:
+    """Replace a sorted array by its pairs. A long one goes to many tasks, as pairs of blocks."""
+    others = [name for name in rows.columns if name != column]
+    is_long = F.size(column) > BLOCK_WORDS
+
+    def starts(lowest: Column) -> Column:
+        return F.explode(F.sequence(lowest, F.size(column), F.lit(BLOCK_WORDS)))
+
+    block_pairs = (
+        rows.where(is_long)
+        .withColumn(first, starts(F.lit(1)))
+        .withColumn(second, starts(F.col(first)))
+        .select(*others, *(F.slice(column, end, BLOCK_WORDS).alias(end) for end in (first, second)))
+        # With a stated number, these few bytes of much work are not merged into one task again.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, first, second)
+    )
     return (
-        occurrences.select("*", F.posexplode(unused).alias("skipped", member))
-        .withColumn("used", F.col("used") + F.col("skipped") + 1)
-        .drop("skipped")
+        block_pairs.union(rows.where(~is_long).select(*others, column, column))
+        .withColumn(first, F.explode(first))
+        .withColumn(second, F.explode(second))
+        .where(F.col(first) < F.col(second))
     )

@@ -64,3 +64,12 @@ def nothing_fits(monkeypatch):
     """Treat every side table as too large to inline or broadcast."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", -1)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles from being merged into one partition."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from newsdesk.operators import components, edits, ranking, vocabulary
+from newsdesk.operators import components, edits, ranking, vocabulary, word_graph, word_sets
 from newsdesk.operators.joins import join_side_table
 from newsdesk.plans import upkeep
 from newsdesk.plans import vocabulary as vocabulary_plans
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
-
-@pytest.fixture(autouse=True)
-def many_partitions(spark):
-    """Keep small shuffles from being merged into one partition."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 @pytest.fixture
@@ -82,3 +78,46 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, monkeypatch):
     groups = found.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()
     assert {frozenset(row["nodes"]) for row in groups} == brute_force.components(edges)
     assert found.count() == len({node for edge in edges for node in edge})
+
+
+@pytest.mark.parametrize(
+    ("query", "graph_column"),
+    [(vocabulary_plans.keyword_rank, "share"), (vocabulary_plans.lexicon_propagation, "word_set")],
+)
+def test_a_round_does_not_shuffle_the_graph(
+    spark, odd_dir, nothing_fits, monkeypatch, query, graph_column
+):
+    shuffled = []
+
+    def note_exchanges(node):
+        if node.nodeName() == "Exchange":
+            shuffled.append(set(re.findall(r"(\w+)#", node.output().toString())))
+        for number in range(node.children().size()):
+            note_exchanges(node.children().apply(number))
+
+    def plan_one_round(state, step, times):
+        note_exchanges(step(state)._jdf.queryExecution().executedPlan().executedPlan())
+        return state
+
+    monkeypatch.setattr(word_graph, "_iterate", plan_one_round)
+    query(spark, odd_dir)
+    assert shuffled and all("sum" in columns or graph_column not in columns for columns in shuffled)
+
+
+def test_long_headlines_are_paired_in_blocks(spark, stopwords, monkeypatch):
+    monkeypatch.setattr(word_sets, "BLOCK_WORDS", 4)
+    draw = random.Random(1)
+    sets = [sorted(f"w{n}" for n in draw.sample(range(25), draw.randrange(20))) for _ in range(20)]
+    counts = Counter(part for words in sets for n in (2, 3) for part in combinations(words, n))
+    articles = frame(spark, [(" ".join(words),) for words in sets], "headline STRING")
+    assert_rows(
+        word_sets.frequent_word_sets(articles, stopwords).select("words", "articles"),
+        [(" ".join(part), count) for part, count in counts.items() if count >= 3],
+    )
+
+
+def test_the_pairs_of_one_huge_headline_are_shared_among_tasks(spark):
+    headline = frame(spark, [([f"w{n:04d}" for n in range(4_000)],)], "words ARRAY<STRING>")
+    pairs = word_sets.ordered_pairs(headline, "words", "first", "second")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000 * 3_999 // 2 and max(per_task) < sum(per_task) / 2
