@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.joins import join_side_table
 
-# A word table travels inside the query plan when it has at most this many entries, none of them
-# larger than this many bytes.
+# A word table travels inside the query plan when it has at most this many entries and bytes.
 MAX_INLINE_ENTRIES = 50_000
-MAX_INLINE_ENTRY_BYTES = 2_048
+MAX_INLINE_BYTES = 4 * 2**20
 
 PerWord = Callable[[Column, Column], Column]
 
@@ -54,15 +53,17 @@ class WordTable:
 
         Spark scans a map's keys one by one, so the words are spread over many maps by hash.
         """
-        entry = F.to_json(F.create_map("word", "value"))
-        rows = (
-            self._entries.select(
-                F.hash("word"), F.when(F.octet_length(entry) <= MAX_INLINE_ENTRY_BYTES, entry)
-            )
+        entry = F.to_json(F.create_map("word", "value")).alias("text")
+        fits = (F.count("*") <= MAX_INLINE_ENTRIES) & (
+            F.zeroifnull(F.sum(F.octet_length("text"))) <= MAX_INLINE_BYTES
+        )
+        [[rows]] = (
+            self._entries.select(F.hash("word").alias("hash"), entry)
             .limit(MAX_INLINE_ENTRIES + 1)
+            .agg(F.when(fits, F.collect_list(F.struct("hash", "text"))))
             .collect()
         )
-        if len(rows) > MAX_INLINE_ENTRIES or any(text is None for _, text in rows):
+        if rows is None:
             return None
         shelves = [[] for _ in range(len(rows) + 1)]
         for word_hash, text in rows:

@@ -5,32 +5,60 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.functions.labels import sentiment_label
+from newsdesk.functions.text import as_text
 from newsdesk.functions.valence import SCORE_DECIMALS
-from newsdesk.operators.joins import fits_broadcast
+from newsdesk.operators.columns import with_computed
 from newsdesk.operators.lexicon import SentimentDictionary
-from newsdesk.operators.sentiment import TextScorer, apply_text_scorer, sentiment_score
+from newsdesk.operators.lookup import WordTable
+from newsdesk.operators.sentiment import TextScorer, sentiment_score
+from newsdesk.storage.scratch import store_scratch
 
+# The sum of valences at which the baseline score reaches 1.
+FULL_SCALE = 4.0
 
-def word_sum_scorer(lexicon: DataFrame, full_scale: float = 4.0) -> Callable[[], TextScorer]:
-    """A baseline without context rules: the summed valences over ``full_scale``, within [-1, 1].
 
-    It splits the lower-cased text at spaces only. Like any Python scorer it holds its lexicon in
-    memory; ``sentiment_score`` is the way for a lexicon too large for that.
+def word_sum_score(df: DataFrame, lexicon: DataFrame, text_col: str = "headline") -> DataFrame:
+    """Add a baseline ``sentiment`` without context rules, and its ``sentiment_label``.
+
+    It sums the valences of the lower-cased text's pieces between spaces, and scales that sum by
+    ``FULL_SCALE`` into [-1, 1].
+    """
+    valences = WordTable(lexicon.select("token", "valence").toDF("word", "value"))
+    pieces = df.withColumn("_pieces", F.split(F.lower(as_text(F.col(text_col))), " "))
+    total = F.aggregate(F.array_compact("_valences"), F.lit(0.0), lambda x, y: x + y)
+    in_range = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), total / FULL_SCALE))
+    score = F.round(in_range, SCORE_DECIMALS)
+    return (
+        with_computed(valences.attach(pieces, "_pieces", "_valences"), "sentiment", score)
+        .withColumn("sentiment_label", sentiment_label(F.col("sentiment")))
+        .drop("_pieces", "_valences")
+    )
+
+
+def word_sum_scorer(lexicon: DataFrame) -> Callable[[], TextScorer]:
+    """``word_sum_score`` as a Python scorer, and a pattern for scorers that need a table.
+
+    The lexicon is written to the shared folder, from where Spark hands it to every executor.
     """
-    entries = lexicon.select("token", "valence")
-    if not fits_broadcast(entries):
-        raise ValueError("the lexicon is too large for a Python scorer; use sentiment_score")
-    shared = lexicon.sparkSession.sparkContext.broadcast(dict(entries.collect()))
+    files = store_scratch(lexicon.select("token", "valence"), "scorer_lexicon").inputFiles()
+    for file in files:
+        lexicon.sparkSession.sparkContext.addFile(file)
+    names = [file.rpartition("/")[2] for file in files]
 
     def make_scorer() -> TextScorer:
-        valences = shared.value
+        valences = {}
+        for name in names:
+            valences.update(zip(*pq.read_table(SparkFiles.get(name)).to_pydict().values()))
 
         def score(text: str) -> float:
             total = math.fsum(valences.get(piece, 0.0) for piece in text.lower().split(" "))
-            return round(max(-1.0, min(1.0, total / full_scale)), SCORE_DECIMALS) + 0.0
+            return round(max(-1.0, min(1.0, total / FULL_SCALE)), SCORE_DECIMALS) + 0.0
 
         return score
 
@@ -52,14 +80,15 @@ def nltk_scorer() -> Callable[[], TextScorer]:
 
 
 def scorer_differences(
-    records: DataFrame, dictionary: SentimentDictionary, make_scorer: Callable[[], TextScorer]
+    records: DataFrame, dictionary: SentimentDictionary, other: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The headlines that another scorer scores differently: what a migration would change.
 
-    Each different headline is scored once and comes with the number of ``records`` that have it.
+    ``other`` adds its ``sentiment`` and ``sentiment_label`` to a frame. Each different headline is
+    scored once and comes with the number of ``records`` that have it.
     """
     headlines = records.groupBy("headline").agg(F.count("*").alias("records"))
-    theirs = apply_text_scorer(headlines, make_scorer).withColumnsRenamed(
+    theirs = other(headlines).withColumnsRenamed(
         {"sentiment": "other_sentiment", "sentiment_label": "other_label"}
     )
     difference = F.round(F.col("sentiment") - F.col("other_sentiment"), SCORE_DECIMALS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.operators import scorers, sentiment
@@ -85,8 +87,8 @@ FROM word_sums"""
 def scorer_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines whose score would change on moving from the plain sum to the built-in rules."""
     inputs = Inputs(spark, data_dir)
-    make_scorer = scorers.word_sum_scorer(inputs.lexicon())
-    return scorers.scorer_differences(inputs.records(), inputs.dictionary(), make_scorer)
+    word_sum = partial(scorers.word_sum_score, lexicon=inputs.lexicon())
+    return scorers.scorer_differences(inputs.records(), inputs.dictionary(), word_sum)
 
 
 SCORER_DIFFERENCES_SQL = f"""

@@ -113,9 +113,11 @@ def test_a_callers_scorer_is_set_up_once_per_task(spark):
     assert set_ups.value == 1
 
 
-def test_a_python_scorer_refuses_an_oversized_lexicon(lexicon, nothing_fits):
-    with pytest.raises(ValueError, match="too large"):
-        scorers.word_sum_scorer(lexicon)
+def test_the_word_sum_takes_a_lexicon_of_any_size(spark, lexicon, nothing_fits):
+    df = headlines(spark, [None, "Good  good good", "good\tbad good"])
+    in_python = sentiment.apply_text_scorer(df, scorers.word_sum_scorer(lexicon))
+    for scored in (in_python, scorers.word_sum_score(df, lexicon)):
+        assert_rows(scored.select("sentiment"), [(0.0,), (1.0,), (0.5,)])
 
 
 @pytest.mark.skipif(importlib.util.find_spec("nltk") is not None, reason="nltk is installed")
