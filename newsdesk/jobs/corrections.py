@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,12 @@ from newsdesk.operators.edits import (
     starting_versions,
     version_history,
 )
-from newsdesk.operators.joins import broadcast_if_small
 from newsdesk.operators.lexicon import SentimentDictionary
+from newsdesk.operators.ranking import latest_per_key
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.schemas import CATEGORY_STATS, SCORED_COLUMNS, SCORED_SCHEMA, WAREHOUSE_SCHEMAS
 from newsdesk.sources.tables import write_table
+from newsdesk.storage.change_table import ChangeTable
 from newsdesk.storage.merged_table import BatchName, MergedTable
 from newsdesk.storage.scratch import materialize
 
@@ -38,37 +40,24 @@ class CurrentArticles:
 
     def __init__(self, spark: SparkSession, root: str, dictionary: SentimentDictionary):
         schema = f"link STRING, edited_at TIMESTAMP_NTZ, edit_id BIGINT, {SCORED_SCHEMA}"
-        self._table = MergedTable(spark, f"{root}/current_articles", schema, F.year("publish_date"))
+        latest = partial(latest_per_key, key="link", order=EDIT_ORDER)
+        self._table = ChangeTable(spark, f"{root}/current_articles", schema, latest)
         self._dictionary = dictionary
         self.unlinked_edits_path = f"{root}/unlinked_edits"
 
     def start_from(self, records: DataFrame) -> None:
         """Write each link's last delivered version, unless the table has been started."""
         versions = starting_versions(records).withColumns(dict.fromkeys(EDIT_ORDER, F.lit(None)))
-        self._table.rewrite(_START, None, self._scored(versions))
+        self._table.compact(_START, self._scored(versions))
 
     def merge(self, batch: BatchName, edits: DataFrame) -> None:
-        """Apply a batch of edits. Only edited articles are scored, and their years rewritten."""
+        """Apply a batch of edits. Only the edited articles are scored and written."""
         name = f"edits-{batch}"
-        if self._table.has_merged(name):
+        if self._table.segments.has_merged(name):
             return
         unlinked = edits.where(F.col("link").isNull())
         write_table(unlinked, self.unlinked_edits_path, f"batch={quote(str(batch), safe='')}")
-
-        deciding = materialize(deciding_edits(edits))
-        stored = self._table.read().select(
-            "link", F.struct(*EDIT_ORDER).alias("stored_edit"), "publish_date"
-        )
-        edited = stored.join(broadcast_if_small(deciding.select("link")), "link", "left_semi")
-        is_news = F.coalesce(F.struct(*EDIT_ORDER) > F.col("stored_edit"), F.lit(True))
-        winners = materialize(deciding.join(edited, "link", "left").where(is_news))
-
-        old_dates, new_dates = winners, with_publish_date(winners)
-        years = self._table.partitions_of(old_dates.unionByName(new_dates))
-        untouched = self._table.read(years).join(
-            broadcast_if_small(winners.select("link")), "link", "left_anti"
-        )
-        self._table.rewrite(name, years, untouched.unionByName(self._scored(winners)))
+        self._table.append(name, self._scored(deciding_edits(edits)))
 
     def read(self) -> DataFrame:
         """The articles that exist now, each with the ``edit_id`` that decided it, if any."""
@@ -81,7 +70,7 @@ class CurrentArticles:
 
 def category_stats_table(spark: SparkSession, root: str) -> MergedTable:
     """The table of ``(category, count)`` that ``update_category_stats`` keeps under ``root``."""
-    return MergedTable(spark, f"{root}/{CATEGORY_STATS}", WAREHOUSE_SCHEMAS[CATEGORY_STATS])
+    return MergedTable(spark, f"{root}/edited_category_stats", WAREHOUSE_SCHEMAS[CATEGORY_STATS])
 
 
 def update_category_stats(records: DataFrame, edits: DataFrame, root: str) -> DataFrame:

@@ -51,6 +51,9 @@ class MergedTable:
         name = quote(str(batch), safe="")
         return any(note.partition("-")[2] == name for note in self._notes.names())
 
+    def partitions(self) -> list[str]:
+        return list(self._layout())
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
         return set(rows.agg(F.collect_set(self._partition)).first()[0])
@@ -90,9 +93,16 @@ class MergedTable:
         )
 
     def rewrite(
-        self, batch: BatchName, partitions: Collection[str] | None, rows: DataFrame
+        self,
+        batch: BatchName,
+        partitions: Collection[str] | None,
+        rows: DataFrame,
+        into: str | None = None,
     ) -> None:
-        """Make ``rows`` the content of ``partitions``, or with None of the whole table."""
+        """Put ``rows`` in place of ``partitions``, or with None of the whole table.
+
+        They go to the partitions that they fall into, or all to the one named ``into``.
+        """
         if self.has_merged(batch):
             return
         last = max((int(note.partition("-")[0]) for note in self._notes.names()), default=0)
@@ -100,7 +110,7 @@ class MergedTable:
         folder = f"{number}-{uuid.uuid4().hex[:8]}"
         (
             rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-            .withColumn("partition", self._partition)
+            .withColumn("partition", F.lit(into) if into else self._partition)
             .write.partitionBy("partition")
             .parquet((self._data / folder).path)
         )

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsdesk.operators.articles import with_publish_date
 from newsdesk.operators.edits import EDIT_ORDER, edit_versions
+from newsdesk.operators.joins import join_in_tiles
 from newsdesk.session import default_settings
-from newsdesk.storage.merged_table import MergedTable
+from newsdesk.storage.change_table import ChangeTable
+from newsdesk.storage.scratch import staged
 from newsdesk.streaming.feeds import (
     LARGE_STATE_SETTINGS,
     read_batches,
@@ -23,6 +25,9 @@ from newsdesk.streaming.feeds import (
 # The number of tasks among which the copies of one edit are shared.
 COPY_SALTS = 64
 
+# A partition of the stored history spans this many slots of time.
+PERIOD_SLOTS = 32
+
 
 def _once_each(edits: DataFrame) -> DataFrame:
     """Drop repeated edits.
@@ -35,20 +40,15 @@ def _once_each(edits: DataFrame) -> DataFrame:
 
 
 class LiveEditState:
-    """Each link's latest state and number of edits, despite repeated and out-of-order edits.
-
-    The table is spread over ``buckets`` partitions by link, and a batch rewrites those it touches.
-    The number is part of the stored layout and must stay the same for a given ``root``.
-    """
+    """Each link's latest state and number of edits, despite repeated and out-of-order edits."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str):
         schema = (
             "link STRING, edit_id BIGINT, edited_at TIMESTAMP_NTZ, withdrawn BOOLEAN, "
             "headline STRING, category STRING, publish_date DATE, edits BIGINT"
         )
-        bucket = F.pmod(F.xxhash64("link"), F.lit(buckets))
         self._root = root
-        self.table = MergedTable(spark, f"{root}/article_states", schema, bucket)
+        self.table = ChangeTable(spark, f"{root}/article_states", schema, _latest_state)
 
     def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of edits. The stream's own state is just the edit ids seen."""
@@ -56,21 +56,20 @@ class LiveEditState:
         unseen = _once_each(versions).withColumn("edits", F.lit(1))
 
         def merge(rows: DataFrame, batch: int) -> None:
-            self.table.merge(batch, rows, _latest_state)
+            self.table.append(batch, rows)
 
         with default_settings(edits.sparkSession, LARGE_STATE_SETTINGS):
-            return start_merging(unseen, self.table, merge, self._root, every)
+            return start_merging(unseen, self.table.segments, merge, self._root, every)
 
     def read(self) -> DataFrame:
         """The state of every edited link so far."""
         return self.table.read()
 
 
-def _latest_state(stored: DataFrame, edits: DataFrame) -> DataFrame:
-    state = F.struct(*(name for name in stored.columns if name not in ("link", "edits")))
+def _latest_state(states: DataFrame) -> DataFrame:
+    state = F.struct(*(name for name in states.columns if name not in ("link", "edits")))
     return (
-        stored.unionByName(edits)
-        .groupBy("link")
+        states.groupBy("link")
         .agg(F.max_by(state, F.struct(*EDIT_ORDER)).alias("state"), F.sum("edits").alias("edits"))
         .select("link", "state.*", "edits")
     )
@@ -79,26 +78,44 @@ def _latest_state(stored: DataFrame, edits: DataFrame) -> DataFrame:
 class QuickCorrections:
     """Flags the records that are corrected or withdrawn within ``hours`` of their delivery.
 
-    The two streams are joined on the link and a slot of time, so the history of a much-edited
-    link is spread over many tasks and an edit meets only the records delivered around its time.
-    For a feed that floods one link within a slot, ``salts`` splits the slot further, at the price
-    of that many copies of every edit in the state. It must stay the same for a given ``root``.
+    No row may be lost to lateness, so both sides are kept for good: not as join state, but in
+    tables partitioned by period. A batch is joined to the periods that it touches, on the link
+    and a slot of time, and a link that floods a slot on either side is split among tasks.
     """
 
-    def __init__(self, spark: SparkSession, root: str, hours: int = 24, salts: int = 1):
+    def __init__(self, spark: SparkSession, root: str, hours: int = 24):
         self._spark = spark
         self._root = root
         self._hours = hours
-        self._salts = salts
         self._path = f"{root}/quick_corrections"
 
     def start(
         self, records: DataFrame, edits: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of news records and one of edits; either side may come first."""
-        writer = resumable(self._matches(records, edits), self._root, every)
-        with default_settings(records.sparkSession, LARGE_STATE_SETTINGS):
-            return writer.foreachBatch(lambda rows, n: write_batch(rows, self._path, n)).start()
+        delivered = records.where(F.col("link").isNotNull()).select(
+            "link",
+            self._slot("received_at").alias("slot"),
+            "record_id",
+            "received_at",
+            F.col("headline").alias("old_headline"),
+            F.col("category").alias("old_category"),
+        )
+        slot = self._slot("edited_at")
+        edited = edit_versions(edits, ("headline", "category")).withColumn(
+            "slot", F.explode(F.array(slot - 1, slot))
+        )
+
+        def match(rows: DataFrame, batch: int) -> None:
+            known = self._with_history(rows, batch)
+            sides = (
+                known.where(F.col(time).isNotNull()).select(*side.columns, "is_new")
+                for side, time in ((delivered, "received_at"), (edited, "edited_at"))
+            )
+            write_batch(self._new_matches(*sides), self._path, batch)
+
+        both = delivered.unionByName(edited, allowMissingColumns=True).dropna(subset="slot")
+        return resumable(both, self._root, every).foreachBatch(match).start()
 
     def read(self) -> DataFrame:
         """One row per matching record and edit, with the delay and the kind of ``change``."""
@@ -111,22 +128,25 @@ class QuickCorrections:
         hours = F.unix_date(F.col(moment).cast("date")) * 24 + F.hour(moment)
         return F.floor(hours / self._hours)
 
-    def _matches(self, records: DataFrame, edits: DataFrame) -> DataFrame:
-        delivered = records.select(
-            "link",
-            self._slot("received_at").alias("slot"),
-            F.pmod(F.hash("record_id"), F.lit(self._salts)).alias("salt"),
-            "record_id",
-            "received_at",
-            F.col("headline").alias("old_headline"),
-            F.col("category").alias("old_category"),
-        )
-        slot = self._slot("edited_at")
-        edited = (
-            _once_each(edit_versions(edits, ("headline", "category")))
-            .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-            .withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
+    def _with_history(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, and return it with the earlier rows of its periods, told by ``is_new``."""
+        path = f"{self._root}/history"
+        dated = rows.withColumns(
+            {"period": F.floor(F.col("slot") / PERIOD_SLOTS), "batch": F.lit(batch)}
         )
+        with staged(dated) as new:
+            writer = new.hint("rebalance", "period").write.partitionBy("period", "batch")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+            periods = new.agg(F.collect_set("period")).first()[0]
+        reader = self._spark.read.schema(dated.schema).option("basePath", path)
+        known = reader.parquet(*(f"{path}/period={period}" for period in periods))
+        return known.withColumn("is_new", F.col("batch") == batch)
+
+    def _new_matches(self, records: DataFrame, edits: DataFrame) -> DataFrame:
+        """New records meet all edits, and earlier records only the edits not seen before."""
+        content = [name for name in edits.columns if name != "is_new"]
+        meets = F.when(F.bool_and("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+        edits = edits.groupBy(*content).agg(F.explode(meets).alias("is_new"))
         delay = F.col("edited_at") - F.col("received_at")
         change = (
             F.when(F.col("withdrawn"), "withdrawn")
@@ -135,7 +155,7 @@ class QuickCorrections:
             .otherwise("other")
         )
         return (
-            delivered.join(edited, ["link", "slot", "salt"])
+            join_in_tiles(records, edits, ["link", "slot", "is_new"])
             .where(delay.between(timedelta(0), timedelta(hours=self._hours)))
             .select(
                 "record_id",

@@ -49,7 +49,7 @@ class LiveCategoryStats:
         schema = "category STRING, count BIGINT, positive BIGINT, neutral BIGINT, negative BIGINT"
         self._root = root
         self._dictionary = dictionary
-        self.table = MergedTable(spark, f"{root}/category_stats", schema)
+        self.table = MergedTable(spark, f"{root}/live_category_stats", schema)
         self.quarantine_path = f"{root}/{QUARANTINE}"
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:

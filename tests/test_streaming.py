@@ -8,13 +8,17 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from newsdesk.jobs.dashboard import report
+from newsdesk.operators import joins
 from newsdesk.schemas import INPUT_SCHEMAS
 from newsdesk.sources.jsonl import stream_lines
 from newsdesk.storage.merged_table import MergedTable
 from newsdesk.streaming import corrections, loading, trends
 from newsdesk.streaming.alerts import SearchBursts
 from newsdesk.streaming.feeds import STATE_STORE_SETTING, stream_input
+from newsdesk.streaming.warehouse import LiveWarehouse
 from tests.odd_tables import BAD_LINES
 from tests.support import arrow_table, assert_rows, frame, stopping_at
 
@@ -140,9 +144,12 @@ def test_an_older_edit_does_not_revive_an_article(spark, edits, root):
     assert_rows(job.read(), [("a", 2, at(5), True, None, None, None, 3)])
 
 
-@pytest.mark.parametrize("salts", [1, 3])
-def test_corrections_match_whichever_side_comes_first(spark, records, edits, root, salts):
-    job = corrections.QuickCorrections(spark, root, salts=salts)
+@pytest.mark.parametrize("tile", [1, 1_000])
+def test_corrections_match_whichever_side_comes_first(
+    spark, records, edits, root, monkeypatch, tile
+):
+    monkeypatch.setattr(joins, "TILE_ROWS", tile)
+    job = corrections.QuickCorrections(spark, root)
     records.deliver(record(1, received=at(1), link="b"), record(2, link=None))
     edits.deliver(edit(1, at(25), "withdraw"), edit(2, at(25, 1)), edit(3, at(1, -1)))
     crash_and_resume(job, records.stream, edits.stream, after=(corrections, "write_batch", 1))
@@ -155,6 +162,34 @@ def test_corrections_match_whichever_side_comes_first(spark, records, edits, roo
     assert_rows(job.read().drop("link"), expected)
 
 
+def test_a_link_that_floods_a_day_is_matched_by_several_tasks(
+    spark, records, edits, root, many_partitions
+):
+    job = corrections.QuickCorrections(spark, root)
+    records.deliver(*(record(n, link="a" if n % 3 == 0 else f"link {n}") for n in range(24_000)))
+    edits.deliver(edit(1, at(1)), edit(2, at(2)))
+    catch_up(job, records.stream, edits.stream)
+    per_file = [count for _, count in job.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 16_000 and len(per_file) > 2
+
+
+def test_the_dashboard_follows_edits_between_batches(
+    spark, dictionary, stopwords, records, edits, root
+):
+    job = LiveWarehouse(spark, root, dictionary)
+    records.deliver(record(1), record(2, link=None), record(3, link=None), record(4, link="b"))
+    edits.deliver(edit(1, at(2), headline="bad", link="c"))
+    crash_and_resume(job, records.stream, edits.stream)
+    before = report(job.read(), stopwords)
+    records.deliver(record(5, "owl", link="b"), record(6, link="c"))
+    edits.deliver(edit(2, at(1), "withdraw"), edit(3, at(1), link="c"), edit(4, at(1), link=None))
+    catch_up(job, records.stream, edits.stream)
+    after = report(job.read(), stopwords)
+    assert_rows(before["sentiment"], [("NEWS", "Positive", 4), ("NEWS", "Negative", 1)])
+    assert_rows(after["term"].select("term", "count"), [("good", 2), ("owl", 1), ("bad", 1)])
+    assert_rows(after["category"], [("NEWS", 4)])
+
+
 def test_a_late_match_joins_two_bursts(spark, stopwords, records, root):
     searches = frame(spark, [(7, "the GOOD"), (8, "the")], INPUT_SCHEMAS["saved_searches"])
     job = SearchBursts(spark, root, searches, stopwords)
