@@ -7,10 +7,12 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsdesk.functions.dates import DAY_FORMAT
 from newsdesk.jobs import checks, intake, repair
 from newsdesk.jobs.dashboard import in_display_order, report
 from newsdesk.jobs.etl import run_etl
@@ -19,6 +21,7 @@ from newsdesk.jobs.releases import WarehouseReleases
 from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.scorers import nltk_scorer, scorer_differences
 from newsdesk.operators.selection import has_rows
+from newsdesk.operators.sentiment import apply_text_scorer
 from newsdesk.plans import (
     dashboard,
     estimates,
@@ -34,7 +37,7 @@ from newsdesk.plans import (
 )
 from newsdesk.session import build_session
 from newsdesk.sources.database import DatabaseWarehouse
-from newsdesk.sources.jsonl import read_jsonl, read_lines, stream_lines
+from newsdesk.sources.jsonl import read_jsonl, stream_lines
 from newsdesk.sources.tables import write_table
 from newsdesk.sources.warehouse import ParquetWarehouse, Warehouse
 from newsdesk.sources.word_lists import load_lexicon, load_rule_words, load_stopwords
@@ -93,12 +96,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse from JSON Lines files."""
 
     def load_into(warehouse: Warehouse) -> None:
-        dictionary = _dictionary(spark, args)
+        job = (spark, args.source, _dictionary(spark, args), warehouse)
         if args.quarantine:
-            lines = read_lines(spark, args.source).drop("place")
-            intake.load_with_quarantine(lines, dictionary, warehouse, args.quarantine)
+            print(*intake.run_tolerant_etl(*job, args.quarantine, args.export, args.date_formats))
         else:
-            print(run_etl(spark, args.source, dictionary, warehouse, args.export))
+            print(run_etl(*job, args.export, args.date_formats))
 
     if args.releases:
         with WarehouseReleases(spark, args.warehouse).draft() as draft:
@@ -110,7 +112,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add one named batch of JSON Lines files to a Parquet warehouse."""
     loader = IncrementalLoader(ParquetWarehouse(spark, args.warehouse), _dictionary(spark, args))
-    loader.load(args.batch, read_jsonl(spark, args.source))
+    loader.load(args.batch, read_jsonl(spark, args.source), args.date_formats)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,9 +145,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parity(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the headlines that NLTK scores differently; it must be installed on the executors."""
-    make_scorer = nltk_scorer()
+    theirs = partial(apply_text_scorer, make_scorer=nltk_scorer())
     records = read_jsonl(spark, args.source)
-    _deliver(scorer_differences(records, _dictionary(spark, args), make_scorer), "parity", args)
+    _deliver(scorer_differences(records, _dictionary(spark, args), theirs), "parity", args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     scores.add_argument("--lexicon", required=True, help="tab-separated tokens and valences")
     scores.add_argument("--rule-words", help="tab-separated phrases, kinds and idiom valences")
 
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument(
+        "--date-formats", nargs="+", default=[DAY_FORMAT], help=f"only {DAY_FORMAT} by default"
+    )
+
     anywhere = argparse.ArgumentParser(add_help=False)
     anywhere.add_argument("warehouse", help="a folder for Parquet tables, or a JDBC URL")
     anywhere.add_argument("--jdbc-options", help="a JSON file with the user, password and the like")
@@ -178,11 +185,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    strictness = command(_load, scores, anywhere).add_mutually_exclusive_group()
-    strictness.add_argument("--export", help="a folder for the category ranking")
-    strictness.add_argument("--quarantine", help="set bad lines aside here instead of failing")
+    load = command(_load, scores, dated, anywhere)
+    load.add_argument("--export", help="a folder for the category ranking")
+    load.add_argument("--quarantine", help="set bad lines aside here instead of failing")
 
-    append = command(_append, scores)
+    append = command(_append, scores, dated)
     append.add_argument("warehouse")
     append.add_argument("--batch", required=True, help="the batch's name; a repeat is ignored")
 

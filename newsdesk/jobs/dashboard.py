@@ -13,16 +13,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.jobs.load_marks import one_load
 from newsdesk.operators import counts, terms, trends
 from newsdesk.operators.articles import select_headlines, select_labels
 from newsdesk.operators.selection import (
     Categories,
     distinct_categories,
     filter_categories,
+    first_headlines,
     per_filter,
 )
-from newsdesk.schemas import CATEGORY_STATS, RAW_NEWS, SENTIMENT_NEWS
-from newsdesk.sources.warehouse import Warehouse
+from newsdesk.schemas import CATEGORY_STATS, RAW_NEWS, SCORED_COLUMNS, SENTIMENT_NEWS
+from newsdesk.sources.warehouse import ReadableWarehouse
 from newsdesk.storage.scratch import materialize
 
 # Each panel's name, and the column that it is broken down by besides the category.
@@ -46,33 +48,46 @@ class Snapshot:
     labels: DataFrame
 
 
-def load_snapshot(warehouse: Warehouse) -> Snapshot:
-    """Read the warehouse once and keep the counts; a later load does not change them."""
-    labels = counts.sentiment_by_category(select_labels(warehouse.read_table(SENTIMENT_NEWS)))
-    return Snapshot(
-        categories=materialize(warehouse.read_table(CATEGORY_STATS)),
-        trend=materialize(warehouse.daily_counts()),
-        labels=materialize(labels),
-    )
+def load_snapshot(warehouse: ReadableWarehouse, categories: Categories = None) -> Snapshot:
+    """Keep the counts of one finished load, or fail. A later load does not change them.
+
+    With ``categories`` only those are read; without, the null category is counted too.
+    """
+    with one_load(warehouse):
+        labels = counts.sentiment_by_category(select_labels(warehouse.read_table(SENTIMENT_NEWS)))
+        frames = [warehouse.read_table(CATEGORY_STATS), warehouse.daily_counts(), labels]
+        if categories is not None:
+            frames = [filter_categories(frame, categories) for frame in frames]
+        return Snapshot(*map(materialize, frames))
 
 
 class Dashboard:
     """Answers any choice of categories and resolution without scanning the articles again.
 
-    Besides the snapshot it keeps the headlines' words and word pairs as counts per category.
+    Besides the snapshot it keeps, per category, the counts of the headlines' words and word pairs
+    and the first hundred headlines. Those are first by the warehouse's key columns if it has any,
+    and otherwise by date.
     """
 
-    def __init__(self, warehouse: Warehouse, stopwords: DataFrame):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: ReadableWarehouse, stopwords: DataFrame):
         self._stopwords = stopwords
-        self.refresh()
-
-    def refresh(self, warehouse: Warehouse | None = None) -> None:
-        """Replace the kept data by what the warehouse, or a newer release of it, holds now."""
-        self._warehouse = warehouse or self._warehouse
-        headlines = _headlines(self._warehouse, None)
-        spellings = materialize(terms.spelling_counts(headlines, self._stopwords, ["category"]))
-        self.snapshot, self._spellings = load_snapshot(self._warehouse), spellings
+        self.refresh(warehouse)
+
+    def refresh(self, warehouse: ReadableWarehouse | None = None) -> None:
+        """Replace the kept data by what the warehouse, or a newer release of it, holds now.
+
+        If that is not one finished load, this fails and the kept data stay.
+        """
+        warehouse = warehouse or self._warehouse
+        with one_load(warehouse):
+            articles = filter_categories(warehouse.read_table(RAW_NEWS))
+            keys = [name for name in articles.columns if name not in SCORED_COLUMNS]
+            order = [*keys, "publish_date", "headline"]
+            first = materialize(first_headlines(articles, order, by=["category"]))
+            spellings = materialize(terms.spelling_counts(articles, self._stopwords, ["category"]))
+            snapshot = load_snapshot(warehouse)
+        self._warehouse, self.snapshot, self._spellings = warehouse, snapshot, spellings
+        self._first_headlines, self._order = first, order
 
     def options(self) -> DataFrame:
         """The categories to choose from."""
@@ -83,6 +98,31 @@ class Dashboard:
         spellings = counts.sum_counts(filter_categories(self._spellings, categories), "spelling")
         return _panels(self.snapshot, spellings, categories, resolution)
 
+    def previews(self, categories: Categories = None, resolution: str = "day") -> Panels:
+        """The small cards that stand for the five panels of one selection.
+
+        They hold the five largest categories, the series of the first known one that was picked
+        or else of the largest, the label totals, the five busiest days, and thirty terms of the
+        first hundred headlines.
+        """
+        snapshot = self.snapshot
+        series = trends.trend(snapshot.trend, categories, resolution)
+        daily = filter_categories(snapshot.trend, categories)
+        first = filter_categories(self._first_headlines, categories)
+        return {
+            "category": counts.top_selected_categories(snapshot.categories, categories),
+            "trend": trends.category_series(series, self._first_known(categories)),
+            "sentiment": counts.sentiment_totals(filter_categories(snapshot.labels, categories)),
+            "busiest_day": counts.busiest_days(daily, counts.PREVIEW_DAYS),
+            "term": terms.preview_terms(first, self._stopwords, self._order),
+        }
+
+    def _first_known(self, categories: Categories) -> str | None:
+        if not categories:
+            return None
+        known = {row["category"] for row in filter_categories(self.options(), categories).collect()}
+        return next((name for name in categories if name in known), None)
+
     def report_per_filter(self, filters: DataFrame) -> Panels:
         """The five panels for every ``(filter_id, categories, resolution)`` at once."""
         snapshot = self.snapshot
@@ -97,18 +137,17 @@ class Dashboard:
 
 
 def report(
-    warehouse: Warehouse,
+    warehouse: ReadableWarehouse,
     stopwords: DataFrame,
     categories: Categories = None,
     resolution: str = "day",
 ) -> Panels:
-    """The five panels for a single selection, splitting only the headlines that it selects."""
-    spellings = terms.spelling_counts(_headlines(warehouse, categories), stopwords)
-    return _panels(load_snapshot(warehouse), spellings, categories, resolution)
-
-
-def _headlines(warehouse: Warehouse, categories: Categories) -> DataFrame:
-    return filter_categories(select_headlines(warehouse.read_table(RAW_NEWS)), categories)
+    """The five panels for a single selection, from one finished load and only the rows needed."""
+    with one_load(warehouse):
+        headlines = filter_categories(select_headlines(warehouse.read_table(RAW_NEWS)), categories)
+        spellings = terms.spelling_counts(headlines, stopwords)
+        # Making the word cloud stores its counts, so no panel reads the warehouse later.
+        return _panels(load_snapshot(warehouse, categories), spellings, categories, resolution)
 
 
 def _panels(

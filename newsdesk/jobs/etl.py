@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsdesk.functions.dates import DAY_FORMAT
+from newsdesk.jobs.load_marks import FULL_REFRESH, changing
 from newsdesk.operators.articles import enrich_articles
 from newsdesk.operators.counts import category_counts, rank_categories, record_count, top_categories
 from newsdesk.operators.lexicon import SentimentDictionary
@@ -34,8 +37,9 @@ def run_etl(
     dictionary: SentimentDictionary,
     warehouse: Warehouse,
     output_dir: str | None = None,
+    formats: Sequence[str] = (DAY_FORMAT,),
 ) -> LoadReport:
-    """Replace the warehouse by the records under ``source_path``.
+    """Replace the warehouse by the records under ``source_path`` that are dated in ``formats``.
 
     The source is parsed to its end before a table is touched, so a malformed line fails the run
     and changes nothing. A run that stops later is mended by running it again. With ``output_dir``
@@ -43,32 +47,43 @@ def run_etl(
     """
     with staged(read_jsonl(spark, source_path)) as records:
         records_read = record_count(records).first()["row_count"]
-        log.info("read %d records from %s", records_read, source_path)
-        publish_warehouse(enrich_articles(records, dictionary), warehouse)
+        publish_warehouse(enrich_articles(records, dictionary, formats), warehouse)
+    return report_load(warehouse, records_read, output_dir)
+
+
+def publish_warehouse(articles: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the three tables. The articles are computed once; the rest derives from raw_news."""
+    with changing(warehouse, FULL_REFRESH):
+        warehouse.replace_table(articles, RAW_NEWS)
+        stored = warehouse.read_table(RAW_NEWS)
+        warehouse.replace_table(stored, SENTIMENT_NEWS)
+        warehouse.replace_table(category_counts(stored), CATEGORY_STATS)
+
+
+def report_load(warehouse: Warehouse, records_read: int, output_dir: str | None) -> LoadReport:
+    """Log and return the report of a finished load, and export the ranking to ``output_dir``."""
     stats = warehouse.read_table(CATEGORY_STATS)
     leaders = sorted(top_categories(stats).collect(), key=lambda row: row["rank"])
     report = LoadReport(records_read, [(row["category"], row["count"]) for row in leaders])
-    log.info("largest categories: %s", report.top_categories)
+    log.info("read %d records; largest categories: %s", records_read, report.top_categories)
+    if records_read and not leaders:
+        log.warning("no record has a category and a date in one of the accepted formats")
     if output_dir:
         export_category_ranking(stats, output_dir)
     return report
 
 
-def publish_warehouse(articles: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the three tables. The articles are computed once; the rest derives from raw_news."""
-    warehouse.replace_table(articles, RAW_NEWS)
-    stored = warehouse.read_table(RAW_NEWS)
-    warehouse.replace_table(stored, SENTIMENT_NEWS)
-    warehouse.replace_table(category_counts(stored), CATEGORY_STATS)
-
-
 def export_category_ranking(stats: DataFrame, output_dir: str) -> DataFrame:
     """Write the ranked categories under ``output_dir``, and return them as read back.
 
     The export is JSON Lines in rank order, which keeps any name exactly, and it replaces an
     earlier export.
     """
-    path = f"{output_dir}/{CATEGORY_EXPORT}"
-    ranking = rank_categories(stats)
-    ranking.write.json(path, mode="overwrite")
-    return stats.sparkSession.read.json(path, schema=ranking.schema)
+    rank_categories(stats).write.json(f"{output_dir}/{CATEGORY_EXPORT}", mode="overwrite")
+    return read_category_ranking(stats.sparkSession, output_dir)
+
+
+def read_category_ranking(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What ``export_category_ranking`` wrote."""
+    schema = "category STRING, count BIGINT, rank INT"
+    return spark.read.json(f"{output_dir}/{CATEGORY_EXPORT}", schema=schema)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk.functions.dates import DAY_FORMAT
 from newsdesk.functions.labels import NEGATIVE, POSITIVE, label_counts
+from newsdesk.jobs.load_marks import changing
 from newsdesk.operators.articles import enrich_articles
 from newsdesk.operators.counts import largest_first, sum_counts
 from newsdesk.operators.lexicon import SentimentDictionary
@@ -65,7 +67,9 @@ class IncrementalLoader:
         """The names of the batches that are loaded to the end."""
         return self._loaded.names()
 
-    def load(self, batch: BatchName, records: DataFrame) -> bool:
+    def load(
+        self, batch: BatchName, records: DataFrame, formats: Sequence[str] = (DAY_FORMAT,)
+    ) -> bool:
         """Score and add a batch; return False, doing nothing, if it is loaded already."""
         batch = str(batch)
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", batch):
@@ -74,11 +78,12 @@ class IncrementalLoader:
             log.info("batch %s is loaded already", batch)
             return False
         warehouse, partition = self._warehouse, f"delivery-{batch}"
-        articles = enrich_articles(records, self._dictionary, keep=warehouse.key_columns)
-        warehouse.append_batch(articles, RAW_NEWS, partition)
-        scored = warehouse.read_with_partitions(RAW_NEWS).where(F.col(BATCH) == partition)
-        warehouse.append_batch(scored, SENTIMENT_NEWS, partition)
-        self._merge_counts(partition)
+        articles = enrich_articles(records, self._dictionary, formats, warehouse.key_columns)
+        with changing(warehouse, f"batch {batch}"):
+            warehouse.append_batch(articles, RAW_NEWS, partition)
+            scored = warehouse.read_with_partitions(RAW_NEWS).where(F.col(BATCH) == partition)
+            warehouse.append_batch(scored, SENTIMENT_NEWS, partition)
+            self._merge_counts(partition)
         self._loaded.add_note(batch)
         return True
 

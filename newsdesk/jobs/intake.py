@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsdesk.functions.dates import DAY_FORMAT
 from newsdesk.jobs.checks import WarehouseError
-from newsdesk.jobs.etl import publish_warehouse
+from newsdesk.jobs.etl import LoadReport, publish_warehouse, report_load
 from newsdesk.operators.articles import select_scored, with_publish_date
 from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.schemas import RAW_NEWS
-from newsdesk.sources.jsonl import RECORD_COLUMNS, non_blank, parse_lines, read_lines
+from newsdesk.sources.jsonl import RECORD_COLUMNS, has_content, parse_lines, read_lines
 from newsdesk.sources.tables import write_table
 from newsdesk.sources.warehouse import Warehouse
 from newsdesk.storage.scratch import materialize, staged, store_scratch
@@ -62,7 +65,9 @@ def _file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, dictionary: SentimentDictionary) -> DataFrame:
+def judge_lines(
+    lines: DataFrame, dictionary: SentimentDictionary, formats: Sequence[str] = (DAY_FORMAT,)
+) -> DataFrame:
     """Give each non-blank line its ``outcome``, and the loaded ones their date, score and label.
 
     Only the lines that are not loaded keep their ``json_text``.
@@ -70,7 +75,7 @@ def judge_lines(lines: DataFrame, dictionary: SentimentDictionary) -> DataFrame:
     loaded = F.col("publish_date").isNotNull()
     outcome = F.when(loaded, LOADED).when(F.col("malformed"), MALFORMED).otherwise(UNDATED)
     return (
-        sentiment_score(with_publish_date(parse_lines(lines)), dictionary)
+        sentiment_score(with_publish_date(parse_lines(lines), formats), dictionary)
         .withColumns(
             {
                 "outcome": outcome,
@@ -95,18 +100,40 @@ def quarantined_lines(judged: DataFrame, line_columns: list[str]) -> DataFrame:
 
 
 def load_with_quarantine(
-    lines: DataFrame, dictionary: SentimentDictionary, warehouse: Warehouse, output_dir: str
+    lines: DataFrame,
+    dictionary: SentimentDictionary,
+    warehouse: Warehouse,
+    output_dir: str,
+    formats: Sequence[str] = (DAY_FORMAT,),
 ) -> DataFrame:
     """Replace the warehouse from lines of ``(file_name, json_text)`` without stopping on bad ones.
 
     Those go to the table ``quarantine`` under ``output_dir``. The job checks that every non-blank
     line was stored in one place or the other, and returns the result of ``judge_lines``.
     """
-    judged = store_scratch(judge_lines(lines, dictionary), "judged_lines")
+    delivery = Observation()
+    counted = lines.observe(delivery, F.count_if(has_content()).alias("lines"))
+    judged = store_scratch(judge_lines(counted, dictionary, formats), "judged_lines")
     quarantine = write_table(quarantined_lines(judged, lines.columns), output_dir, QUARANTINE)
     publish_warehouse(loaded_articles(judged), warehouse)
     stored = warehouse.read_table(RAW_NEWS).count() + quarantine.count()
-    delivered = non_blank(lines).count()
-    if stored != delivered:
+    if stored != (delivered := delivery.get["lines"]):
         raise WarehouseError(f"{delivered} lines were delivered, but {stored} are accounted for")
     return judged
+
+
+def run_tolerant_etl(
+    spark: SparkSession,
+    source_path: str,
+    dictionary: SentimentDictionary,
+    warehouse: Warehouse,
+    quarantine_dir: str,
+    output_dir: str | None = None,
+    formats: Sequence[str] = (DAY_FORMAT,),
+) -> tuple[LoadReport, dict[str, int]]:
+    """``run_etl`` for a feed with bad lines. It also returns the number of lines per outcome."""
+    lines = read_lines(spark, source_path).drop("place")
+    judged = load_with_quarantine(lines, dictionary, warehouse, quarantine_dir, formats)
+    outcomes = dict.fromkeys((LOADED, UNDATED, MALFORMED), 0)
+    outcomes.update(judged.groupBy("outcome").count().collect())
+    return report_load(warehouse, sum(outcomes.values()), output_dir), outcomes

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.functions.dates import DATE_FORMS
 from newsdesk.functions.text import lower_each, split_tokens
+from newsdesk.jobs.load_marks import changing
 from newsdesk.operators.articles import enrich_articles
 from newsdesk.operators.columns import with_computed
 from newsdesk.operators.counts import category_counts
@@ -34,10 +35,11 @@ def backfill_year(
     """
     candidates = records.where(F.col("date_text").contains(f"{year:04d}"))
     articles = enrich_articles(candidates, dictionary, formats, warehouse.key_columns)
-    with staged(articles.where(F.year("publish_date") == year)) as reloaded:
+    in_year = articles.where(F.year("publish_date") == year)
+    with staged(in_year) as reloaded, changing(warehouse, f"backfill of {year}"):
         for name in ARTICLE_TABLES:
             warehouse.replace_year(reloaded, name, year)
-    warehouse.replace_table(category_counts(warehouse.read_table(RAW_NEWS)), CATEGORY_STATS)
+        warehouse.replace_table(category_counts(warehouse.read_table(RAW_NEWS)), CATEGORY_STATS)
 
 
 def apply_lexicon_updates(
@@ -79,10 +81,11 @@ def apply_lexicon_updates(
     moves = materialize(rescored.where(F.col("sentiment") != F.col("old_sentiment")))
     partition = F.concat_ws("/", YEAR, BATCH)
     changed = partition.isin(moves.agg(F.collect_set(partition)).first()[0])
-    warehouse.replace_partitions(rescored.where(changed), RAW_NEWS)
-    warehouse.replace_partitions(
-        warehouse.read_with_partitions(RAW_NEWS).where(changed), SENTIMENT_NEWS
-    )
+    with changing(warehouse, "rescoring"):
+        warehouse.replace_partitions(rescored.where(changed), RAW_NEWS)
+        warehouse.replace_partitions(
+            warehouse.read_with_partitions(RAW_NEWS).where(changed), SENTIMENT_NEWS
+        )
     write_lexicon(new_lexicon, new_lexicon_path)
     return moves.drop(YEAR, BATCH).withColumnsRenamed(
         {"sentiment": "new_sentiment", "sentiment_label": "new_label"}

@@ -85,17 +85,8 @@ def dashboard_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     five busiest days, and thirty terms of the first hundred headlines.
     """
     inputs = Inputs(spark, data_dir)
-    articles = inputs.categorised()
-    daily = materialize(counts.daily_counts(articles))
-    return stack_panels(
-        {
-            "category": counts.top_selected_categories(counts.sum_counts(daily, "category"), None),
-            "trend": trends.category_series(daily),
-            "sentiment": counts.sentiment_totals(counts.sentiment_by_category(inputs.scored())),
-            "busiest_day": counts.busiest_days(daily, counts.PREVIEW_DAYS),
-            "term": terms.preview_terms(articles, inputs.stopwords(), ["record_id"]),
-        }
-    )
+    dashboard = Dashboard(inputs.load_warehouse(keep_record_ids=True), inputs.stopwords())
+    return stack_panels(dashboard.previews())
 
 
 DASHBOARD_PREVIEWS_SQL = f"""

@@ -2,6 +2,8 @@
 
 A line is *blank* if it has nothing but spaces and tabs, and otherwise *malformed* unless it is
 exactly one object by the JSON standard. Missing, extra or oddly typed fields are not malformed.
+The parser's limits apply: a number of over 1,000 digits, or about 1,000 levels of nesting, make a
+line malformed too.
 """
 
 from __future__ import annotations
@@ -63,13 +65,14 @@ def _last_step(uri: Column) -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
-def _has_content() -> Column:
+def has_content() -> Column:
+    """Whether a line is not blank."""
     return F.col("json_text").rlike(r"[^ \t]")
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
     """The lines that should hold a record."""
-    return lines.where(_has_content())
+    return lines.where(has_content())
 
 
 def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
@@ -80,7 +83,7 @@ def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     kept = lines if keep_blank else non_blank(lines)
     return (
         with_computed(kept, "_record", _strict_record(F.col("json_text")))
-        .withColumn("malformed", F.when(_has_content(), F.col("_record").isNull()))
+        .withColumn("malformed", F.when(has_content(), F.col("_record").isNull()))
         .select(*lines.columns, "malformed", *_record_columns())
     )
 

@@ -16,10 +16,24 @@ from newsdesk.storage.files import Folder
 YEAR = "publish_year"
 BATCH = "load_batch"
 _REWRITES = "_rewrites"
+_MARKS = "_marks"
 
 
-class Warehouse(Protocol):
-    """What loads and dashboards need from the place that holds the three tables."""
+class ReadableWarehouse(Protocol):
+    """What a dashboard needs from the place that holds the three tables."""
+
+    def read_table(self, name: str) -> DataFrame:
+        """A whole table."""
+
+    def daily_counts(self) -> DataFrame:
+        """The articles per category and day, counted where they are stored."""
+
+    def latest_mark(self) -> tuple[int, str] | None:
+        """The number and text of the last mark that a load left, if any."""
+
+
+class Warehouse(ReadableWarehouse, Protocol):
+    """What loads and checks need as well."""
 
     def table_names(self) -> list[str]:
         """The warehouse tables that exist."""
@@ -27,14 +41,11 @@ class Warehouse(Protocol):
     def replace_table(self, df: DataFrame, name: str) -> None:
         """Make the table hold exactly the rows of ``df``."""
 
-    def read_table(self, name: str) -> DataFrame:
-        """A whole table."""
-
     def read_query(self, sql: str) -> DataFrame:
         """The result of SQL that names the tables."""
 
-    def daily_counts(self) -> DataFrame:
-        """The articles per category and day, counted where they are stored."""
+    def add_mark(self, number: int, text: str) -> None:
+        """Leave a mark that readers see whole or not at all."""
 
 
 class ParquetWarehouse:
@@ -82,6 +93,13 @@ class ParquetWarehouse:
     def daily_counts(self) -> DataFrame:
         return daily_counts(self.read_table(RAW_NEWS))
 
+    def latest_mark(self) -> tuple[int, str] | None:
+        names = (self.root / _MARKS).names()
+        return (int(names[-1]), (self.root / _MARKS).read_note(names[-1])) if names else None
+
+    def add_mark(self, number: int, text: str) -> None:
+        (self.root / _MARKS).add_note(f"{number:010d}", text)
+
     def read_with_partitions(self, name: str) -> DataFrame:
         """An article table with its ``publish_year`` and ``load_batch``, for pruning by them."""
         schema = f"{self._schemas[name]}, {YEAR} INT, {BATCH} STRING"

@@ -6,6 +6,7 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -76,6 +77,19 @@ def test_a_full_refresh_reports_exports_and_can_be_repeated(spark, dictionary, w
     assert stored_files(warehouse) == before
 
 
+def test_loads_take_the_callers_date_formats(spark, dictionary, warehouse, tmp_path):
+    source, formats = tmp_path / "feed.jsonl", ["MM/dd/yyyy"]
+    source.write_text("\n".join(map(json_line, FEED)))
+    job = (spark, str(source), dictionary, warehouse)
+    assert etl.run_etl(*job, formats=formats) == etl.LoadReport(5, [("ARTS", 1), ("LATE", 1)])
+
+    source.write_text("\n".join([*map(json_line, FEED), "", BAD_LINES[0]]))
+    report, outcomes = intake.run_tolerant_etl(*job, str(tmp_path), str(tmp_path), formats)
+    assert report == etl.LoadReport(6, [("ARTS", 1), ("LATE", 1)])
+    assert outcomes == {"loaded": 2, "undated": 3, "malformed": 1}
+    assert_rows(etl.read_category_ranking(spark, str(tmp_path)), [("ARTS", 1, 1), ("LATE", 1, 2)])
+
+
 def test_checks_notice_missing_and_stale_tables(spark, dictionary, warehouse):
     articles = enrich_articles(records(spark), dictionary)
     warehouse.replace_table(articles, RAW_NEWS)
@@ -145,6 +159,25 @@ def test_a_dashboard_keeps_its_load_until_refreshed(spark, dictionary, stopwords
     assert_rows(dashboard.options(), [("ARTS",)])
 
 
+def test_preview_cards_follow_the_selection(spark, dictionary, stopwords, warehouse):
+    etl.publish_warehouse(enrich_articles(records(spark), dictionary), warehouse)
+    cards = Dashboard(warehouse, stopwords).previews(["unknown", "ARTS", "NEWS"], "year")
+    assert_rows(cards["category"], [("NEWS", 2, 1), ("ARTS", 1, 2)])
+    assert_rows(cards["trend"], [("ARTS", date(2021, 12, 31), 1)])
+    assert_rows(cards["sentiment"], [("Positive", 2), ("Negative", 1)])
+    assert_rows(cards["busiest_day"], [(date(2021, 3, 1), 2, 1), (date(2020, 1, 31), 1, 2)])
+    assert_rows(cards["term"].select("term", "count"), [("good", 2), ("bad", 1)])
+
+
+def test_a_finished_batch_does_not_hide_a_stopped_refresh(spark, dictionary, stopwords, warehouse):
+    articles = enrich_articles(records(spark), dictionary)
+    with stopping_at(ParquetWarehouse, "replace_table", 2), pytest.raises(Stopped):
+        etl.publish_warehouse(articles, warehouse)
+    IncrementalLoader(warehouse, dictionary).load("later", records(spark))
+    with pytest.raises(checks.WarehouseError, match="not finished: full refresh"):
+        Dashboard(warehouse, stopwords)
+
+
 def test_batches_add_up_to_a_full_load_despite_stops_and_repeats(inputs, warehouse):
     loader = IncrementalLoader(warehouse, inputs.dictionary())
     stops = [("append_batch", 2), ("replace_table", 1)]
@@ -228,6 +261,19 @@ def test_edits_merge_in_any_order_and_any_number_of_times(spark, inputs, odd_dir
     assert_matches_sql(current.read(), odd_dir, CURRENT_ARTICLES_SQL)
 
 
+def test_a_merge_writes_only_the_edited_articles(spark, dictionary, tmp_path):
+    now = datetime(2020, 1, 2)
+    delivered = [(n, f"l{n}", "good", "A", None, None, "2020-01-01", now) for n in range(5_000)]
+    edits = [(n, f"l{n * 99}", "upsert", "bad", "A", "2020-01-01", now) for n in range(20)]
+    current = corrections.CurrentArticles(spark, str(tmp_path), dictionary)
+    current.start_from(frame(spark, delivered, INPUT_SCHEMAS["news_records"]))
+    before = set(tmp_path.rglob("*.parquet"))
+    current.merge(1, frame(spark, edits, INPUT_SCHEMAS["news_edits"]))
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 20
+    assert_rows(current.read().groupBy("headline").count(), [("good", 4_980), ("bad", 20)])
+
+
 def test_a_category_that_falls_to_zero_leaves_the_stored_counts(spark, tmp_path):
     now = datetime(2020, 1, 2)
     delivered = [(1, "a", "h", "OLD", None, None, "2020-01-01", now)]

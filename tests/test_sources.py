@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import uuid
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,17 +13,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from newsdesk.jobs.checks import load_check, require_agreement
+from newsdesk.jobs.checks import WarehouseError, load_check, require_agreement
+from newsdesk.jobs.dashboard import Dashboard, load_snapshot, report
 from newsdesk.jobs.etl import publish_warehouse
-from newsdesk.operators.counts import daily_counts
+from newsdesk.jobs.load_marks import one_load
+from newsdesk.operators.counts import daily_counts, sum_counts
 from newsdesk.schemas import CATEGORY_STATS, LEXICON_SCHEMA, RAW_NEWS, SCORED_SCHEMA, SENTIMENT_NEWS
 from newsdesk.sources import jsonl, word_lists
 from newsdesk.sources.database import DatabaseWarehouse
 from newsdesk.sources.warehouse import ParquetWarehouse
-from newsdesk.storage import scratch
+from newsdesk.storage import change_table, scratch
+from newsdesk.storage.change_table import ChangeTable
 from newsdesk.storage.merged_table import MergedTable
 from tests.odd_tables import BAD_LINES, LEXICON
-from tests.support import assert_rows, frame, rows_of
+from tests.support import Stopped, assert_rows, frame, rows_of, stopping_at
 
 ARTICLES = [
     ("  padded\n🔥 ", "NEWS", date(2020, 1, 1), 0.5, "Positive"),
@@ -102,6 +106,46 @@ def test_a_second_load_replaces_the_first_and_reads_back_exactly(spark, request,
     require_agreement(warehouse)
 
 
+@pytest.mark.parametrize("kind", ["parquet", "database"])
+def test_the_dashboard_never_mixes_two_loads(spark, stopwords, request, kind):
+    warehouse, articles = request.getfixturevalue(kind), frame(spark, ARTICLES, SCORED_SCHEMA)
+    publish_warehouse(articles.where("category = 'NEWS'"), warehouse)
+    dashboard = Dashboard(warehouse, stopwords)
+    with stopping_at(warehouse, "replace_table", 2), pytest.raises(Stopped):
+        publish_warehouse(articles, warehouse)
+    readers = (partial(reader, stopwords=stopwords) for reader in (report, Dashboard))
+    for read in (load_snapshot, dashboard.refresh, *readers):
+        with pytest.raises(WarehouseError, match="not finished"):
+            read(warehouse)
+    assert_rows(dashboard.options(), [("NEWS",)])
+
+    publish_warehouse(articles, warehouse)
+    assert load_snapshot(warehouse).categories.count() == 3
+    with pytest.raises(WarehouseError, match="loaded again"), one_load(warehouse):
+        publish_warehouse(articles, warehouse)
+    assert_rows(report(warehouse, stopwords, ["NEWS"])["category"], [("NEWS", 1)])
+
+
+def test_a_change_table_compacts_tier_by_tier(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_table, "SEGMENTS_PER_TIER", 2)
+    schema = "name STRING, count BIGINT"
+    table = ChangeTable(spark, str(tmp_path), schema, lambda rows: sum_counts(rows, "name"))
+    segments = []
+    for batch in (1, 2, 3, 3, 4, 5):
+        table.append(batch, frame(spark, [("all", 1), (str(batch), 1)], schema))
+        segments.append(len(table.segments.partitions()))
+    table.compact("tidy")
+    assert [*segments, len(table.segments.partitions())] == [1, 1, 2, 2, 1, 2, 1]
+    assert_rows(table.read(), [("all", 5), *((name, 1) for name in "12345")])
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = scratch.LoopState("test")
+    first = state.advance(spark.range(3))
+    superseded = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert state.advance(first.where("id > 0")).count() == 2 and not superseded.exists()
+
+
 def test_rows_that_a_retried_task_doubled_are_written_anew(spark, database, monkeypatch):
     read_query, answers = database.read_query, [frame(spark, [(8,)], "n INT")]
     asked = []
