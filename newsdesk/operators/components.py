@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.joins import fits_broadcast, join_side_table
-from newsdesk.storage.scratch import LoopState, materialize
+from newsdesk.storage.scratch import LoopState, in_few_files, staged
 
 # A task works on about this many edges at a time.
 EDGES_PER_CHUNK = 500_000
@@ -27,20 +28,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, resolved = LoopState("edges"), LoopState("components")
     edges = remaining.advance(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
     passes = []
-    while not passes or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        small = fits_broadcast(leaders)
-        passes.append((leaders, small))
-        edges = remaining.advance(_contract(edges, leaders, small))
-
-    components, small = passes.pop()
-    for leaders, leaders_small in reversed(passes):
-        merged = join_side_table(
-            leaders, components.toDF("leader", "component"), ["leader"], "left", small
-        )
-        component = F.coalesce("component", "leader").alias("component")
-        components = resolved.advance(merged.select("node", component))
-        small = leaders_small
+    with ExitStack() as tables:
+        while not passes or not edges.isEmpty():
+            chosen = in_few_files(_choose_leaders(edges, seed=len(passes)))
+            leaders = tables.enter_context(staged(chosen))
+            small = fits_broadcast(leaders)
+            passes.append((leaders, small))
+            edges = remaining.advance(in_few_files(_contract(edges, leaders, small)))
+
+        components, small = passes.pop()
+        if not passes:
+            components = resolved.advance(components)
+        for leaders, leaders_small in reversed(passes):
+            merged = join_side_table(
+                leaders, components.toDF("leader", "component"), ["leader"], "left", small
+            )
+            component = F.coalesce("component", "leader").alias("component")
+            components = resolved.advance(merged.select("node", component))
+            small = leaders_small
     return components.toDF("node", "component")
 
 

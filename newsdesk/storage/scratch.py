@@ -5,6 +5,8 @@ No result exists only on an executor, so losing one never fails a job.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,16 +27,18 @@ def shared_folder(spark: SparkSession) -> Folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="newsdesk-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
 
 
 class ScratchFolder(Folder):
-    """A new folder of its own name in the shared folder; ``with`` removes it afterwards."""
+    """A new folder of its own name, by default in the shared folder; ``with`` removes it."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path)
+    def __init__(self, spark: SparkSession, purpose: str, parent: Folder | None = None):
+        parent = parent or shared_folder(spark)
+        super().__init__(spark, (parent / f"{purpose}-{uuid.uuid4().hex}").path)
 
     def __enter__(self) -> ScratchFolder:
         return self
@@ -63,6 +67,19 @@ def store_scratch(df: DataFrame, purpose: str) -> DataFrame:
     return _store(df, scratch_path(df.sparkSession, purpose))
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Deal a table of narrow rows to one task per core, so that it is not written in crumbs.
+
+    The work that computes it keeps its own partitions.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
+def store_narrow(df: DataFrame, purpose: str) -> DataFrame:
+    """``store_scratch`` for keys and counts, which are small beside the data that they describe."""
+    return store_scratch(in_few_files(df), purpose)
+
+
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Hold ``df`` as a written table for the length of a ``with`` block."""
