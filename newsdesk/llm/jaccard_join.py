@@ -32,7 +32,7 @@ from newsdesk.llm.columns import FINGERPRINT_TYPE, fingerprint, spare_name
 from newsdesk.llm.links import local_roots, smallest_in_class
 from newsdesk.llm.shingles import overlaps, set_digests, shingle_sets
 from newsdesk.operators.joins import broadcast_if_small
-from newsdesk.storage.scratch import staged, store_scratch
+from newsdesk.storage.scratch import staged, store_narrow, store_scratch
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -81,8 +81,8 @@ class JaccardJoin:
         first_range = min(FIRST_RANGE_FACTOR * (1 - threshold), 1)
         with staged(self._with_shingles(texts, first_range)) as rows:
             self._rows = store_scratch(rows.drop("tokens"), "shingled_rows")
-            self._sets = store_scratch(_distinct_sets(self._rows), "shingle_sets")
-            undecided = store_scratch(self._undecided_sets(rows), "undecided_sets")
+            self._sets = store_narrow(_distinct_sets(self._rows), "shingle_sets")
+            undecided = store_narrow(self._undecided_sets(rows), "undecided_sets")
         originals = texts.join(broadcast_if_small(undecided), "key").select("node", "text")
         with staged(self._with_shingles(originals, 1).dropDuplicates(["node"])) as whole_sets:
             self._candidates = self._candidate_sets(whole_sets)
@@ -119,7 +119,7 @@ class JaccardJoin:
         """One row of each class, with all its columns: that with the smallest id, nulls last."""
         key = spare_name(self._docs, "row_key")
         leaders = self._classified_sets().select("digest", F.col("leader.key").alias("leader"))
-        kept = store_scratch(
+        kept = store_narrow(
             self._rows.join(leaders, "digest", "left")
             .where(F.col("key") == F.coalesce("leader", "key"))
             .groupBy(F.col("key").alias(key))
@@ -218,23 +218,23 @@ class JaccardJoin:
         members = self._memberships()
         hub = F.max_by("node", F.struct("typicality", "node"))
         hubs = members.groupBy("group").agg(hub.alias("hub"), F.count("*").alias("members"))
-        members = members.join(store_scratch(hubs.where(F.col("members") > 1), "hubs"), "group")
+        members = members.join(store_narrow(hubs.where(F.col("members") > 1), "hubs"), "group")
         is_hub, schema = F.col("node") == F.col("hub"), "a BIGINT, b BIGINT"
 
         def spokes(tile: pa.RecordBatch, a, b, _) -> dict:
             return {"a": tile["node"].take(a), "b": tile["node"].take(b)}
 
         to_hubs = self._compare(members.withColumn("seeker", is_hub), spokes, schema)
-        to_hubs = store_scratch(to_hubs.distinct(), "links")
+        to_hubs = store_narrow(to_hubs.distinct(), "links")
         attached = to_hubs.toDF("hub", "node").withColumn("attached", F.lit(True))
         others = (
             members.where(~is_hub)
             .join(attached, ["hub", "node"], "left")
             .withColumn("seeker", F.col("attached").isNull())
         )
-        links = to_hubs.union(store_scratch(self._compare(others, spanning, schema), "links"))
+        links = to_hubs.union(store_narrow(self._compare(others, spanning, schema), "links"))
         sets = smallest_in_class(self._sets.withColumn("leader", F.col("first")), links, "leader")
-        return store_scratch(sets, "classified_sets")
+        return store_narrow(sets, "classified_sets")
 
     def _compare(self, members: DataFrame, report: Callable[..., dict], schema: str) -> DataFrame:
         """Compare each group's seekers with all of its members, and ``report`` each tile's links."""
@@ -275,7 +275,7 @@ def _tiles(members: DataFrame) -> DataFrame:
         F.ceil(F.sum(F.when(F.col("seeker"), weight)) / BLOCK_WEIGHT).alias("seeker_blocks"),
         F.ceil(F.sum(weight) / BLOCK_WEIGHT).alias("member_blocks"),
     )
-    placed = members.join(store_scratch(grids.where(F.col("seeker_blocks") > 0), "grids"), "group")
+    placed = members.join(store_narrow(grids.where(F.col("seeker_blocks") > 0), "grids"), "group")
 
     def blocks(side: str, own_side: Column) -> Column:
         count = F.col(f"{side}_blocks")

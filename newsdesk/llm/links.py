@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.components import connected_components
-from newsdesk.storage.scratch import store_scratch
+from newsdesk.storage.scratch import store_narrow
 
 
 def local_roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -28,7 +28,7 @@ def smallest_in_class(nodes: DataFrame, links: DataFrame, column: str) -> DataFr
     """Replace each ``node``'s ``column`` by the smallest that ``links (a, b)`` lead to."""
     members = nodes.join(connected_components(links), "node")
     # Once stored, this is a plain side of a join, so adaptive execution can split a huge class.
-    smallest = store_scratch(members.groupBy("component").agg(F.min(column).alias("least")), "least")
+    smallest = store_narrow(members.groupBy("component").agg(F.min(column).alias("least")), "least")
     linked = members.select("node", "component").join(smallest, "component").drop("component")
     return (
         nodes.join(linked, "node", "left")
