@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from newsdesk.functions.dates import DAY_FORMAT
 from newsdesk.jobs.load_marks import FULL_REFRESH, changing
 from newsdesk.operators.articles import enrich_articles
-from newsdesk.operators.counts import category_counts, rank_categories, record_count, top_categories
+from newsdesk.operators.counts import (
+    category_counts,
+    counting_records,
+    rank_categories,
+    top_categories,
+)
 from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.schemas import CATEGORY_STATS, RAW_NEWS, SENTIMENT_NEWS
 from newsdesk.sources.jsonl import read_jsonl
 from newsdesk.sources.warehouse import Warehouse
-from newsdesk.storage.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +49,10 @@ def run_etl(
     and changes nothing. A run that stops later is mended by running it again. With ``output_dir``
     the category ranking is exported there.
     """
-    with staged(read_jsonl(spark, source_path)) as records:
-        records_read = record_count(records).first()["row_count"]
-        publish_warehouse(enrich_articles(records, dictionary, formats), warehouse)
-    return report_load(warehouse, records_read, output_dir)
+    records, record_count = counting_records(read_jsonl(spark, source_path))
+    with warehouse.drafted(enrich_articles(records, dictionary, formats)) as articles:
+        publish_warehouse(articles, warehouse)
+    return report_load(warehouse, record_count(), output_dir)
 
 
 def publish_warehouse(articles: DataFrame, warehouse: Warehouse) -> None:

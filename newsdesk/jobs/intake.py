@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.dates import DAY_FORMAT
 from newsdesk.jobs.checks import WarehouseError
 from newsdesk.jobs.etl import LoadReport, publish_warehouse, report_load
 from newsdesk.operators.articles import select_scored, with_publish_date
+from newsdesk.operators.counts import counting_records
 from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.lexicon import SentimentDictionary
 from newsdesk.operators.sentiment import sentiment_score
 from newsdesk.schemas import RAW_NEWS
-from newsdesk.sources.jsonl import RECORD_COLUMNS, has_content, parse_lines, read_lines
+from newsdesk.sources.jsonl import RECORD_COLUMNS, non_blank, parse_lines, read_lines
 from newsdesk.sources.tables import write_table
 from newsdesk.sources.warehouse import Warehouse
 from newsdesk.storage.scratch import materialize, staged, store_scratch
@@ -111,13 +112,12 @@ def load_with_quarantine(
     Those go to the table ``quarantine`` under ``output_dir``. The job checks that every non-blank
     line was stored in one place or the other, and returns the result of ``judge_lines``.
     """
-    delivery = Observation()
-    counted = lines.observe(delivery, F.count_if(has_content()).alias("lines"))
+    counted, line_count = counting_records(non_blank(lines))
     judged = store_scratch(judge_lines(counted, dictionary, formats), "judged_lines")
     quarantine = write_table(quarantined_lines(judged, lines.columns), output_dir, QUARANTINE)
     publish_warehouse(loaded_articles(judged), warehouse)
     stored = warehouse.read_table(RAW_NEWS).count() + quarantine.count()
-    if stored != (delivered := delivery.get["lines"]):
+    if stored != (delivered := line_count()):
         raise WarehouseError(f"{delivered} lines were delivered, but {stored} are accounted for")
     return judged
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from newsdesk.operators.ranking import Order, top_k, with_rank
@@ -30,6 +31,23 @@ def record_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"))
 
 
+def counting_records(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``df``, and a function that gives its ``record_count`` once it has been computed.
+
+    The rows are counted as they pass, which saves reading them again.
+    """
+    observation = Observation()
+
+    def rows_seen() -> int:
+        try:
+            return observation.get["rows"]
+        except (KeyError, Py4JJavaError):
+            # Spark loses the count of a stage that it drops from the plan for giving no rows.
+            return record_count(df).first()["row_count"]
+
+    return df.observe(observation, F.count("*").alias("rows")), rows_seen
+
+
 def category_counts(articles: DataFrame) -> DataFrame:
     """``(category, count)``; articles without a category are left out."""
     return filter_categories(articles).groupBy("category").count()

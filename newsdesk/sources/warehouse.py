@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from newsdesk.operators.counts import daily_counts
 from newsdesk.schemas import ARTICLE_TABLES, RAW_NEWS, WAREHOUSE_SCHEMAS
 from newsdesk.storage.files import Folder
+from newsdesk.storage.scratch import ScratchFolder
 
 YEAR = "publish_year"
 BATCH = "load_batch"
@@ -38,6 +40,9 @@ class Warehouse(ReadableWarehouse, Protocol):
     def table_names(self) -> list[str]:
         """The warehouse tables that exist."""
 
+    def drafted(self, articles: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Compute articles to their end, touching no table, and hold them for ``replace_table``."""
+
     def replace_table(self, df: DataFrame, name: str) -> None:
         """Make the table hold exactly the rows of ``df``."""
 
@@ -64,17 +69,30 @@ class ParquetWarehouse:
             name: f"{key_schema}, {schema}" if key_schema and name in ARTICLE_TABLES else schema
             for name, schema in WAREHOUSE_SCHEMAS.items()
         }
+        self._drafts: dict[DataFrame, Folder] = {}
 
     def table_names(self) -> list[str]:
         return [name for name in self.root.names() if name in self._schemas]
 
+    @contextmanager
+    def drafted(self, articles: DataFrame) -> Iterator[DataFrame]:
+        """The draft is laid out like a table, so the first table that takes it only moves it."""
+        with ScratchFolder(self.spark, "_draft", self.root) as folder:
+            self._article_writer(articles, RAW_NEWS, "full").parquet(folder.path)
+            draft = self.spark.read.schema(self._schemas[RAW_NEWS]).parquet(folder.path)
+            self._drafts = {draft: folder}
+            yield draft
+
     def replace_table(self, df: DataFrame, name: str) -> None:
+        table, draft = self.root / name, self._drafts.pop(df, None)
         if name in ARTICLE_TABLES:
             self._note_rewrite(name)
-            writer = self._article_writer(df, name, "full")
+            writer = self._article_writer(df.limit(0) if draft else df, name, "full")
         else:
             writer = df.select(self._columns(name)).write
-        writer.parquet((self.root / name).path, mode="overwrite")
+        writer.parquet(table.path, mode="overwrite")
+        for year in draft.names() if draft else []:
+            (draft / year).move_to(table / year)
 
     def read_table(self, name: str) -> DataFrame:
         if name in ARTICLE_TABLES:

@@ -77,6 +77,18 @@ def test_a_full_refresh_reports_exports_and_can_be_repeated(spark, dictionary, w
     assert stored_files(warehouse) == before
 
 
+@pytest.mark.parametrize("feed", [FEED, FEED[3:], []])
+def test_records_count_once_even_if_scoring_reads_them_again(
+    spark, lexicon, warehouse, tmp_path, nothing_fits, feed
+):
+    source = tmp_path / "feed.jsonl"
+    source.write_text("\n".join(map(json_line, feed)))
+    report = etl.run_etl(spark, str(source), SentimentDictionary(lexicon), warehouse)
+    assert report.records_read == len(feed)
+    checks.require_agreement(warehouse)
+    assert not list(Path(warehouse.root.path).glob("_draft*"))
+
+
 def test_loads_take_the_callers_date_formats(spark, dictionary, warehouse, tmp_path):
     source, formats = tmp_path / "feed.jsonl", ["MM/dd/yyyy"]
     source.write_text("\n".join(map(json_line, FEED)))

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from newsdesk.operators import scorers, sentiment
+from newsdesk.operators import lookup, scorers, sentiment
 from newsdesk.operators.lexicon import SentimentDictionary, update_lexicon
 from newsdesk.schemas import INPUT_SCHEMAS, LEXICON_SCHEMA
 from tests import brute_force
@@ -84,6 +84,13 @@ def test_a_dictionary_too_large_to_inline_scores_the_same(spark, lexicon, rule_w
     check_against_plain_python(spark, joined)
 
 
+def test_a_word_table_is_inlined_only_within_its_bytes(spark, monkeypatch):
+    entries = frame(spark, [("x" * 40, 1), ("y" * 40, 2)], "word STRING, value INT")
+    monkeypatch.setattr(lookup, "MAX_INLINE_BYTES", 60)
+    assert lookup.WordTable(entries.limit(1)).is_inlined
+    assert not lookup.WordTable(entries).is_inlined
+
+
 def test_a_huge_text_is_scored_to_its_end(spark, dictionary):
     text = "FAINT FAIR DULL " * 30_000 + "GOOD"
     scored = sentiment.sentiment_score(headlines(spark, [text]), dictionary)
