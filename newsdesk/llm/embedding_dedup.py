@@ -68,7 +68,7 @@ def near_duplicate_vectors(
         )
         members = store_scratch(vectors.select("id", "digest"), "members")
         lattice = LatticeHash.design(originals.count(), threshold, recall)
-        distinct = originals.join(vectors.select(F.col("id").alias("node"), "label", "vector"), "node")
+        distinct = originals.join(vectors.drop("digest").withColumnRenamed("id", "node"), "node")
         with staged(_with_cells(distinct, lattice)) as hashed:
             findings = store_scratch(_verify(_tiles(hashed), threshold), "findings")
 
@@ -130,7 +130,7 @@ def _tiles(hashed: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Per tile and linked ``node``: the ``links`` that count here, and a ``root`` that it reaches."""
+    """Per tile and linked ``node``: the ``links`` that count here, and a ``root`` it reaches."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, _TILE):

@@ -16,8 +16,8 @@ MAX_DEPTH = 48
 # Elements that start a block of text.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre "
-    "section select summary table tbody td tfoot th thead tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
+    "pre section select summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that come in runs of any length.
 _REPEATED_TAGS = frozenset("p li dt dd tr".split())
@@ -115,7 +115,8 @@ class _Reader:
         if attributes:
             names = " ".join(_NAMES.findall(attributes.lower()))
             words = sorted(set(_NAME_WORDS.findall(names)) - {""})
-        self.open.append(_Element(tag, " ".join([tag, *words]), _zone(tag, words, self.open[-1].zone)))
+        zone = _zone(tag, words, self.open[-1].zone)
+        self.open.append(_Element(tag, " ".join([tag, *words]), zone))
 
     def end(self, tag: str) -> None:
         if self.too_deep and tag == self.open[-1].tag:
@@ -160,15 +161,16 @@ def outline(page: str | None) -> Outline:
 
 
 def _zone(tag: str, words: list[str], outer: int) -> int:
+    # A whole page may lie in a form, or in a wrapper that is named after its sidebar.
+    if tag == "main":
+        return max(outer, MAIN)
     if outer == FURNITURE:
         return FURNITURE
     signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
     # An article's own header holds its title.
     if signs and not (signs == {"header"} and outer == ARTICLE):
         return FURNITURE
-    if tag == "article":
-        return ARTICLE
-    return max(outer, MAIN) if tag == "main" else outer
+    return ARTICLE if tag == "article" else outer
 
 
 def preorder(shape: Shape, path: tuple[int, ...] = ()) -> Iterator[tuple[tuple[int, ...], str]]:

@@ -52,7 +52,7 @@ STEPS = _shortest_vectors()
 
 @dataclass(frozen=True)
 class LatticeHash:
-    """``tables`` hash functions of ``blocks`` blocks each, on a lattice of the given ``spacing``."""
+    """``tables`` hash functions of ``blocks`` blocks each, on a lattice of some ``spacing``."""
 
     tables: int
     blocks: int

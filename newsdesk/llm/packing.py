@@ -84,7 +84,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def _cut_into_pieces(
+    texts: DataFrame, tokenizer_path: str, end_id: int, capacity: int
+) -> DataFrame:
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,4 +131,5 @@ def _rank_within_length(pieces: DataFrame, order: Sequence[str], slices: int) ->
         .select("length", "slice", (running - F.col("count")).alias("earlier"))
     )
     place = F.row_number().over(Window.partitionBy("length", "slice").orderBy(*order))
-    return sliced.join(earlier, ["length", "slice"]).withColumn("rank", F.col("earlier") + place - 1)
+    rank = F.col("earlier") + place - 1
+    return sliced.join(earlier, ["length", "slice"]).withColumn("rank", rank)

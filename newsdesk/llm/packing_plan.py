@@ -8,7 +8,6 @@ the number of items.
 from __future__ import annotations
 
 import math
-from collections import deque
 from typing import NamedTuple
 
 import numpy as np
@@ -93,7 +92,8 @@ def optimise_configurations(
             direction = inverse @ entering
             shrinking = np.flatnonzero(direction > _TOLERANCE)
             leaving = shrinking[(repeats[shrinking] / direction[shrinking]).argmin()]
-            row, times = inverse[leaving] / direction[leaving], repeats[leaving] / direction[leaving]
+            row = inverse[leaving] / direction[leaving]
+            times = repeats[leaving] / direction[leaving]
             inverse -= np.outer(direction, row)
             repeats = np.maximum(repeats - direction * times, 0)
             basis[leaving], inverse[leaving], repeats[leaving] = entering, row, times

@@ -59,7 +59,8 @@ def test_pairs_chains_and_a_crowd_in_small_tiles(spark, monkeypatch):
     labels = (rng.random(len(vectors)) < 0.1).astype(int)
 
     exact = units(vectors.astype(float))
-    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(exact), dtype=bool)
+    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     smallest = smallest_reachable(range(len(exact)), np.argwhere(linked).tolist())
     expected = [(n, int(linked[n].sum()), least, least == n) for n, least in smallest.items()]
     rows = frame(spark, zip(range(len(vectors)), vectors, labels), VECTORS)

@@ -70,6 +70,7 @@ def test_odd_rows_and_clashing_columns(spark):
         (2, "http://a/", "", ""),
         (3, None, "bare text", "bare text"),
         (None, "http://b/", named, "Title\nBody"),
+        (8, "http://g/", f"<form>{named}</form>", "Title\nBody"),
         (4, "http://c/", long_page, "\n".join(long_text)),
         (5, "http://d/", "<div>deep" * 5_000, "\n".join(["deep"] * 5_000)),
         *[(6, "http://e/", "<p>repeated", "repeated")] * 4,
@@ -93,4 +94,5 @@ def test_the_sample_pages_need_no_telling_names(spark):
     names = re.compile(r'(?<=[</])(?:nav|article|footer|div class="ad")(?=>)')
     rows = [(row["page_id"], row["url"], names.sub("div", row["html"])) for row in pages]
     texts = dict(extract_main_text(frame(spark, rows, PAGES)).drop("url").collect())
-    assert sum(texts[row["page_id"]] == article_of(row["html"]) for row in pages) > 0.99 * len(pages)
+    exact = sum(texts[row["page_id"]] == article_of(row["html"]) for row in pages)
+    assert exact > 0.99 * len(pages)

@@ -71,7 +71,8 @@ def test_no_link_is_lost_in_crowds_chains_and_small_tiles(spark, monkeypatch):
     join = JaccardJoin(frame(spark, enumerate(texts), TEXTS))
     assert_rows(join.classes().drop("original_id"), expected_classes(sets, 80))
     originals = {shingles: number for number, shingles in reversed(sets.items())}
-    assert_rows(join.links(), all_links({number: sets[number] for number in originals.values()}, 80))
+    distinct = {number: sets[number] for number in originals.values()}
+    assert_rows(join.links(), all_links(distinct, 80))
 
 
 def test_odd_rows_ties_and_clashing_columns(spark, nothing_fits):

@@ -39,7 +39,8 @@ def test_gradients_match_finite_differences():
     model.weights = {name: rng.normal(0, 0.5, old.shape) for name, old in model.weights.items()}
 
     def loss(name: str, shift: np.ndarray) -> float:
-        scores = AttentionModel(model.weights | {name: model.weights[name] + shift}).read(bags).scores
+        shifted = AttentionModel(model.weights | {name: model.weights[name] + shift})
+        scores = shifted.read(bags).scores
         return -np.log(np.where(labels == 1, scores, 1 - scores)).mean()
 
     for name, gradient in model.gradients(bags, labels).items():

@@ -65,7 +65,9 @@ def test_a_bpe_model_is_rebuilt(model_path):
     assert_same_as_the_original(Path(model_path).read_bytes())
 
 
-@pytest.mark.parametrize("options", [(True, True, True), (True, False, False), (False, False, True)])
+@pytest.mark.parametrize(
+    "options", [(True, True, True), (True, False, False), (False, False, True)]
+)
 def test_a_unigram_model_is_rebuilt(options):
     assert_same_as_the_original(unigram_model(*options))
 
@@ -99,7 +101,8 @@ def test_odd_rows_and_clashing_columns(spark, model_path):
     assert_rows(encoded.drop("ids"), [(number, True, number != 5) for number, _ in rows])
     restored = [(number, (text or "").replace("▁", " ")) for number, text in rows]
     assert_rows(decode_ids(encoded, model_path), restored)
-    odd_ids = frame(spark, [(1, None), (2, [None, -1, 1, 272, 99_999])], "doc_id INT, ids ARRAY<INT>")
+    odd_rows = [(1, None), (2, [None, -1, 1, 272, 99_999])]
+    odd_ids = frame(spark, odd_rows, "doc_id INT, ids ARRAY<INT>")
     assert_rows(decode_ids(odd_ids, model_path), [(1, ""), (2, "the")])
     assert decode_ids(encode_texts(docs.limit(0), model_path), model_path).isEmpty()
 

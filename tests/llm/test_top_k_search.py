@@ -62,7 +62,8 @@ def test_odd_rows_and_clashing_columns(spark):
     index, score = build_index(vectors), 1024 * 512 - 2048
     assert_rows(
         search_index(index, vectors),
-        [(1, 1, 3, score), (1, 2, 2, 0), (2, 1, 1, 0), (2, 2, 3, 0), (3, 1, 1, score), (3, 2, 2, 0)],
+        [(1, 1, 3, score), (1, 2, 2, 0), (2, 1, 1, 0), (2, 2, 3, 0)]
+        + [(3, 1, 1, score), (3, 2, 2, 0)],
     )
     assert search_index(index, nothing).isEmpty()
     assert search_index(build_index(nothing), vectors).isEmpty()
