@@ -250,12 +250,9 @@ class _Job:
 
     def _open(self, tokens: pa.Table) -> tuple[Franchise, np.ndarray, np.ndarray]:
         """A shard's restaurants, and the documents of its tokens as row keys and run lengths."""
-        parts = []
-        for parcel in tokens["parcel"]:
-            arrays = list(unpack(parcel.as_py()))
-            parts.append([*arrays[:3], *map(self.shorthand.restore, arrays[3::2], arrays[4::2])])
+        parts = (unpack(parcel.as_py()) for parcel in tokens["parcel"])
         row_keys, trains, lengths, *words = map(np.concatenate, zip(*parts))
-        parts.clear()
+        words = list(map(self.shorthand.enumerate, words[::2], words[1::2]))
         trains = np.repeat(trains.astype(bool), lengths)
         return Franchise(words, trains, self.priors, self.spread), row_keys, lengths
 
@@ -272,13 +269,10 @@ class _Job:
         """Answer each message of a bucket with the sums of its totals over all shards."""
         if messages["bucket"][0].as_py() < 0:
             return messages
-        keys, totals = [], []
-        for parcel in messages["parcel"]:
-            codes, uncoded, amounts = unpack(parcel.as_py())
-            keys.append(self.shorthand.restore(codes, uncoded))
-            totals.append(amounts.reshape(-1, len(codes)))
-        distinct, places = enumerate_values(np.concatenate(keys))
-        places = np.split(places, np.cumsum([len(part) for part in keys])[:-1])
+        codes, uncoded, totals = zip(*(unpack(parcel.as_py()) for parcel in messages["parcel"]))
+        totals = [amounts.reshape(-1, len(part)) for amounts, part in zip(totals, codes)]
+        distinct, places = self.shorthand.enumerate(np.concatenate(codes), np.concatenate(uncoded))
+        places = np.split(places, np.cumsum([len(part) for part in codes])[:-1])
         sums = np.zeros((len(distinct), len(totals[0])), np.int64)
         for part, amounts in zip(places, totals, strict=True):
             sums[part] += amounts.T

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+from newsdesk.llm.arrays import enumerate_values
+
 _HEADER = "<BQQ"
 
 
@@ -20,7 +22,7 @@ def pack(*arrays: np.ndarray) -> bytes:
         bits = np.ravel(array).astype(np.int64, copy=False).view(np.uint64)
         width = np.min_scalar_type(bits.max(initial=0)).itemsize
         planes = bits.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-        content = zstandard.compress(planes.tobytes(), 1)
+        content = zstandard.compress(planes.copy().tobytes(), 1)
         parts += [struct.pack(_HEADER, width, len(bits), len(content)), content]
     return b"".join(parts)
 
@@ -50,7 +52,10 @@ class Shorthand:
         """Each hash's code, or 0 if it has none."""
         return pc.index_in(pa.array(hashes), pa.array(self._common)).fill_null(-1).to_numpy() + 1
 
-    def restore(self, codes: np.ndarray, uncoded: np.ndarray) -> np.ndarray:
-        hashes = np.append(0, self._common)[codes]
-        hashes[codes == 0] = uncoded
-        return hashes
+    def enumerate(self, codes: np.ndarray, uncoded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes behind the codes, in a fixed order, and each one's place there."""
+        used = np.bincount(codes, minlength=len(self._common) + 1)[1:] > 0
+        places = np.append(0, np.cumsum(used) - 1).astype(np.int32)[codes]
+        rare, rare_places = enumerate_values(uncoded)
+        places[codes == 0] = rare_places + used.sum()
+        return np.concatenate([self._common[used], rare]), places

@@ -130,24 +130,25 @@ class Level:
 class Franchise:
     """The levels of one shard, from the empty context down, first seated at one table per dish.
 
-    ``words`` holds each event's word and then its context, nearest word first. ``split_keys`` are
-    the n-grams whose events are spread over several shards.
+    ``words`` holds the events' words and then those of their contexts, nearest first, each as the
+    distinct hashes and every event's place among them. ``split_keys`` are the n-grams whose events
+    are spread over several shards.
     """
 
     def __init__(
         self,
-        words: Sequence[np.ndarray],
+        words: Sequence[tuple[np.ndarray, np.ndarray]],
         trains: np.ndarray,
         priors: Sequence[Prior],
         split_keys: np.ndarray,
     ):
-        dish_keys, self.dish_of_event = enumerate_values(words[0])
+        dish_keys, self.dish_of_event = words[0]
         contexts = np.zeros(1, np.int64)
         restaurant = parent = np.zeros(len(dish_keys), np.int32)
         self.levels: list[Level] = []
         for depth, prior in enumerate(priors):
             if depth:
-                names, earlier = enumerate_values(words[depth])
+                names, earlier = words[depth]
                 pairs = self.dish_of_event * np.int64(len(names)) + earlier
                 pairs, self.dish_of_event = enumerate_values(pairs)
                 parent, earlier = (part.astype(np.int32) for part in np.divmod(pairs, len(names)))

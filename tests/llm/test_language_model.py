@@ -77,7 +77,8 @@ def test_seating_whole_dishes_agrees_with_moving_one_customer_at_a_time():
     words = [text[2:], text[1:-1], text[:-2]]
     events = [((near, far), word) for word, near, far in zip(*(part.tolist() for part in words))]
     slow = OneByOne(THREE_LEVELS, len(set(words[0])) + 1)
-    fast = Franchise(words, np.ones(40, bool), THREE_LEVELS, np.zeros(0, np.int64))
+    numbered = [np.unique(column, return_inverse=True) for column in words]
+    fast = Franchise(numbered, np.ones(40, bool), THREE_LEVELS, np.zeros(0, np.int64))
     fast.learn_totals(fast.own_totals())
     for event in events:
         slow.add(*event)
