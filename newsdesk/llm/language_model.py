@@ -25,7 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import Ragged, enumerate_values, is_among, places_by_value, text_chunks
+from newsdesk.llm.arrays import (
+    Ragged,
+    enumerate_values,
+    is_among,
+    places_by_value,
+    scramble,
+    text_chunks,
+)
+from newsdesk.llm.columns import type_of
 from newsdesk.llm.parcels import Shorthand, pack, unpack
 from newsdesk.llm.restaurants import Franchise, Prior, ngram_keys
 from newsdesk.llm.word_hashes import extend_hashes, split_words
@@ -49,6 +57,9 @@ MAX_SPREAD_NGRAMS = 500_000
 # Stand-ins for the hashes of a text's start and end.
 _START, _END = 2, 3
 
+# Parts of a document's log probability travel as whole multiples of this.
+_SCORE_UNIT = -(2.0**-32)
+
 _MESSAGES = "shard INT, bucket INT, parcel BINARY"
 _SCORES = "row_key BIGINT, tokens BIGINT, unknown BIGINT, base_score DOUBLE, score DOUBLE"
 
@@ -91,13 +102,12 @@ def score_texts(
     held_out = F.coalesce(held_out, F.lit(False))
     texts = docs.select(
         F.col(id_col).alias("id"),
-        F.xxhash64(id_col, text_col, held_out).alias("row_key"),
+        _row_key(docs, id_col, F.col(text_col), held_out).alias("row_key"),
         held_out.alias("held_out"),
         F.col(text_col).alias("text"),
     )
     job = _plan_job(texts, tuple(priors), sampling, shard_tokens)
-    parts = job.run(texts.drop("id"))
-    sums = parts.groupBy("row_key").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+    sums = job.run(texts.drop("id"))
     return (
         texts.groupBy("row_key", "id", "held_out")
         .agg(F.count("*").alias("copies"))
@@ -115,6 +125,14 @@ def score_texts(
     )
 
 
+def _row_key(docs: DataFrame, id_col: str, *content: Column) -> Column:
+    """What a row goes by. Ids pack far tighter than hashes, so they serve if they tell rows apart."""
+    if type_of(docs, id_col) in ("int", "bigint"):
+        if docs.agg(F.count_distinct(id_col) == F.count("*")).first()[0]:
+            return F.col(id_col).cast("long")
+    return F.xxhash64(id_col, *content)
+
+
 def _tokens(chunk: pa.RecordBatch, order: int) -> tuple[Ragged, list[np.ndarray]]:
     """Each text's tokens, and for all tokens the word and those before it, nearest first."""
     words = split_words(Ragged.from_texts(chunk["text"])).hashes
@@ -179,7 +197,7 @@ class _Job:
     shorthand: Shorthand
 
     def run(self, texts: DataFrame) -> DataFrame:
-        """Each shard's part of the sums of each document."""
+        """The sums over the tokens of each row key."""
         shards = texts.mapInArrow(self._deal_tokens, "shard INT, parcel BINARY").groupBy("shard")
 
         def answered(messages: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -192,7 +210,8 @@ class _Job:
         messages = shards.applyInArrow(lambda tokens: self._first_seating(tokens), _MESSAGES)
         for number in range(self.sampling.rounds):
             messages = answered(messages, partial(self._round, number), _MESSAGES)
-        return answered(messages, self._score, _SCORES)
+        parts = answered(messages, self._score, _MESSAGES)
+        return parts.groupBy("bucket").applyInArrow(_document_sums, _SCORES)
 
     def _deal_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
@@ -227,18 +246,22 @@ class _Job:
         return self._messages(tokens, franchise, snapshots)
 
     def _score(self, tokens: pa.Table, inbox: pa.Table) -> pa.Table:
+        """Send each document's bucket the shard's part of the document's sums."""
         franchise, row_keys, lengths = self._open(tokens)
         summed = sum(seated.probabilities() for seated in self._seatings(franchise, inbox))
         counts = franchise.word_counts()
         outcomes = self.train_tokens + BASELINE_SMOOTHING * (franchise.vocabulary + 1)
-        by_dish = {
-            "unknown": (counts == 0).astype(np.int64),
-            "base_score": np.log10((counts + BASELINE_SMOOTHING) / outcomes),
-            "score": np.log10(summed / self.sampling.samples),
-        }
         starts, dishes = np.cumsum(lengths) - lengths, franchise.dish_of_event
-        sums = {name: np.add.reduceat(values[dishes], starts) for name, values in by_dish.items()}
-        return pa.table({"row_key": row_keys, "tokens": lengths, **sums})
+        columns = [row_keys, lengths, np.add.reduceat((counts == 0)[dishes], starts)]
+        for chances in ((counts + BASELINE_SMOOTHING) / outcomes, summed / self.sampling.samples):
+            logs = np.add.reduceat(np.log10(chances)[dishes], starts)
+            columns.append(np.rint(logs / _SCORE_UNIT))
+        order = np.argsort(row_keys)
+        parcels = {
+            bucket: pack(*(column[order[places]] for column in columns))
+            for bucket, places in places_by_value(scramble(row_keys[order]) % self.shards)
+        }
+        return _message_table([0] * len(parcels), list(parcels), list(parcels.values()))
 
     def _route(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """Each token's shard, by as few of the columns as make a key that is not too common."""
@@ -296,6 +319,22 @@ class _Job:
             yield franchise
 
 
+def _document_sums(messages: pa.Table) -> pa.Table:
+    parts = (unpack(parcel.as_py()) for parcel in messages["parcel"])
+    row_keys, *amounts = map(np.concatenate, zip(*parts))
+    row_keys, rows = enumerate_values(row_keys)
+    tokens, unknown, base_score, score = (np.bincount(rows, column) for column in amounts)
+    return pa.table(
+        {
+            "row_key": row_keys,
+            "tokens": tokens.astype(np.int64),
+            "unknown": unknown.astype(np.int64),
+            "base_score": base_score * _SCORE_UNIT,
+            "score": score * _SCORE_UNIT,
+        }
+    )
+
+
 def _snapshot(franchise: Franchise) -> tuple[bytes, np.ndarray]:
     return pack(*franchise.seating()), franchise.own_totals()
 
