@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +93,7 @@ class JaccardJoin:
 
         These are the smallest id with the same set, and the smallest that links lead to.
         """
-        sets = self._classified_sets().select("digest", "first", "leader")
+        sets = self._classified_sets.select("digest", "first", "leader")
         return self._rows.join(sets, "digest", "left").select(
             F.col("id").alias(self._id_col),
             F.col("size").alias("n_shingles"),
@@ -109,16 +110,17 @@ class JaccardJoin:
             return {"a": ends[0], "b": ends[1], "similarity": similarity}
 
         everyone = self._memberships().withColumn("seeker", F.lit(True))
-        pairs = self._compare(everyone, each_once, "a BIGINT, b BIGINT, similarity DOUBLE").distinct()
+        schema = "a BIGINT, b BIGINT, similarity DOUBLE"
+        pairs = self._compare(everyone, each_once, schema).distinct()
         for end in "ab":
             pairs = pairs.join(self._sets.select("node", "first.id").toDF(end, f"{end}_id"), end)
-        ids = ("a_id", "b_id")
-        return pairs.select(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b"), "similarity")
+        ids = F.array_sort(F.array("a_id", "b_id"))
+        return pairs.select(ids[0].alias("id_a"), ids[1].alias("id_b"), "similarity")
 
     def deduplicated(self) -> DataFrame:
         """One row of each class, with all its columns: that with the smallest id, nulls last."""
         key = spare_name(self._docs, "row_key")
-        leaders = self._classified_sets().select("digest", F.col("leader.key").alias("leader"))
+        leaders = self._classified_sets.select("digest", F.col("leader.key").alias("leader"))
         kept = store_narrow(
             self._rows.join(leaders, "digest", "left")
             .where(F.col("key") == F.coalesce("leader", "key"))
@@ -157,7 +159,7 @@ class JaccardJoin:
         return F.expr(f"(size * {numerator} + {denominator - 1}) DIV {denominator}")
 
     def _undecided_sets(self, rows: DataFrame) -> DataFrame:
-        """``(node, key)`` of the sets whose prefix the private ones among ``tokens`` do not fill."""
+        """``(node, key)`` of the sets whose private ``tokens`` do not fill their prefix."""
         private = (
             rows.select(F.col("digest.high").alias("holder"), F.explode("tokens").alias("token"))
             .groupBy("token")
@@ -186,11 +188,12 @@ class JaccardJoin:
             .where(F.col("holders") > 1)
         )
         ordered = F.sort_array(F.collect_list(F.struct("holders", "group", "token")))
+        typicality = F.sum("holders") / F.col("size")
         with staged(shared) as counts:
             return store_scratch(
                 uses.join(counts, "token")
                 .groupBy("node", "size")
-                .agg(ordered.alias("shared"), (F.sum("holders") / F.col("size")).alias("typicality"))
+                .agg(ordered.alias("shared"), typicality.alias("typicality"))
                 .withColumn("reach", (F.size("shared") - self._least_overlap() + 1).cast("int"))
                 .where(F.col("reach") > 0)
                 .select(
@@ -206,6 +209,7 @@ class JaccardJoin:
             F.explode("groups").alias("group"), "node", "size", "typicality"
         )
 
+    @cached_property
     def _classified_sets(self) -> DataFrame:
         """The distinct sets, each with the ``first`` row of its class as ``leader``."""
 
@@ -237,7 +241,7 @@ class JaccardJoin:
         return store_narrow(sets, "classified_sets")
 
     def _compare(self, members: DataFrame, report: Callable[..., dict], schema: str) -> DataFrame:
-        """Compare each group's seekers with all of its members, and ``report`` each tile's links."""
+        """Compare each group's seekers with all its members, and ``report`` each tile's links."""
         threshold = self._threshold
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,12 +251,13 @@ class JaccardJoin:
                     yield pa.record_batch(report(tile, a, b, similarity))
 
         orders = (F.col("tokens"), F.reverse("tokens"), F.sort_array("tokens"))
+        prefixes = {name: F.slice(order, 1, "reach") for name, order in zip(_PREFIXES, orders)}
         return (
             _tiles(members)
             .join(self._candidates.select("node", "size", "reach", "tokens"), "node")
             .repartition(*_TILE)
             .sortWithinPartitions(*_TILE)
-            .withColumns({name: F.slice(order, 1, "reach") for name, order in zip(_PREFIXES, orders)})
+            .withColumns(prefixes)
             .mapInArrow(compare, schema)
         )
 

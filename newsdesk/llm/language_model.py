@@ -98,6 +98,9 @@ def score_texts(
     ``held_out`` is false. Rows without an id are scored like any other, and a repeated row is
     learned from and returned as often as it occurs. Other columns are ignored, and no rows give
     no rows. Words are compared by 64-bit hashes.
+
+    A task needs about 120 bytes for each of ``shard_tokens``. For a corpus of terabytes, raise
+    that number as far as memory allows: fewer shards exchange fuller parcels.
     """
     held_out = F.coalesce(held_out, F.lit(False))
     texts = docs.select(
@@ -126,7 +129,7 @@ def score_texts(
 
 
 def _row_key(docs: DataFrame, id_col: str, *content: Column) -> Column:
-    """What a row goes by. Ids pack far tighter than hashes, so they serve if they tell rows apart."""
+    """What a row goes by. Ids pack tighter than hashes, so they serve if they tell rows apart."""
     if type_of(docs, id_col) in ("int", "bigint"):
         if docs.agg(F.count_distinct(id_col) == F.count("*")).first()[0]:
             return F.col(id_col).cast("long")
@@ -136,7 +139,8 @@ def _row_key(docs: DataFrame, id_col: str, *content: Column) -> Column:
 def _tokens(chunk: pa.RecordBatch, order: int) -> tuple[Ragged, list[np.ndarray]]:
     """Each text's tokens, and for all tokens the word and those before it, nearest first."""
     words = split_words(Ragged.from_texts(chunk["text"])).hashes
-    tokens = Ragged.from_lengths(np.insert(words.values, words.offsets[1:], _END), words.lengths + 1)
+    with_ends = np.insert(words.values, words.offsets[1:], _END)
+    tokens = Ragged.from_lengths(with_ends, words.lengths + 1)
     columns = [tokens.values]
     for _ in range(order - 1):
         columns.append(np.roll(columns[-1], 1))
@@ -148,16 +152,19 @@ def _plan_job(
     texts: DataFrame, priors: tuple[Prior, ...], sampling: Sampling, shard_tokens: int
 ) -> _Job:
     """Count the tokens, and find the common n-grams, which decide only where tokens are sent."""
+    names = ["length", "key", "uses"]
 
     def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
             tokens, words = _tokens(chunk, len(priors))
             held_out = chunk["held_out"].to_numpy(zero_copy_only=False).astype(np.int64)
+            # Under length 0 go the numbers of tokens, by whether they are held out.
             reports = [(held_out, tokens.lengths), *map(_repeated, ngram_keys(words))]
             for length, (keys, uses) in enumerate(reports):
-                yield pa.record_batch({"length": np.full(len(keys), length), "key": keys, "uses": uses})
+                yield pa.record_batch([np.full(len(keys), length), keys, uses], names)
 
-    reported = texts.select("held_out", "text").mapInArrow(census, "length LONG, key LONG, uses LONG")
+    schema = ", ".join(f"{name} BIGINT" for name in names)
+    reported = texts.select("held_out", "text").mapInArrow(census, schema)
     with staged(reported.groupBy("length", "key").agg(F.sum("uses").alias("uses"))) as counts:
 
         def commonest(condition: Column, limit: int) -> np.ndarray:
@@ -170,6 +177,7 @@ def _plan_job(
             priors=priors,
             sampling=sampling,
             shards=max(math.ceil(sum(tokens_by_held_out.values()) / shard_tokens), 1),
+            chunk_bytes=CHUNK_BYTES * max(shard_tokens // SHARD_TOKENS, 1),
             train_tokens=tokens_by_held_out.get(0, 0),
             spread=commonest(crowding, MAX_SPREAD_NGRAMS),
             shorthand=Shorthand(commonest(F.col("length") == 1, Shorthand.CODES)),
@@ -192,6 +200,7 @@ class _Job:
     priors: tuple[Prior, ...]
     sampling: Sampling
     shards: int
+    chunk_bytes: int
     train_tokens: int
     spread: np.ndarray
     shorthand: Shorthand
@@ -200,21 +209,22 @@ class _Job:
         """The sums over the tokens of each row key."""
         shards = texts.mapInArrow(self._deal_tokens, "shard INT, parcel BINARY").groupBy("shard")
 
-        def answered(messages: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+        # Spark would take a method's ``self`` for a wish to be given the key, hence the lambdas.
+        def answered(messages: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
             answers = messages.groupBy("bucket").applyInArrow(
                 lambda bucket: self._add_up(bucket), _MESSAGES
             )
             both = shards.cogroup(answers.groupBy("shard"))
-            return both.applyInArrow(lambda tokens, inbox: step(tokens, inbox), schema)
+            return both.applyInArrow(lambda tokens, inbox: step(tokens, inbox), _MESSAGES)
 
         messages = shards.applyInArrow(lambda tokens: self._first_seating(tokens), _MESSAGES)
         for number in range(self.sampling.rounds):
-            messages = answered(messages, partial(self._round, number), _MESSAGES)
-        parts = answered(messages, self._score, _MESSAGES)
+            messages = answered(messages, partial(self._round, number))
+        parts = answered(messages, self._score)
         return parts.groupBy("bucket").applyInArrow(_document_sums, _SCORES)
 
     def _deal_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, CHUNK_BYTES):
+        for chunk in text_chunks(batches, self.chunk_bytes):
             tokens, words = _tokens(chunk, len(self.priors))
             row_keys, doc = chunk["row_key"].to_numpy(), tokens.owners
             trains = ~chunk["held_out"].to_numpy(zero_copy_only=False)

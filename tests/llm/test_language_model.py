@@ -96,12 +96,11 @@ def test_seating_whole_dishes_agrees_with_moving_one_customer_at_a_time():
 def test_probabilities_sum_to_one_with_a_hot_phrase_over_many_shards(spark):
     rng = random.Random(0)
     docs = [(n, prose(rng, 30, 6) + " w1" * 20, False) for n in range(60)]
-    # Each probe's probability is that of its word after "w1", times that of the end after the word.
     words = ["w1", "w2", "w3", "w4", "w5", "unseen"]
     probes = ["", *words, *(f"{a} {b}" for a in words for b in words)]
     docs += [(100 + n, text, True) for n, text in enumerate(probes)]
-    scored = score_texts(frame(spark, docs, f"{TEXTS}, test BOOLEAN"), F.col("test"), shard_tokens=400)
-    rows = scored.collect()
+    table = frame(spark, docs, f"{TEXTS}, test BOOLEAN")
+    rows = score_texts(table, F.col("test"), shard_tokens=400).collect()
     assert_rows(spark.createDataFrame(rows).select(COUNTED), counted_rows(docs))
     chance = {probes[row["doc_id"] - 100]: 10 ** row["score"] for row in rows if row["held_out"]}
     # With one word of context, these give the chance of every text, and all must add up to 1.
