@@ -7,11 +7,11 @@ import math
 import numpy as np
 import pytest
 
-from newsdesk.llm import embedding_dedup
+from newsdesk.llm import embedding_dedup, queries
 from newsdesk.llm.embedding_dedup import near_duplicate_vectors
 from newsdesk.llm.lattice import STEPS, LatticeHash, nearest_points, visits
-from tests.llm.support import VECTORS, smallest_reachable
-from tests.support import assert_rows, frame
+from tests.llm.support import VECTORS, smallest_reachable, table_rows
+from tests.support import assert_rows, data_dir, frame
 
 
 def units(vectors: np.ndarray) -> np.ndarray:
@@ -25,6 +25,15 @@ def turned(rng: np.random.Generator, vectors: np.ndarray, cosine: float) -> np.n
     return cosine * vectors + math.sqrt(1 - cosine**2) * away
 
 
+def from_all_pairs(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
+    """The exact result for vectors whose ids are their places."""
+    exact = units(vectors.astype(float))
+    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    smallest = smallest_reachable(range(len(exact)), np.argwhere(linked).tolist())
+    return [(n, int(linked[n].sum()), least, least == n) for n, least in smallest.items()]
+
+
 def test_decoding_finds_the_nearest_lattice_point():
     points = np.random.default_rng(0).normal(0, 3, (5_000, 8))
     found = nearest_points(points)
@@ -57,14 +66,8 @@ def test_pairs_chains_and_a_crowd_in_small_tiles(spark, monkeypatch):
     vectors = np.vstack([singles, chain, crowd, crowd[[0] * 30], near, not_quite])
     vectors = rng.permutation(vectors).astype(np.float32)
     labels = (rng.random(len(vectors)) < 0.1).astype(int)
-
-    exact = units(vectors.astype(float))
-    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels)
-    np.fill_diagonal(linked, False)
-    smallest = smallest_reachable(range(len(exact)), np.argwhere(linked).tolist())
-    expected = [(n, int(linked[n].sum()), least, least == n) for n, least in smallest.items()]
     rows = frame(spark, zip(range(len(vectors)), vectors, labels), VECTORS)
-    assert_rows(near_duplicate_vectors(rows, recall=1 - 1e-9), expected)
+    assert_rows(near_duplicate_vectors(rows, recall=1 - 1e-9), from_all_pairs(vectors, labels))
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -78,3 +81,10 @@ def test_odd_rows_and_clashing_columns(spark):
     table = frame(spark, [(*row, 0, 0) for row in rows], f"{VECTORS}, id INT, kept INT")
     assert_rows(near_duplicate_vectors(table), expected)
     assert near_duplicate_vectors(table.limit(0)).isEmpty()
+
+
+def test_the_query_matches_all_pairs(spark):
+    rows = sorted(table_rows("sf0.01", "embeddings"), key=lambda row: row["vec_id"])
+    columns = (np.array([row[name] for row in rows]) for name in ("embedding", "label"))
+    found = queries.similar_embedding_classes(spark, data_dir("sf0.01"))
+    assert_rows(found, from_all_pairs(*columns))
