@@ -128,6 +128,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         starts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would otherwise keep all that it once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(

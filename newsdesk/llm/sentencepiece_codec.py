@@ -101,6 +101,7 @@ class Codec:
 
     def __init__(self, model_content: bytes):
         self._content = model_content
+        self._memo = SegmentMemo()
 
     @cached_property
     def model(self) -> PieceModel:
@@ -114,10 +115,6 @@ class Codec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
-    @cached_property
-    def _memo(self) -> SegmentMemo:
-        return SegmentMemo(self._encode_segments)
-
     @cached_property
     def _surfaces(self) -> pa.LargeBinaryArray:
         """What each id spells, followed by what each spells at the start of a text."""
@@ -133,7 +130,8 @@ class Codec:
         """Each text's ids, and whether the sentencepiece library agrees with them."""
         # With a space before each text, every segment starts with one that the marker replaces.
         spaced = Ragged.from_texts(pc.binary_replace_slice(texts, 0, 0, " "))
-        rows = self._memo.look_up(spaced, self._spaces_between_words(spaced.values))
+        cuts = self._spaces_between_words(spaced.values)
+        rows = self._memo.look_up(spaced, cuts, self._encode_segments)
         disputed = self._memo.results["disputed"].to_numpy(zero_copy_only=False)
         return self._memo.ids(rows), pa.array(rows.where(disputed[rows.values]).lengths == 0)
 

@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 from newsdesk.llm.arrays import Ragged
 
 # A task encodes this much text at a time, and forgets its segments once they outgrow the memo.
-CHUNK_BYTES = 2**23
-MEMO_BYTES = 2**24
+CHUNK_BYTES = 2**21
+MEMO_BYTES = 2**23
 
 SEGMENTS_PER_CALL = 2**13
 
@@ -45,30 +45,35 @@ def id_rows(rows: Sequence[Sequence[int]]) -> Ragged:
 
 
 class SegmentMemo:
-    """Remembers what ``encode`` makes of segments: a row each, with ``ids`` and anything else."""
+    """Remembers what an encoder made of segments: a row each, with ``ids`` and anything else."""
 
-    def __init__(self, encode: Callable[[pa.LargeStringArray], pa.RecordBatch]):
-        self._encode = encode
+    def __init__(self):
         self._known = pa.array([], pa.large_string())
-        self.results = encode(self._known)
+        self.results: pa.RecordBatch | None = None
 
-    def look_up(self, texts: Ragged, cuts: np.ndarray) -> Ragged:
+    def look_up(
+        self, texts: Ragged, cuts: np.ndarray, encode: Callable[[pa.Array], pa.RecordBatch]
+    ) -> Ragged:
         """The rows of ``results`` for each text's segments, which begin where ``cuts`` is true."""
-        if self._known.nbytes > MEMO_BYTES:
-            self._known, self.results = self._known[:0], self.results[:0]
+        if self.results is None or self._known.nbytes > MEMO_BYTES:
+            self._known = self._known[:0]
+            self.results = encode(self._known)
         cuts = np.append(cuts, True)
         cuts[texts.offsets] = True
-        bounds, known = np.flatnonzero(cuts), len(self._known)
-        numbered = pc.dictionary_encode(
-            pa.concat_arrays([self._known, Ragged(texts.values, bounds).to_texts()])
-        )
-        self._known = numbered.dictionary
-        news = [
-            self._encode(self._known.slice(start, SEGMENTS_PER_CALL))
-            for start in range(known, len(self._known), SEGMENTS_PER_CALL)
-        ]
-        self.results = pa.concat_batches([self.results, *news])
-        return Ragged(numbered.indices[known:].to_numpy(), np.searchsorted(bounds, texts.offsets))
+        bounds = np.flatnonzero(cuts)
+        numbered = pc.dictionary_encode(Ragged(texts.values, bounds).to_texts())
+
+        # The known segments are sought among the present ones, which makes the smaller hash table.
+        places = pc.index_in(self._known, numbered.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(numbered.dictionary), -1, np.int32)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = numbered.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        starts = range(0, len(new), SEGMENTS_PER_CALL)
+        encoded = (encode(new.slice(start, SEGMENTS_PER_CALL)) for start in starts)
+        self.results = pa.concat_batches([self.results, *encoded])
+        self._known = pa.concat_arrays([self._known, new])
+        return Ragged(rows[numbered.indices.to_numpy()], np.searchsorted(bounds, texts.offsets))
 
     def ids(self, rows: Ragged) -> Ragged:
         """The ids of each text, from what the last ``look_up`` returned."""
@@ -88,10 +93,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._added_tokens = self._tokenizer.get_added_tokens_decoder().values()
         self._token_bytes = _byte_level_sizes(json.loads(definition))
-        self._memo = SegmentMemo(self._encode_segments)
+        self._memo = SegmentMemo()
 
     def encode(self, texts: Ragged) -> Ragged:
-        return self._memo.ids(self._memo.look_up(texts, self._cuts(texts.values)))
+        rows = self._memo.look_up(texts, self._cuts(texts.values), self._encode_segments)
+        return self._memo.ids(rows)
 
     def _cuts(self, content: np.ndarray) -> np.ndarray:
         """Outside added tokens, a text always splits where white space begins or letters end."""
