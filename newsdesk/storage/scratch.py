@@ -110,8 +110,7 @@ def clustered(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
     A written copy stands behind the cache, to restore the partitions of a lost executor.
     """
     with staged(df) as stored:
-        # A join would shuffle the cache again if it had fewer partitions than the session asks for.
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = max(len(stored.inputFiles()), df.sparkSession.sparkContext.defaultParallelism)
         cached = stored.repartition(parts, *keys).sortWithinPartitions(*keys).persist()
         try:
             # The planner trusts a cache's partitioning only once it is filled.
