@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from newsdesk.llm.arrays import Ragged, sorted_groups, text_chunks
 from newsdesk.llm.columns import FINGERPRINT_TYPE, fingerprint, spare_name
 from newsdesk.llm.links import local_roots, smallest_in_class
+from newsdesk.llm.settings import use_small_batches
 from newsdesk.llm.shingles import overlaps, set_digests, shingle_sets
 from newsdesk.operators.joins import broadcast_if_small
 from newsdesk.storage.scratch import staged, store_narrow, store_scratch
@@ -76,6 +77,7 @@ class JaccardJoin:
         self._shingle_words = shingle_words
         self._threshold = Fraction(threshold).limit_denominator(10**6)
 
+        use_small_batches(docs.sparkSession)
         texts = docs.select(
             self._key.alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
         )

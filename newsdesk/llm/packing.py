@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from newsdesk.llm.arrays import Ragged, ranges, text_chunks
 from newsdesk.llm.columns import type_of
 from newsdesk.llm.packing_plan import Placement, plan_packing
+from newsdesk.llm.settings import use_small_batches
 from newsdesk.llm.token_ids import CHUNK_BYTES, TextEncoder, use_threads
 from newsdesk.storage.scratch import store_scratch
 
@@ -49,6 +50,7 @@ def pack_documents(
     no id. Pieces of equal length are told apart by id and content, so the result does not depend
     on row order. Other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     pieces = store_scratch(_cut_into_pieces(texts, tokenizer_path, end_id, capacity), "pieces")
     counts = np.zeros(capacity + 1, np.int64)

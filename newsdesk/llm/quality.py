@@ -19,6 +19,7 @@ from newsdesk.llm.arrays import Ragged, text_chunks
 from newsdesk.llm.attention import AttentionModel
 from newsdesk.llm.columns import type_of
 from newsdesk.llm.passages import FEATURES, PASSAGE_BYTES, describe_passages
+from newsdesk.llm.settings import use_small_batches
 from newsdesk.storage.scratch import staged
 
 MAX_TRAINING_DOCUMENTS = 10_000
@@ -89,6 +90,7 @@ def score_quality(
     Repeated rows and rows without an id are scored like any other. A score of exactly 0.5
     predicts 1. Other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +107,7 @@ def score_quality(
 
 def keep_accepted(docs: DataFrame, model: AttentionModel, text_col: str = "text") -> DataFrame:
     """The rows, with all their columns, for which ``score_quality`` predicts 1."""
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
