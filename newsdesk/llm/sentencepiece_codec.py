@@ -22,13 +22,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from newsdesk.llm.arrays import Ragged, text_chunks
+from newsdesk.llm.character_map import CharacterMap
 from newsdesk.llm.columns import type_of
 from newsdesk.llm.sentencepiece_model import MARKER, PieceModel
 from newsdesk.llm.token_ids import CHUNK_BYTES, SegmentMemo, id_rows, plain_characters, use_threads
 
-# Results leave a task in batches for about this much text.
-RESULT_BYTES = 2**20
-
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -57,10 +55,12 @@ def encode_texts(
         codec = Codec(content)
         for chunk in text_chunks(batches, CHUNK_BYTES):
             ids, parity = codec.encode(chunk["text"])
-            encoded = chunk.append_column("ids", ids.to_lists()).append_column("parity", parity)
-            for part in text_chunks([encoded], RESULT_BYTES):
-                restored = pc.equal(codec.decode(Ragged.from_lists(part["ids"])), part["text"])
-                yield part.drop_columns("text").append_column("round_trip", restored)
+            yield (
+                chunk.drop_columns("text")
+                .append_column("ids", ids.to_lists())
+                .append_column("parity", parity)
+                .append_column("round_trip", pc.equal(codec.decode(ids), chunk["text"]))
+            )
 
     schema = f"id {type_of(texts, 'id')}, ids ARRAY<INT>, parity BOOLEAN, round_trip BOOLEAN"
     return texts.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
@@ -111,6 +111,10 @@ class Codec:
     def tokenizer(self) -> Tokenizer:
         return self.model.tokenizer()
 
+    @cached_property
+    def _character_map(self) -> CharacterMap:
+        return CharacterMap(self.model.character_map)
+
     @cached_property
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
@@ -153,7 +157,8 @@ class Codec:
 
     def _encode_segments(self, segments: pa.LargeStringArray) -> pa.RecordBatch:
         words = pc.utf8_slice_codeunits(segments, 1).to_numpy(zero_copy_only=False).tolist()
-        encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        mapped = list(map(self._character_map.apply, words)) if self.model.character_map else words
+        encodings = self.tokenizer.encode_batch_fast(mapped, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         disputed = map(operator.ne, ids, self._original.encode(words, num_threads=1))
         return pa.record_batch(

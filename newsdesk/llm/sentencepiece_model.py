@@ -80,7 +80,10 @@ class PieceModel:
         ]
 
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer that gives the model's ids. Names of control pieces are ordinary text."""
+        """A tokenizer that gives the model's ids for text that has been through its character map.
+
+        Names of control pieces are ordinary text.
+        """
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
         if self.algorithm == UNIGRAM and self.byte_fallback:
@@ -90,8 +93,6 @@ class PieceModel:
         return tokenizer
 
     def _normalizers(self) -> Iterator[normalizers.Normalizer]:
-        if self.character_map:
-            yield normalizers.Precompiled(self.character_map)
         if self.squeeze_spaces:
             yield normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), "")
         if self.dummy_prefix:

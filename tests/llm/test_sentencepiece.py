@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import normalizers
 
 from newsdesk.llm import queries
@@ -31,7 +31,9 @@ def field(number: int, value: int | float | bytes) -> bytes:
     return varint(number * 8) + varint(value)
 
 
-def unigram_model(dummy_prefix: bool, squeeze_spaces: bool, byte_fallback: bool) -> bytes:
+def unigram_model(
+    dummy_prefix: bool, squeeze_spaces: bool, byte_fallback: bool, character_map: bytes = b""
+) -> bytes:
     """A small model written by hand, with arbitrary scores."""
     rng = random.Random(0)
     texts = "▁ ▁▁ t h e w o r d s . ▁the the ▁word or rd ▁t he é ▁é 1 12".split()
@@ -42,7 +44,7 @@ def unigram_model(dummy_prefix: bool, squeeze_spaces: bool, byte_fallback: bool)
         [
             *(field(1, field(1, p.encode()) + field(2, s) + field(3, k)) for p, s, k in pieces),
             field(2, field(35, byte_fallback)),
-            field(3, field(3, dummy_prefix) + field(4, squeeze_spaces)),
+            field(3, field(2, character_map) + field(3, dummy_prefix) + field(4, squeeze_spaces)),
         ]
     )
 
@@ -72,6 +74,18 @@ def test_a_unigram_model_is_rebuilt(options):
     assert_same_as_the_original(unigram_model(*options))
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+def test_a_character_map_is_rebuilt(rule):
+    rules_alone = SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
+    character_map = PieceModel.parse(field(1, field(1, b"a")) + rules_alone).character_map
+    content = unigram_model(True, True, True, character_map)
+    original, codec = SentencePieceProcessor(model_proto=content), Codec(content)
+    texts = ["ｔｈｅ ﬁrst Word", "the\xa0word\u2003①²", "e\u0301 the\tword\n", "ﾊﾟﾝ ㍿ ß", " \n "]
+    texts += awkward_texts(0)
+    ids, parity = codec.encode(pa.array(texts))
+    assert ids.to_lists().to_pylist() == original.encode(texts) and parity.false_count == 0
+
+
 def test_any_ids_decode_as_in_the_original(model_path):
     rng = random.Random(0)
     bodies = [[rng.randrange(3, rng.choice([300, 32_000])) for _ in range(6)] for _ in range(500)]
