@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -121,6 +123,16 @@ def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(values[order[start]]), order[start:end]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Workers outlive their tasks, and would otherwise keep all that any stage once needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into chunks with about ``size`` bytes of ``text``."""
     for batch in batches:
@@ -128,8 +140,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         starts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
-        # Workers outlive their tasks, and Arrow would otherwise keep all that it once needed.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def sorted_groups(
@@ -149,3 +160,4 @@ def sorted_groups(
             pending_key = key
     if pending:
         yield pa.concat_batches(pending)
+    release_memory()

@@ -18,10 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from newsdesk.llm.arrays import Ragged
+from newsdesk.llm.arrays import Ragged, release_memory
 
 # A task encodes this much text at a time, and forgets its segments once they outgrow the memo.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 MEMO_BYTES = 2**23
 
 SEGMENTS_PER_CALL = 2**13
@@ -88,12 +88,13 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        self._token_bytes = _byte_level_sizes(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added_tokens = self._tokenizer.get_added_tokens_decoder().values()
-        self._token_bytes = _byte_level_sizes(json.loads(definition))
         self._memo = SegmentMemo()
+        release_memory()
 
     def encode(self, texts: Ragged) -> Ragged:
         rows = self._memo.look_up(texts, self._cuts(texts.values), self._encode_segments)
