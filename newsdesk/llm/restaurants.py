@@ -16,12 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from newsdesk.llm.arrays import enumerate_values, is_among, places_by_value, ranges, scramble
+from newsdesk.llm.arrays import enumerate_values, is_among, places_by_value, scramble
+from newsdesk.llm.table_counts import draw_by_rejection
 from newsdesk.llm.word_hashes import extend_hashes
 
-# The customers of a more popular dish are seated in parties of at most this many. Each party
-# needs a table of its own, which adds less than one table per party to the exact number.
-PARTY_SIZE = 512
+# Up to this many customers, the weights of a dish's seatings are looked up. A more popular dish
+# is drawn from the same distribution by ``table_counts``, which computes the few that it needs.
+TABULATED_CUSTOMERS = 512
+_LOG_STIRLING: dict[float, np.ndarray] = {}
 
 # A word that is split among shards counts towards the vocabulary in parts of this denominator.
 _WHOLE_WORD = 2**24
@@ -52,9 +54,9 @@ def ngram_keys(words: Sequence[np.ndarray]) -> list[np.ndarray]:
 
 def log_stirling_numbers(discount: float) -> np.ndarray:
     """At ``[c, t]``, the log of the total weight of all seatings of c customers at t tables."""
-    logs = np.full((PARTY_SIZE + 1, PARTY_SIZE + 1), -np.inf)
+    logs = np.full((TABULATED_CUSTOMERS + 1, TABULATED_CUSTOMERS + 1), -np.inf)
     logs[1, 1] = 0.0
-    for seated in range(1, PARTY_SIZE):
+    for seated in range(1, TABULATED_CUSTOMERS):
         tables = np.arange(1, seated + 1)
         logs[seated + 1, tables] = logs[seated, tables] + np.log(seated - discount * tables)
         logs[seated + 1, 1:] = np.logaddexp(logs[seated + 1, 1:], logs[seated, :-1])
@@ -62,24 +64,28 @@ def log_stirling_numbers(discount: float) -> np.ndarray:
 
 
 def draw_tables(
-    customers: np.ndarray, opening: np.ndarray, log_stirling: np.ndarray, rng: np.random.Generator
+    customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator
 ) -> np.ndarray:
     """Seat all customers of each dish anew, given the weight of ``opening`` a table for it.
 
     This is a Gibbs step on a dish's whole seating: t tables have the weight of all such seatings
     times ``opening ** t``.
     """
-    parties = -(-customers // PARTY_SIZE)
-    dish = np.repeat(np.arange(len(customers)), parties)
-    sizes = (customers[dish] + ranges(np.zeros_like(parties), parties)) // parties[dish]
-    log_opening = np.log(np.maximum(opening, 1e-300))[dish]
-    tables = np.empty(len(dish))
-    for bits, chosen in places_by_value(np.frexp(sizes - 1)[1]):
-        weights = np.outer(np.arange(1, 2**bits + 1), log_opening[chosen])
-        weights += log_stirling[sizes[chosen], 1 : 2**bits + 1].T
+    if discount not in _LOG_STIRLING:
+        _LOG_STIRLING[discount] = log_stirling_numbers(discount)
+    opening, log_stirling = np.maximum(opening, 1e-300), _LOG_STIRLING[discount]
+    tables = np.empty(len(customers), np.int64)
+    popular = customers > TABULATED_CUSTOMERS
+    if popular.any():
+        tables[popular] = draw_by_rejection(customers[popular], opening[popular], discount, rng)
+    tabulated = np.flatnonzero(~popular)
+    for bits, places in places_by_value(np.frexp(customers[tabulated] - 1)[1]):
+        chosen = tabulated[places]
+        weights = np.outer(np.arange(1, 2**bits + 1), np.log(opening[chosen]))
+        weights += log_stirling[customers[chosen], 1 : 2**bits + 1].T
         weights = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
         tables[chosen] = 1 + (weights < rng.random(len(chosen)) * weights[-1]).sum(axis=0)
-    return np.bincount(dish, tables, len(customers)).astype(np.int64)
+    return tables
 
 
 class Level:
@@ -163,7 +169,6 @@ class Franchise:
             self.levels.append(Level(prior, restaurant, parent, uses, split, keys))
         self.keys = np.concatenate([*(level.keys for level in self.levels), [_VOCABULARY_KEY]])
         self.vocabulary = 0
-        self._log_stirling: dict[float, np.ndarray] = {}
         self.restore([0] * len(priors))
 
     def seating(self) -> list[np.ndarray]:
@@ -206,16 +211,12 @@ class Franchise:
         customers = self.levels[-1].uses
         for level, inherited in zip(self.levels[::-1], drawn[::-1], strict=True):
             discount, strength = level.prior.discount, level.prior.strength
-            if discount not in self._log_stirling:
-                self._log_stirling[discount] = log_stirling_numbers(discount)
             appetite = discount * rng.gamma(strength / discount + level.in_restaurants(TABLES))
             level.customers, level.tables = customers, np.minimum(customers, 1)
             free = np.flatnonzero(customers > 1)
             share = customers[free] / level.of_dishes(CUSTOMERS)[free]
             opening = appetite[level.restaurant[free]] * inherited[level.parent[free]] * share
-            level.tables[free] = draw_tables(
-                customers[free], opening, self._log_stirling[discount], rng
-            )
+            level.tables[free] = draw_tables(customers[free], opening, discount, rng)
             customers = np.bincount(level.parent, level.tables).astype(np.int64)
 
     def probabilities(self) -> np.ndarray:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from newsdesk.llm import queries
 from newsdesk.llm.language_model import score_texts
-from newsdesk.llm.restaurants import Franchise, Prior
+from newsdesk.llm.restaurants import Franchise, Prior, draw_tables
+from newsdesk.llm.table_counts import log_stirling_at
 from tests.llm.support import TEXTS, prose, table_rows, words_of
 from tests.support import assert_rows, data_dir, frame
 
@@ -93,6 +94,33 @@ def test_seating_whole_dishes_agrees_with_moving_one_customer_at_a_time():
     assert np.mean(by_fast, axis=0) == pytest.approx(np.mean(by_slow, axis=0), abs=0.01)
 
 
+def stirling_row(customers: int, discount: float) -> np.ndarray:
+    """The log weights of all seatings at 1, 2, ... tables, adding one customer at a time."""
+    logs = np.zeros(1)
+    for seated in range(1, customers):
+        joining = logs + np.log(seated - discount * np.arange(1, seated + 1))
+        logs = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, logs))
+    return logs
+
+
+@pytest.mark.parametrize("discount", [0.1, 0.7, 0.9])
+@pytest.mark.parametrize("customers", [512, 513, 4_000])
+def test_a_popular_dish_gets_its_tables_by_the_exact_distribution(customers, discount):
+    rng, draws, row = np.random.default_rng(0), 2_000, stirling_row(customers, discount)
+    for opening in (1e-9, 0.5, 100.0, 3_000.0, 1e6, 1e12):
+        logs = row + np.arange(1, customers + 1) * math.log(opening)
+        exact = np.exp(logs - np.logaddexp.reduce(logs)).cumsum()
+        tables = draw_tables(np.full(draws, customers), np.full(draws, opening), discount, rng)
+        seen = np.bincount(tables - 1, minlength=customers).cumsum() / draws
+        assert np.abs(seen - exact).max() < 2.2 / math.sqrt(draws)
+
+
+@pytest.mark.parametrize("discount", [0.01, 0.5, 0.9, 0.99])
+def test_single_stirling_numbers_agree_with_the_recurrence(discount):
+    logs = log_stirling_at(np.full(3_000, 3_000), np.arange(1, 3_001), discount)
+    assert logs == pytest.approx(stirling_row(3_000, discount), abs=1e-6)
+
+
 def test_probabilities_sum_to_one_with_a_hot_phrase_over_many_shards(spark):
     rng = random.Random(0)
     docs = [(n, prose(rng, 30, 6) + " w1" * 20, False) for n in range(60)]
