@@ -29,13 +29,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had nothing else.
 
+    Copies and versions of one text do not make boilerplate of its lines. They lose only what they
+    share with other texts, and it is left to the next stage to keep one of the near duplicates.
+
     ``n_chars`` follows a changed text. Texts that were null or blank already pass unchanged, rows
     without a source count as one source, and repeated rows stay repeated.
     """
     lines, removed = spare_name(docs, "n_lines"), spare_name(docs, "n_removed")
     untouched = F.col(removed) == 0
     return (
-        remove_boilerplate(docs, lines_col=lines, removed_col=removed)
+        remove_boilerplate(docs, lines_col=lines, removed_col=removed, spare_copies=True)
         .where(untouched | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
         .drop(lines, removed)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.llm.columns import fingerprint, spare_name
+from newsdesk.llm.versions import group_versions
 from newsdesk.operators.joins import broadcast_if_small, join_side_table
 from newsdesk.storage.scratch import staged, store_scratch
 
@@ -38,6 +39,7 @@ def remove_boilerplate(
     site_col: str = "source",
     lines_col: str = "n_lines",
     removed_col: str = "n_removed",
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove from every text all lines that at least ``min_sites`` sites have.
 
@@ -47,6 +49,9 @@ def remove_boilerplate(
     Rows without a site count as one site. Repeated rows add no spread, and they and rows without
     an id are cleaned like any other. Columns named like the two counts are replaced, and all
     others are kept. No rows give no rows.
+
+    With ``spare_copies``, a line must also be in ``min_sites`` different texts, where the copies
+    and versions of a text count as one. A widely copied text then keeps its own lines.
     """
     key, places = spare_name(docs, "row_key"), spare_name(docs, "places")
     lines = F.split(text_col, "\n")
@@ -59,6 +64,11 @@ def remove_boilerplate(
         uses = stored.select(key, "site", F.posexplode("hashes").alias("place", "line_hash"))
         uses = uses.where(F.col("line_hash").isNotNull())
         boilerplate = widespread_lines(uses, min_sites).select("line_hash")
+        if spare_copies:
+            texts = docs.select(fingerprint(id_col, text_col), text_col).toDF("key", "text")
+            suspects = join_side_table(uses, boilerplate, ["line_hash"], "left_semi")
+            suspects = suspects.select(F.col(key).alias("key"), "place", "line_hash")
+            boilerplate = _in_different_texts(texts, suspects, min_sites)
         removals = store_scratch(
             join_side_table(uses, boilerplate, ["line_hash"], "left_semi")
             .groupBy(key)
@@ -113,6 +123,14 @@ def line_hash(line: Column) -> Column:
     return F.when(content != "", F.xxhash64(content))
 
 
+def _in_different_texts(texts: DataFrame, uses: DataFrame, min_texts: int) -> DataFrame:
+    """The ``line_hash`` of each line in enough texts that are not versions of each other."""
+    with staged(uses) as stored:
+        credited = stored.join(group_versions(texts, stored), "key")
+        with staged(credited.select("line_hash", F.col("original").alias("site"))) as by_text:
+            return widespread_lines(by_text, min_texts).select("line_hash")
+
+
 def _without(lines: Column, places: Column) -> Column:
     """``lines`` without those at ``places``, in time linear in their number."""
 

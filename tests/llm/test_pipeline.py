@@ -46,6 +46,28 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert (row["text"], row["n_chars"], *row[-4:]) == (text, len(text or ""), 1, 2, 3, 4)
 
 
+def test_a_text_copied_to_many_sources_is_packed_once_and_whole(spark, tmp_path):
+    rng = random.Random(0)
+    footer = prose(rng, 12)
+    copied, edited = ([prose(rng, 40) for _ in range(8)] for _ in range(2))
+    texts = {number: prose(rng, 100) for number in range(6)}
+    texts[6] = f"{prose(rng, 100)}\n{copied[0]}"
+    texts |= dict.fromkeys(range(10, 17), "\n".join(copied))
+    for number, line in enumerate(edited):
+        texts[20 + number] = "\n".join(edited).replace(line, f"{line} changed")
+    signed = texts | {number: f"{texts[number]}\n{footer}" for number in [*range(6), 10, 20]}
+    signed |= dict.fromkeys(range(30, 36), footer)
+    rows = [(n, text, None, f"site {n % 10}", len(text)) for n, text in signed.items()]
+    docs = frame(spark, rows, DOCUMENTS)
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = store_scratch(stage(spark, docs, str(tmp_path)), name)
+
+    kept = [*range(7), 10, 20]
+    assert sorted(docs.select("doc_id", "text").collect()) == [(n, texts[n]) for n in kept]
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert sorted(row["doc_id"] for row in packed.collect()) == kept
+
+
 def test_no_documents(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         pq.write_table(arrow_table([], schema), tmp_path / f"{name}.parquet")
