@@ -10,7 +10,7 @@ from typing import NamedTuple
 # What the markup says about where a block of text stands, from least to most like an article.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
-# Elements nested deeper than this share their ancestor's node; none of their text is lost.
+# Elements nested deeper than this share their ancestor's node, but keep their text and their zone.
 MAX_DEPTH = 48
 
 # Elements that start a block of text.
@@ -95,7 +95,8 @@ class _Reader:
 
     def __init__(self):
         self.open = [_Element("", "", UNMARKED)]
-        self.pieces, self.linked_chars, self.too_deep = [], 0, 0
+        self.open_tags = dict.fromkeys(_BLOCK_TAGS, 0)
+        self.pieces, self.linked_chars = [], 0
 
     def end_block(self) -> None:
         if self.pieces:
@@ -108,19 +109,19 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         while self.open[-1].tag == "p" or self.open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
             self.close_from(len(self.open) - 1)
-        if len(self.open) > MAX_DEPTH:
-            self.too_deep += tag == self.open[-1].tag
-            return
         words = []
         if attributes:
             names = " ".join(_NAMES.findall(attributes.lower()))
             words = sorted(set(_NAME_WORDS.findall(names)) - {""})
         zone = _zone(tag, words, self.open[-1].zone)
-        self.open.append(_Element(tag, " ".join([tag, *words]), zone))
+        element = _Element(tag, " ".join([tag, *words]), zone)
+        if len(self.open) > MAX_DEPTH:
+            element.blocks = self.open[-1].blocks
+        self.open.append(element)
+        self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
-        if self.too_deep and tag == self.open[-1].tag:
-            self.too_deep -= 1
+        if not self.open_tags[tag]:
             return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
@@ -128,10 +129,11 @@ class _Reader:
                 return
 
     def close_from(self, depth: int) -> None:
-        self.too_deep = 0
         while len(self.open) > depth:
             finished = self.open.pop()
-            self.open[-1].adopt(finished)
+            self.open_tags[finished.tag] -= 1
+            if len(self.open) <= MAX_DEPTH:
+                self.open[-1].adopt(finished)
 
 
 def outline(page: str | None) -> Outline:

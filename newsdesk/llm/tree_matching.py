@@ -9,10 +9,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+
 from newsdesk.llm.html_tree import Shape
 
-# Longer lists of children are aligned one stretch after another, which keeps the time linear.
-STRETCH = 64
+# Lists with more pairs of children are first cut where their best matching crosses the middle
+# (Hirschberg, CACM 1975), which keeps the memory linear and loses no match.
+TABLE_CELLS = 4096
 
 
 class TreeMatcher:
@@ -40,22 +43,50 @@ class TreeMatcher:
         return self._weights[a, b]
 
     def _pairs(self, ours: tuple, theirs: tuple) -> Iterator[tuple[int, int]]:
-        for start in range(0, min(len(ours), len(theirs)), STRETCH):
-            left, right = ours[start : start + STRETCH], theirs[start : start + STRETCH]
-            best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-            for i, a in enumerate(left):
-                for j, b in enumerate(right):
-                    matched = best[i][j] + self.weight(a, b)
-                    best[i + 1][j + 1] = max(matched, best[i][j + 1], best[i + 1][j])
-            i, j = len(left), len(right)
-            while best[i][j]:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    yield start + i, start + j
+        """The places of the matched children. Equal ones at either end need no search."""
+        shorter = min(len(ours), len(theirs))
+        start = next((n for n in range(shorter) if ours[n] != theirs[n]), shorter)
+        end = next((n for n in range(shorter - start) if ours[~n] != theirs[~n]), shorter - start)
+        our_end, their_end = len(ours) - end, len(theirs) - end
+        yield from zip(range(start), range(start))
+        for i, j in self._align(ours[start:our_end], theirs[start:their_end]):
+            yield start + i, start + j
+        yield from zip(range(our_end, len(ours)), range(their_end, len(theirs)))
+
+    def _align(self, left: tuple, right: tuple) -> Iterator[tuple[int, int]]:
+        if len(left) > 1 and len(left) * len(right) > TABLE_CELLS:
+            half = len(left) // 2
+            before = self._prefix_weights(left[:half], right)
+            after = self._prefix_weights(left[half:][::-1], right[::-1])[::-1]
+            cut = int((before + after).argmax())
+            yield from self._align(left[:half], right[:cut])
+            for i, j in self._align(left[half:], right[cut:]):
+                yield half + i, cut + j
+            return
+        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i, a in enumerate(left):
+            for j, b in enumerate(right):
+                matched = best[i][j] + self.weight(a, b)
+                best[i + 1][j + 1] = max(matched, best[i][j + 1], best[i + 1][j])
+        i, j = len(left), len(right)
+        while best[i][j]:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                yield i, j
+
+    def _prefix_weights(self, left: tuple, right: tuple) -> np.ndarray:
+        """The weight of the best matching of ``left`` with the first 0, 1, ... of ``right``."""
+        kinds: dict[Shape, int] = {}
+        places = np.array([kinds.setdefault(b, len(kinds)) for b in right])
+        best = np.zeros(len(right) + 1, np.int64)
+        for a in left:
+            matched = best[:-1] + np.array([self.weight(a, b) for b in kinds])[places]
+            best[1:] = np.maximum.accumulate(np.maximum(matched, best[1:]))
+        return best
 
     def _name(self, node: Shape, partner: Shape, name: str) -> Iterator[str]:
         yield name

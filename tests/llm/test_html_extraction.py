@@ -8,7 +8,7 @@ import re
 
 from newsdesk.llm import queries
 from newsdesk.llm.html_extraction import extract_main_text
-from newsdesk.llm.html_tree import outline
+from newsdesk.llm.html_tree import ARTICLE, FURNITURE, outline
 from newsdesk.llm.tree_matching import TreeMatcher
 from tests.llm.support import PAGES, prose, table_rows
 from tests.support import assert_rows, data_dir, frame
@@ -38,6 +38,33 @@ def test_nodes_align_around_an_optional_part():
     assert not set(matcher.slots(other)[1:3]) & set(matcher.slots(seed))
 
 
+def test_a_block_aligns_after_a_long_run_of_mixed_children():
+    section, block = "<h2>a</h2><p>b</p>", "<div><h3>Tell your friends</h3></div>"
+    seed = outline(f"{section}{block}<pre>c</pre>").shape
+    page = outline(f"<h1>d</h1>{section * 100}{block}<h4>e</h4>").shape
+    matcher = TreeMatcher(seed)
+    assert matcher.slots(page)[-3:-1] == matcher.slots(seed)[-3:-1]
+
+
+def test_long_lists_of_children_get_the_best_matching():
+    rng, leaves = random.Random(0), [(label, ()) for label in ("p", "p lead", "h2", "div", "div x")]
+    for lengths in [(300, 200), (3, 5_000), (5_000, 3), *[(6, 5)] * 200]:
+        ours, theirs = (tuple(rng.choices(leaves, k=length)) for length in lengths)
+        matcher, best = TreeMatcher(("", theirs)), [0] * (len(theirs) + 1)
+        for a in ours:
+            above, best = best, [0]
+            for j, b in enumerate(theirs):
+                best.append(max(above[j] + matcher.weight(a, b), above[j + 1], best[j]))
+        assert matcher.weight(("", ours), ("", theirs)) == 2 + best[-1]
+
+
+def test_furniture_is_known_by_its_name_at_any_depth():
+    inner = '<p>one<nav>menu</nav><div class="comments"><div>a</div>b</div>two<footer>end</footer>'
+    blocks = outline(f"<article>{'<div>' * 100}{inner}{'</div>' * 100}three</article>").blocks
+    assert [block.text for block in blocks if block.zone == ARTICLE] == ["one", "two", "three"]
+    assert [block.text for block in blocks if block.zone == FURNITURE] == ["menu", "a", "b", "end"]
+
+
 def test_a_template_is_learned_without_any_help_from_the_markup(spark, nothing_fits):
     rng = random.Random(0)
     adverts, terms = [prose(rng, 30) for _ in range(3)], prose(rng, 300)
