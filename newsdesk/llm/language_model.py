@@ -41,6 +41,7 @@ from newsdesk.storage.scratch import staged
 
 # For the empty context and for contexts of one word. Each further prior adds a word of context.
 PRIORS = (Prior(discount=0.7, strength=100.0), Prior(discount=0.9, strength=10.0))
+TRIGRAM_PRIORS = (*PRIORS, Prior(discount=0.9, strength=10.0))
 
 # The baseline adds this to every word's count.
 BASELINE_SMOOTHING = 0.1

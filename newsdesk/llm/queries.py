@@ -14,7 +14,7 @@ from newsdesk.llm.columns import fold
 from newsdesk.llm.embedding_dedup import near_duplicate_vectors
 from newsdesk.llm.html_extraction import extract_main_text
 from newsdesk.llm.jaccard_join import JaccardJoin
-from newsdesk.llm.language_model import score_texts
+from newsdesk.llm.language_model import TRIGRAM_PRIORS, score_texts
 from newsdesk.llm.line_dedup import MIN_SITES, remove_boilerplate
 from newsdesk.llm.packing import pack_documents
 from newsdesk.llm.quality import score_quality, train_quality_model
@@ -167,5 +167,6 @@ def similar_text_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability under a model learned from nine tenths of the documents."""
-    return score_texts(read_table(spark, data_dir, "documents"), held_out=fold("doc_id", 10) == 0)
+    """Every document's probability under a trigram model learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_texts(docs, held_out=fold("doc_id", 10) == 0, priors=TRIGRAM_PRIORS)

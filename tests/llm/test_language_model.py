@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from newsdesk.llm.language_model import score_texts
 from newsdesk.llm.restaurants import Franchise, Prior, draw_tables
 from newsdesk.llm.table_counts import log_stirling_at
 from tests.llm.support import TEXTS, prose, table_rows, words_of
-from tests.support import assert_rows, data_dir, frame
+from tests.support import arrow_table, assert_rows, data_dir, frame
 
 COUNTED = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]
 THREE_LEVELS = [Prior(0.5, 1.0), Prior(0.6, 2.0), Prior(0.7, 0.5)]
@@ -147,6 +148,14 @@ def test_longer_contexts_learn_what_shorter_ones_cannot(spark):
     assert three["perplexity"] < 1.2 < 1.7 < two["perplexity"]
 
 
+def test_the_query_uses_two_words_of_context(spark, tmp_path):
+    docs = [(n, "a x b x c x " * 10) for n in range(200)]
+    pq.write_table(arrow_table(docs, TEXTS), tmp_path / "documents.parquet")
+    scored = queries.language_model_scores(spark, str(tmp_path))
+    # After "x" alone, three words are equally likely, which would give about the root of 3.
+    assert scored.where("held_out").first()["perplexity"] < 1.2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, False), (2, "", True), (None, "No ID", None), (3, "no\xa0id É", True)]
     rows += [(4, "twice é", False), (4, "twice é", False), (4, "twice é", True)]
