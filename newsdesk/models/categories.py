@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.models.blocking import block_count, block_of, strips
 from newsdesk.models.holdout import TEST, TRAIN, in_role, with_role
 from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.words import with_article_words
@@ -19,6 +23,10 @@ SMOOTHING = 0.25
 # Weights are whole multiples of this, so that their sum does not depend on its order.
 WEIGHT_UNIT = 1e-9
 
+# A task scores texts with about this many words in all, against this many categories at a time.
+BLOCK_ENTRIES = 2_000_000
+TILE_CATEGORIES = 64
+
 _WEIGHTS_SCHEMA = "word STRING, label BIGINT, weight BIGINT"
 _CATEGORIES_SCHEMA = "label BIGINT, category STRING, articles BIGINT, per_word BIGINT"
 
@@ -58,33 +66,62 @@ def train_classifier(labelled: DataFrame, model_path: str) -> None:
 def predict_categories(df: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``predicted_category`` to rows with a ``record_id`` and ``words``.
 
-    A row without a known word gets the largest category, and ties go to the first name.
+    A row without a known word gets the largest category, and ties go to the first name. The rows
+    are dealt into blocks, and a block is sent the weights of each of its words once, so the
+    scores of a text's categories never leave its task.
     """
     read = df.sparkSession.read
     weights = read.schema(_WEIGHTS_SCHEMA).parquet(f"{model_path}/weights")
     categories = read.schema(_CATEGORIES_SCHEMA).parquet(f"{model_path}/categories")
-    # Of the categories that share no word with a text, only this outsider can win.
-    largest, outsider = categories.agg(
-        F.min_by("category", F.struct(-F.col("articles"), "category")),
-        F.min_by("label", F.struct(-F.col("per_word"), "category")),
-    ).first()
-    known = weights.select("word", F.lit(outsider), F.lit(0)).distinct()
-    votes = weights.withColumn("known", F.lit(0)).union(known.withColumn("known", F.lit(1)))
-
-    uses = df.select("record_id", F.explode(_distinct_words()).alias("word"))
-    sums = (
-        join_side_table(uses, materialize(votes), ["word"])
-        .groupBy("record_id", "label")
-        .agg(F.sum("weight").alias("weight"), F.sum("known").alias("known"))
-    )
-    known_words = F.sum("known").over(Window.partitionBy("record_id"))
-    best = (
-        join_side_table(sums, categories.drop("articles"), ["label"])
-        .withColumn("score", F.col("weight") + known_words * F.col("per_word"))
-        .groupBy("record_id")
-        .agg(F.min(F.struct(-F.col("score"), "category"))["category"].alias("predicted_category"))
-    )
-    return df.join(best, "record_id", "left").fillna(largest, ["predicted_category"])
+    by_name = categories.orderBy("category").toArrow()
+
+    def predict(rows: pa.Table, votes: pa.Table) -> pa.Table:
+        best = _best_categories(rows["words"].combine_chunks(), votes, by_name)
+        predicted = rows.append_column("predicted_category", by_name["category"].take(best))
+        return predicted.drop_columns("_block")
+
+    count = block_count(df, BLOCK_ENTRIES)
+    dealt = df.withColumn("_block", block_of(count, "record_id", "words"))
+    vote = F.struct("label", "weight")
+    by_word = weights.groupBy("word").agg(F.collect_list(vote).alias("votes"))
+    wanted = dealt.select("_block", F.explode("words").alias("word")).distinct()
+    sent = wanted.join(by_word.hint("merge"), "word").withColumnRenamed("_block", "block")
+    blocks = dealt.repartitionById(count, "_block").groupBy("_block")
+    schema = df.withColumn("predicted_category", F.lit(None).cast("string")).schema
+    both = blocks.cogroup(sent.repartitionById(count, "block").groupBy("block"))
+    return both.applyInArrow(predict, schema)
+
+
+def _best_categories(texts: pa.ListArray, votes: pa.Table, categories: pa.Table) -> np.ndarray:
+    """Each text's place in ``categories``, given the ``votes`` of each known ``word``."""
+    best = np.full(len(texts), categories["articles"].to_numpy().argmax())
+    if not len(votes):
+        return best
+    sizes, entries = _known_words(texts, votes["word"])
+    lists = votes["votes"].combine_chunks()
+    labels, weights = lists.flatten().flatten()
+    word, weights = lists.value_parent_indices().to_numpy(), weights.to_numpy()
+    category = pc.index_in(labels, categories["label"]).to_numpy()
+    per_word = categories["per_word"].to_numpy()
+    highest = np.full(len(texts), np.iinfo(np.int64).min)
+    for first in range(0, len(categories), TILE_CATEGORIES):
+        tile = np.tile(per_word[first : first + TILE_CATEGORIES], (len(votes), 1))
+        inside = (first <= category) & (category < first + TILE_CATEGORIES)
+        tile[word[inside], category[inside] - first] += weights[inside]
+        for places, words in strips(sizes, entries):
+            scores = tile.take(words, axis=0).sum(axis=0)
+            better = scores.max(axis=1) > highest[places]
+            places, scores = places[better], scores[better]
+            best[places], highest[places] = first + scores.argmax(axis=1), scores.max(axis=1)
+    return best
+
+
+def _known_words(texts: pa.ListArray, known: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of different ``known`` words, and their places there, text after text."""
+    places = pc.index_in(texts.flatten(), known).fill_null(-1).to_numpy()
+    pairs = np.sort((texts.value_parent_indices().to_numpy() * len(known) + places)[places >= 0])
+    text, entries = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(known))
+    return np.bincount(text, minlength=len(texts)), entries
 
 
 def _distinct_words() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from unittest import mock
 
 import duckdb
@@ -98,3 +98,18 @@ def stopping_at(owner: object, name: str, call: int, once_done: bool = False):
         raise Stopped(name)
 
     return mock.patch.object(owner, name, stop_or_go_on)
+
+
+def shuffles_of(df: DataFrame) -> list[tuple[int, int]]:
+    """Run the frame, and return the rows and the partitions of each of its shuffles."""
+
+    def below(node) -> Iterator[tuple[int, int]]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    df.collect()
+    return list(below(df._jdf.queryExecution().executedPlan().executedPlan()))
