@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from newsdesk.operators.trends import fill_periods
 from newsdesk.operators.words import word_counts
 from newsdesk.storage.scratch import materialize
 
+# A task of the summary tells apart the headlines of about this many articles.
+CUBE_TASK_ARTICLES = 200_000
+
 
 def category_profile(scored: DataFrame) -> DataFrame:
     """Each category's label counts side by side, ranked from most positive to most negative."""
@@ -41,13 +46,15 @@ def summary_cube(articles: DataFrame, dictionary: SentimentDictionary) -> DataFr
 
     A plain cube with a distinct count would shuffle every headline eight times. Here a headline's
     cells meet in one task and are counted once per drill-down there. Since a headline has only
-    one label, the distinct counts of the labels simply add up.
+    one label, the distinct counts of the labels simply add up. The number of those tasks grows
+    with the articles, so that their memory does not.
     """
-    cells = (
-        articles.groupBy("headline", "category", F.year("publish_date").alias("year"))
-        .count()
-        .repartition("headline")
-    )
+    cells = articles.groupBy("headline", "category", F.year("publish_date").alias("year")).count()
+    tasks = math.ceil(articles.count() / CUBE_TASK_ARTICLES)
+    if tasks > articles.sparkSession.sparkContext.defaultParallelism:
+        cells = cells.repartition(tasks, "headline")
+    else:
+        cells = cells.repartition("headline")
     additive = [F.sum("count").alias("count"), F.sum("score_sum").alias("score_sum")]
 
     def with_all(df: DataFrame, dimension: str) -> DataFrame:
