@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.models.word_blocks import Block, WordBlocks, word_blocks
+from newsdesk.models.word_blocks import Block, WordBlocks, as_lists, word_blocks
 from newsdesk.operators.counts import largest_first
 from newsdesk.operators.joins import join_side_table
 from newsdesk.operators.ranking import top_k
@@ -51,24 +51,17 @@ class _Themes:
     """The ``weights`` of a model. At the start, each theme has the words of one of the texts."""
 
     def __init__(self, texts: DataFrame, blocks: WordBlocks, k: int):
-        self._blocks, self._state = blocks, LoopState("themes")
-        self.axes = [f"theme{number}" for number in range(k)]
+        self._blocks, self._state, self._k = blocks, LoopState("themes"), k
         seeds = top_k(texts, ["text"], k).select("rank", F.explode("words").alias("word"))
-        ones = [F.count_if(F.col("rank") == n).alias(axis) for n, axis in enumerate(self.axes, 1)]
-        self._adopt(seeds.groupBy("word").agg(*ones).withColumn("fit", F.lit(0)))
+        ones = (F.expr(f"DOUBLE(count_if(rank = {rank}))") for rank in range(1, k + 1))
+        self._adopt(seeds.groupBy("word").agg(F.array(*ones, F.lit(0.0)).alias("vector")))
 
-    def fit(self, update: Callable[[Block, _Totals], list[np.ndarray]]) -> None:
+    def fit(self, update: Callable[[Block, _Totals], np.ndarray]) -> None:
         """Make passes until convergence. ``update`` gives each word's new weights and its fit."""
-        names = [*self.axes, "fit"]
-        schema = ", ".join(["word STRING", *(f"{name} DOUBLE" for name in names)])
-        summed = [F.expr(f"sum({name}) AS {name}") for name in names]
-
-        def work(block: Block, totals: _Totals) -> dict:
-            return {"word": block.words, **dict(zip(names, update(block, totals)))}
-
         last = np.inf
         for passes in range(1, MAX_PASSES + 1):
-            objective = self._adopt(self.apply(work, schema).groupBy("word").agg(*summed))
+            work = partial(update, totals=self._totals)
+            objective = self._adopt(self._blocks.sum_by_word(self.weights, work, self._k + 1))
             if abs(objective - last) <= TOLERANCE * abs(objective):
                 log.info("the themes converged in %d passes", passes)
                 return
@@ -80,12 +73,15 @@ class _Themes:
 
     def _adopt(self, table: DataFrame) -> float:
         stored = self._state.advance(table)
-        self.weights = stored.drop("fit")
-        sums = (", ".join(f"sum(pow({axis}, {power}))" for axis in self.axes) for power in (1, 2))
-        figures = stored.selectExpr(*map("array({})".format, sums), "count(*)", "sum(fit)")
-        *by_theme, words, objective = figures.first()
-        self._totals = _Totals(*np.maximum(by_theme, 1e-12), words)
-        return objective
+        self.weights = stored.withColumn("vector", F.slice("vector", 1, self._k))
+        figures = (
+            stored.selectExpr("posexplode(vector) AS (axis, weight)")
+            .groupBy("axis")
+            .agg(F.sum("weight"), F.expr("sum(weight * weight)"), F.count("*"))
+        )
+        _, sums, squares, words = np.transpose(sorted(figures.collect()))
+        self._totals = _Totals(*np.maximum([sums[:-1], squares[:-1]], 1e-12), int(words[0]))
+        return sums[-1]
 
 
 def cluster_headlines(
@@ -97,13 +93,16 @@ def cluster_headlines(
     """
 
     def assign(block: Block, totals: _Totals) -> dict:
-        return {"text": block.texts, "cluster": _nearest_centres(block, totals)[1].astype(np.int32)}
+        clusters = np.empty(len(block.texts), np.int32)
+        for places, words in block.strips():
+            clusters[places] = _nearest_centres(block, words, totals)[1]
+        return {"text": block.texts, "cluster": clusters}
 
     described = _numbered(with_word_set(articles, stopwords), seed).drop("headline")
     with staged(described) as rows, staged(_different(rows)) as texts:
         if rows.isEmpty():
             return described.drop("text").withColumn("cluster", F.lit(0))
-        with word_blocks(texts) as blocks:
+        with word_blocks(texts, k) as blocks:
             themes = _Themes(texts, blocks, k)
             themes.fit(_move_centres)
             clusters = store_scratch(themes.apply(assign, "text BIGINT, cluster INT"), "clusters")
@@ -128,7 +127,11 @@ def monthly_topics(
     """
 
     def mix(block: Block, totals: _Totals) -> dict:
-        return {"text": block.texts, "mixture": list(_mixtures(block, totals)[0].T.astype(float))}
+        chances = _word_chances(block, totals)
+        mixtures = np.empty((len(block.texts), k), np.float32)
+        for places, numbers in block.strips():
+            mixtures[places] = _mixtures(chances, numbers)[0].T
+        return {"text": block.texts, "mixture": as_lists(mixtures)}
 
     described = with_article_words(articles, stopwords).select(
         F.last_day("publish_date").alias("month_end"),
@@ -137,11 +140,11 @@ def monthly_topics(
     with staged(_numbered(described, seed)) as rows, staged(_different(rows)) as texts:
         if rows.isEmpty():
             return articles.sparkSession.createDataFrame([], _TOPICS_SCHEMA)
-        with word_blocks(texts) as blocks:
+        with word_blocks(texts, k) as blocks:
             themes = _Themes(texts, blocks, k)
             themes.fit(_move_centres)
             themes.fit(_refit_topics)
-            mixtures = themes.apply(mix, "text BIGINT, mixture ARRAY<DOUBLE>")
+            mixtures = themes.apply(mix, "text BIGINT, mixture ARRAY<FLOAT>")
             mixtures = store_scratch(mixtures, "mixtures")
         amounts = store_scratch(
             join_side_table(rows.drop("words"), mixtures, ["text"])
@@ -150,7 +153,7 @@ def monthly_topics(
             .agg(F.sum("amount").alias("amount")),
             "topic_amounts",
         )
-    by_topic = F.posexplode(F.array(themes.axes)).alias("topic", "count")
+    by_topic = F.posexplode("vector").alias("topic", "count")
     share = F.col("amount") / F.sum("amount").over(Window.partitionBy("month_end"))
     return (
         _leading_words(themes.weights.select("word", by_topic), "topic", words)
@@ -173,37 +176,53 @@ def _leading_words(counts: DataFrame, theme: str, words: int) -> DataFrame:
     return leaders.groupBy(theme).agg(in_order.alias("leading_words"))
 
 
-def _nearest_centres(block: Block, totals: _Totals) -> tuple[np.ndarray, ...]:
-    """Each entry's weight in its text's unit vector, and each text's best centre and its cosine."""
-    weights = block.rarity[block.word]
-    weights /= np.sqrt(block.sum_by_text(weights**2))[block.text]
-    products = [block.sum_by_text(centre[block.word] * weights) for centre in block.vectors]
-    cosines = np.transpose(products) / np.sqrt(totals.squares)
-    return weights, cosines.argmax(axis=1), cosines.max(axis=1)
+def _nearest_centres(block: Block, words: np.ndarray, totals: _Totals) -> tuple[np.ndarray, ...]:
+    """For a strip, the texts' unit vectors, and each text's best centre and its cosine."""
+    weights = block.rarity[words]
+    weights /= np.sqrt((weights**2).sum(axis=0))
+    cosines = np.einsum("wt,wtc->tc", weights, block.vectors.take(words, axis=0))
+    cosines /= np.sqrt(totals.squares)
+    nearest = cosines.argmax(axis=1)
+    return weights, nearest, cosines[np.arange(len(nearest)), nearest]
 
 
-def _move_centres(block: Block, totals: _Totals) -> list[np.ndarray]:
+def _move_centres(block: Block, totals: _Totals) -> np.ndarray:
     """A pass of k-means. A text that shares no word with any centre waits until one reaches it."""
-    weights, nearest, cosines = _nearest_centres(block, totals)
-    chosen = np.where(cosines > 0, nearest, -1)[block.text]
-    moved = [block.sum_by_word(weights * (chosen == centre)) for centre in range(len(totals.sums))]
-    return [*moved, block.sum_by_word((cosines / block.sizes)[block.text])]
+    moved, fit = np.zeros(block.vectors.shape), np.zeros(len(block.vectors))
+    for _, words in block.strips():
+        weights, nearest, cosines = _nearest_centres(block, words, totals)
+        cells = words * moved.shape[1] + nearest
+        np.add.at(moved.ravel(), cells.ravel(), (weights * (cosines > 0)).ravel())
+        np.add.at(fit, words[0], cosines)
+    return np.column_stack([moved, fit])
 
 
-def _mixtures(block: Block, totals: _Totals) -> tuple[np.ndarray, ...]:
-    """By topic, each text's mixture and each entry's; and each entry's likelihood."""
-    chances = (block.vectors + WORD_PRIOR) / (totals.sums[:, None] + WORD_PRIOR * totals.words)
-    chances = chances.astype(np.float32).take(block.word, axis=1)
-    mixtures = np.full((len(chances), len(block.texts)), 1 / len(chances), np.float32)
-    for _ in range(MIXTURE_UPDATES):
-        parts = chances * mixtures.take(block.text, axis=1)
-        likelihoods = parts.sum(axis=0)
-        parts /= likelihoods
-        mixtures = block.sum_by_text(parts) + TEXT_PRIOR
-        mixtures /= mixtures.sum(axis=0)
-    return mixtures, parts, likelihoods
+def _word_chances(block: Block, totals: _Totals) -> np.ndarray:
+    """Each word's probability in each topic."""
+    chances = (block.vectors + WORD_PRIOR) / (totals.sums + WORD_PRIOR * totals.words)
+    return chances.astype(np.float32)
 
 
-def _refit_topics(block: Block, totals: _Totals) -> list[np.ndarray]:
-    _, parts, likelihoods = _mixtures(block, totals)
-    return [*map(block.sum_by_word, parts), block.sum_by_word(np.log(likelihoods))]
+def _mixtures(word_chances: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For a strip, each text's mixture of topics and each entry's; and each entry's likelihood."""
+    chances = word_chances.take(words, axis=0).transpose(0, 2, 1).copy()
+    mixtures = np.full(chances.shape[1:], 1 / chances.shape[1], np.float32)
+    for _ in range(MIXTURE_UPDATES):
+        last = mixtures
+        likelihoods = np.einsum("wkt,kt->wt", chances, last)
+        mixtures = last * np.einsum("wkt,wt->kt", chances, 1 / likelihoods) + TEXT_PRIOR
+        mixtures /= mixtures.sum(axis=0)
+    return mixtures, chances * last / likelihoods[:, None], likelihoods
+
+
+def _refit_topics(block: Block, totals: _Totals) -> np.ndarray:
+    chances = _word_chances(block, totals)
+    counts, fit = np.zeros(chances.shape), np.zeros(len(block.vectors))
+    topics = np.arange(counts.shape[1])
+    for _, words in block.strips():
+        _, parts, likelihoods = _mixtures(chances, words)
+        cells = words[:, :, None] * len(topics) + topics
+        amounts = parts.transpose(0, 2, 1).astype(float, order="C")
+        np.add.at(counts.ravel(), cells.ravel(), amounts.ravel())
+        np.add.at(fit, words[0], np.log(likelihoods).sum(axis=0, dtype=float))
+    return np.column_stack([counts, fit])

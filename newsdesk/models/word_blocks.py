@@ -1,8 +1,9 @@
 """Texts as a sparse matrix in blocks, for models whose weights are a table keyed by word.
 
-The blocks are partitioned once and stay put. In a pass, each block is sent the vectors of its own
-words and sends back one sum per word. No task holds more than a block's vocabulary, and the
-commonest word moves once per block.
+The texts are dealt into blocks and the words into shards, once, and both stay put. In a pass, each
+shard sends each block one parcel with the vectors of the words that they share, and gets one back
+with a sum per word. No task holds more than a block's or a shard's vocabulary, and the commonest
+word moves once per block.
 """
 
 from __future__ import annotations
@@ -11,102 +12,234 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from newsdesk.storage.scratch import clustered, staged
+from newsdesk.models.blocking import block_count, block_of, strips
+from newsdesk.session import LOOP_SETTINGS, default_settings
+from newsdesk.storage.scratch import cached, materialize
 
-# A block holds about this many words of its texts.
-BLOCK_ENTRIES = 200_000
+# A block holds up to about this many words of its texts. Its vocabulary grows far more slowly, so
+# the larger the blocks, the less is sent in a pass.
+BLOCK_ENTRIES = 6_000_000
+
+# A shard sends up to about this many vectors in a pass.
+SHARD_VECTORS = 300_000
+
+_BLOCKS = (
+    "block INT, texts BINARY, sizes BINARY, entries BINARY, words ARRAY<STRING>, uses ARRAY<BIGINT>"
+)
+_SHARDS = (
+    "shard INT, words ARRAY<STRING>, uses BINARY, blocks BINARY, in_block BINARY, in_shard BINARY"
+)
+_PARCELS = "shard INT, block INT, in_block BINARY, in_shard BINARY, uses BINARY, vectors BINARY"
+_REPLIES = "shard INT, block INT, in_shard BINARY, vectors BINARY"
+_VECTORS = "word STRING, vector ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some texts, and their words with ``rarity`` (inverse document frequency) and ``vectors``.
+    """Some texts, and their words' ``rarity`` (inverse document frequency) and ``vectors``.
 
-    An *entry* is one word of one text. ``word`` numbers the word of each entry, text after text.
+    An *entry* is one word of one text. ``entries`` has the number of each word, text after text.
     """
 
     texts: np.ndarray
     sizes: np.ndarray
-    word: np.ndarray
-    words: pa.ChunkedArray
+    entries: np.ndarray
     rarity: np.ndarray
     vectors: np.ndarray
 
-    @cached_property
-    def text(self) -> np.ndarray:
-        """The number of the text of each entry."""
-        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+    def strips(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of a few texts at a time, and the numbers of their words in a column each."""
+        return strips(self.sizes, self.entries)
+
+
+@dataclass(frozen=True)
+class _Settled:
+    """Cached ``rows``, one for each ``key`` below ``count`` and each in a partition of its own."""
 
-    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
-        """Sums along the last axis, which runs over the entries."""
-        return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1)
+    rows: DataFrame
+    key: str
+    count: int
 
-    def sum_by_word(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.word, values, len(self.words))
+    def meet(self, others: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Run ``work`` on each row and those of ``others`` with its key. Only the others move."""
+        both = self.rows.groupBy(self.key).cogroup(_dealt(others, self.key, self.count))
+        return both.applyInArrow(work, schema)
 
 
 class WordBlocks:
-    """The blocks, and the ``routes`` that say in which blocks and where each word occurs."""
+    """The blocks of so many ``texts``, and the shards that know where each word occurs.
+
+    A model is a table of ``word`` and ``vector``, an array of ``width`` numbers. A block gets it
+    with a row for each of its own words, which is zero if the table lacks the word.
+    """
+
+    def __init__(self, blocks: _Settled, shards: _Settled, texts: int, width: int):
+        self._blocks, self._shards = blocks, shards
+        self._open = partial(_open, texts=texts, width=width)
+        self._width = width
 
-    def __init__(self, blocks: DataFrame, routes: DataFrame):
-        self._blocks = blocks
-        self._routes = routes
+    def apply(self, model: DataFrame, work: Callable[[Block], dict], schema: str) -> DataFrame:
+        """The columns that ``work`` makes of every block."""
+        open_block = self._open
 
-    def apply(self, vectors: DataFrame, work: Callable[[Block], dict], schema: str) -> DataFrame:
-        """Run ``work`` on every block. ``vectors`` has ``word`` and a column per axis.
+        def run(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+            return pa.table(work(open_block(stored, parcels)))
 
-        A block gets them with a row per axis and a column per word, zero for words without one.
-        """
-        axes = [name for name in vectors.columns if name != "word"]
+        return self._blocks.meet(self._parcels(model), run, schema)
 
-        def run(stored: pa.Table, words: pa.Table) -> pa.Table:
-            words = words.sort_by("position")
-            arrays = (stored[name][0].values.to_numpy() for name in ("texts", "sizes", "entries"))
-            matrix = np.array([words[axis].fill_null(0).to_numpy() for axis in axes])
-            return pa.table(work(Block(*arrays, words["word"], words["rarity"].to_numpy(), matrix)))
+    def sum_by_word(
+        self, model: DataFrame, work: Callable[[Block], np.ndarray], width: int
+    ) -> DataFrame:
+        """``(word, vector)``: the sums over all blocks of ``work``, with a row per word of each."""
+        open_block = self._open
 
-        sent = self._routes.join(vectors.hint("merge"), "word", "left").groupBy("block")
-        return self._blocks.groupBy("block").cogroup(sent).applyInArrow(run, schema)
+        def reply(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+            sums = work(open_block(stored, parcels))
+            parts = [_squeeze(sums[_array(cell)]) for cell in parcels["in_block"]]
+            return parcels.select(["shard", "block", "in_shard"]).append_column("vectors", [parts])
+
+        def add_up(shard: pa.Table, replies: pa.Table) -> pa.Table:
+            words = shard["words"][0].values
+            sums = np.zeros((len(words), width))
+            for row in np.argsort(replies["block"].to_numpy()):
+                places = _array(replies["in_shard"][row])
+                sums[places] += _expand(replies["vectors"][row], len(places), width)
+            return pa.table({"word": words, "vector": as_lists(sums)})
+
+        replies = self._blocks.meet(self._parcels(model), reply, _REPLIES)
+        return self._shards.meet(replies, add_up, _VECTORS)
+
+    def _parcels(self, model: DataFrame) -> DataFrame:
+        width = self._width
+        dealt = model.select(block_of(self._shards.count, "word").alias("shard"), "word", "vector")
+        return self._shards.meet(dealt, lambda shard, rows: _send(shard, rows, width), _PARCELS)
 
 
 @contextmanager
-def word_blocks(texts: DataFrame) -> Iterator[WordBlocks]:
-    """Block stored rows of a unique ``text`` number and its distinct ``words``, one at least."""
-    count = math.ceil((texts.agg(F.sum(F.size("words"))).first()[0] or 1) / BLOCK_ENTRIES)
-    schema = (
-        "block BIGINT, texts ARRAY<BIGINT>, sizes ARRAY<INT>, entries ARRAY<INT>, "
-        "words ARRAY<STRING>, uses ARRAY<BIGINT>"
+def word_blocks(texts: DataFrame, width: int) -> Iterator[WordBlocks]:
+    """Block stored rows of a ``text`` number and its distinct ``words``, one at least."""
+    spark, count = texts.sparkSession, block_count(texts, BLOCK_ENTRIES)
+    dealt = texts.select(block_of(count, "text").alias("block"), "text", "words")
+    packed = materialize(_dealt(dealt, "block", count).applyInArrow(_pack, _BLOCKS))
+    sent = packed.agg(F.sum(F.size("words"))).first()[0] or 1
+    shards = max(math.ceil(sent / SHARD_VECTORS), min(count, spark.sparkContext.defaultParallelism))
+    places = (
+        packed.select("block", F.posexplode(F.arrays_zip("words", "uses")))
+        .selectExpr("block", "pos AS in_block", "col.words AS word", "col.uses")
+        .withColumn("shard", block_of(shards, "word"))
     )
-    dealt = texts.select(F.pmod(F.xxhash64("text"), F.lit(count)).alias("block"), "text", "words")
-    with staged(dealt.groupBy("block").applyInArrow(_pack, schema)) as packed:
-        places = packed.select("block", F.posexplode(F.arrays_zip("words", "uses"))).select(
-            "block", F.col("pos").alias("position"), F.col("col.words").alias("word"), "col.uses"
-        )
-        rarity = F.log((texts.count() + 1) / F.sum("uses")).alias("rarity")
-        routes = places.drop("uses").join(places.groupBy("word").agg(rarity), "word")
-        with (
-            clustered(packed.drop("words", "uses"), "block") as blocks,
-            clustered(routes, "word") as routes,
-        ):
-            yield WordBlocks(blocks, routes)
+    routes = _dealt(places, "shard", shards).applyInArrow(_route, _SHARDS)
+    with (
+        cached(packed.drop("words", "uses").repartitionById(count, "block")) as by_block,
+        cached(routes.repartitionById(shards, "shard")) as by_shard,
+        default_settings(spark, LOOP_SETTINGS),
+    ):
+        settled = _Settled(by_block, "block", count), _Settled(by_shard, "shard", shards)
+        yield WordBlocks(*settled, texts.count(), width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with an array per row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
+def _dealt(rows: DataFrame, key: str, count: int) -> GroupedData:
+    return rows.repartitionById(count, key).groupBy(key)
 
 
 def _pack(texts: pa.Table) -> pa.Table:
-    texts = texts.sort_by("text")
-    lists = texts["words"].combine_chunks()
-    numbered = lists.flatten().dictionary_encode()
-    arrays = {
-        "texts": texts["text"].combine_chunks(),
-        "sizes": lists.value_lengths(),
-        "entries": numbered.indices,
-        "words": numbered.dictionary,
-        "uses": np.bincount(numbered.indices),
-    }
-    cells = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()}
-    return pa.table({"block": texts["block"][:1], **cells})
+    """A block in one row. Its arrays are bytes, which reach a task without being converted."""
+    texts = texts.append_column("size", pc.list_value_length(texts["words"]))
+    texts = texts.sort_by([("size", "ascending"), ("text", "ascending")])
+    numbered = texts["words"].combine_chunks().flatten().dictionary_encode()
+    whole = [0, len(numbered.dictionary)]
+    return pa.table(
+        {
+            "block": texts["block"][:1],
+            "texts": [_cell(texts["text"], np.int64)],
+            "sizes": [_cell(texts["size"])],
+            "entries": [_cell(numbered.indices)],
+            "words": pa.ListArray.from_arrays(whole, numbered.dictionary),
+            "uses": pa.ListArray.from_arrays(whole, np.bincount(numbered.indices)),
+        }
+    )
+
+
+def _route(places: pa.Table) -> pa.Table:
+    """A shard in one row: its words and their uses, and their numbers here and in each block."""
+    places = places.sort_by([("block", "ascending"), ("in_block", "ascending")])
+    numbered = places["word"].combine_chunks().dictionary_encode()
+    return pa.table(
+        {
+            "shard": places["shard"][:1],
+            "words": pa.ListArray.from_arrays([0, len(numbered.dictionary)], numbered.dictionary),
+            "uses": [_cell(np.bincount(numbered.indices, places["uses"]), np.int64)],
+            "blocks": [_cell(places["block"])],
+            "in_block": [_cell(places["in_block"])],
+            "in_shard": [_cell(numbered.indices)],
+        }
+    )
+
+
+def _send(shard: pa.Table, model: pa.Table, width: int) -> pa.Table:
+    """A shard's parcels, from its rows of the model."""
+    given = model["vector"].combine_chunks().flatten().to_numpy()
+    vectors = np.append(given, np.zeros(width)).reshape(-1, width)
+    rows = pc.index_in(shard["words"][0].values, model["word"].combine_chunks())
+    rows, uses = rows.fill_null(len(model)).to_numpy(), _array(shard["uses"][0], np.int64)
+    blocks, starts = np.unique(_array(shard["blocks"][0]), return_index=True)
+    in_block = np.split(_array(shard["in_block"][0]), starts[1:])
+    in_shard = np.split(_array(shard["in_shard"][0]), starts[1:])
+    return pa.table(
+        {
+            "shard": pa.repeat(shard["shard"][0], len(blocks)),
+            "block": blocks,
+            "in_block": list(map(_cell, in_block)),
+            "in_shard": list(map(_cell, in_shard)),
+            "uses": [_cell(uses[places], np.int64) for places in in_shard],
+            "vectors": [_squeeze(vectors[rows[places]]) for places in in_shard],
+        }
+    )
+
+
+def _open(stored: pa.Table, parcels: pa.Table, texts: int, width: int) -> Block:
+    parts = list(map(_array, parcels["in_block"]))
+    words = sum(map(len, parts))
+    uses, vectors = np.empty(words), np.empty((words, width))
+    for row, places in enumerate(parts):
+        uses[places] = _array(parcels["uses"][row], np.int64)
+        vectors[places] = _expand(parcels["vectors"][row], len(places), width)
+    sizes, entries = _array(stored["sizes"][0]), _array(stored["entries"][0])
+    rarity = np.log((texts + 1) / uses)
+    return Block(_array(stored["texts"][0], np.int64), sizes, entries, rarity, vectors)
+
+
+def _cell(values: ArrayLike, kind: type = np.int32) -> bytes:
+    return np.asarray(values, kind).tobytes()
+
+
+def _array(cell: pa.BinaryScalar, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(cell.as_buffer(), kind)
+
+
+def _squeeze(vectors: np.ndarray) -> bytes:
+    """The numbers that are not zero, and then a bit for each number that tells which."""
+    filled = vectors != 0
+    return vectors[filled].tobytes() + np.packbits(filled).tobytes()
+
+
+def _expand(cell: pa.BinaryScalar, rows: int, width: int) -> np.ndarray:
+    """The vectors behind ``_squeeze``."""
+    numbers, bits = np.split(_array(cell, np.uint8), [-math.ceil(rows * width / 8)])
+    vectors = np.zeros(rows * width)
+    vectors[np.unpackbits(bits, count=len(vectors)).view(bool)] = numbers.view(float)
+    return vectors.reshape(rows, width)

@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 # Lets stages that differ only in their place in a plan, as iterations do, share compiled code.
 SHARED_CODE_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false"}
 
+# An iteration that stores each result needs no pass's shuffle files afterwards.
+LOOP_SETTINGS = {
+    **SHARED_CODE_SETTINGS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     **SHARED_CODE_SETTINGS,
     "spark.sql.codegen.cache.maxEntries": "1000",

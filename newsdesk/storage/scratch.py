@@ -111,13 +111,20 @@ def clustered(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
     """
     with staged(df) as stored:
         parts = max(len(stored.inputFiles()), df.sparkSession.sparkContext.defaultParallelism)
-        cached = stored.repartition(parts, *keys).sortWithinPartitions(*keys).persist()
-        try:
-            # The planner trusts a cache's partitioning only once it is filled.
-            cached.count()
-            yield cached
-        finally:
-            cached.unpersist()
+        with cached(stored.repartition(parts, *keys).sortWithinPartitions(*keys)) as rows:
+            yield rows
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in its partitions for the length of a ``with`` block."""
+    rows = df.persist()
+    try:
+        # The planner trusts a cache's partitioning only once it is filled.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
