@@ -66,3 +66,19 @@ def test_a_pass_of_topics_moves_no_row_per_word_and_block(one_pass, texts, weigh
     assert refitted == pytest.approx(counts, rel=1e-4)
     assert fit == pytest.approx(likelihood)
     assert moved <= WORDS
+
+
+def test_a_pass_of_clusters_moves_no_row_per_word_and_block(one_pass, texts, weights):
+    rarity = np.log((len(texts) + 1) / np.bincount(np.concatenate(texts)))
+    centres, closeness = np.zeros_like(weights), 0.0
+    for words in texts:
+        unit = rarity[words] / np.linalg.norm(rarity[words])
+        cosines = unit @ weights[words] / np.linalg.norm(weights, axis=0)
+        if cosines.max() > 0:
+            centres[words, cosines.argmax()] += unit
+            closeness += cosines.max()
+
+    refitted, fit, moved = one_pass(themes._move_centres)
+    assert refitted == pytest.approx(centres, rel=1e-12)
+    assert fit == pytest.approx(closeness, rel=1e-12)
+    assert moved <= WORDS
