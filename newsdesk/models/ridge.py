@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.operators.joins import SkewedRows, fits_broadcast
+from newsdesk.models.word_blocks import Block, WordBlocks, word_blocks
 from newsdesk.operators.words import with_word_set
-from newsdesk.storage.scratch import LoopState, clustered, materialize, staged
+from newsdesk.storage.scratch import LoopState, materialize, staged
 
-# MLlib holds all weights in one vector. A larger vocabulary is solved with the weights in a table.
-MAX_VECTOR_WORDS = 500_000
+# MLlib collects a vector of all weights in each of its hundreds of iterations. A larger
+# vocabulary is solved with the weights in a table, which stays on the executors.
+MAX_VECTOR_WORDS = 50_000
 
 # The solvers aim to bring every weight this close to its ideal.
 WEIGHT_TOLERANCE = 0.01
@@ -47,16 +49,23 @@ def learn_lexicon(
 def word_weights(described: DataFrame, min_records: int, penalty: float) -> DataFrame:
     """``learn_lexicon`` for rows that have their distinct ``words`` in place of a headline."""
     with staged(described) as headlines:
-        uses = headlines.select("record_id", "mean_rating", F.explode("words").alias("word"))
+        sized = headlines.withColumn("length", F.array_size("words"))
         vocabulary = materialize(
-            uses.groupBy("word")
-            .agg(F.count("*").alias("records"), F.sum("mean_rating").alias("rating_sum"))
+            sized.select("mean_rating", "length", F.explode("words").alias("word"))
+            .groupBy("word")
+            .agg(
+                F.count("*").alias("records"),
+                F.sum("mean_rating").alias("rating_sum"),
+                F.sum("length").alias("length_sum"),
+            )
             .where(F.col("records") >= min_records)
         )
         weights = _solve_in_vector(headlines, vocabulary.count(), min_records, penalty)
         if weights is None:
-            with clustered(uses.drop("mean_rating"), "record_id") as by_record:
-                weights = _solve_in_table(by_record, vocabulary, penalty)
+            texts = headlines.select(F.xxhash64("record_id", "words").alias("text"), "words")
+            mean_length = sized.agg(F.avg("length")).first()[0] or 1.0
+            with word_blocks(texts.where(F.size("words") > 0), width=1) as blocks:
+                weights = _solve_in_table(blocks, vocabulary, penalty, mean_length)
     return vocabulary.join(weights, "word").select("word", "records", "learned_valence")
 
 
@@ -93,9 +102,12 @@ def _solve_in_vector(
     return headlines.sparkSession.createDataFrame(pa.table(weights))
 
 
-def _solve_in_table(uses: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients on the normal equations, scaled by their diagonal.
+def _solve_in_table(
+    blocks: WordBlocks, vocabulary: DataFrame, penalty: float, mean_length: float
+) -> DataFrame:
+    """Conjugate gradients on the normal equations, scaled by a diagonal.
 
+    In the diagonal a headline counts by its length, since very long ones would slow the descent.
     The matrix is never formed: multiplying by it is a sum per headline and then a sum per word.
     Its eigenvalues are at least ``penalty``, so the residual bounds every weight's error.
     """
@@ -106,29 +118,37 @@ def _solve_in_table(uses: DataFrame, vocabulary: DataFrame, penalty: float) -> D
         "word",
         F.lit(0.0).alias("learned_valence"),
         F.col("rating_sum").alias("residual"),
-        (F.col("records") + penalty).alias("diagonal"),
+        (F.col("length_sum") / mean_length + penalty).alias("diagonal"),
         F.lit(0.0).alias("direction"),
     )
-    by_word, small = SkewedRows(uses, ["word"]), fits_broadcast(state)
+    squares, energy = state.agg(F.sum(residual**2), F.sum(residual**2 / diagonal)).first()
+    # The next residual's squares are a polynomial in the step, so one reading gives both.
+    terms = [residual * residual, residual * image, image * image]
+    terms = [direction * image, *terms, *(term / diagonal for term in terms)]
     stored, last_energy = LoopState("solver"), math.inf
     for _ in range(MAX_ITERATIONS):
-        squares, energy = state.agg(
-            F.sum(residual * residual), F.sum(residual * residual / diagonal)
-        ).first()
-        if math.sqrt(squares or 0.0) <= WEIGHT_TOLERANCE * penalty:
+        if (squares or 0.0) <= (WEIGHT_TOLERANCE * penalty) ** 2:
             return state.select("word", "learned_valence")
         conjugate = residual / diagonal + energy / last_energy * direction
         state = state.withColumn("direction", conjugate)
-        sums = (
-            by_word.join(state.select("word", "direction"), small=small)
-            .withColumn("sum", F.sum(direction).over(Window.partitionBy("record_id")))
-            .groupBy("word")
-            .agg((F.sum("sum") + penalty * F.max(direction)).alias("image"))
+        sums = blocks.sum_by_word(state.withColumn("vector", F.array(direction)), _multiply, 1)
+        state = stored.advance(
+            state.join(sums.hint("merge"), "word")
+            .withColumn("image", F.col("vector")[0] + penalty * direction)
+            .drop("vector")
         )
-        state = stored.advance(state.join(sums, "word"))
-        step = energy / state.agg(F.sum(direction * image)).first()[0]
+        curvature, *moments = state.agg(*map(F.sum, terms)).first()
+        step, last_energy = energy / curvature, energy
+        squares, energy = (np.reshape(moments, (2, 3)) @ [1, -2 * step, step**2]).tolist()
         state = state.withColumns(
             {"learned_valence": weight + step * direction, "residual": residual - step * image}
         ).drop("image")
-        last_energy = energy
     raise RuntimeError(f"the lexicon did not converge in {MAX_ITERATIONS} iterations")
+
+
+def _multiply(block: Block) -> np.ndarray:
+    """For each word, the sum over its headlines of the values of all their words."""
+    values, sums = block.vectors.ravel(), np.zeros(len(block.vectors))
+    for _, words in block.strips():
+        np.add.at(sums, words.ravel(), np.tile(values[words].sum(axis=0), len(words)))
+    return sums[:, None]
