@@ -1,6 +1,6 @@
 """Themes found in the words alone: clusters of headlines, and overlapping topics of articles.
 
-A model is a table with a row per word and a weight per theme, so it knows every word. Each pass
+A model has a weight per word and theme, spread over shards, so it knows every word. Each pass
 reads all texts, and texts with the same words count once, so that a standing feature does not
 make a theme. The start derives from hashes of the words, and no result depends on row order.
 """
@@ -48,20 +48,20 @@ class _Totals(NamedTuple):
 
 
 class _Themes:
-    """The ``weights`` of a model. At the start, each theme has the words of one of the texts."""
+    """A model's packed ``weights``. At the start, each theme has the words of one of the texts."""
 
     def __init__(self, texts: DataFrame, blocks: WordBlocks, k: int):
         self._blocks, self._state, self._k = blocks, LoopState("themes"), k
         seeds = top_k(texts, ["text"], k).select("rank", F.explode("words").alias("word"))
         ones = (F.expr(f"DOUBLE(count_if(rank = {rank}))") for rank in range(1, k + 1))
-        self._adopt(seeds.groupBy("word").agg(F.array(*ones, F.lit(0.0)).alias("vector")))
+        self._adopt(blocks.pack(seeds.groupBy("word").agg(F.array(*ones).alias("vector"))))
 
     def fit(self, update: Callable[[Block, _Totals], np.ndarray]) -> None:
         """Make passes until convergence. ``update`` gives each word's new weights and its fit."""
         last = np.inf
         for passes in range(1, MAX_PASSES + 1):
             work = partial(update, totals=self._totals)
-            objective = self._adopt(self._blocks.sum_by_word(self.weights, work, self._k + 1))
+            [objective] = self._adopt(self._blocks.sum_packed(self.weights, work, self._k + 1))
             if abs(objective - last) <= TOLERANCE * abs(objective):
                 log.info("the themes converged in %d passes", passes)
                 return
@@ -71,17 +71,14 @@ class _Themes:
     def apply(self, work: Callable[..., dict], schema: str) -> DataFrame:
         return self._blocks.apply(self.weights, partial(work, totals=self._totals), schema)
 
-    def _adopt(self, table: DataFrame) -> float:
-        stored = self._state.advance(table)
-        self.weights = stored.withColumn("vector", F.slice("vector", 1, self._k))
-        figures = (
-            stored.selectExpr("posexplode(vector) AS (axis, weight)")
-            .groupBy("axis")
-            .agg(F.sum("weight"), F.expr("sum(weight * weight)"), F.count("*"))
-        )
-        _, sums, squares, words = np.transpose(sorted(figures.collect()))
-        self._totals = _Totals(*np.maximum([sums[:-1], squares[:-1]], 1e-12), int(words[0]))
-        return sums[-1]
+    def _adopt(self, packed: DataFrame) -> np.ndarray:
+        """Store a model, and return the sums of any axes beyond those of the themes."""
+        self.weights = self._state.advance(packed)
+        by_shard = sorted(self.weights.select("shard", "sums", "squares", "words").collect())
+        _, sums, squares, words = (np.sum(column, axis=0) for column in zip(*by_shard))
+        of_themes = np.maximum([sums[: self._k], squares[: self._k]], 1e-12)
+        self._totals = _Totals(*of_themes, int(words))
+        return sums[self._k :]
 
 
 def cluster_headlines(
@@ -146,6 +143,7 @@ def monthly_topics(
             themes.fit(_refit_topics)
             mixtures = themes.apply(mix, "text BIGINT, mixture ARRAY<FLOAT>")
             mixtures = store_scratch(mixtures, "mixtures")
+            weights = store_scratch(blocks.unpack(themes.weights), "topic_weights")
         amounts = store_scratch(
             join_side_table(rows.drop("words"), mixtures, ["text"])
             .select("month_end", F.posexplode("mixture").alias("topic", "amount"))
@@ -156,7 +154,7 @@ def monthly_topics(
     by_topic = F.posexplode("vector").alias("topic", "count")
     share = F.col("amount") / F.sum("amount").over(Window.partitionBy("month_end"))
     return (
-        _leading_words(themes.weights.select("word", by_topic), "topic", words)
+        _leading_words(weights.select("word", by_topic), "topic", words)
         .join(amounts.withColumn("share", share), "topic")
         .select("topic", "leading_words", "month_end", "share")
     )
@@ -188,13 +186,15 @@ def _nearest_centres(block: Block, words: np.ndarray, totals: _Totals) -> tuple[
 
 def _move_centres(block: Block, totals: _Totals) -> np.ndarray:
     """A pass of k-means. A text that shares no word with any centre waits until one reaches it."""
-    moved, fit = np.zeros(block.vectors.shape), np.zeros(len(block.vectors))
+    fit = np.zeros(len(block.vectors))
+    moved = np.zeros((len(fit), len(totals.squares) + 1))
     for _, words in block.strips():
         weights, nearest, cosines = _nearest_centres(block, words, totals)
         cells = words * moved.shape[1] + nearest
         np.add.at(moved.ravel(), cells.ravel(), (weights * (cosines > 0)).ravel())
         np.add.at(fit, words[0], cosines)
-    return np.column_stack([moved, fit])
+    moved[:, -1] = fit
+    return moved
 
 
 def _word_chances(block: Block, totals: _Totals) -> np.ndarray:

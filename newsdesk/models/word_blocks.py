@@ -3,7 +3,7 @@
 The texts are dealt into blocks and the words into shards, once, and both stay put. In a pass, each
 shard sends each block one parcel with the vectors of the words that they share, and gets one back
 with a sum per word. No task holds more than a block's or a shard's vocabulary, and the commonest
-word moves once per block.
+word moves once per block. Between passes a model stays packed, in one row per shard.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ _SHARDS = (
 )
 _PARCELS = "shard INT, block INT, in_block BINARY, in_shard BINARY, uses BINARY, vectors BINARY"
 _REPLIES = "shard INT, block INT, in_shard BINARY, vectors BINARY"
+_MODEL = "shard INT, words BIGINT, sums ARRAY<DOUBLE>, squares ARRAY<DOUBLE>, vectors BINARY"
 _VECTORS = "word STRING, vector ARRAY<DOUBLE>"
 
 
@@ -78,8 +79,9 @@ class _Settled:
 class WordBlocks:
     """The blocks of so many ``texts``, and the shards that know where each word occurs.
 
-    A model is a table of ``word`` and ``vector``, an array of ``width`` numbers. A block gets it
-    with a row for each of its own words, which is zero if the table lacks the word.
+    A model gives each word a vector, of which a block gets the first ``width`` numbers. A *packed*
+    model has a row per shard, with its number of ``words`` and, axis by axis, the ``sums`` and the
+    sums of ``squares`` of their vectors.
     """
 
     def __init__(self, blocks: _Settled, shards: _Settled, texts: int, width: int):
@@ -87,19 +89,39 @@ class WordBlocks:
         self._open = partial(_open, texts=texts, width=width)
         self._width = width
 
-    def apply(self, model: DataFrame, work: Callable[[Block], dict], schema: str) -> DataFrame:
+    def pack(self, model: DataFrame) -> DataFrame:
+        """Pack a table of ``word`` and ``vector``. The words that it lacks get zeros."""
+        width = self._width
+        dealt = model.select(block_of(self._shards.count, "word").alias("shard"), "word", "vector")
+        return self._shards.meet(dealt, lambda shard, rows: _gather(shard, rows, width), _MODEL)
+
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """A packed model as a table of ``word`` and ``vector``."""
+
+        def by_word(shard: pa.Table, model: pa.Table) -> pa.Table:
+            return pa.table({"word": shard["words"][0].values, "vector": as_lists(_vectors(model))})
+
+        return self._shards.meet(packed, by_word, _VECTORS)
+
+    def apply(self, packed: DataFrame, work: Callable[[Block], dict], schema: str) -> DataFrame:
         """The columns that ``work`` makes of every block."""
         open_block = self._open
 
         def run(stored: pa.Table, parcels: pa.Table) -> pa.Table:
             return pa.table(work(open_block(stored, parcels)))
 
-        return self._blocks.meet(self._parcels(model), run, schema)
+        return self._blocks.meet(self._parcels(packed), run, schema)
 
     def sum_by_word(
         self, model: DataFrame, work: Callable[[Block], np.ndarray], width: int
     ) -> DataFrame:
         """``(word, vector)``: the sums over all blocks of ``work``, with a row per word of each."""
+        return self.unpack(self.sum_packed(self.pack(model), work, width))
+
+    def sum_packed(
+        self, packed: DataFrame, work: Callable[[Block], np.ndarray], width: int
+    ) -> DataFrame:
+        """``sum_by_word`` for iterations: from one packed model to the next."""
         open_block = self._open
 
         def reply(stored: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -108,20 +130,18 @@ class WordBlocks:
             return parcels.select(["shard", "block", "in_shard"]).append_column("vectors", [parts])
 
         def add_up(shard: pa.Table, replies: pa.Table) -> pa.Table:
-            words = shard["words"][0].values
-            sums = np.zeros((len(words), width))
+            sums = np.zeros((len(shard["words"][0]), width))
             for row in np.argsort(replies["block"].to_numpy()):
                 places = _array(replies["in_shard"][row])
                 sums[places] += _expand(replies["vectors"][row], len(places), width)
-            return pa.table({"word": words, "vector": as_lists(sums)})
+            return _model_row(shard, sums)
 
-        replies = self._blocks.meet(self._parcels(model), reply, _REPLIES)
-        return self._shards.meet(replies, add_up, _VECTORS)
+        replies = self._blocks.meet(self._parcels(packed), reply, _REPLIES)
+        return self._shards.meet(replies, add_up, _MODEL)
 
-    def _parcels(self, model: DataFrame) -> DataFrame:
+    def _parcels(self, packed: DataFrame) -> DataFrame:
         width = self._width
-        dealt = model.select(block_of(self._shards.count, "word").alias("shard"), "word", "vector")
-        return self._shards.meet(dealt, lambda shard, rows: _send(shard, rows, width), _PARCELS)
+        return self._shards.meet(packed, lambda shard, model: _send(shard, model, width), _PARCELS)
 
 
 @contextmanager
@@ -190,12 +210,33 @@ def _route(places: pa.Table) -> pa.Table:
     )
 
 
-def _send(shard: pa.Table, model: pa.Table, width: int) -> pa.Table:
-    """A shard's parcels, from its rows of the model."""
+def _gather(shard: pa.Table, model: pa.Table, width: int) -> pa.Table:
+    """A shard's row of a packed model, from its rows of ``word`` and ``vector``."""
     given = model["vector"].combine_chunks().flatten().to_numpy()
     vectors = np.append(given, np.zeros(width)).reshape(-1, width)
     rows = pc.index_in(shard["words"][0].values, model["word"].combine_chunks())
-    rows, uses = rows.fill_null(len(model)).to_numpy(), _array(shard["uses"][0], np.int64)
+    return _model_row(shard, vectors[rows.fill_null(len(model)).to_numpy()])
+
+
+def _model_row(shard: pa.Table, vectors: np.ndarray) -> pa.Table:
+    return pa.table(
+        {
+            "shard": shard["shard"],
+            "words": [len(vectors)],
+            "sums": [vectors.sum(axis=0)],
+            "squares": [np.einsum("wa,wa->a", vectors, vectors)],
+            "vectors": [_squeeze(vectors)],
+        }
+    )
+
+
+def _vectors(model: pa.Table) -> np.ndarray:
+    return _expand(model["vectors"][0], model["words"][0].as_py(), len(model["sums"][0]))
+
+
+def _send(shard: pa.Table, model: pa.Table, width: int) -> pa.Table:
+    """A shard's parcels, from its row of a packed model."""
+    vectors, uses = _vectors(model)[:, :width], _array(shard["uses"][0], np.int64)
     blocks, starts = np.unique(_array(shard["blocks"][0]), return_index=True)
     in_block = np.split(_array(shard["in_block"][0]), starts[1:])
     in_shard = np.split(_array(shard["in_shard"][0]), starts[1:])
@@ -206,7 +247,7 @@ def _send(shard: pa.Table, model: pa.Table, width: int) -> pa.Table:
             "in_block": list(map(_cell, in_block)),
             "in_shard": list(map(_cell, in_shard)),
             "uses": [_cell(uses[places], np.int64) for places in in_shard],
-            "vectors": [_squeeze(vectors[rows[places]]) for places in in_shard],
+            "vectors": [_squeeze(vectors[places]) for places in in_shard],
         }
     )
 
@@ -234,12 +275,12 @@ def _array(cell: pa.BinaryScalar, kind: type = np.int32) -> np.ndarray:
 def _squeeze(vectors: np.ndarray) -> bytes:
     """The numbers that are not zero, and then a bit for each number that tells which."""
     filled = vectors != 0
-    return vectors[filled].tobytes() + np.packbits(filled).tobytes()
+    return vectors.take(np.flatnonzero(filled)).tobytes() + np.packbits(filled).tobytes()
 
 
 def _expand(cell: pa.BinaryScalar, rows: int, width: int) -> np.ndarray:
     """The vectors behind ``_squeeze``."""
     numbers, bits = np.split(_array(cell, np.uint8), [-math.ceil(rows * width / 8)])
     vectors = np.zeros(rows * width)
-    vectors[np.unpackbits(bits, count=len(vectors)).view(bool)] = numbers.view(float)
+    vectors[np.flatnonzero(np.unpackbits(bits).view(bool))] = numbers.view(float)
     return vectors.reshape(rows, width)

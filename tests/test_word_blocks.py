@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from newsdesk.models import themes, word_blocks
+from newsdesk.storage.scratch import LoopState
 from tests.support import frame, shuffles_of
 
 WORDS, THEMES, BLOCKS, SHARDS = 50, 3, 6, 3
@@ -82,3 +83,19 @@ def test_a_pass_of_clusters_moves_no_row_per_word_and_block(one_pass, texts, wei
     assert refitted == pytest.approx(centres, rel=1e-12)
     assert fit == pytest.approx(closeness, rel=1e-12)
     assert moved <= WORDS
+
+
+def test_a_fit_stores_no_row_per_word_between_passes(spark, stopwords, texts, monkeypatch):
+    advance, stored_rows = LoopState.advance, []
+
+    def counting(state, table):
+        stored = advance(state, table)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(LoopState, "advance", counting)
+    monkeypatch.setattr(word_blocks, "SHARD_VECTORS", WORDS // 2)
+    headlines = [(" ".join(f"w{word}" for word in words),) for words in texts]
+    clustered = themes.cluster_headlines(frame(spark, headlines, "headline STRING"), stopwords, 3)
+    assert clustered.where("cluster BETWEEN 0 AND 2").count() == len(texts)
+    assert len(stored_rows) > 2 and set(stored_rows) == {2}
