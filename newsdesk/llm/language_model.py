@@ -5,7 +5,8 @@ The model is as large as the corpus's n-grams, and never sits in one place:
 1. Every token, with its context and its document, goes to the shard of its word. The tokens of a
    very common word are spread by their context, and those of a very common n-gram by document.
 2. Each shard seats its dishes by Gibbs sampling (see ``restaurants``). Between rounds the shards
-   add up the totals of their restaurants; within a round, the others' totals stand still.
+   add up the totals of their restaurants (see ``shared_totals``); within a round, the others'
+   totals stand still.
 3. The last round keeps several seatings. Their totals are added up too, so that each is a proper
    distribution, and a token's probability is its mean under them.
 
@@ -22,6 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,11 @@ from newsdesk.llm.arrays import (
     text_chunks,
 )
 from newsdesk.llm.columns import type_of
-from newsdesk.llm.parcels import Shorthand, pack, unpack
+from newsdesk.llm.parcels import Shorthand, pack, unpack, unpack_narrow
 from newsdesk.llm.restaurants import Franchise, Prior, ngram_keys
+from newsdesk.llm.shared_totals import add_up, buckets_of, directories, pack_totals, unpack_totals
 from newsdesk.llm.word_hashes import extend_hashes, split_words
+from newsdesk.session import LOOP_SETTINGS, default_settings
 from newsdesk.storage.scratch import staged
 
 # For the empty context and for contexts of one word. Each further prior adds a word of context.
@@ -142,11 +146,15 @@ def _tokens(chunk: pa.RecordBatch, order: int) -> tuple[Ragged, list[np.ndarray]
     words = split_words(Ragged.from_texts(chunk["text"])).hashes
     with_ends = np.insert(words.values, words.offsets[1:], _END)
     tokens = Ragged.from_lengths(with_ends, words.lengths + 1)
+    return tokens, _with_contexts(tokens, order, _START)
+
+
+def _with_contexts(tokens: Ragged, order: int, start: int) -> list[np.ndarray]:
     columns = [tokens.values]
     for _ in range(order - 1):
         columns.append(np.roll(columns[-1], 1))
-        columns[-1][tokens.offsets[:-1]] = _START
-    return tokens, columns
+        columns[-1][tokens.offsets[:-1]] = start
+    return columns
 
 
 def _plan_job(
@@ -159,14 +167,23 @@ def _plan_job(
         for chunk in text_chunks(batches, CHUNK_BYTES):
             tokens, words = _tokens(chunk, len(priors))
             held_out = chunk["held_out"].to_numpy(zero_copy_only=False).astype(np.int64)
-            # Under length 0 go the numbers of tokens, by whether they are held out.
-            reports = [(held_out, tokens.lengths), *map(_repeated, ngram_keys(words))]
-            for length, (keys, uses) in enumerate(reports):
+            # Under length 0 go the numbers of tokens, by whether they are held out, and under
+            # length -1 the repeated words that are too rare for anything but a long code.
+            reports = {0: (held_out, tokens.lengths)}
+            for length, ngrams in enumerate(ngram_keys(words), 1):
+                keys, uses = np.unique(ngrams, return_counts=True)
+                common = uses >= REPORTED_USES
+                reports[length] = keys[common], uses[common]
+                if length == 1:
+                    rare = (uses > 1) & ~common
+                    reports[-1] = keys[rare], uses[rare]
+            for length, (keys, uses) in reports.items():
                 yield pa.record_batch([np.full(len(keys), length), keys, uses], names)
 
     schema = ", ".join(f"{name} BIGINT" for name in names)
     reported = texts.select("held_out", "text").mapInArrow(census, schema)
-    with staged(reported.groupBy("length", "key").agg(F.sum("uses").alias("uses"))) as counts:
+    summed = reported.groupBy("length", "key").agg(F.sum("uses").alias("uses"))
+    with default_settings(texts.sparkSession, LOOP_SETTINGS), staged(summed) as counts:
 
         def commonest(condition: Column, limit: int) -> np.ndarray:
             chosen = counts.where(condition).orderBy(F.desc("uses"), "key").limit(limit)
@@ -174,6 +191,7 @@ def _plan_job(
 
         tokens_by_held_out = dict(counts.where("length = 0").select("key", "uses").collect())
         crowding = (F.col("length") > 0) & (F.col("uses") > shard_tokens * SPREAD_SHARE)
+        shorthand = Shorthand(commonest(F.col("length") == 1, Shorthand.CODES), _recurring(counts))
         return _Job(
             priors=priors,
             sampling=sampling,
@@ -181,13 +199,17 @@ def _plan_job(
             chunk_bytes=CHUNK_BYTES * max(shard_tokens // SHARD_TOKENS, 1),
             train_tokens=tokens_by_held_out.get(0, 0),
             spread=commonest(crowding, MAX_SPREAD_NGRAMS),
-            shorthand=Shorthand(commonest(F.col("length") == 1, Shorthand.CODES)),
+            shorthand=texts.sparkSession.sparkContext.broadcast(shorthand),
         )
 
 
-def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, uses = np.unique(keys, return_counts=True)
-    return distinct[uses >= REPORTED_USES], uses[uses >= REPORTED_USES]
+def _recurring(counts: DataFrame) -> np.ndarray:
+    """The words that get long codes. Which they are changes the size of parcels, but no result."""
+    words = counts.where("abs(length) = 1").groupBy("key").agg(F.sum("uses").alias("uses"))
+    surplus = 1 - Shorthand.LONG_CODES / max(words.count(), 1)
+    if surplus > 0:
+        words = words.where(F.col("uses") > words.approxQuantile("uses", [surplus], 1e-4)[0])
+    return words.select("key").limit(Shorthand.LONG_CODES).toArrow()["key"].to_numpy()
 
 
 @dataclass(frozen=True)
@@ -195,7 +217,8 @@ class _Job:
     """What the tasks of one scoring job do, and the little that all of them must know.
 
     Shards talk in messages. One with a bucket from 0 holds totals for the keys of that bucket,
-    and one with a negative bucket carries a shard's seatings to its own next round.
+    and one with a negative bucket carries a shard's seatings to its own next round. The first
+    messages also have a ``directory`` of their keys, which the buckets read again in every round.
     """
 
     priors: tuple[Prior, ...]
@@ -204,45 +227,53 @@ class _Job:
     chunk_bytes: int
     train_tokens: int
     spread: np.ndarray
-    shorthand: Shorthand
+    shorthand: Broadcast[Shorthand]
 
     def run(self, texts: DataFrame) -> DataFrame:
         """The sums over the tokens of each row key."""
         shards = texts.mapInArrow(self._deal_tokens, "shard INT, parcel BINARY").groupBy("shard")
 
         # Spark would take a method's ``self`` for a wish to be given the key, hence the lambdas.
-        def answered(messages: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
-            answers = messages.groupBy("bucket").applyInArrow(
-                lambda bucket: self._add_up(bucket), _MESSAGES
-            )
+        first = shards.applyInArrow(
+            lambda tokens: self._first_seating(tokens), f"{_MESSAGES}, directory BINARY"
+        ).groupBy("bucket")
+
+        def in_shards(answers: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
             both = shards.cogroup(answers.groupBy("shard"))
             return both.applyInArrow(lambda tokens, inbox: step(tokens, inbox), _MESSAGES)
 
-        messages = shards.applyInArrow(lambda tokens: self._first_seating(tokens), _MESSAGES)
+        answers = first.applyInArrow(lambda listed: self._add_up(listed, listed), _MESSAGES)
         for number in range(self.sampling.rounds):
-            messages = answered(messages, partial(self._round, number))
-        parts = answered(messages, self._score)
+            messages = in_shards(answers, partial(self._round, number))
+            answers = first.cogroup(messages.groupBy("bucket")).applyInArrow(
+                lambda listed, latest: self._add_up(listed, latest), _MESSAGES
+            )
+        parts = in_shards(answers, self._score)
         return parts.groupBy("bucket").applyInArrow(_document_sums, _SCORES)
 
     def _deal_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shorthand = self.shorthand.value
         for chunk in text_chunks(batches, self.chunk_bytes):
             tokens, words = _tokens(chunk, len(self.priors))
             row_keys, doc = chunk["row_key"].to_numpy(), tokens.owners
             trains = ~chunk["held_out"].to_numpy(zero_copy_only=False)
-            codes = [self.shorthand.shorten(column) for column in words]
+            looked_up = Ragged(shorthand.look_up(tokens.values), tokens.offsets)
+            codes = _with_contexts(looked_up, len(words), 0)
             shards, parcels = [], []
             for shard, places in places_by_value(self._route([*words, row_keys[doc]])):
                 docs, lengths = np.unique(doc[places], return_counts=True)
                 arrays = [row_keys[docs], trains[docs], lengths]
-                for column, short in zip(words, codes, strict=True):
-                    arrays += _abbreviated(column, short, places)
+                for column, numbers in zip(words, codes, strict=True):
+                    arrays += shorthand.spell(column, numbers, places)
                 shards.append(shard)
                 parcels.append(pack(*arrays))
             yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "parcel": parcels})
 
     def _first_seating(self, tokens: pa.Table) -> pa.Table:
         franchise, _, _ = self._open(tokens)
-        return self._messages(tokens, franchise, [_snapshot(franchise)])
+        buckets = self._buckets(franchise)
+        listed = pa.array([None, *directories(franchise, buckets, self.shorthand.value)])
+        return _messages(tokens, buckets, [_snapshot(franchise)]).append_column("directory", listed)
 
     def _round(self, number: int, tokens: pa.Table, inbox: pa.Table) -> pa.Table:
         sampling = self.sampling
@@ -254,7 +285,7 @@ class _Job:
             franchise.sweep(rng)
             if sweeps_left < kept:
                 snapshots.append(_snapshot(franchise))
-        return self._messages(tokens, franchise, snapshots)
+        return _messages(tokens, self._buckets(franchise), snapshots)
 
     def _score(self, tokens: pa.Table, inbox: pa.Table) -> pa.Table:
         """Send each document's bucket the shard's part of the document's sums."""
@@ -284,49 +315,37 @@ class _Job:
 
     def _open(self, tokens: pa.Table) -> tuple[Franchise, np.ndarray, np.ndarray]:
         """A shard's restaurants, and the documents of its tokens as row keys and run lengths."""
-        parts = (unpack(parcel.as_py()) for parcel in tokens["parcel"])
+        # Arrow would otherwise keep the hash tables of this worker's earlier steps.
+        pa.default_memory_pool().release_unused()
+        parts = (unpack_narrow(parcel.as_py()) for parcel in tokens["parcel"])
         row_keys, trains, lengths, *words = map(np.concatenate, zip(*parts))
-        words = list(map(self.shorthand.enumerate, words[::2], words[1::2]))
+        words = list(map(self.shorthand.value.enumerate, words[::3], words[1::3], words[2::3]))
+        row_keys, lengths = row_keys.astype(np.int64), lengths.astype(np.int64)
         trains = np.repeat(trains.astype(bool), lengths)
         return Franchise(words, trains, self.priors, self.spread), row_keys, lengths
 
-    def _messages(self, tokens: pa.Table, franchise: Franchise, snapshots: list[tuple]) -> pa.Table:
-        shard, keys = tokens["shard"][0].as_py(), franchise.keys
-        seatings, totals = zip(*snapshots)
-        codes, totals = self.shorthand.shorten(keys), np.concatenate(totals)
-        parcels = {~shard: b"".join(seatings)}
-        for bucket, places in places_by_value(keys % self.shards):
-            parcels[bucket] = pack(*_abbreviated(keys, codes, places), totals[:, places])
-        return _message_table([shard] * len(parcels), list(parcels), list(parcels.values()))
+    def _buckets(self, franchise: Franchise) -> np.ndarray:
+        return buckets_of(franchise, self.spread, self.shards)
 
-    def _add_up(self, messages: pa.Table) -> pa.Table:
+    def _add_up(self, first: pa.Table, messages: pa.Table) -> pa.Table:
         """Answer each message of a bucket with the sums of its totals over all shards."""
         if messages["bucket"][0].as_py() < 0:
-            return messages
-        codes, uncoded, totals = zip(*(unpack(parcel.as_py()) for parcel in messages["parcel"]))
-        totals = [amounts.reshape(-1, len(part)) for amounts, part in zip(totals, codes)]
-        distinct, places = self.shorthand.enumerate(np.concatenate(codes), np.concatenate(uncoded))
-        places = np.split(places, np.cumsum([len(part) for part in codes])[:-1])
-        sums = np.zeros((len(distinct), len(totals[0])), np.int64)
-        for part, amounts in zip(places, totals, strict=True):
-            sums[part] += amounts.T
-        answers = [pack(sums[part].T) for part in places]
+            return messages.select(["shard", "bucket", "parcel"])
+        listed = first.sort_by("shard")["directory"].to_pylist()
+        messages = messages.sort_by("shard")
+        answers = add_up(listed, messages["parcel"].to_pylist(), self.shorthand.value)
         return _message_table(messages["shard"].to_numpy(), messages["bucket"].to_numpy(), answers)
 
     def _seatings(self, franchise: Franchise, inbox: pa.Table) -> Iterator[Franchise]:
         """Put the franchise into each seating of its inbox in turn, with all shards' totals."""
         seatings, *answers = inbox.sort_by("bucket")["parcel"].to_pylist()
-        totals = None
-        buckets = places_by_value(franchise.keys % self.shards)
-        for (_, places), answer in zip(buckets, answers, strict=True):
-            sums = next(unpack(answer)).reshape(-1, 3, len(places))
-            if totals is None:
-                totals = np.empty((len(sums), 3, len(franchise.keys)), np.int64)
-            totals[:, :, places] = sums
+        by_bucket = list(map(unpack_totals, answers))
+        places = np.empty(len(franchise.keys), np.intp)
+        places[np.argsort(self._buckets(franchise), kind="stable")] = np.arange(len(places))
         levels = unpack(seatings)
-        for sample in totals:
+        for sample in zip(*by_bucket):
             franchise.restore([next(levels) for _ in self.priors])
-            franchise.learn_totals(sample)
+            franchise.learn_totals(np.concatenate(sample, axis=1).take(places, axis=1))
             yield franchise
 
 
@@ -350,10 +369,13 @@ def _snapshot(franchise: Franchise) -> tuple[bytes, np.ndarray]:
     return pack(*franchise.seating()), franchise.own_totals()
 
 
-def _abbreviated(hashes: np.ndarray, codes: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
-    """The codes at some places, and the hashes that have none."""
-    codes = codes[places]
-    return [codes, hashes[places[codes == 0]]]
+def _messages(tokens: pa.Table, buckets: np.ndarray, snapshots: list[tuple]) -> pa.Table:
+    shard = tokens["shard"][0].as_py()
+    seatings, totals = zip(*snapshots)
+    parcels = {~shard: b"".join(seatings)}
+    for bucket, places in places_by_value(buckets):
+        parcels[bucket] = pack_totals(np.stack([sample.take(places, axis=1) for sample in totals]))
+    return _message_table([shard] * len(parcels), list(parcels), list(parcels.values()))
 
 
 def _message_table(shards: Sequence[int], buckets: Sequence[int], parcels: list[bytes]) -> pa.Table:

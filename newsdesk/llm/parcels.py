@@ -17,45 +17,103 @@ _HEADER = "<BQQ"
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress integer arrays, each in the fewest bytes per value and by planes of equal bytes."""
-    parts = []
+    parts, compressor = [], zstandard.ZstdCompressor(1)
     for array in arrays:
         bits = np.ravel(array).astype(np.int64, copy=False).view(np.uint64)
         width = np.min_scalar_type(bits.max(initial=0)).itemsize
         planes = bits.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-        content = zstandard.compress(planes.copy().tobytes(), 1)
+        content = compressor.compress(planes.copy().tobytes())
         parts += [struct.pack(_HEADER, width, len(bits), len(content)), content]
     return b"".join(parts)
 
 
 def unpack(parcel: bytes) -> Iterator[np.ndarray]:
     """The arrays of ``pack``, flat and as 64-bit integers."""
-    at = 0
+    return (array.astype(np.int64, copy=False) for array in unpack_narrow(parcel))
+
+
+def unpack_narrow(parcel: bytes) -> Iterator[np.ndarray]:
+    """Like ``unpack``, but arrays that were packed in fewer bytes stay unsigned and as narrow."""
+    at, decompressor = 0, zstandard.ZstdDecompressor()
     while at < len(parcel):
         width, count, size = struct.unpack_from(_HEADER, parcel, at)
         at += struct.calcsize(_HEADER) + size
-        planes = np.frombuffer(zstandard.decompress(parcel[at - size : at]), np.uint8)
-        values = np.zeros((count, 8), np.uint8)
+        planes = np.frombuffer(decompressor.decompress(parcel[at - size : at]), np.uint8)
+        values = np.empty((count, width), np.uint8)
         for byte, plane in enumerate(planes.reshape(width, count)):
             values[:, byte] = plane
-        yield values.view("<i8").ravel()
+        yield values.view("<i8" if width == 8 else f"<u{width}").ravel()
+
+
+def fold_signs(values: np.ndarray) -> np.ndarray:
+    """Move each sign to the lowest bit, so that small negative numbers pack tightly too."""
+    return (values << 1) ^ (values >> 63)
+
+
+def unfold_signs(folded: np.ndarray) -> np.ndarray:
+    """The numbers behind ``fold_signs``."""
+    return (folded >> 1) ^ -(folded & 1)
 
 
 class Shorthand:
-    """Two-byte codes for the first of some ``common`` hashes. Any other is written out in full."""
+    """Two-byte codes for some ``common`` hashes, and three-byte codes for some ``further`` ones.
+
+    Hashes are spelled as three arrays: their short codes, the long codes of those whose short one
+    is 0, and in full those whose long one is 0 as well.
+    """
 
     CODES = 2**16 - 1
+    LONG_CODES = 2**20 - 1
+
+    def __init__(self, common: np.ndarray, further: np.ndarray):
+        common = common[: self.CODES]
+        self._short = len(common)
+        self._hashes = np.concatenate([common, np.setdiff1d(further, common)[: self.LONG_CODES]])
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's number for ``spell``, or 0 if it has no code."""
+        return pc.index_in(pa.array(hashes), pa.array(self._hashes)).fill_null(-1).to_numpy() + 1
+
+    def spell(self, hashes: np.ndarray, numbers: np.ndarray, places: np.ndarray) -> list:
+        """The three arrays for the hashes at some places."""
+        numbers = numbers[places]
+        rare = np.flatnonzero((numbers == 0) | (numbers > self._short))
+        long = np.maximum(numbers[rare] - self._short, 0)
+        numbers[rare] = 0
+        return [numbers, long, hashes[places[rare[long == 0]]]]
+
+    def read(self, short: np.ndarray, long: np.ndarray, full: np.ndarray) -> np.ndarray:
+        """The hashes behind ``spell``."""
+        return _decoded(self._hashes, short, _decoded(self._hashes[self._short :], long, full))
+
+    def enumerate(
+        self, short: np.ndarray, long: np.ndarray, full: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes behind ``spell``, in a fixed order, and each one's place there."""
+        common, places = _in_use(self._hashes[: self._short], short)
+        coded, rare_places = _in_use(self._hashes[self._short :], long)
+        uncoded, uncoded_places = enumerate_values(full)
+        rare_places[np.flatnonzero(long == 0)] = uncoded_places + len(coded)
+        rare = np.concatenate([coded, uncoded])
+        # Both parts are sorted already, and a stable sort merely merges them.
+        order, ranks = np.argsort(rare, kind="stable"), np.empty(len(rare), np.int32)
+        ranks[order] = np.arange(len(common), len(common) + len(rare), dtype=np.int32)
+        places[np.flatnonzero(short == 0)] = ranks.take(rare_places)
+        return np.concatenate([common, rare[order]]), places
+
 
-    def __init__(self, common: np.ndarray):
-        self._common = common[: self.CODES]
+def _in_use(hashes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes whose codes occur, and each code's place among them."""
+    occurs, places = np.zeros(len(hashes) + 1, bool), np.zeros(len(hashes) + 1, np.int32)
+    occurs[codes] = True
+    used = np.flatnonzero(occurs[1:])
+    places[used + 1] = np.arange(len(used), dtype=np.int32)
+    return hashes[used], places.take(codes)
 
-    def shorten(self, hashes: np.ndarray) -> np.ndarray:
-        """Each hash's code, or 0 if it has none."""
-        return pc.index_in(pa.array(hashes), pa.array(self._common)).fill_null(-1).to_numpy() + 1
 
-    def enumerate(self, codes: np.ndarray, uncoded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct hashes behind the codes, in a fixed order, and each one's place there."""
-        used = np.bincount(codes, minlength=len(self._common) + 1)[1:] > 0
-        places = np.append(0, np.cumsum(used) - 1).astype(np.int32)[codes]
-        rare, rare_places = enumerate_values(uncoded)
-        places[codes == 0] = rare_places + used.sum()
-        return np.concatenate([self._common[used], rare]), places
+def _decoded(hashes: np.ndarray, codes: np.ndarray, uncoded: np.ndarray) -> np.ndarray:
+    if len(uncoded) == len(codes):
+        return uncoded
+    decoded = hashes[codes - 1]
+    decoded[codes == 0] = uncoded
+    return decoded

@@ -5,8 +5,8 @@ sends one customer to the restaurant of the next shorter context. Predictions de
 only through the number of tables of each dish, so that is the state which is kept.
 
 A shard holds all dishes of some words, at every level, and therefore needs from the other shards
-only the totals of its restaurants. Totals are arrays with a row each for uses, customers and
-tables, and a column for each of the shard's ``keys``.
+only the totals of its restaurants. Totals are arrays with a row each for customers and tables,
+and a column for each of the shard's ``keys``.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _LOG_STIRLING: dict[float, np.ndarray] = {}
 _WHOLE_WORD = 2**24
 _VOCABULARY_KEY = 1
 
-USES, CUSTOMERS, TABLES = range(3)
+CUSTOMERS, TABLES = range(2)
 
 
 @dataclass(frozen=True)
@@ -107,12 +107,23 @@ class Level:
         self.split, self.keys = split, keys
         self.restaurants = len(keys) - len(split)
         self.uses = self.customers = self.tables = uses
-        self.elsewhere = np.zeros((3, len(keys)), np.int64)
+        self.elsewhere = np.zeros((2, len(keys)), np.int64)
+        # A dish that is used once has one customer at one table in every seating.
+        self.repeated, once = np.flatnonzero(uses > 1), np.flatnonzero(uses == 1)
+        self._fixed_totals = np.bincount(restaurant[once], minlength=len(keys))
+        self._fixed_sent = np.bincount(parent[once], minlength=parent.max(initial=0) + 1)
 
     def own_totals(self, row: int) -> np.ndarray:
-        amounts = (self.uses, self.customers, self.tables)[row]
-        by_restaurant = np.bincount(self.restaurant, amounts, self.restaurants).astype(np.int64)
-        return np.concatenate([by_restaurant, amounts[self.split]])
+        amounts, totals = (self.customers, self.tables)[row], self._fixed_totals.copy()
+        np.add.at(totals, self.restaurant[self.repeated], amounts[self.repeated])
+        totals[self.restaurants :] = amounts[self.split]
+        return totals
+
+    def sent_to_parents(self) -> np.ndarray:
+        """The customers of each dish of the next shorter contexts."""
+        customers = self._fixed_sent.copy()
+        np.add.at(customers, self.parent[self.repeated], self.tables[self.repeated])
+        return customers
 
     def in_restaurants(self, row: int) -> np.ndarray:
         """An amount per restaurant, over all shards."""
@@ -120,17 +131,17 @@ class Level:
 
     def of_dishes(self, row: int) -> np.ndarray:
         """An amount per dish, over all shards."""
-        amounts = (self.uses, self.customers, self.tables)[row].copy()
+        amounts = (self.customers, self.tables)[row].copy()
         amounts[self.split] += self.elsewhere[row, self.restaurants :]
         return amounts
 
     def predict(self, inherited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each dish's probability given its parent's, as a numerator and a denominator."""
         discount, strength = self.prior.discount, self.prior.strength
-        weights = (strength + discount * self.in_restaurants(TABLES))[self.restaurant]
-        weights *= inherited[self.parent]
+        weights = (strength + discount * self.in_restaurants(TABLES)).take(self.restaurant)
+        weights *= inherited.take(self.parent)
         weights += self.of_dishes(CUSTOMERS) - discount * self.of_dishes(TABLES)
-        return weights, (strength + self.in_restaurants(CUSTOMERS))[self.restaurant]
+        return weights, (strength + self.in_restaurants(CUSTOMERS)).take(self.restaurant)
 
 
 class Franchise:
@@ -139,6 +150,9 @@ class Franchise:
     ``words`` holds the events' words and then those of their contexts, nearest first, each as the
     distinct hashes and every event's place among them. ``split_keys`` are the n-grams whose events
     are spread over several shards.
+
+    The keys in the slice ``pairs`` are those of two-word contexts. For each of them, ``near`` has
+    the place of its nearer word among the keys, and ``far`` the hash of its other word.
     """
 
     def __init__(
@@ -151,52 +165,69 @@ class Franchise:
         dish_keys, self.dish_of_event = words[0]
         contexts = np.zeros(1, np.int64)
         restaurant = parent = np.zeros(len(dish_keys), np.int32)
+        split = np.arange(len(dish_keys))
         self.levels: list[Level] = []
+        self.pairs, self.near, self.far = slice(0, 0), contexts[:0], contexts[:0]
         for depth, prior in enumerate(priors):
             if depth:
                 names, earlier = words[depth]
-                pairs = self.dish_of_event * np.int64(len(names)) + earlier
-                pairs, self.dish_of_event = enumerate_values(pairs)
-                parent, earlier = (part.astype(np.int32) for part in np.divmod(pairs, len(names)))
-                dish_keys = extend_hashes(dish_keys[parent], names[earlier])
-                pairs = restaurant[parent] * np.int64(len(names)) + earlier
-                pairs, restaurant = enumerate_values(pairs)
-                contexts = extend_hashes(contexts[pairs // len(names)], names[pairs % len(names)])
-            uses = np.bincount(self.dish_of_event[trains], minlength=len(dish_keys))
-            split = np.flatnonzero(is_among(dish_keys, split_keys))
+                among_split = np.full(len(parent), -1, np.int32)
+                among_split[split] = np.arange(len(split))
+                parent, earlier, self.dish_of_event = _enumerate_pairs(self.dish_of_event, earlier)
+                # Only the dishes under a split one can be split themselves.
+                split = np.flatnonzero((among_split >= 0).take(parent))
+                dish_keys = dish_keys[among_split[parent[split]]]
+                dish_keys = extend_hashes(dish_keys, names[earlier[split]])
+                if depth == 1:
+                    restaurant, contexts = earlier, extend_hashes(contexts, names)
+                else:
+                    shorter, added, restaurant = _enumerate_pairs(restaurant.take(parent), earlier)
+                    added = names[added]
+                    contexts = extend_hashes(contexts[shorter], added)
+                if depth == 2:
+                    first = sum(len(level.keys) for level in self.levels)
+                    self.pairs = slice(first, first + len(contexts))
+                    self.near, self.far = shorter + len(self.levels[0].keys), added
+            uses = np.bincount(self.dish_of_event[trains], minlength=len(parent))
+            spread = is_among(dish_keys, split_keys)
+            split, dish_keys = split[spread], dish_keys[spread]
             # A one-word context goes by the word's own hash, for which there may be a short code.
-            keys = np.concatenate([names if depth == 1 else contexts, ~scramble(dish_keys[split])])
+            keys = np.concatenate([names if depth == 1 else contexts, ~scramble(dish_keys)])
             self.levels.append(Level(prior, restaurant, parent, uses, split, keys))
-        self.keys = np.concatenate([*(level.keys for level in self.levels), [_VOCABULARY_KEY]])
-        self.vocabulary = 0
+        # The last keys are for the uses of split words and for the vocabulary, alike in both rows.
+        word_keys = np.append(scramble(self.levels[0].keys[1:]), _VOCABULARY_KEY)
+        self.keys = np.concatenate([*(level.keys for level in self.levels), word_keys])
+        self.vocabulary, self._word_uses = 0, self.levels[0].uses.copy()
         self.restore([0] * len(priors))
 
     def seating(self) -> list[np.ndarray]:
-        """For each level, the tables of each dish beyond its first."""
-        return [np.maximum(level.tables - 1, 0) for level in self.levels]
+        """For each level, the tables of each repeated dish beyond its first."""
+        return [level.tables[level.repeated] - 1 for level in self.levels]
 
     def restore(self, seating: Sequence[np.ndarray | int]) -> None:
         customers = self.levels[-1].uses
         for level, further_tables in zip(self.levels[::-1], seating[::-1], strict=True):
-            level.customers, level.tables = customers, np.minimum(customers, 1) + further_tables
-            customers = np.bincount(level.parent, level.tables).astype(np.int64)
+            level.customers, level.tables = customers, np.minimum(customers, 1)
+            level.tables[level.repeated] += further_tables
+            customers = level.sent_to_parents()
 
     def own_totals(self) -> np.ndarray:
         root = self.levels[0]
-        words = np.rint(_WHOLE_WORD * (root.uses / np.maximum(root.of_dishes(USES), 1))).sum()
-        return np.stack(
-            [
-                np.concatenate([*(level.own_totals(row) for level in self.levels), [int(words)]])
-                for row in (USES, CUSTOMERS, TABLES)
-            ]
-        )
+        words = np.rint(_WHOLE_WORD * (root.uses / np.maximum(self._word_uses, 1))).sum()
+        of_words = np.append(root.uses[root.split], int(words))
+        totals = np.empty((2, len(self.keys)), np.int64)
+        for row in (CUSTOMERS, TABLES):
+            of_levels = [level.own_totals(row) for level in self.levels]
+            np.concatenate([*of_levels, of_words], out=totals[row])
+        return totals
 
     def learn_totals(self, totals: np.ndarray) -> None:
         """Take in the sums over all shards of ``own_totals`` for the present seating."""
         ends = np.cumsum([len(level.keys) for level in self.levels])
         for level, part in zip(self.levels, np.split(totals - self.own_totals(), ends, axis=1)):
             level.elsewhere = part
-        self.vocabulary = round(int(totals[USES, -1]) / _WHOLE_WORD)
+        self._word_uses[self.levels[0].split] = totals[CUSTOMERS, ends[-1] : -1]
+        self.vocabulary = round(int(totals[CUSTOMERS, -1]) / _WHOLE_WORD)
 
     def sweep(self, rng: np.random.Generator) -> None:
         """Draw every dish's seating anew.
@@ -211,13 +242,14 @@ class Franchise:
         customers = self.levels[-1].uses
         for level, inherited in zip(self.levels[::-1], drawn[::-1], strict=True):
             discount, strength = level.prior.discount, level.prior.strength
-            appetite = discount * rng.gamma(strength / discount + level.in_restaurants(TABLES))
+            gammas = rng.standard_gamma(strength / discount + level.in_restaurants(TABLES))
             level.customers, level.tables = customers, np.minimum(customers, 1)
             free = np.flatnonzero(customers > 1)
             share = customers[free] / level.of_dishes(CUSTOMERS)[free]
-            opening = appetite[level.restaurant[free]] * inherited[level.parent[free]] * share
+            appetite = discount * gammas.take(level.restaurant[free])
+            opening = appetite * inherited.take(level.parent[free]) * share
             level.tables[free] = draw_tables(customers[free], opening, discount, rng)
-            customers = np.bincount(level.parent, level.tables).astype(np.int64)
+            customers = level.sent_to_parents()
 
     def probabilities(self) -> np.ndarray:
         """The predictive probability of each dish of the longest contexts."""
@@ -228,7 +260,29 @@ class Franchise:
 
     def word_counts(self) -> np.ndarray:
         """How often training saw the word of each dish of the longest contexts."""
-        counts = self.levels[0].of_dishes(USES)
+        counts = self._word_uses
         for level in self.levels[1:]:
             counts = counts[level.parent]
         return counts
+
+
+def _enumerate_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted distinct pairs of small numbers as two arrays, and each pair's place there."""
+    bits, place_bits = int(second.max(initial=0)).bit_length(), len(first).bit_length()
+    pairs = first.astype(np.int64)
+    pairs <<= bits
+    pairs |= second
+    if int(first.max(initial=0)).bit_length() + bits + place_bits < 64:
+        # The pairs carry their own places through a plain sort, and are never copied.
+        pairs <<= place_bits
+        pairs |= np.arange(len(pairs), dtype=np.int32)
+        pairs.sort()
+        origins = pairs & (2**place_bits - 1)
+        pairs >>= place_bits
+        fresh, places = np.ones(len(pairs), bool), np.empty(len(pairs), np.int32)
+        np.not_equal(pairs[1:], pairs[:-1], out=fresh[1:])
+        places[origins] = np.cumsum(fresh, dtype=np.int32) - 1
+        pairs = pairs.compress(fresh)
+    else:
+        pairs, places = enumerate_values(pairs)
+    return (pairs >> bits).astype(np.int32), pairs.astype(np.int32) & (2**bits - 1), places

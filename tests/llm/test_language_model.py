@@ -12,12 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from newsdesk.llm import queries
+from newsdesk.llm import queries, shared_totals
+from newsdesk.llm.arrays import places_by_value, scramble
 from newsdesk.llm.language_model import score_texts
+from newsdesk.llm.parcels import Shorthand
 from newsdesk.llm.restaurants import Franchise, Prior, draw_tables
 from newsdesk.llm.table_counts import log_stirling_at
 from tests.llm.support import TEXTS, prose, table_rows, words_of
-from tests.support import arrow_table, assert_rows, data_dir, frame
+from tests.support import arrow_table, assert_rows, data_dir, frame, shuffles_of
 
 COUNTED = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]
 THREE_LEVELS = [Prior(0.5, 1.0), Prior(0.6, 2.0), Prior(0.7, 0.5)]
@@ -156,6 +158,35 @@ def test_the_query_uses_two_words_of_context(spark, tmp_path):
     assert scored.where("held_out").first()["perplexity"] < 1.2
 
 
+def test_the_rounds_together_shuffle_little_beside_the_tokens(spark):
+    rng = random.Random(0)
+    docs = frame(spark, [(n, prose(rng, 999)) for n in range(200)], TEXTS)
+    scored = score_texts(docs, F.col("doc_id") < 20, THREE_LEVELS, shard_tokens=50_000)
+    assert sum(size for size, _ in shuffles_of(scored, "shuffleBytesWritten")) < 12 * 200_000
+
+
+def test_shards_learn_the_totals_of_their_keys_however_words_are_spelled():
+    vocabulary = scramble(np.arange(10, 70))
+    text = vocabulary[(60 ** np.random.default_rng(0).random(3_000)).astype(int) - 1]
+    shorthand, spread = Shorthand(vocabulary[:10], vocabulary[5:30]), vocabulary[:2]
+    expected, mail = defaultdict(int), defaultdict(list)
+    for _, events in places_by_value(text[3:] % 3):
+        words = [np.unique(text[events + ahead], return_inverse=True) for ahead in (3, 2, 1, 0)]
+        shard = Franchise(words, events % 10 > 0, [Prior(0.5, 1.0)] * 4, spread)
+        totals, buckets = shard.own_totals(), shared_totals.buckets_of(shard, spread, 3)
+        seatings = np.array([totals, totals * 3, totals * 2])
+        for place, key in enumerate(shard.keys):
+            expected[key] += seatings[:, :, place]
+        directories = shared_totals.directories(shard, buckets, shorthand)
+        for (bucket, places), directory in zip(places_by_value(buckets), directories, strict=True):
+            parcel = shared_totals.pack_totals(seatings[:, :, places])
+            mail[bucket].append((directory, parcel, shard.keys[places]))
+    for directories, parcels, asked in (zip(*messages) for messages in mail.values()):
+        for keys, answer in zip(asked, shared_totals.add_up(directories, parcels, shorthand)):
+            sums = np.stack([expected[key] for key in keys], axis=2)
+            assert np.array_equal(shared_totals.unpack_totals(answer), sums)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, False), (2, "", True), (None, "No ID", None), (3, "no\xa0id É", True)]
     rows += [(4, "twice é", False), (4, "twice é", False), (4, "twice é", True)]

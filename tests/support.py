@@ -100,12 +100,12 @@ def stopping_at(owner: object, name: str, call: int, once_done: bool = False):
     return mock.patch.object(owner, name, stop_or_go_on)
 
 
-def shuffles_of(df: DataFrame) -> list[tuple[int, int]]:
-    """Run the frame, and return the rows and the partitions of each of its shuffles."""
+def shuffles_of(df: DataFrame, metric: str = "shuffleRecordsWritten") -> list[tuple[int, int]]:
+    """Run the frame, and return the rows (or another metric) and partitions of each shuffle."""
 
     def below(node) -> Iterator[tuple[int, int]]:
         if node.nodeName() == "Exchange":
-            yield node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()
+            yield node.metrics().apply(metric).value(), node.numPartitions()
         if node.nodeName().endswith("QueryStage"):
             yield from below(node.plan())
         for number in range(node.children().size()):
